@@ -1,0 +1,50 @@
+"""Unpacking archived deliveries, one table row each, into a folder of files."""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from flatstar.sources.paths import StoragePath
+from flatstar.sources.scratch import new_folder
+
+
+def land_exports(files: DataFrame) -> str:
+    """Write each `content` as a UTF-8 file named after its `file_id`, and return their new folder.
+
+    The executors write the files, and the folder lasts until the application ends.
+    """
+    spark = files.sparkSession
+    folder = new_folder(spark, "exports")
+    place = StoragePath(spark, folder)
+    contents = files.select("file_id", F.coalesce("content", F.lit("")).alias("content"))
+    if mounted_at := place.mounted_at:
+        _write_to_mount(contents, mounted_at)
+    else:
+        contents.write.partitionBy("file_id").text(folder)
+    place.remove_at_exit()
+    return folder
+
+
+def landed_file_id(delivery: Column) -> Column:
+    """The `file_id` in the path of a landed file."""
+    return F.regexp_extract(F.substring_index(delivery, "file_id=", -1), r"-?[0-9]+", 0).cast("bigint")
+
+
+def _write_to_mount(contents: DataFrame, folder: str) -> None:
+    """On a mounted folder, plain files spare the commit and the listing of one sub-folder per file."""
+
+    def write(rows: Iterable[Row]) -> None:
+        for file_id, content in rows:
+            # Hidden until it is whole, so that a lost or repeated task leaves nothing half written.
+            hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+            with open(hidden, "wb") as file:
+                file.write(content)
+            os.replace(hidden, os.path.join(folder, f"file_id={file_id}.csv"))
+
+    os.makedirs(folder)
+    contents.select("file_id", F.col("content").cast("binary")).foreachPartition(write)

@@ -1,0 +1,21 @@
+"""Checking parameters against the members that a table holds."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def require_members(rows: DataFrame, attribute: str, members: Collection) -> None:
+    """Raise unless `rows` hold each of `members`, so that a typo can't pass for an empty result.
+
+    Only values that were asked for are fetched, so the answer is no larger than the question.
+    """
+    asked = set(members)
+    if not asked:
+        return
+    found = rows.where(F.col(attribute).isin(list(asked))).select(attribute).distinct().collect()
+    if unknown := asked - {row[0] for row in found}:
+        raise ValueError(f"unknown {attribute}: {', '.join(sorted(map(repr, unknown)))}")
