@@ -40,8 +40,8 @@ def area_code(area: Column) -> Column:
 
 
 def area_category(code: Column) -> Column:
-    """The label of an area band."""
-    return F.element_at(F.lit(list(AREA_LABELS)), code)
+    """The label of an area band; null for null."""
+    return F.split_part(F.lit(",".join(AREA_LABELS)), F.lit(","), code)
 
 
 def rooms_category(rooms: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Combining many conditions."""
+"""Building large conditions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -17,3 +18,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition is; needs at least one."""
     return reduce(operator.or_, conditions)
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a column that later filters read instead of recomputing it.
+
+    Spark pushes a filter down by substituting the definitions of its columns. For a deep expression that
+    repeats the work and can make planning take minutes. No filter passes a generator.
+    """
+    return F.explode_outer(F.array(value))

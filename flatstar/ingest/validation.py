@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.functions.logic import any_of
+from flatstar.functions.logic import any_of, computed_once
 from flatstar.functions.numbers import finite, is_infinite, point_number, whole, with_decimal_point
 from flatstar.functions.text import stripped
 from flatstar.schemas import (
@@ -81,7 +81,7 @@ def check_records(records: DataFrame) -> DataFrame:
     ]
     return (
         read_fields(records)
-        .withColumn("stage", stage)
+        .withColumn("stage", computed_once(stage))
         .select(
             *records.columns,
             "stage",

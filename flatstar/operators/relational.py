@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.logic import all_of
 
+# The most rows of one group that an operator hands to a single task.
+TASK_ROWS = 250_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The join columns come from `left`."""
