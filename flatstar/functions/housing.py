@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 AREA_REPAIR_LIMIT = 1500
 AREA_OUTLIER_LIMIT = 4500
 
+# What a typed area must be divided by if it lost no, one or two decimal places.
+AREA_DIVISORS = (1, 10, 100)
+
 # The labels of area bands 1..10, and the area at which each band after the first begins.
 AREA_LABELS = ("00-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80-89", "90-99", "100+")
 AREA_BAND_STARTS = range(20, 101, 10)

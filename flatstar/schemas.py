@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and the column that divides it on disk."""
+    """A table's name, its columns with their SQL types, and the column that divides it on disk.
+
+    Star tables also declare what the audits hold them to: the `optional` columns, which alone may be null,
+    and `widths`, the longest texts in code points that downstream tools expect.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    optional: tuple[str, ...] = ()
+    widths: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -32,15 +38,9 @@ class Table:
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Dimension(Table):
-    """A dimension table, whose first column is its surrogate key.
-
-    `identity` names the attributes that make two rows the same member, `optional` the columns that
-    may be null, and `widths` the longest text, in code points, that downstream tools expect.
-    """
+    """A table whose first column is its surrogate key. Rows equal in `identity` are the same member."""
 
     identity: tuple[str, ...]
-    optional: tuple[str, ...] = ()
-    widths: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -172,7 +172,9 @@ DIMENSIONS = (DIM_OFFER, DIM_MARKET, DIM_DATE, DIM_LOCATION, DIM_PROPERTY)
 FACT_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 
 FACT = Table(
-    "fact_offer_snapshot", {**dict.fromkeys(FACT_KEYS, "bigint"), "area": "double", "price": "double"}
+    "fact_offer_snapshot",
+    {**dict.fromkeys(FACT_KEYS, "bigint"), "area": "double", "price": "double"},
+    optional=("area",),
 )
 # The fact as the loads write it: divided by month, so that a month can be read or replaced alone.
 MONTHLY_FACT = Table(FACT.name, {**FACT.columns, "year_month": "int"}, partition_by="year_month")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.errors import IncompleteTableError
-from flatstar.schemas import Table
+from flatstar.schemas import STAGED_OFFERS, Table
+from flatstar.session import run_together
 from flatstar.sources.paths import StoragePath
 from flatstar.sources.scratch import new_folder
 
@@ -70,6 +72,11 @@ class Warehouse:
         marker.remove()
         return written
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        """Replace several tables side by side, and return their numbers of rows."""
+        counts = run_together(self.spark, [partial(self.replace, table, rows) for table, rows in contents.items()])
+        return dict(zip(contents, counts))
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add `rows` to the table and return their number."""
         return self._write(table, rows, "append", "static")
@@ -135,5 +142,10 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return Warehouse(spark, folder).read(table)
 
 
+def read_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged offers in a folder of tables."""
+    return read_table(spark, folder, STAGED_OFFERS)
+
+
 def _quoted(identifier: str) -> str:
     return "`{}`".format(identifier.replace("`", "``"))

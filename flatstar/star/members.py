@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_among(attribute: str, members: Collection) -> Column:
+    """Whether `attribute` is one of `members`, where `None` stands for null."""
+    is_listed = F.col(attribute).isin([member for member in members if member is not None])
+    return is_listed | F.col(attribute).isNull() if None in members else is_listed
+
+
 def require_members(rows: DataFrame, attribute: str, members: Collection) -> None:
     """Raise unless `rows` hold each of `members`, so that a typo can't pass for an empty result.
 
@@ -16,6 +22,6 @@ def require_members(rows: DataFrame, attribute: str, members: Collection) -> Non
     asked = set(members)
     if not asked:
         return
-    found = rows.where(F.col(attribute).isin(list(asked))).select(attribute).distinct().collect()
+    found = rows.where(is_among(attribute, asked)).select(attribute).distinct().collect()
     if unknown := asked - {row[0] for row in found}:
         raise ValueError(f"unknown {attribute}: {', '.join(sorted(map(repr, unknown)))}")

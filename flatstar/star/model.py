@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.functions.housing import is_priced, price_per_m2
-from flatstar.schemas import DIMENSIONS, FACT, Dimension, Table
+from flatstar.schemas import DIM_DATE, DIMENSIONS, FACT, Dimension, Table
 from flatstar.sources.warehouse import read_table
 
 MEASURES = ("offers", "price_sum", "area_sum")
@@ -41,6 +41,11 @@ class Star:
     def fact(self) -> DataFrame:
         return self.table(FACT)
 
+    def during(self, dates: Column) -> Star:
+        """This star with only the facts whose date member meets the condition `dates`."""
+        fact = self.fact.join(self.table(DIM_DATE).where(dates), "date_key", "left_semi").select(*FACT.columns)
+        return Star(lambda table: fact if table is FACT else self.table(table))
+
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add `attributes` to rows that carry the keys of their dimensions."""
         for dimension in dimensions_of(attributes):
@@ -100,6 +105,11 @@ def added_up(measures: Iterable[str] = MEASURES) -> list[Column]:
     return [F.sum(name).alias(name) for name in measures]
 
 
+def mean_price() -> Column:
+    """The mean price, from partial sums."""
+    return F.try_divide(F.sum("price_sum"), F.sum("offers")).alias("avg_price")
+
+
 def mean_rate() -> Column:
     """The mean of the facts' own prices per square metre, from partial sums; null if none has one."""
     return F.try_divide(F.sum("rate_sum"), F.sum("rated")).alias("avg_price_m2")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.housing import area_code, repaired_area, rooms_category
 from flatstar.functions.months import month_number
+from flatstar.schemas import TEXT_FIELDS
 
 # The staged fields that go by another name in the star.
 STAR_NAMES = {
@@ -46,3 +47,9 @@ def dated_offers(staged: DataFrame) -> DataFrame:
 def undated_rows(staged: DataFrame) -> DataFrame:
     """The staged rows, unchanged, that `dated_offers` leaves out."""
     return staged.where(month_number(F.col("month")).isNull())
+
+
+def label_counts(staged: DataFrame) -> DataFrame:
+    """How many `offers` have each `spelling`, null included, of each text `field`. Takes one scan."""
+    labels = staged.unpivot([], list(TEXT_FIELDS), "field", "spelling")
+    return labels.groupBy("field", "spelling").agg(F.count("*").alias("offers"))

@@ -18,12 +18,11 @@ from flatstar.schemas import (
     DIM_PROPERTY,
     DIMENSIONS,
     FACT,
-    STAGED_OFFERS,
     Dimension,
     Table,
 )
 from flatstar.session import run_together
-from flatstar.sources.warehouse import Warehouse, read_table
+from flatstar.sources.warehouse import Warehouse, read_staged, read_table
 from flatstar.star import merge, upkeep
 from flatstar.star.dimensions import GRAIN, Geography, build_dimension
 from flatstar.star.facts import EXACT
@@ -43,7 +42,7 @@ VIEW_ATTRIBUTES = (
 
 def repair_and_band_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged offer's repaired area, its area and room bands and its price per square metre."""
-    return as_offers(_staged(spark, data_dir)).select(
+    return as_offers(read_staged(spark, data_dir)).select(
         "row_id",
         F.col("area").alias("clean_area"),
         "area_code",
@@ -55,7 +54,7 @@ def repair_and_band_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_label_dimensions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the seller-type and market dimensions, and list the members of both."""
-    warehouse, offers = Warehouse(spark, target), as_offers(_staged(spark, data_dir))
+    warehouse, offers = Warehouse(spark, target), as_offers(read_staged(spark, data_dir))
 
     def members(name: str, dimension: Dimension) -> DataFrame:
         stored = warehouse.store(dimension, build_dimension(offers, dimension))
@@ -70,27 +69,27 @@ def build_dim_date(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the date dimension. Offers with an unreadable month are reported or, if `strict`, an error."""
-    warehouse, staged = Warehouse(spark, target), _staged(spark, data_dir)
+    warehouse, staged = Warehouse(spark, target), read_staged(spark, data_dir)
     set_aside_undated(warehouse, staged.select("row_id", "year", "month"), strict=strict)
     return warehouse.store(DIM_DATE, build_dimension(as_offers(staged), DIM_DATE))
 
 
 def build_dim_location(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the location dimension, with capitals marked whatever their case or foreign accents."""
-    rows = build_dimension(as_offers(_staged(spark, data_dir)), DIM_LOCATION, _geography(spark, data_dir))
+    rows = build_dimension(as_offers(read_staged(spark, data_dir)), DIM_LOCATION, _geography(spark, data_dir))
     return Warehouse(spark, target).store(DIM_LOCATION, rows)
 
 
 def build_dim_property(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the property dimension: each staged mix of building type, floor, area band and room band."""
-    rows = build_dimension(as_offers(_staged(spark, data_dir)), DIM_PROPERTY)
+    rows = build_dimension(as_offers(read_staged(spark, data_dir)), DIM_PROPERTY)
     return Warehouse(spark, target).store(DIM_PROPERTY, rows)
 
 
 def star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load a star with the loose lookups, and return its facts as read back through the dimensions."""
     options = LoadOptions(_geography(spark, data_dir))
-    return _read_back(load_star(Warehouse(spark, target), _staged(spark, data_dir), options))
+    return _read_back(load_star(Warehouse(spark, target), read_staged(spark, data_dir), options))
 
 
 def star_load_full_match(
@@ -98,7 +97,7 @@ def star_load_full_match(
 ) -> DataFrame:
     """Load a star with the exact lookups, under which no dated offer is lost or multiplied."""
     options = LoadOptions(_geography(spark, data_dir), EXACT, overwrite)
-    star = load_star(Warehouse(spark, target), _staged(spark, data_dir), options)
+    star = load_star(Warehouse(spark, target), read_staged(spark, data_dir), options)
     return _read_back(star).drop("area_code")
 
 
@@ -106,7 +105,7 @@ def star_load_resume(spark: SparkSession, data_dir: str, target: str | None = No
     """Finish a load whose dimensions are already filled: take them over as they are and load the fact."""
     warehouse = Warehouse(spark, target)
     copy_star(Star.open(spark, data_dir), warehouse, DIMENSIONS)
-    return load_star(warehouse, _staged(spark, data_dir)).fact
+    return load_star(warehouse, read_staged(spark, data_dir)).fact
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,7 @@ def dim_location_upsert(spark: SparkSession, data_dir: str, target: str | None =
     """Update a copy of the location dimension from the newest staged rows, and say what became of each."""
     warehouse = Warehouse(spark, target)
     copy_star(Star.open(spark, data_dir), warehouse, [DIM_LOCATION])
-    merged = upkeep.upsert_locations(warehouse, _staged(spark, data_dir))
+    merged = upkeep.upsert_locations(warehouse, read_staged(spark, data_dir))
     return merged.select("stored_key", "location_key", *GRAIN[DIM_LOCATION], "action")
 
 
@@ -136,33 +135,29 @@ def dim_property_append(spark: SparkSession, data_dir: str, target: str | None =
     """Extend a copy of the property dimension by the members that staging needs."""
     warehouse = Warehouse(spark, target)
     copy_star(Star.open(spark, data_dir), warehouse, [DIM_PROPERTY])
-    return upkeep.append_properties(warehouse, _staged(spark, data_dir)).drop("area_category")
+    return upkeep.append_properties(warehouse, read_staged(spark, data_dir)).drop("area_category")
 
 
 def fact_merge_new_offers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add to a copy of the star the staged offers that it doesn't hold yet, and count them by month."""
     warehouse = Warehouse(spark, target)
     copy_star(Star.open(spark, data_dir), warehouse)
-    return merge.merge_new_offers(warehouse, _staged(spark, data_dir))
+    return merge.merge_new_offers(warehouse, read_staged(spark, data_dir))
 
 
 def fact_replace_months(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the staged months in a copy of the star, and account for every month of the result."""
     warehouse = Warehouse(spark, target)
     copy_star(Star.open(spark, data_dir), warehouse)
-    return merge.replace_months(warehouse, _staged(spark, data_dir))
+    return merge.replace_months(warehouse, read_staged(spark, data_dir))
 
 
 def location_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each town's population as dated versions, so that old offers keep the figure of their time."""
-    versions = upkeep.population_versions(_staged(spark, data_dir))
+    versions = upkeep.population_versions(read_staged(spark, data_dir))
     return Warehouse(spark, target).store("location_history", versions)
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, STAGED_OFFERS)
-
-
 def _geography(spark: SparkSession, data_dir: str) -> Geography:
     return Geography(read_table(spark, data_dir, CITY_STATUSES))
 
