@@ -46,7 +46,7 @@ def clipped_summary(rows: DataFrame, group: Sequence[str], value: str, deviation
         if not cut_bins:
             break
         whole = judged.where(~F.col("is_cut")).select(*bins.columns)
-        bins = whole.unionByName(histogram.subdivide(judged.where("is_cut")))
+        bins = whole.unionByName(histogram.subdivide(judged.where("is_cut")).drop("parent_low"))
 
     kept = {name: F.when(F.col("is_kept"), F.col(name)) for name in ("count", "total", "low", "high")}
     return judged.groupBy(*group).agg(

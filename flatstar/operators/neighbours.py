@@ -12,16 +12,17 @@ from flatstar.sources.scratch import materialize, materialize_measuring
 
 
 def surrounding_items(points: DataFrame, group: Sequence[str], reach: int, task_rows: int = TASK_ROWS) -> DataFrame:
-    """For each probe, the `reach` items of its group next below and the `reach` next above, as `items`.
+    """For each probe, the `reach` items of its group next below and the `reach` next above.
 
-    `points` has the `group` columns, a `position` and an `item`, which is null for a probe; no two rows
-    are equal. A group with more than `task_rows` points is cut into ranges, which are handled apart.
+    `points` has the `group` columns, a `position` and an `item`, which is null for a probe. No two rows are
+    equal, and few share a position. The probes are returned with the array `around` of positions and items.
+    A group with more than `task_rows` points is cut into ranges, which are handled apart.
     """
     points = materialize(points.select(*group, "position", "item"))
     sizes = points.groupBy(*group).count().where(F.col("count") > task_rows)
     large, large_points = materialize_measuring(sizes, F.sum("count"))
     if not large_points:
-        return _surroundings(points, group, reach).select(*group, "position", F.col("around.item").alias("items"))
+        return _surroundings(points, group, reach).select(*group, "position", "around")
 
     ranges = materialize(
         join_null_safe(points, large, group, "left_semi")
@@ -30,7 +31,7 @@ def surrounding_items(points: DataFrame, group: Sequence[str], reach: int, task_
     )
     whole = join_null_safe(points, large, group, "left_anti").withColumn("range", F.lit(0))
     surrounded = _surroundings(union_all([whole, ranges, _margins(ranges, group, reach)]), [*group, "range"], reach)
-    return surrounded.select(*group, "position", F.col("around.item").alias("items"))
+    return surrounded.select(*group, "position", "around")
 
 
 def _surroundings(points: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
