@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.cube.totals import HIERARCHIES, drill_down
-from flatstar.star.members import is_among, require_members
+from flatstar.functions.logic import is_among
+from flatstar.star.members import require_members
 from flatstar.star.model import MEASURES, Star, dimensions_of, mean_price, mean_rate
 
 DERIVED_MEASURES = {"avg_price": mean_price, "avg_price_m2": mean_rate}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +20,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def is_among(column: str, values: Collection) -> Column:
+    """Whether `column` is one of `values`, where `None` stands for null."""
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return (is_listed | F.col(column).isNull()) if None in values else is_listed
+
+
 def computed_once(value: Column) -> Column:
     """`value` as a column that later filters read instead of recomputing it.
 

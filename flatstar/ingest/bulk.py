@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flatstar.functions.logic import all_of
 from flatstar.functions.numbers import digits_number, finite, point_number, whole
 from flatstar.schemas import INTEGER_RANGES, OFFER_FIELDS, OPTIONAL_FIELDS, TEXT_FIELDS, TEXT_WIDTH, Table
-from flatstar.session import run_together
 from flatstar.sources.scratch import cached
 from flatstar.sources.warehouse import Warehouse
 
@@ -37,15 +36,10 @@ def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     checked = check_lines(lines).withColumn("line", F.when(~F.col("loads"), F.col("line")))
     with cached(checked):
-        loaded, refused = run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.store(BULK_STAGING, checked.where("loads")),
-                lambda: warehouse.store(REFUSED_LINES, checked.where(~F.col("loads"))),
-            ],
-        )
+        warehouse.replace_all({BULK_STAGING: checked.where("loads"), REFUSED_LINES: checked.where(~F.col("loads"))})
     return (
-        loaded.unionByName(refused, allowMissingColumns=True)
+        warehouse.read(BULK_STAGING)
+        .unionByName(warehouse.read(REFUSED_LINES), allowMissingColumns=True)
         .groupBy("delivery")
         .agg(
             F.count("price").alias("loaded"),

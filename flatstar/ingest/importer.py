@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from flatstar.ingest.diagnostics import SAMPLE_SIZE, required_values
 from flatstar.ingest.validation import PARSE, accepted_records, check_records, rejected_records
 from flatstar.schemas import REJECTS, STAGING
-from flatstar.session import run_together
 from flatstar.sources.scratch import cached
 from flatstar.sources.warehouse import Warehouse
 
@@ -45,13 +44,7 @@ def import_records(records: DataFrame, warehouse: Warehouse) -> ImportReport:
     Both tables are replaced, so a rerun leaves the same rows. Every record is parsed once.
     """
     with cached(check_records(records)) as checked:
-        inserted, rejected = run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace(STAGING, accepted_records(checked)),
-                lambda: warehouse.replace(REJECTS, rejected_records(checked)),
-            ],
-        )
+        counts = warehouse.replace_all({STAGING: accepted_records(checked), REJECTS: rejected_records(checked)})
     first_rejects = (
         warehouse.read(REJECTS)
         .where(F.col("stage") == PARSE)
@@ -59,7 +52,7 @@ def import_records(records: DataFrame, warehouse: Warehouse) -> ImportReport:
         .limit(SAMPLE_SIZE)
         .select("delivery", "record_no", "reasons", required_values().alias("raw_values"))
     )
-    report = ImportReport(inserted, rejected, tuple(first_rejects.collect()))
+    report = ImportReport(counts[STAGING], counts[REJECTS], tuple(first_rejects.collect()))
     log.info("import finished: %s", report)
     return report
 

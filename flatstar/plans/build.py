@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from flatstar.errors import FlatstarError, StepFailedError
 from flatstar.ingest.importer import import_records
 from flatstar.operators.relational import union_all
-from flatstar.schemas import STAGING, Table
+from flatstar.schemas import STAGING, STAR_TABLES, Table
+from flatstar.sources.catalog import create_database
 from flatstar.sources.exports import read_exports
 from flatstar.sources.warehouse import Warehouse
-from flatstar.star.load import LoadOptions, create_star, load_star
+from flatstar.star.load import LoadOptions, load_star
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +42,9 @@ def build_warehouse(
     chosen = chosen_steps(step)
     warehouse = Warehouse(spark, target, database)
     actions = {
-        "database": warehouse.create_database,
+        "database": lambda: create_database(spark, database, warehouse.root),
         "import": lambda: _import_step(warehouse, source),
-        "schema": lambda: create_star(warehouse),
+        "schema": lambda: warehouse.create(*STAR_TABLES),
         "data": lambda: _data_step(warehouse, options),
     }
     for name in ("database", *chosen) if database else chosen:

@@ -25,11 +25,21 @@ def read_exports(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE
     found through each file's own header. A field that is empty or absent is null.
     """
     contents, has_large_files = _ordinary_files(spark, source, whole_file_bytes)
-    records = records_from_contents(contents)
+    records = _records_from_contents(contents)
     if has_large_files:
         lines = read_block_lines(spark, source, whole_file_bytes)
         records = records.unionByName(records_from_lines(lines, _field_positions))
-    return named_fields(records)
+    return _named_fields(records)
+
+
+def read_contents(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Like `read_exports`, for files that come as rows with their `content`. Other columns are kept.
+
+    The records of a large file are dealt out to many tasks before their fields are read.
+    """
+    is_large = F.octet_length("content") > whole_file_bytes
+    dealt_out = _records_from_contents(files.where(is_large)).hint("rebalance")
+    return _named_fields(_records_from_contents(files.where(~is_large)).unionByName(dealt_out))
 
 
 def read_export_lines(
@@ -51,7 +61,7 @@ def read_export_lines(
     return filled.withColumn("line", without_carriage_return(F.col("line")))
 
 
-def records_from_contents(files: DataFrame) -> DataFrame:
+def _records_from_contents(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its records: `record_no`, `record` and the header's `layout`."""
     kept = [name for name in files.columns if name != "content"]
     return (
@@ -64,7 +74,7 @@ def records_from_contents(files: DataFrame) -> DataFrame:
     )
 
 
-def named_fields(records: DataFrame) -> DataFrame:
+def _named_fields(records: DataFrame) -> DataFrame:
     """Replace `record` and `layout` by one text column per export field."""
     kept = [name for name in records.columns if name not in ("record", "layout")]
     fields = [

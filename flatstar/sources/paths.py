@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -25,13 +28,12 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def touch(self) -> None:
-        """Create an empty file here, along with its parent folders."""
+    @contextmanager
+    def marking(self) -> Iterator[None]:
+        """Create an empty file here, and remove it again only if the block succeeds."""
         self._file_system.create(self._path, True).close()
-
-    def remove(self) -> None:
-        """Delete this file or folder. Only for what the caller itself has just made."""
-        self._file_system.delete(self._path, True)
+        yield
+        self._file_system.delete(self._path, False)
 
     def remove_at_exit(self) -> None:
         """Delete this folder when the application ends. Only for what the caller itself has just made."""

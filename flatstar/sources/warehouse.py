@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.errors import IncompleteTableError
+from flatstar.functions.logic import is_among
+from flatstar.operators.relational import join_null_safe
 from flatstar.schemas import STAGED_OFFERS, Table
 from flatstar.session import run_together
+from flatstar.sources import catalog
 from flatstar.sources.paths import StoragePath
 from flatstar.sources.scratch import new_folder
 
@@ -21,8 +24,11 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """Reads and writes declared tables under `root`, a new folder in the shared one by default.
 
+    Plain Parquet has no transactions, so a marker file stands beside a table for as long as it is being
+    replaced or rewritten. A stop at any moment thus leaves a table that is recognised as unfinished rather
+    than taken for loaded. One job at a time may write to a table.
+
     With `database`, the tables are also registered in the session's catalog for SQL users.
-    One job at a time may write to a warehouse.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -34,105 +40,147 @@ class Warehouse:
         return f"{self.root}/{table.name}.parquet"
 
     def exists(self, table: Table) -> bool:
-        """Whether the table is there and whole. What an interrupted `replace` left doesn't count."""
-        return StoragePath(self.spark, self.path(table)).exists() and not self._unfinished(table).exists()
+        """Whether the table is there. What an interrupted `replace` left doesn't count."""
+        return StoragePath(self.spark, self.path(table)).exists() and not self._replacing(table).exists()
 
     def holds_rows(self, table: Table) -> bool:
         return self.exists(table) and not self.read(table).isEmpty()
 
     def read(self, table: Table) -> DataFrame:
-        if self._unfinished(table).exists():
+        if self._replacing(table).exists() or self._rewriting(table).exists():
             raise IncompleteTableError(f"the last write of {self.path(table)} did not finish; run it again")
         return self.spark.read.schema(table.ddl).parquet(self.path(table)).selectExpr(*table.columns)
 
-    def create_database(self) -> None:
-        """Create the catalog database unless it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} {self._location(self.root)}")
+    def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that `rows` belong to."""
+        return self.read(table).where(is_among(table.partition_by, partitions_of(table, rows)))
+
+    def create(self, *tables: Table) -> None:
+        """Make the tables ready for use: create the missing ones empty, and finish interrupted rewrites."""
+
+        def create_one(table: Table) -> None:
+            self._finish_rewrite(table)
+            if self.exists(table):
+                self._register(table)
+            else:
+                self.truncate(table)
 
-    def create(self, table: Table) -> None:
-        """Create the table empty unless it exists."""
-        if self.exists(table):
-            self._register(table)
-        else:
-            self.truncate(table)
+        run_together(self.spark, [partial(create_one, table) for table in tables])
 
     def truncate(self, table: Table) -> None:
         """Leave the table existing and empty."""
-        self.replace(table, self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)))
+        self.replace(table, self._no_rows(table))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the table's whole content and return their number.
-
-        A marker file stands beside the table for as long as the write lasts, so that a stop at any
-        moment leaves a table that is recognised as unfinished rather than as loaded.
-        """
-        marker = self._unfinished(table)
-        marker.touch()
-        written = self._write(table, rows, "overwrite", "static")
-        marker.remove()
-        return written
+        """Make `rows` the table's whole content and return their number."""
+        self._finish_rewrite(table)
+        with self._replacing(table).marking():
+            return self._write(table, rows, "overwrite")
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Replace several tables side by side, and return their numbers of rows."""
         counts = run_together(self.spark, [partial(self.replace, table, rows) for table, rows in contents.items()])
         return dict(zip(contents, counts))
 
+    def store(self, table: Table | str, rows: DataFrame) -> DataFrame:
+        """Replace a table with `rows` and return them as read back. A bare name takes their columns."""
+        declared = Table.like(table, rows) if isinstance(table, str) else table
+        self.replace(declared, rows)
+        return self.read(declared)
+
+    def fill_if_empty(self, table: Table, build: Callable[[], DataFrame]) -> int | None:
+        """Write what `build` returns unless the table holds rows. Returns the count, or None if skipped."""
+        self._finish_rewrite(table)
+        if self.holds_rows(table):
+            log.info("%s holds rows and is left alone", table.name)
+            return None
+        return self.replace(table, build())
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add `rows` to the table and return their number."""
-        return self._write(table, rows, "append", "static")
+        self._finish_rewrite(table)
+        return self._write(table, rows, "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
         """Swap in the partitions that `rows` fill, each as a whole, and leave the others untouched."""
         if table.partition_by is None:
             raise ValueError(f"{table.name} is not partitioned")
-        return self._write(table, rows, "overwrite", "dynamic")
+        self._finish_rewrite(table)
+        return self._write(table, rows, "overwrite", by_partition=True)
 
-    def fill_if_empty(self, table: Table, build: Callable[[], DataFrame]) -> int | None:
-        """Write what `build` returns unless the table holds rows. Returns the count, or None if skipped."""
-        if self.holds_rows(table):
-            log.info("%s holds rows and is left alone", table.name)
-            return None
-        return self.replace(table, build())
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Swap in `rows` that were computed from the table itself: the partitions they fill, or all of it.
 
-    def store(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Replace a table with `rows` and return them as read back. A bare name takes their columns."""
-        declared = Table.like(table, rows) if isinstance(table, str) else table
-        self.replace(declared, rows)
-        return self.read(declared)
+        Nothing else could bring such rows back after a stop, so they are written aside first. The next
+        write to the table completes an interrupted swap from there.
+        """
+        if not self.holds_rows(table):
+            self.append(table, rows)
+            return
+        self._pending().replace(table, rows)
+        self._swap_in_pending(table)
+
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert `rows`, in place of stored rows with the same `key`. The key must determine the partition."""
+        self.create(table)
+        stored = self.read_partitions_of(table, rows) if table.partition_by else self.read(table)
+        self.rewrite(table, join_null_safe(stored, rows.select(*key), key, "left_anti").union(table.conform(rows)))
+
+    def delete(self, table: Table, keys: DataFrame, partitions: Collection[int]) -> None:
+        """Delete from some partitions the rows that agree with a row of `keys`."""
+        if not partitions:
+            return
+        self.create(table)
+        kept = self.read(table).where(is_among(table.partition_by, partitions)).join(keys, keys.columns, "left_anti")
+        emptied = set(partitions) - set(partitions_of(table, kept))
+        self.rewrite(table, kept)
+        no_rows = self._no_rows(table).drop(table.partition_by)
+        for value in emptied:
+            no_rows.write.parquet(f"{self.path(table)}/{table.partition_by}={value:d}", mode="overwrite")
+        self._register(table)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, overwrite_mode: str) -> int:
+    def _write(self, table: Table, rows: DataFrame, mode: str, by_partition: bool = False) -> int:
         rows = table.conform(rows)
         if table.partition_by:
             # Gathers small partitions into few files and spreads large ones over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write
-        writer.option("partitionOverwriteMode", overwrite_mode)
+        writer.option("partitionOverwriteMode", "dynamic" if by_partition else "static")
         writer.parquet(self.path(table), mode=mode, partitionBy=table.partition_by)
         self._register(table)
         written = observation.get["rows"]
         log.info("wrote %d rows to %s", written, self.path(table))
         return written
 
+    def _finish_rewrite(self, table: Table) -> None:
+        if self._rewriting(table).exists():
+            self._swap_in_pending(table)
+
+    def _swap_in_pending(self, table: Table) -> None:
+        with self._rewriting(table).marking():
+            self._write(table, self._pending().read(table), "overwrite", by_partition=True)
+
     def _register(self, table: Table) -> None:
-        if self.database is None:
-            return
-        name = f"{_quoted(self.database)}.{_quoted(table.name)}"
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        location = self._location(self.path(table))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {partitioning} {location}"
-        )
-        if table.partition_by:
-            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(name)
+        if self.database:
+            catalog.register_table(self.spark, self.database, table, self.path(table))
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        return table.conform(self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)))
 
-    def _location(self, path: str) -> str:
-        qualified = str(StoragePath(self.spark, path))
-        return "LOCATION '{}'".format(qualified.replace("\\", "\\\\").replace("'", "\\'"))
+    def _pending(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.root}/_pending")
 
-    def _unfinished(self, table: Table) -> StoragePath:
-        return StoragePath(self.spark, f"{self.root}/_{table.name}.unfinished")
+    def _replacing(self, table: Table) -> StoragePath:
+        return StoragePath(self.spark, f"{self.root}/_{table.name}.replacing")
+
+    def _rewriting(self, table: Table) -> StoragePath:
+        return StoragePath(self.spark, f"{self.root}/_{table.name}.rewriting")
+
+
+def partitions_of(table: Table, rows: DataFrame) -> list:
+    """The partitions of `table` that `rows` belong to. Spark's file index holds a list as long anyway."""
+    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -145,7 +193,3 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     """The staged offers in a folder of tables."""
     return read_table(spark, folder, STAGED_OFFERS)
-
-
-def _quoted(identifier: str) -> str:
-    return "`{}`".format(identifier.replace("`", "``"))

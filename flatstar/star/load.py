@@ -45,11 +45,6 @@ class LoadOptions:
     strict_months: bool = False
 
 
-def create_star(warehouse: Warehouse) -> None:
-    """Create those of the six star tables that are missing."""
-    run_together(warehouse.spark, [partial(warehouse.create, table) for table in STAR_TABLES])
-
-
 def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LoadOptions()) -> Star:
     """Fill the empty dimensions from `staged`, then the fact if it is empty, and return the stored star.
 

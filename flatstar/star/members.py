@@ -4,14 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-
-def is_among(attribute: str, members: Collection) -> Column:
-    """Whether `attribute` is one of `members`, where `None` stands for null."""
-    is_listed = F.col(attribute).isin([member for member in members if member is not None])
-    return is_listed | F.col(attribute).isNull() if None in members else is_listed
+from flatstar.functions.logic import is_among
 
 
 def require_members(rows: DataFrame, attribute: str, members: Collection) -> None:

@@ -62,6 +62,7 @@ def upsert_locations(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     Returns the dimension afterwards, with each row's `stored_key` (null if new) and `action`.
     """
+    warehouse.create(DIM_LOCATION)
     stored = warehouse.read(DIM_LOCATION)
     newest = F.max_by(F.struct(*TOWN_FACTS), F.struct("loaded_at", "row_id")).alias("latest")
     latest = materialize(as_offers(staged).groupBy(*TOWN).agg(newest))
@@ -80,7 +81,7 @@ def upsert_locations(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     ).withColumn("action", F.lit("inserted"))
 
     merged = materialize(revised.drop("latest").unionByName(added, allowMissingColumns=True))
-    warehouse.replace(DIM_LOCATION, merged)
+    warehouse.rewrite(DIM_LOCATION, merged)
     return merged
 
 
