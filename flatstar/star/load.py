@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatstar.cleansing.spellings import with_canonical_spellings
 from flatstar.errors import DataQualityError
 from flatstar.operators.relational import union_all
 from flatstar.schemas import DIMENSIONS, MONTHLY_FACT, STAR_TABLES, Dimension, Table
@@ -37,12 +38,14 @@ class LoadOptions:
         rules: how offers are matched to members.
         overwrite: empty the star first. Otherwise tables that hold rows are left alone.
         strict_months: fail if a month name can't be read. Otherwise such offers are only set aside.
+        ignore_case: load labels that differ only in case as one member, in their most used spelling.
     """
 
     geography: Geography = Geography()
     rules: LookupRules = LOOSE
     overwrite: bool = False
     strict_months: bool = False
+    ignore_case: bool = False
 
 
 def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LoadOptions()) -> Star:
@@ -51,7 +54,7 @@ def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = Lo
     A table is either loaded whole or counts as empty, so after a stop the same call carries on where it
     broke off, and after a success it adds nothing. A fact that ends up empty is an error.
     """
-    offers = as_offers(staged)
+    offers = as_offers(with_canonical_spellings(staged) if options.ignore_case else staged)
     set_aside = partial(set_aside_undated, warehouse, staged, strict=options.strict_months)
     if options.strict_months:
         set_aside()
