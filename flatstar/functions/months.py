@@ -22,12 +22,15 @@ MONTH_NAMES = (
 _SPELLINGS = ",".join([*MONTH_NAMES, *(name[:3] for name in MONTH_NAMES)]).lower()
 
 
-def month_number(text: Column) -> Column:
+def month_number(column: str) -> Column:
     """1..12 for an English month name or its first three letters, in any case; else null.
 
-    An unknown text has position 0, whose remainder below is -1 and so ends up as 0 and then null.
+    Nearly all texts are spelled the usual way, which is tried first because it needs no lower-casing.
     """
-    return F.nullif((F.find_in_set(F.lower(text), F.lit(_SPELLINGS)) - 1) % 12 + 1, F.lit(0))
+    usual = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(MONTH_NAMES, 1))
+    # An unknown text has position 0, whose remainder here is -1 and so ends up as 0 and then null.
+    any_spelling = f"nullif((find_in_set(lower(`{column}`), '{_SPELLINGS}') - 1) % 12 + 1, 0)"
+    return F.expr(f"CASE `{column}` {usual} ELSE {any_spelling} END")
 
 
 def month_name(month: Column) -> Column:

@@ -16,8 +16,12 @@ POLISH_COLLATION = "pl_CI_AI"
 
 
 def stripped(text: Column) -> Column:
-    """`text` without surrounding Unicode white space; null becomes empty."""
-    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    """`text` without surrounding Unicode white space; null becomes empty.
+
+    Trimming by a set of characters is slow, so text that begins and ends in visible ASCII is passed by.
+    """
+    is_bare = text.between("!", "\x7f") & F.substring(text, -1, 1).between("!", "\x7f")
+    return F.when(is_bare, text).otherwise(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)))
 
 
 def abbreviated(text: Column, width: int) -> Column:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.functions.logic import all_of
+from flatstar.functions.logic import all_of, computed_once
 from flatstar.functions.numbers import digits_number, finite, point_number, whole
 from flatstar.schemas import INTEGER_RANGES, OFFER_FIELDS, OPTIONAL_FIELDS, TEXT_FIELDS, TEXT_WIDTH, Table
-from flatstar.sources.scratch import cached
 from flatstar.sources.warehouse import Warehouse
 
 # The staging table without record numbers: a strict load knows lines, not records.
@@ -25,7 +24,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .withColumns(texts)
         .withColumns({field: _read(field) for field in OFFER_FIELDS})
         .withColumns({field: _within_limits(field) for field in OFFER_FIELDS})
-        .select(*lines.columns, *OFFER_FIELDS, loads.alias("loads"))
+        .select(*lines.columns, *OFFER_FIELDS, computed_once(loads).alias("loads"))
     )
 
 
@@ -34,9 +33,8 @@ def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns `loaded`, `refused` and the control total `price_sum` per delivery that had a line.
     """
-    checked = check_lines(lines).withColumn("line", F.when(~F.col("loads"), F.col("line")))
-    with cached(checked):
-        warehouse.replace_all({BULK_STAGING: checked.where("loads"), REFUSED_LINES: checked.where(~F.col("loads"))})
+    checked = check_lines(lines)
+    warehouse.replace_all({BULK_STAGING: checked.where("loads"), REFUSED_LINES: checked.where(~F.col("loads"))})
     return (
         warehouse.read(BULK_STAGING)
         .unionByName(warehouse.read(REFUSED_LINES), allowMissingColumns=True)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from flatstar.ingest.diagnostics import SAMPLE_SIZE, required_values
 from flatstar.ingest.validation import PARSE, accepted_records, check_records, rejected_records
 from flatstar.schemas import REJECTS, STAGING
-from flatstar.sources.scratch import cached
 from flatstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,10 +40,11 @@ class ImportReport:
 def import_records(records: DataFrame, warehouse: Warehouse) -> ImportReport:
     """Split raw records (`delivery`, `record_no` and the export fields) into `staging` and `rejects`.
 
-    Both tables are replaced, so a rerun leaves the same rows. Every record is parsed once.
+    Both tables are replaced, so a rerun leaves the same rows. Each takes its own pass over the
+    records, which is faster than caching them and needs no memory or local disk.
     """
-    with cached(check_records(records)) as checked:
-        counts = warehouse.replace_all({STAGING: accepted_records(checked), REJECTS: rejected_records(checked)})
+    checked = check_records(records)
+    counts = warehouse.replace_all({STAGING: accepted_records(checked), REJECTS: rejected_records(checked)})
     first_rejects = (
         warehouse.read(REJECTS)
         .where(F.col("stage") == PARSE)

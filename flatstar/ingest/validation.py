@@ -55,8 +55,10 @@ def number_of(field: str) -> Column:
 def read_fields(records: DataFrame) -> DataFrame:
     """Type the export fields. Each keeps its original as `raw_<field>`, and `text_of` and `number_of`."""
     return (
-        records.withColumnsRenamed({field: f"raw_{field}" for field in OFFER_FIELDS})
-        .withColumns({f"text_{field}": stripped(F.col(f"raw_{field}")) for field in OFFER_FIELDS})
+        # Stripping in a loop keeps the generated code small enough for the JVM to compile it.
+        records.withColumn("texts", F.transform(F.array(*OFFER_FIELDS), stripped))
+        .withColumnsRenamed({field: f"raw_{field}" for field in OFFER_FIELDS})
+        .withColumns({f"text_{field}": F.get("texts", index) for index, field in enumerate(OFFER_FIELDS)})
         .withColumns({f"number_{field}": with_decimal_point(text_of(field)) for field in NUMBER_FIELDS})
         .withColumns({f"number_{field}": point_number(number_of(field)) for field in NUMBER_FIELDS})
         .withColumns({field: _typed(field) for field in OFFER_FIELDS})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatstar.cube.totals import drill_down
 from flatstar.functions.months import index_month, index_year, index_year_month, month_index, month_number
+from flatstar.operators.relational import SORT_KEY, with_sort_key
 from flatstar.schemas import Table
 
 LISTING = ("city_name", "voivodeship", "offer_type", "market", "offer_type_of_building", "floor", "rooms", "area")
@@ -25,7 +26,7 @@ LISTING_SKETCHES = Table(
 
 def sightings(staged: DataFrame) -> DataFrame:
     """The staged rows with a readable month, which is added as the `month_index` called `period`."""
-    period = month_index(F.col("year"), month_number(F.col("month")))
+    period = month_index(F.col("year"), month_number("month"))
     return staged.withColumn("period", period).where(F.col("period").isNotNull())
 
 
@@ -35,7 +36,7 @@ def spells(staged: DataFrame) -> DataFrame:
     return (
         _monthly_prices(staged)
         .withColumn("start", start)
-        .groupBy(*LISTING, "start")
+        .groupBy(SORT_KEY, *LISTING, "start")
         .agg(
             F.min("row_id").alias("first_row_id"),
             index_year_month(F.col("start")).alias("first_month"),
@@ -44,7 +45,7 @@ def spells(staged: DataFrame) -> DataFrame:
             F.max_by("price", "period").alias("last_price"),
             F.count_if(F.col("price") < F.col("price_before")).cast("int").alias("price_cuts"),
         )
-        .drop(*LISTING, "start")
+        .drop(SORT_KEY, *LISTING, "start")
     )
 
 
@@ -93,9 +94,10 @@ def _monthly_prices(staged: DataFrame) -> DataFrame:
         sightings(staged)
         .groupBy(*LISTING, "period")
         .agg(F.min("price").alias("price"), F.min("row_id").alias("row_id"))
+        .transform(with_sort_key, LISTING)
         .withColumns({"price_before": price_in(-1), "price_after": price_in(1)})
     )
 
 
 def _in_time() -> WindowSpec:
-    return Window.partitionBy(*LISTING).orderBy("period")
+    return Window.partitionBy(SORT_KEY, *LISTING).orderBy("period")

@@ -11,7 +11,7 @@ from flatstar.functions.housing import is_priced, price_per_m2
 from flatstar.functions.months import month_index
 from flatstar.operators.neighbours import surrounding_items
 from flatstar.operators.quantiles import exact_median
-from flatstar.operators.relational import TASK_ROWS, join_null_safe, top_per_group
+from flatstar.operators.relational import SORT_KEY, TASK_ROWS, join_null_safe, top_per_group, with_sort_key
 from flatstar.sources.scratch import materialize
 from flatstar.star.offers import as_offers, dated_offers
 
@@ -30,11 +30,12 @@ def near_duplicates(staged: DataFrame, percent: float) -> DataFrame:
         raise ValueError("percent must be above zero")
     band = F.floor(F.log("price") / (0.9 * math.log1p(percent / 100)))
     offers = as_offers(staged).where(is_priced()).select("row_id", "price", *SAME_FLAT, band.alias("band"))
-    by_price = Window.partitionBy(*SAME_FLAT).orderBy("band")
+    offers, flat = with_sort_key(offers, SAME_FLAT), [SORT_KEY, *SAME_FLAT]
+    by_price = Window.partitionBy(*flat).orderBy("band")
     is_linked = 100 * F.col("low") <= (100 + percent) * F.lag("high").over(by_price)
-    group = Window.partitionBy(*SAME_FLAT, "lowest_price")
+    group = Window.partitionBy(*flat, "lowest_price")
     bands = (
-        offers.groupBy(*SAME_FLAT, "band")
+        offers.groupBy(*flat, "band")
         .agg(
             F.min("price").alias("low"),
             F.max("price").alias("high"),
@@ -46,7 +47,7 @@ def near_duplicates(staged: DataFrame, percent: float) -> DataFrame:
         .withColumns({"group_id": F.min("group_id").over(group), "group_size": F.sum("group_size").over(group)})
         .where(F.col("group_size") > 1)
     )
-    grouped = join_null_safe(offers, bands, [*SAME_FLAT, "band"])
+    grouped = join_null_safe(offers, bands, [*flat, "band"])
     return grouped.select("row_id", "group_id", "group_size", "lowest_price")
 
 
@@ -71,17 +72,23 @@ def valuations(staged: DataFrame, count: int, task_rows: int = TASK_ROWS) -> Dat
     among equally close ones, the highest `row_id` wins. Offers that agree in all this share their
     comparables, which are therefore looked for only once.
     """
-    peers = [*LOCAL_MARKET, "rooms", "period"]
+    peers = [SORT_KEY, *LOCAL_MARKET, "rooms", "period"]
     offers = (
         dated_offers(staged)
         .where(F.col("area") > 0)
         .withColumns({"period": month_index(F.col("year"), F.col("month")), "position": F.col("area")})
     )
-    candidates = top_per_group(offers.where(is_priced()), [*peers, "position"], [F.desc("row_id")], count).withColumns(
-        {"period": F.col("period") + 1, "item": F.struct("row_id", price_per_m2().alias("rate"))}
+    alike, has_price = [*peers[1:], "position"], F.col("price") > 0
+    newest = top_per_group(with_sort_key(offers, alike), [SORT_KEY, *alike], [~has_price, F.desc("row_id")], count)
+    # The first of them asks for comparables in its own month; those with a price serve in the next.
+    serves = F.col("months_later") == 1
+    points = (
+        newest.withColumn("months_later", F.explode(F.lit([0, 1])))
+        .where(F.when(serves, has_price).otherwise(F.col("place") == 1))
+        .withColumn("period", F.col("period") + F.col("months_later"))
+        .withColumn("item", F.when(serves, F.struct("row_id", price_per_m2().alias("rate"))))
+        .transform(with_sort_key, peers[1:])
     )
-    probes = offers.select(*peers, "position").distinct()
-    points = candidates.select(*probes.columns, "item").unionByName(probes, allowMissingColumns=True)
 
     def closeness(item: Column) -> Column:
         gap = F.abs(item["position"] - F.col("position"))
@@ -92,14 +99,14 @@ def valuations(staged: DataFrame, count: int, task_rows: int = TASK_ROWS) -> Dat
         surrounding_items(points, peers, 2 * count - 1, task_rows)
         .withColumn("closest", F.slice(F.sort_array(F.transform("around", closeness)), 1, count)["item"])
         .select(
-            *probes.columns,
+            *alike,
             F.size("closest").alias("comparables"),
             F.get("closest", 0)["row_id"].alias("nearest_row_id"),
             _median_of(F.sort_array("closest.rate")).alias("rate"),
         )
     )
-    estimate = (F.col("area") * F.col("rate")).alias("estimate")
-    return offers.join(materialize(compared), probes.columns).select("row_id", "comparables", "nearest_row_id", estimate)
+    valued = with_sort_key(offers, alike).join(with_sort_key(compared, alike), [SORT_KEY, *alike])
+    return valued.select("row_id", "comparables", "nearest_row_id", (F.col("area") * F.col("rate")).alias("estimate"))
 
 
 def _median_of(ascending: Column) -> Column:

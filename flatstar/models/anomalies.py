@@ -14,54 +14,66 @@ from flatstar.models.trees import log_level
 from flatstar.sources.scratch import materialize
 from flatstar.star.offers import as_offers
 
+# Each aspect's context and value, as columns of `_described`. A null value is unknown rather than odd.
+ASPECTS = {
+    "price": (["town_size"], "rate_level"),
+    "stated_rate": ([], "stated_level"),
+    "area": (["rooms_category"], "area_level"),
+    "rooms": (["area_code"], "rooms"),
+    "floor": (["property_type"], "floor"),
+    "place": (["city"], "whereabouts"),
+}
+
 
 def rank_by_implausibility(staged: DataFrame) -> DataFrame:
     """Every offer's `score` (the sum of its surprises), its `rank` from the top and its main `reason`."""
-    aspects = _aspects()
-    cells = {f"{name}_cell": _cell(name, context, value) for name, (context, value) in aspects.items()}
-    offers = as_offers(staged).withColumns(cells).select("row_id", *cells)
-    surprises = materialize(_surprises(offers.select(F.inline(F.array(*cells)))))
-    for name in aspects:
-        offers = offers.join(surprises.toDF("cell", name), F.col(f"{name}_cell.cell") == F.col("cell"), "left")
-        offers = offers.drop("cell")
-
-    score = F.round(sum(map(F.col, aspects)), 2)
-    worst = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in aspects))
-    scored = offers.fillna(0.0, list(aspects)).select(
-        "row_id",
-        score.alias("score"),
-        F.when(score > 0, worst["name"]).alias("reason"),
-        *(F.col(name).alias(f"{name}_surprise") for name in aspects),
-    )
+    offers = _described(staged)
+    surprises = materialize(_surprises(offers))
+    columns = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
+    offers = offers.select("row_id", *(_cell(aspect).alias(aspect) for aspect in ASPECTS))
+    for aspect, column in columns.items():
+        offers = offers.join(surprises.toDF(aspect, column), aspect, "left")
+    score = F.rint(100 * sum(map(F.col, columns.values()))) / 100
+    scored = materialize(offers.select("row_id", *columns.values()).fillna(0.0).withColumn("score", score))
+
     # Scores are short logarithms with two decimals, so ranking the distinct ones in one task is cheap.
     at_least_as_high = F.sum("count").over(Window.orderBy(F.desc("score")))
     ranks = scored.groupBy("score").count().select("score", (at_least_as_high - F.col("count") + 1).alias("rank"))
-    return scored.join(materialize(ranks), "score").select("row_id", "rank", *scored.columns[1:])
+    worst = F.when(F.col("score") > 0, F.greatest(*columns.values()))
+    reason = F.coalesce(*(F.when(F.col(column) == F.col("worst"), aspect) for aspect, column in columns.items()))
+    ranked = scored.withColumn("worst", worst).join(materialize(ranks), "score")
+    return ranked.select("row_id", "rank", "score", reason.alias("reason"), *columns.values())
+
+
+def _described(staged: DataFrame) -> DataFrame:
+    area, rate = F.col("area"), F.col("rate")
+    position = [F.rint(10 * F.col(angle)) for angle in ("longitude", "latitude")]
+    return (
+        as_offers(staged)
+        .withColumns({"rate": price_per_m2(), "town_size": log_level(F.col("population"), 2)})
+        .withColumns(
+            {
+                "rate_level": F.when((F.col("price") <= 0) | (area > 0), log_level(rate, 8)),
+                "stated_level": F.when(rate > 0, log_level(F.try_divide("price_per_meter", rate), 8)),
+                "area_level": F.when(area.isNotNull(), log_level(area, 8)),
+                "whereabouts": F.xxhash64("region", *position),
+            }
+        )
+    )
 
 
-def _aspects() -> dict[str, tuple[list[Column], Column]]:
-    """Each aspect's context and value. A null value is unknown rather than odd, and scores nothing."""
-    area, rate = F.col("area"), price_per_m2()
-    town_size = log_level(F.col("population"), 2)
-    place = F.struct(F.lower("region"), F.round("longitude", 1), F.round("latitude", 1), town_size)
-    return {
-        "price": ([town_size], F.when((F.col("price") <= 0) | (area > 0), log_level(rate, 8))),
-        "stated_rate": ([], F.when(rate > 0, log_level(F.try_divide("price_per_meter", rate), 8))),
-        "area": ([F.col("rooms_category")], F.when(area.isNotNull(), log_level(area, 8))),
-        "rooms": ([F.col("area_code")], F.col("rooms")),
-        "floor": ([F.lower("property_type")], F.col("floor")),
-        "place": ([F.lower("city")], place),
-    }
+def _context(aspect: str) -> Column:
+    return F.xxhash64(F.lit(aspect), *ASPECTS[aspect][0])
 
 
-def _cell(name: str, context: list[Column], value: Column) -> Column:
-    """An aspect's context and value as two hashes, so that one narrow table serves all aspects."""
-    in_context = F.xxhash64(F.lit(name), *context)
-    cell = F.when(value.isNotNull(), F.xxhash64(in_context, value))
-    return F.struct(in_context.alias("context"), cell.alias("cell"))
+def _cell(aspect: str) -> Column:
+    """An aspect's context and value as one hash, so that one narrow table serves all aspects."""
+    value = F.col(ASPECTS[aspect][1])
+    return F.when(value.isNotNull(), F.xxhash64(_context(aspect), value))
 
 
-def _surprises(cells: DataFrame) -> DataFrame:
+def _surprises(offers: DataFrame) -> DataFrame:
+    cells = [F.struct(_context(aspect).alias("context"), _cell(aspect).alias("cell")) for aspect in ASPECTS]
+    counts = offers.select(F.inline(F.array(*cells))).dropna().groupBy("context", "cell").count()
     commonest = F.max("count").over(Window.partitionBy("context"))
-    counts = cells.where(F.col("cell").isNotNull()).groupBy("context", "cell").count()
     return counts.select("cell", F.log((commonest + 1) / (F.col("count") + 1)).alias("surprise"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -14,9 +16,14 @@ from flatstar.errors import DataQualityError
 from flatstar.functions.housing import is_priced, price_per_m2
 from flatstar.operators.quantiles import exact_quantiles
 from flatstar.schemas import Table
+from flatstar.session import run_together
+from flatstar.sources.scratch import materialize
 from flatstar.sources.warehouse import Warehouse
 
 TOWN = ["city", "region"]
+CATEGORIES = ["offer_type", "market_label", "building", "storey"]
+QUANTITIES = ["flat_size", "town_size", "town_size_squared", "time"]
+
 TOWN_EFFECTS = Table("price_model_towns", {"city": "string", "region": "string", "town_effect": "double"})
 TRAINING_RATES = Table(
     "price_model_rates", {"offers": "bigint", "lowest": "double", "median": "double", "highest": "double"}
@@ -32,8 +39,8 @@ TOWN_PRIOR_OFFERS = 1.5
 class PriceModel:
     """The log price per square metre as a linear function of the flat, plus an effect of its town.
 
-    The town effects are a table rather than part of the pipeline, so there may be any number of towns. One
-    that wasn't seen is priced by its population alone.
+    Features take few values, so the regression is fitted to one weighted row per mix of them. The town
+    effects are a table, so there may be any number of towns; an unseen one is priced by its population.
     """
 
     pipeline: PipelineModel
@@ -51,10 +58,17 @@ class PriceModel:
             rated = rated.where(F.col("rate").between(rates.lowest, rates.highest))
 
         examples = _with_features(rated).withColumn("log_rate", F.log("rate"))
-        pipeline = _untrained_pipeline().fit(examples)
-        effect = F.sum(F.col("log_rate") - F.col("prediction")) / (F.count("*") + TOWN_PRIOR_OFFERS)
-        warehouse.replace(TOWN_EFFECTS, pipeline.transform(examples).groupBy(*TOWN).agg(effect.alias("town_effect")))
-        pipeline.write().overwrite().save(_pipeline_path(warehouse))
+        features = [*CATEGORIES, *QUANTITIES]
+        cells = materialize(examples.groupBy(*features).agg(F.avg("log_rate").alias("label"), F.count("*").alias("offers")))
+        pipeline = _untrained_pipeline().fit(cells)
+
+        def store_town_effects() -> None:
+            fitted = examples.join(pipeline.transform(cells).select(*features, "prediction"), features)
+            effect = F.sum(F.col("log_rate") - F.col("prediction")) / (F.count("*") + TOWN_PRIOR_OFFERS)
+            warehouse.replace(TOWN_EFFECTS, fitted.groupBy(*TOWN).agg(effect.alias("town_effect")))
+
+        store_pipeline = partial(pipeline.write().overwrite().save, _pipeline_path(warehouse))
+        run_together(warehouse.spark, [store_town_effects, store_pipeline])
         return cls(pipeline, warehouse)
 
     @classmethod
@@ -77,36 +91,31 @@ class PriceModel:
         )
 
 
-def _categories() -> dict[str, Column]:
-    return {
-        "seller": F.lower("offer_type"),
-        "market": F.lower("market_label"),
-        "building": F.lower("property_type"),
-        "storey": F.ceil(F.log2(F.col("floor") + 1)).cast("string"),
-    }
-
-
-def _quantities() -> dict[str, Column]:
-    """Sizes are held within a believable range, so that no freak value is extrapolated to a freak price."""
-    town_size = F.log(F.least(F.greatest("population", F.lit(500)), F.lit(5_000_000)) / 50_000)
-    return {
-        "flat_size": F.log(F.least(F.greatest("area", F.lit(15.0)), F.lit(300.0))),
-        "town_size": town_size,
-        "town_size_squared": town_size**2,
-        "time": F.col("year") + F.coalesce("month", F.lit(6)) / 12,
-    }
+def _with_features(offers: DataFrame) -> DataFrame:
+    town_size = _log_size("population", 500, 5_000_000, steps=3) - math.log(50_000)
+    return offers.withColumns(
+        {
+            "building": F.coalesce("property_type", F.lit("")),
+            "storey": F.when(F.col("floor") == 0, "ground").when(F.col("floor") > 4, "high").otherwise("other"),
+            "flat_size": _log_size("area", 15, 300, steps=8),
+            "town_size": town_size,
+            "town_size_squared": town_size * town_size,
+            "time": F.col("year") + F.coalesce("month", F.lit(6)) / 12,
+        }
+    )
 
 
-def _with_features(offers: DataFrame) -> DataFrame:
-    return offers.withColumns(_categories() | _quantities())
+def _log_size(column: str, least: float, most: float, steps: int) -> Column:
+    """A logarithm rounded to 1 / `steps`. The range is limited, so that no freak value gives a freak price."""
+    return F.rint(steps * F.log(F.least(F.greatest(column, F.lit(least)), F.lit(most)))) / steps
 
 
 def _untrained_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=list(_categories()), outputCol="categories", numFeatures=512),
-            VectorAssembler(inputCols=["categories", *_quantities()], outputCol="features"),
-            LinearRegression(labelCol="log_rate", solver="normal", regParam=1e-3),
+            FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=512),
+            VectorAssembler(inputCols=["categories", *QUANTITIES], outputCol="features"),
+            LinearRegression(weightCol="offers", solver="normal", regParam=1e-3),
         ]
     )
 

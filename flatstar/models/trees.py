@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from flatstar.sources.scratch import cached
 
-# Levels run from minus this to this; a missing value has the next lower one.
+# Levels run from minus this to this; a missing value has the lowest.
 HIGHEST_LEVEL = 60
 _PARTITIONS = 8
 
 
 def level(value: Column) -> Column:
     """`value` as a feature: rounded to a whole number within the range of levels."""
-    bounded = F.greatest(F.least(F.round(value.cast("double")), F.lit(HIGHEST_LEVEL)), F.lit(-HIGHEST_LEVEL))
-    return F.when(value.isNotNull(), bounded.cast("int")).otherwise(-HIGHEST_LEVEL - 1)
+    return F.least(F.greatest(F.rint(value.cast("double")), F.lit(-HIGHEST_LEVEL)), F.lit(HIGHEST_LEVEL)).cast("int")
 
 
 def log_level(value: Column, per_tenfold: int) -> Column:
@@ -58,7 +57,7 @@ def train_tree(
         weightCol="count",
         impurity="entropy",
         maxDepth=depth,
-        maxBins=2 * HIGHEST_LEVEL + 2,
+        maxBins=2 * HIGHEST_LEVEL + 1,
         minWeightFractionPerNode=min_leaf_share,
         seed=0,
     )

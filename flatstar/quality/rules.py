@@ -23,7 +23,7 @@ def check_staging(staged: DataFrame) -> DataFrame:
         "staged_type_null": F.col("offer_type_of_building").isNull(),
         "staged_area_range": _area_out_of_range(),
         "staged_rooms": F.col("rooms") > MANY_ROOMS,
-        "staged_month": month_number(F.col("month")).isNull(),
+        "staged_month": month_number("month").isNull(),
         "staged_market_width": F.length("market") > DIM_MARKET.widths["market_label"],
     }
     return _outcomes(staged, F.count("*"), {rule: F.count_if(is_broken) for rule, is_broken in broken.items()})

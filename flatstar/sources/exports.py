@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatstar.functions.csv_text import split_fields, split_records, without_carriage_return
+from flatstar.operators.relational import sum_or_zero
 from flatstar.schemas import RAW_FIELDS
 from flatstar.sources.blocks import read_block_lines, records_from_lines
 from flatstar.sources.paths import StoragePath
 
 WHOLE_FILE_BYTES = 16 * 2**20
+TASK_BYTES = 32 * 2**20
 
 
 def read_exports(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -99,7 +101,12 @@ def _ordinary_files(spark: SparkSession, source: str, most_bytes: int) -> tuple[
     if not StoragePath(spark, source).exists():
         raise FileNotFoundError(f"no exports at {source}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
-    contents = files.where(F.col("length") <= most_bytes).select(
+    is_ordinary = F.col("length") <= most_bytes
+    sizes = files.coalesce(spark.sparkContext.defaultParallelism)
+    total_bytes, large_files = sizes.agg(sum_or_zero(F.when(is_ordinary, F.col("length"))), F.count_if(~is_ordinary)).first()
+    contents = files.where(is_ordinary).select(
         F.col("_metadata.file_path").alias("delivery"), F.col("content").cast("string")
     )
-    return contents, not files.where(F.col("length") > most_bytes).isEmpty()
+    # Spark gives a task a few dozen files at most, however small. That would mean as many tiny output files.
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
+    return contents.coalesce(tasks), large_files > 0

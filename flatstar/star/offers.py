@@ -30,7 +30,7 @@ def as_offers(staged: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "year": F.col("year").cast("int"),
-                "month": month_number(F.col("month_label")),
+                "month": month_number("month_label"),
                 "area": repaired_area(F.col("typed_area")),
                 "rooms_category": rooms_category(F.col("rooms")),
             }
@@ -46,7 +46,7 @@ def dated_offers(staged: DataFrame) -> DataFrame:
 
 def undated_rows(staged: DataFrame) -> DataFrame:
     """The staged rows, unchanged, that `dated_offers` leaves out."""
-    return staged.where(month_number(F.col("month")).isNull())
+    return staged.where(month_number("month").isNull())
 
 
 def label_counts(staged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from flatstar.ingest.validation import accepted_records, check_records, rejected
 from flatstar.schemas import OFFER_FIELDS, RAW_FIELDS, VERDICT_COLUMNS, Table
 from flatstar.session import run_together
 from flatstar.sources.exports import read_contents
-from flatstar.sources.scratch import cached, materialize
+from flatstar.sources.scratch import materialize
 from flatstar.sources.warehouse import Warehouse, partitions_of
 
 # All three tables are divided by the micro-batch in which a file arrived. New files thus rewrite nothing,
@@ -39,9 +39,9 @@ def import_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
         warehouse.delete(table, replaced.select("file_id"), stale_batches)
 
     contents = files.join(counting, "file_id", "left_semi").select("batch", "file_id", "content")
-    with cached(check_records(read_contents(contents))) as checked:
-        outputs = {FILE_STAGING: accepted_records(checked), FILE_REJECTS: rejected_records(checked)}
-        run_together(warehouse.spark, [partial(store, *output) for output in outputs.items()])
+    checked = check_records(read_contents(contents))
+    outputs = {FILE_STAGING: accepted_records(checked), FILE_REJECTS: rejected_records(checked)}
+    run_together(warehouse.spark, [partial(store, *output) for output in outputs.items()])
 
 
 def import_status(warehouse: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from flatstar.functions.housing import is_priced, price_per_m2
 from flatstar.functions.months import index_year_month
 from flatstar.market.listings import LISTING, sightings
 from flatstar.operators.quantiles import exact_median
+from flatstar.operators.relational import SORT_KEY, with_sort_key
 from flatstar.schemas import OFFER_FIELDS, Table
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import Star
@@ -71,7 +72,8 @@ def absorb_prices(warehouse: Warehouse, staged: DataFrame, batch: int) -> None:
     merged = (
         warehouse.read_partitions_of(LATEST_PRICES, arrived)
         .union(LATEST_PRICES.conform(arrived))
-        .groupBy("bucket", *LISTING)
+        .transform(with_sort_key, LISTING)
+        .groupBy(SORT_KEY, "bucket", *LISTING)
         .agg(
             F.max(F.struct(*_CURRENT)).alias("current"),
             F.coalesce(counted_before, F.sum("sightings")).alias("sightings"),
