@@ -116,11 +116,11 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_quarter_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2022, quarter: int = 1
 ) -> DataFrame:
-    """Store the fact divided by date and read one quarter; the join prunes all other dates' files."""
-    star = Star.open(spark, data_dir)
+    """Store the fact divided by date, and read one quarter without opening the files of other dates."""
+    star, warehouse = Star.open(spark, data_dir), Warehouse(spark, target)
     dates = star.table(DIM_DATE).where((F.col("year") == year) & (F.col("quarter") == quarter))
-    stored = Warehouse(spark, target).store(FACT_BY_DATE, star.fact)
-    return stored.join(dates, "date_key").select(*FACT.columns, "year_month")
+    warehouse.replace(FACT_BY_DATE, star.fact)
+    return warehouse.read_partitions_of(FACT_BY_DATE, dates).join(dates, "date_key").select(*FACT.columns, "year_month")
 
 
 def dim_location_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

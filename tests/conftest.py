@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from flatstar.session import create_session
+from flatstar.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,8 @@ def configure(spark):
     yield set_value
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
