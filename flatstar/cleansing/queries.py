@@ -8,7 +8,7 @@ from flatstar.cleansing.reviews import draw_for_review, reviews_of_unknown_offer
 from flatstar.cleansing.spellings import spelling_variants
 from flatstar.cleansing.towns import match_towns
 from flatstar.schemas import AREA_REVIEWS, DIM_LOCATION, STAGED_OFFERS, Table
-from flatstar.sources.warehouse import Warehouse, read_table
+from flatstar.sources.warehouse import Warehouse, read_staged, read_table
 
 REVIEWED_OFFERS = Table("reviewed_offers", {**STAGED_OFFERS.columns, "source": "string", "review_id": "bigint"})
 UNKNOWN_OFFER_REVIEWS = Table("reviews_of_unknown_offers", AREA_REVIEWS.columns)
@@ -16,12 +16,12 @@ UNKNOWN_OFFER_REVIEWS = Table("reviews_of_unknown_offers", AREA_REVIEWS.columns)
 
 def conform_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that would split into several members only by their case, and the spelling to keep for each."""
-    return spelling_variants(read_table(spark, data_dir, STAGED_OFFERS))
+    return spelling_variants(read_staged(spark, data_dir))
 
 
 def apply_area_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store staging with hand-checked areas in place of guessed ones, and say where each area came from."""
-    staged, reviews = read_table(spark, data_dir, STAGED_OFFERS), read_table(spark, data_dir, AREA_REVIEWS)
+    staged, reviews = read_staged(spark, data_dir), read_table(spark, data_dir, AREA_REVIEWS)
     warehouse = Warehouse(spark, target)
     warehouse.replace_all(
         {
@@ -34,10 +34,10 @@ def apply_area_reviews(spark: SparkSession, data_dir: str, target: str | None =
 
 def area_review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """Repaired areas to check by hand, drawn so that the repair's error rate can be estimated per region."""
-    staged, reviews = read_table(spark, data_dir, STAGED_OFFERS), read_table(spark, data_dir, AREA_REVIEWS)
+    staged, reviews = read_staged(spark, data_dir), read_table(spark, data_dir, AREA_REVIEWS)
     return draw_for_review(staged, reviews, per_stratum, seed)
 
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one stored town that each staged location means, despite misspellings and namesakes."""
-    return match_towns(read_table(spark, data_dir, STAGED_OFFERS), read_table(spark, data_dir, DIM_LOCATION))
+    return match_towns(read_staged(spark, data_dir), read_table(spark, data_dir, DIM_LOCATION))

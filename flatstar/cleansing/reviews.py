@@ -40,6 +40,7 @@ def with_reviewed_areas(staged: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def reviews_of_unknown_offers(staged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The reviews whose offer staging doesn't hold."""
     return reviews.join(staged, "row_id", "left_anti").select(*reviews.columns)
 
 

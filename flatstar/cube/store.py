@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.errors import DataQualityError
 from flatstar.quality.keys import dimension_faults
 from flatstar.schemas import DIMENSIONS, FACT, FACT_KEYS, Table
 from flatstar.session import run_together
+from flatstar.sources.findings import report_findings
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import Star, added_up
 
-log = logging.getLogger(__name__)
-
 ATTRIBUTES = {name: dimension.columns[name] for dimension in DIMENSIONS for name in dimension.attributes}
 _MEASURE_COLUMNS = {"offers": "bigint", "price_sum": "double", "area_sum": "double"}
 _RATE_COLUMNS = {"rate_sum": "double", "rated": "bigint"}
@@ -41,26 +39,19 @@ def process_cube(star: Star, warehouse: Warehouse, *, strict: bool = False) -> D
     unknown key go to `cube_key_errors` and count in no cell. If `strict`, any finding is an error and the
     stored cube stays as it was.
     """
-    findings = {
-        DIMENSION_FAULTS: dimension_faults(star),
-        KEY_ERRORS: star.with_key_checks(star.fact).where(F.col("unknown_keys") != ""),
-    }
-
-    def check() -> None:
-        counts = warehouse.replace_all(findings)
-        if found := [f"{count} in {warehouse.path(table)}" for table, count in counts.items() if count]:
-            message = f"the star has key errors: {' and '.join(found)}"
-            if strict:
-                raise DataQualityError(message)
-            log.warning(message)
-
-    def store_cells() -> DataFrame:
-        return warehouse.store(CUBE_CELLS, star.cells_with(*ATTRIBUTES))
-
+    orphans = star.with_key_checks(star.fact).where(F.col("unknown_keys") != "")
+    report = partial(report_findings, warehouse, strict=strict)
+    checks = [
+        partial(report, DIMENSION_FAULTS, dimension_faults(star), "key errors in the dimensions"),
+        partial(report, KEY_ERRORS, orphans, "facts have unknown keys"),
+    ]
+    store_cells = partial(warehouse.replace, CUBE_CELLS, star.cells_with(*ATTRIBUTES))
     if strict:
-        check()
-        return store_cells()
-    return run_together(warehouse.spark, [store_cells, check])[0]
+        run_together(warehouse.spark, checks)
+        store_cells()
+    else:
+        run_together(warehouse.spark, [*checks, store_cells])
+    return warehouse.read(CUBE_CELLS)
 
 
 def build_monthly_cube(star: Star, warehouse: Warehouse) -> None:

@@ -20,6 +20,7 @@ _UNCLOSED = rf'\A(?:{_FIELD},)*+"{_INSIDE}\z'
 
 
 def without_byte_order_mark(content: Column) -> Column:
+    """`content` without the mark that some editors put at the start of a UTF-8 file."""
     return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 

@@ -1,4 +1,4 @@
-"""Reading numbers from text without regard to locale. Unreadable text gives null, never an error."""
+"""Reading numbers without regard to locale, and holding them to ranges. Unreadable text gives null."""
 
 from __future__ import annotations
 
@@ -40,3 +40,8 @@ def finite(number: Column) -> Column:
 def whole(number: Column, lowest: int, highest: int) -> Column:
     """`number` truncated toward zero, or null if that falls outside `lowest`..`highest`."""
     return F.when((number > lowest - 1.0) & (number < highest + 1.0), number.try_cast("int"))
+
+
+def clamped(number: Column, lowest: float, highest: float) -> Column:
+    """`number` moved into the range `lowest`..`highest`; null becomes `lowest`."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))

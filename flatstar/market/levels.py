@@ -37,9 +37,8 @@ def estimated_quantiles(star: Star) -> DataFrame:
     levels = ["region", "year"]
     yearly = star.rates_with(*levels).groupBy(*levels).agg(F.kll_sketch_agg_double("rate", SKETCH_SIZE).alias("rates"))
     merged = drill_down(yearly, {"level": levels}, F.kll_merge_agg_double("rates", SKETCH_SIZE).alias("rates"))
-    estimates = [
-        F.kll_sketch_get_quantile_double("rates", F.lit(PERCENTILES[name])).alias(name) for name in ("p10", "p50", "p90")
-    ]
+    names = ("p10", "p50", "p90")
+    estimates = [F.kll_sketch_get_quantile_double("rates", F.lit(PERCENTILES[name])).alias(name) for name in names]
     return merged.select("level", *levels, F.kll_sketch_get_n_double("rates").alias("offers"), *estimates)
 
 
@@ -70,7 +69,7 @@ def dearest_cities(star: Star, count: int, min_offers: int) -> DataFrame:
 def clipped_rates(star: Star, deviations: float) -> DataFrame:
     """Per region, the mean and range of the rates that survive sigma clipping."""
     summary = clipped_summary(star.rates_with("region"), ["region"], "rate", deviations)
-    return summary.withColumnsRenamed({"size": "offers", "mean": "avg_price_m2", "least": "min_m2", "greatest": "max_m2"})
+    return summary.toDF("region", "offers", "kept", "rounds", "avg_price_m2", "min_m2", "max_m2")
 
 
 def premiums(star: Star) -> DataFrame:

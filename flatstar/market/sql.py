@@ -41,7 +41,9 @@ GROUP BY ALL
 
 PRICE_M2_HISTOGRAM = f"""
 WITH {rated("market")},
-bins AS (SELECT range::INT AS bin_from, if(range = 30000, 'inf'::DOUBLE, range + 500) AS bin_to FROM range(0, 30001, 500))
+bins AS (
+    SELECT range::INT AS bin_from, if(range = 30000, 'inf'::DOUBLE, range + 500) AS bin_to FROM range(0, 30001, 500)
+)
 SELECT market_label, bin_from, count(*) FILTER (rate >= bin_from AND rate < bin_to) AS offers,
        count(*) FILTER (rate < bin_to) / count(*) AS cumulative_share
 FROM rated, bins

@@ -9,30 +9,35 @@ from functools import partial
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatstar.errors import DataQualityError
 from flatstar.functions.housing import is_priced, price_per_m2
+from flatstar.functions.numbers import clamped
+from flatstar.models.evaluation import relative_error
 from flatstar.operators.quantiles import exact_quantiles
-from flatstar.schemas import Table
+from flatstar.schemas import TOWN, Table
 from flatstar.session import run_together
 from flatstar.sources.scratch import materialize
 from flatstar.sources.warehouse import Warehouse
+from flatstar.star.offers import as_offers
 
-TOWN = ["city", "region"]
 CATEGORIES = ["offer_type", "market_label", "building", "storey"]
 QUANTITIES = ["flat_size", "town_size", "town_size_squared", "time"]
 
 TOWN_EFFECTS = Table("price_model_towns", {"city": "string", "region": "string", "town_effect": "double"})
-TRAINING_RATES = Table(
-    "price_model_rates", {"offers": "bigint", "lowest": "double", "median": "double", "highest": "double"}
+TRAINING = Table(
+    "price_model_training",
+    {"year": "int", "offers": "bigint", "lowest_rate": "double", "median_rate": "double", "highest_rate": "double"},
 )
 
 # The share of rates at either end that is taken for placeholder prices and slipped digits.
 IMPLAUSIBLE_SHARE = 0.025
 # A town's effect is shrunk as if it had this many more offers that the regression predicts exactly.
 TOWN_PRIOR_OFFERS = 1.5
+# One year's trend is not carried further than this many years.
+TREND_YEARS = 3
 
 
 @dataclass(frozen=True)
@@ -44,80 +49,84 @@ class PriceModel:
     """
 
     pipeline: PipelineModel
-    warehouse: Warehouse
+    town_effects: DataFrame
+    training: Row
 
     @classmethod
-    def train(cls, offers: DataFrame, warehouse: Warehouse) -> PriceModel:
-        """Learn from those of `offers` that have a price and an area, and store the model in `warehouse`."""
-        rated = offers.where(is_priced()).withColumn("rate", price_per_m2())
-        shares = {"lowest": IMPLAUSIBLE_SHARE, "median": 0.5, "highest": 1 - IMPLAUSIBLE_SHARE}
-        rates = warehouse.store(TRAINING_RATES, exact_quantiles(rated, [], "rate", shares)).first()
-        if rates is None:
-            raise DataQualityError("there is no offer with a price and an area to learn from")
-        if rates.offers * IMPLAUSIBLE_SHARE >= 1:
-            rated = rated.where(F.col("rate").between(rates.lowest, rates.highest))
-
-        examples = _with_features(rated).withColumn("log_rate", F.log("rate"))
-        features = [*CATEGORIES, *QUANTITIES]
-        cells = materialize(examples.groupBy(*features).agg(F.avg("log_rate").alias("label"), F.count("*").alias("offers")))
-        pipeline = _untrained_pipeline().fit(cells)
-
-        def store_town_effects() -> None:
-            fitted = examples.join(pipeline.transform(cells).select(*features, "prediction"), features)
-            effect = F.sum(F.col("log_rate") - F.col("prediction")) / (F.count("*") + TOWN_PRIOR_OFFERS)
-            warehouse.replace(TOWN_EFFECTS, fitted.groupBy(*TOWN).agg(effect.alias("town_effect")))
-
+    def train(cls, staged: DataFrame, year: int, warehouse: Warehouse) -> PriceModel:
+        """Learn from the offers of `year` that have a price and an area, and store the model in `warehouse`."""
+        rated = as_offers(staged).where(is_priced() & (F.col("year") == year)).withColumn("rate", price_per_m2())
+        shares = {"lowest_rate": IMPLAUSIBLE_SHARE, "median_rate": 0.5, "highest_rate": 1 - IMPLAUSIBLE_SHARE}
+        summary = materialize(exact_quantiles(rated, ["year"], "rate", shares))
+        training = summary.first()
+        if training is None:
+            raise DataQualityError(f"no offer of {year} has a price and an area to learn from")
+        if training.offers * IMPLAUSIBLE_SHARE >= 1:
+            rated = rated.where(F.col("rate").between(training.lowest_rate, training.highest_rate))
+
+        pipeline, town_effects = _fit(_with_features(rated, year))
+        store_tables = partial(warehouse.replace_all, {TOWN_EFFECTS: town_effects, TRAINING: summary})
         store_pipeline = partial(pipeline.write().overwrite().save, _pipeline_path(warehouse))
-        run_together(warehouse.spark, [store_town_effects, store_pipeline])
-        return cls(pipeline, warehouse)
+        run_together(warehouse.spark, [store_tables, store_pipeline])
+        return cls(pipeline, warehouse.read(TOWN_EFFECTS), training)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> PriceModel:
         """The model that `train` stored in `warehouse`."""
-        return cls(PipelineModel.load(_pipeline_path(warehouse)), warehouse)
-
-    def predict(self, offers: DataFrame) -> DataFrame:
-        """The offers with an area, with their `predicted_price` and a `baseline_price` at the median rate."""
-        log_rate = F.col("prediction") + F.coalesce("town_effect", F.lit(0.0))
-        median_rate = self.warehouse.read(TRAINING_RATES).select("median").scalar()
+        pipeline = PipelineModel.load(_pipeline_path(warehouse))
+        return cls(pipeline, warehouse.read(TOWN_EFFECTS), warehouse.read(TRAINING).first())
+
+    def predict(self, staged: DataFrame) -> DataFrame:
+        """The `row_id`, repaired `area`, `price` and `predicted_price` of each offer that has an area."""
+        offers = _with_features(as_offers(staged).where(F.col("area") > 0), self.training.year)
+        rate = F.exp(F.col("prediction") + F.coalesce("town_effect", F.lit(0.0)))
+        # To the cent, so that the order in which training added up its rows leaves no trace.
+        rounded_rate = F.greatest(F.rint(100 * rate), F.lit(1)) / 100
         return (
-            self.pipeline.transform(_with_features(offers.where(F.col("area") > 0)))
-            .join(self.warehouse.read(TOWN_EFFECTS), TOWN, "left")
-            .select(
-                *offers.columns,
-                (F.col("area") * F.exp(log_rate)).alias("predicted_price"),
-                (F.col("area") * median_rate).alias("baseline_price"),
-            )
+            self.pipeline.transform(offers)
+            .join(self.town_effects, TOWN, "left")
+            .select("row_id", "area", "price", (F.col("area") * rounded_rate).alias("predicted_price"))
         )
 
-
-def _with_features(offers: DataFrame) -> DataFrame:
-    town_size = _log_size("population", 500, 5_000_000, steps=3) - math.log(50_000)
+    def score(self, predicted: DataFrame) -> DataFrame:
+        """The error of predictions, beside that of pricing every area at the training year's median rate."""
+        baseline = F.col("area") * self.training.median_rate
+        return relative_error(predicted.where(is_priced()), F.col("price"), F.col("predicted_price"), baseline)
+
+
+def _fit(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The regression, and each town's effect: the shrunk mean of what the regression leaves unexplained."""
+    features = [*CATEGORIES, *QUANTITIES]
+    cells = materialize(examples.groupBy(*features).agg(F.avg(F.log("rate")).alias("label"), F.count("*").alias("n")))
+    stages = [
+        FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=512),
+        VectorAssembler(inputCols=["categories", *QUANTITIES], outputCol="features"),
+        LinearRegression(weightCol="n", solver="normal", regParam=1e-3),
+    ]
+    pipeline = Pipeline(stages=stages).fit(cells)
+    fitted = examples.join(pipeline.transform(cells).select(*features, "prediction"), features)
+    effect = F.sum(F.log("rate") - F.col("prediction")) / (F.count("*") + TOWN_PRIOR_OFFERS)
+    return pipeline, fitted.groupBy(*TOWN).agg(effect.alias("town_effect"))
+
+
+def _with_features(offers: DataFrame, training_year: int) -> DataFrame:
+    """All quantities are held within a believable range, so that no freak value gives a freak price."""
+    town_size = _rounded_log(clamped(F.col("population"), 500, 5_000_000), steps=3) - math.log(50_000)
+    time = F.col("year") - training_year + F.coalesce("month", F.lit(6)) / 12
     return offers.withColumns(
         {
             "building": F.coalesce("property_type", F.lit("")),
             "storey": F.when(F.col("floor") == 0, "ground").when(F.col("floor") > 4, "high").otherwise("other"),
-            "flat_size": _log_size("area", 15, 300, steps=8),
+            "flat_size": _rounded_log(clamped(F.col("area"), 15, 300), steps=8),
             "town_size": town_size,
             "town_size_squared": town_size * town_size,
-            "time": F.col("year") + F.coalesce("month", F.lit(6)) / 12,
+            "time": clamped(time, -TREND_YEARS, TREND_YEARS),
         }
     )
 
 
-def _log_size(column: str, least: float, most: float, steps: int) -> Column:
-    """A logarithm rounded to 1 / `steps`. The range is limited, so that no freak value gives a freak price."""
-    return F.rint(steps * F.log(F.least(F.greatest(column, F.lit(least)), F.lit(most)))) / steps
-
-
-def _untrained_pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=512),
-            VectorAssembler(inputCols=["categories", *QUANTITIES], outputCol="features"),
-            LinearRegression(weightCol="offers", solver="normal", regParam=1e-3),
-        ]
-    )
+def _rounded_log(value: Column, steps: int) -> Column:
+    return F.rint(steps * F.log(value)) / steps
 
 
 def _pipeline_path(warehouse: Warehouse) -> str:

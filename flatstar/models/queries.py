@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.models import anomalies, regressions, repairs, segments
-from flatstar.models.evaluation import relative_error, report_scores
+from flatstar.models.evaluation import report_scores
 from flatstar.models.prices import PriceModel
 from flatstar.schemas import AREA_REVIEWS
 from flatstar.sources.warehouse import Warehouse, read_staged, read_table
 from flatstar.star.model import Star
-from flatstar.star.offers import as_offers
 
 
 def hedonic_price_regression(
@@ -35,11 +34,10 @@ def asking_price_model(
     spark: SparkSession, data_dir: str, target: str | None = None, train_year: int = 2022
 ) -> DataFrame:
     """Learn and store a model of one year's asking prices, and predict those of the next year."""
-    warehouse, offers = Warehouse(spark, target), as_offers(read_staged(spark, data_dir))
-    model = PriceModel.train(offers.where(F.col("year") == train_year), warehouse)
-    predicted = model.predict(offers.where(F.col("year") == train_year + 1))
-    scores = relative_error(predicted.where(F.col("price") > 0), *map(F.col, ("price", "predicted_price", "baseline_price")))
-    report_scores(warehouse, "asking_price", scores)
+    warehouse, staged = Warehouse(spark, target), read_staged(spark, data_dir)
+    model = PriceModel.train(staged, train_year, warehouse)
+    predicted = model.predict(staged.where(F.col("year") == train_year + 1))
+    report_scores(warehouse, "asking_price", model.score(predicted))
     return predicted.select("row_id", "predicted_price")
 
 

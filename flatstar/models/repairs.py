@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flatstar.cleansing.reviews import CORRECT, KEEP, latest_reviews
 from flatstar.errors import DataQualityError
 from flatstar.functions.housing import AREA_DIVISORS, AREA_REPAIR_LIMIT, price_per_m2
+from flatstar.functions.logic import is_among
 from flatstar.models.evaluation import accuracy
 from flatstar.models.trees import level, log_level, train_tree
 from flatstar.star.facts import NULL_STAND_INS
@@ -25,7 +26,8 @@ DIVISOR_TOLERANCE = 0.01
 def predict_building_types(staged: DataFrame, train_year: int) -> tuple[DataFrame, DataFrame]:
     """The likeliest type for the offers without one and for all of the year after `train_year`."""
     building, year = F.col("property_type"), F.col("year")
-    offers = as_offers(staged).withColumn("is_missing", building.isNull() | (building == NULL_STAND_INS["property_type"]))
+    no_type = [None, NULL_STAND_INS["property_type"]]
+    offers = as_offers(staged).withColumn("is_missing", is_among("property_type", no_type))
     features = {
         "is_new": level(F.lower("market_label") == "primary"),
         "is_by_developer": level(F.lower("offer_type") == "developer"),

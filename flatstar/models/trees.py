@@ -15,6 +15,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatstar.functions.numbers import clamped
 from flatstar.sources.scratch import cached
 
 # Levels run from minus this to this; a missing value has the lowest.
@@ -24,7 +25,7 @@ _PARTITIONS = 8
 
 def level(value: Column) -> Column:
     """`value` as a feature: rounded to a whole number within the range of levels."""
-    return F.least(F.greatest(F.rint(value.cast("double")), F.lit(-HIGHEST_LEVEL)), F.lit(HIGHEST_LEVEL)).cast("int")
+    return clamped(F.rint(value.cast("double")), -HIGHEST_LEVEL, HIGHEST_LEVEL).cast("int")
 
 
 def log_level(value: Column, per_tenfold: int) -> Column:

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In a round, every node is renamed to whichever of itself and its neighbours has the lowest hash. That keeps
-components apart and shrinks each by a constant share, even a long chain, so the rounds are logarithmic
+In each pass, every node is renamed to whichever of itself and its neighbours has the lowest hash. That keeps
+components apart and shrinks each by a constant share, even a long chain, so the passes are logarithmic
 in number. Once the edges that are left fit into one task, that task finishes the work.
 """
 
@@ -42,12 +42,13 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    directions = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    directions = F.array(F.struct("node", "other"), backwards)
     return edges.where(F.col("node") != F.col("other")).select(F.inline(directions)).distinct()
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
     return edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("name"))
 
 

@@ -6,9 +6,9 @@ hold the wanted ranks, and only their values are sorted. A bin too full for one
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatstar.functions.logic import any_of
@@ -52,34 +52,50 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: Column | str, nam
 
 def _values_at_ranks(histogram: Histogram, ranks: Mapping[str, Column], task_rows: int) -> DataFrame:
     """Per group, its `size` and the value at each of `ranks`, which are expressions in that size."""
+    bins = _bins_holding(histogram, ranks.values(), task_rows)
+    sorted_bins = (
+        histogram.values_in(bins.where(_needs_sorting()))
+        .groupBy("low", "high", *histogram.group, "size", "first_rank", "count")
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+    )
+
+    def value_at(rank: Column) -> Column:
+        offset = rank - F.col("first_rank")
+        at_an_end = F.when(offset == 0, F.col("low")).otherwise(F.col("high"))
+        return F.max(F.when(_holds(rank), F.coalesce(F.get("values", offset.try_cast("int")), at_an_end)))
+
+    return (
+        sorted_bins.unionByName(bins.where(~_needs_sorting()), allowMissingColumns=True)
+        .groupBy(*histogram.group, "size")
+        .agg(*(value_at(rank).alias(name) for name, rank in ranks.items()))
+    )
+
+
+def _bins_holding(histogram: Histogram, ranks: Collection[Column], task_rows: int) -> DataFrame:
+    """The bins with any of `ranks`, their `first_rank` and their group's `size`. None is too full to sort."""
     group = histogram.group
-    offsets = {name: rank - F.col("first_rank") for name, rank in ranks.items()}
-    holds = {name: offset.between(0, F.col("count") - 1) for name, offset in offsets.items()}
-    is_mixed = F.col("low") < F.col("high")
+    is_wanted = any_of(map(_holds, ranks))
+    too_full = _needs_sorting() & (F.col("count") > task_rows)
 
-    def ranked(bins: DataFrame, siblings: list[str], start: Column | int) -> DataFrame:
-        so_far = F.sum("count").over(Window.partitionBy(*siblings).orderBy("low"))
-        return bins.withColumn("first_rank", so_far - F.col("count") + start).where(any_of(holds.values()))
+    def wanted(bins: DataFrame, siblings: WindowSpec, start: Column | int) -> DataFrame:
+        so_far = F.sum("count").over(siblings.orderBy("low").rowsBetween(Window.unboundedPreceding, 0))
+        return bins.withColumn("first_rank", so_far - F.col("count") + start).where(is_wanted)
 
-    bins = ranked(histogram.bins().withColumn("size", F.sum("count").over(Window.partitionBy(*group))), group, 0)
-    too_full = is_mixed & (F.col("count") > task_rows)
+    in_group = Window.partitionBy(*group)
+    bins = wanted(histogram.bins().withColumn("size", F.sum("count").over(in_group)), in_group, 0)
     while True:
         bins, overfull = materialize_measuring(bins, F.count_if(too_full))
         if not overfull:
-            break
+            return bins
         parts = histogram.subdivide(bins.where(too_full), "size", "first_rank")
-        parts = ranked(parts, [*group, "parent_low"], F.col("first_rank"))
+        parts = wanted(parts, Window.partitionBy("parent_low", *group), F.col("first_rank"))
         bins = bins.where(~too_full).unionByName(parts.drop("parent_low"))
 
-    sorted_bins = (
-        histogram.values_in(bins.where(is_mixed))
-        .groupBy(*group, "size", "first_rank", "count")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-    )
-    # A bin of equal values needs no sorting, however full it is: its `low` is the value at all its ranks.
-    picks = [
-        F.max(F.when(holds[name], F.coalesce("low", F.get("values", offset.try_cast("int"))))).alias(name)
-        for name, offset in offsets.items()
-    ]
-    every_bin = sorted_bins.unionByName(bins.where(~is_mixed), allowMissingColumns=True)
-    return every_bin.groupBy(*group, "size").agg(*picks)
+
+def _holds(rank: Column) -> Column:
+    return (rank >= F.col("first_rank")) & (rank < F.col("first_rank") + F.col("count"))
+
+
+def _needs_sorting() -> Column:
+    """A bin's two ends tell all its values if it has only two, or if they are equal however many it has."""
+    return (F.col("low") < F.col("high")) & (F.col("count") > 2)

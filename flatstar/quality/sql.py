@@ -41,7 +41,7 @@ AUDIT_DIMENSION_KEYS = " UNION ALL ".join(
 AUDIT_HIERARCHIES = " UNION ALL ".join(
     f"""
     SELECT '{relation}' AS relation, {child}::VARCHAR AS child, count(DISTINCT [{parent}]) AS parents,
-           count(price) AS facts
+           count(offer_key) AS facts
     FROM dim_{name} LEFT JOIN fact_offer_snapshot USING ({name}_key)
     WHERE {child} IS NOT NULL GROUP BY {child} HAVING parents > 1"""
     for relation, name, child, parent in _RELATIONS

@@ -101,12 +101,11 @@ def _ordinary_files(spark: SparkSession, source: str, most_bytes: int) -> tuple[
     if not StoragePath(spark, source).exists():
         raise FileNotFoundError(f"no exports at {source}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
-    is_ordinary = F.col("length") <= most_bytes
-    sizes = files.coalesce(spark.sparkContext.defaultParallelism)
-    total_bytes, large_files = sizes.agg(sum_or_zero(F.when(is_ordinary, F.col("length"))), F.count_if(~is_ordinary)).first()
+    cores, is_ordinary = spark.sparkContext.defaultParallelism, F.col("length") <= most_bytes
+    sizes = files.coalesce(cores).agg(sum_or_zero(F.when(is_ordinary, F.col("length"))), F.count_if(~is_ordinary))
+    total_bytes, large_files = sizes.first()
     contents = files.where(is_ordinary).select(
         F.col("_metadata.file_path").alias("delivery"), F.col("content").cast("string")
     )
     # Spark gives a task a few dozen files at most, however small. That would mean as many tiny output files.
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
-    return contents.coalesce(tasks), large_files > 0
+    return contents.coalesce(max(cores, total_bytes // TASK_BYTES)), large_files > 0

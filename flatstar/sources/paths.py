@@ -35,6 +35,10 @@ class StoragePath:
         yield
         self._file_system.delete(self._path, False)
 
+    def remove(self) -> None:
+        """Delete this folder. Only for what the caller itself has just made."""
+        self._file_system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Delete this folder when the application ends. Only for what the caller itself has just made."""
         self._file_system.deleteOnExit(self._path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -15,14 +14,13 @@ from flatstar.errors import DataQualityError
 from flatstar.operators.relational import union_all
 from flatstar.schemas import DIMENSIONS, MONTHLY_FACT, STAR_TABLES, Dimension, Table
 from flatstar.session import run_together
+from flatstar.sources.findings import report_findings
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.dimensions import Geography, build_dimension
 from flatstar.star.facts import LOOSE, LookupRules, build_facts, with_year_month
 from flatstar.star.model import Star
 from flatstar.star.offers import as_offers, undated_rows
 
-log = logging.getLogger(__name__)
-
 UNDATED_OFFERS = "undated_offers"
 OVERLONG_LABELS = Table(
     "overlong_labels", {"dimension": "string", "attribute": "string", "max_width": "int", "label": "string"}
@@ -55,7 +53,7 @@ def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = Lo
     broke off, and after a success it adds nothing. A fact that ends up empty is an error.
     """
     offers = as_offers(with_canonical_spellings(staged) if options.ignore_case else staged)
-    set_aside = partial(set_aside_undated, warehouse, staged, strict=options.strict_months)
+    set_aside = partial(_set_aside_undated, warehouse, staged, options.strict_months)
     if options.strict_months:
         set_aside()
     if options.overwrite:
@@ -83,19 +81,6 @@ def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = Lo
     return Star(warehouse.read)
 
 
-def set_aside_undated(warehouse: Warehouse, staged: DataFrame, *, strict: bool = False) -> int:
-    """Store the rows whose month can't be read as `undated_offers`; if `strict`, any such row is an error."""
-    undated = undated_rows(staged)
-    table = Table.like(UNDATED_OFFERS, undated)
-    count = warehouse.replace(table, undated)
-    if count:
-        message = f"{count} offers have an unreadable month; see {warehouse.path(table)}"
-        if strict:
-            raise DataQualityError(message)
-        log.warning(message)
-    return count
-
-
 def copy_star(star: Star, warehouse: Warehouse, tables: Iterable[Table] = STAR_TABLES) -> None:
     """Seed a warehouse with tables of `star`. Tables that it already holds are left alone."""
 
@@ -117,6 +102,9 @@ def overlong_labels(star: Star) -> DataFrame:
     return union_all(map(labels_of, DIMENSIONS)).where(F.length("label") > F.col("max_width")).distinct()
 
 
+def _set_aside_undated(warehouse: Warehouse, staged: DataFrame, strict: bool) -> None:
+    report_findings(warehouse, UNDATED_OFFERS, undated_rows(staged), "offers have an unreadable month", strict=strict)
+
+
 def _report_overlong_labels(warehouse: Warehouse, star: Star) -> None:
-    if count := warehouse.replace(OVERLONG_LABELS, overlong_labels(star)):
-        log.warning("%d overlong labels were loaded uncut; see %s", count, warehouse.path(OVERLONG_LABELS))
+    report_findings(warehouse, OVERLONG_LABELS, overlong_labels(star), "overlong labels were loaded uncut")

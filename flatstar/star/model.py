@@ -42,8 +42,13 @@ class Star:
         return self.table(FACT)
 
     def during(self, dates: Column) -> Star:
-        """This star with only the facts whose date member meets the condition `dates`."""
-        fact = self.fact.join(self.table(DIM_DATE).where(dates), "date_key", "left_semi").select(*FACT.columns)
+        """This star with only the facts whose date member meets the condition `dates`.
+
+        The keys, one per spelling of a calendar month, go into the scan as a list. Parquet then skips the
+        files of other months.
+        """
+        keys = [key for (key,) in self.table(DIM_DATE).where(dates).select("date_key").collect()]
+        fact = self.fact.where(F.col("date_key").isin(keys))
         return Star(lambda table: fact if table is FACT else self.table(table))
 
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:

@@ -22,13 +22,14 @@ from flatstar.schemas import (
     Table,
 )
 from flatstar.session import run_together
+from flatstar.sources.findings import report_findings
 from flatstar.sources.warehouse import Warehouse, read_staged, read_table
 from flatstar.star import merge, upkeep
 from flatstar.star.dimensions import GRAIN, Geography, build_dimension
 from flatstar.star.facts import EXACT
-from flatstar.star.load import LoadOptions, copy_star, load_star, set_aside_undated
+from flatstar.star.load import LoadOptions, copy_star, load_star
 from flatstar.star.model import Star
-from flatstar.star.offers import as_offers
+from flatstar.star.offers import as_offers, undated_rows
 
 FACT_BY_DATE = Table("fact_by_date", FACT.columns, partition_by="date_key")
 
@@ -68,9 +69,10 @@ def build_label_dimensions(spark: SparkSession, data_dir: str, target: str | Non
 def build_dim_date(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store the date dimension. Offers with an unreadable month are reported or, if `strict`, an error."""
+    """Store the date dimension. Month texts that can't be read are reported or, if `strict`, an error."""
     warehouse, staged = Warehouse(spark, target), read_staged(spark, data_dir)
-    set_aside_undated(warehouse, staged.select("row_id", "year", "month"), strict=strict)
+    unreadable = undated_rows(staged).groupBy("month").agg(F.count("*").alias("offers"))
+    report_findings(warehouse, "unreadable_months", unreadable, "month texts can't be read", strict=strict)
     return warehouse.store(DIM_DATE, build_dimension(as_offers(staged), DIM_DATE))
 
 
@@ -101,6 +103,12 @@ def star_load_full_match(
     return _read_back(star).drop("area_code")
 
 
+def star_load_ignoring_case(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load a star as a case-insensitive database would: `AGENCY` and `agency` are one member, not two."""
+    options = LoadOptions(_geography(spark, data_dir), ignore_case=True)
+    return _read_back(load_star(Warehouse(spark, target), read_staged(spark, data_dir), options))
+
+
 def star_load_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Finish a load whose dimensions are already filled: take them over as they are and load the fact."""
     warehouse = Warehouse(spark, target)

@@ -91,6 +91,19 @@ FROM staged_offers JOIN ({REPAIR_AND_BAND_OFFERS}) USING (row_id)
 
 STAR_LOAD = f"WITH {CLEANED}, {LOOSE_FACTS} SELECT * FROM loose_facts"
 
+_COMMONEST_SPELLINGS = ", ".join(
+    f"""(SELECT first(spelling ORDER BY n DESC, spelling)
+         FROM (SELECT {label} AS spelling, count(*) AS n FROM staged_offers GROUP BY ALL)
+         WHERE lower(nfc_normalize(spelling)) = lower(nfc_normalize(offer.{label}))) AS {label}"""
+    for label in ("offer_type", "offer_type_of_building", "market", "city_name", "voivodeship", "month")
+)
+
+STAR_LOAD_IGNORING_CASE = f"""
+WITH conformed AS (SELECT * REPLACE ({_COMMONEST_SPELLINGS}) FROM staged_offers offer),
+{cleaned_offers("conformed")}, {LOOSE_FACTS}
+SELECT * FROM loose_facts
+"""
+
 STAR_LOAD_FULL_MATCH = f"""
 WITH {CLEANED}
 SELECT DISTINCT offer_type, market, year::INT AS year, month AS month_label, city_name AS city,

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from flatstar.functions.logic import any_of
 from flatstar.functions.months import year_month
 from flatstar.operators.relational import join_null_safe
-from flatstar.schemas import DIM_LOCATION, DIM_PROPERTY, Dimension
+from flatstar.schemas import DIM_LOCATION, DIM_PROPERTY, TOWN, Dimension
 from flatstar.sources.scratch import materialize
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.dimensions import Geography, dimension_rows
 from flatstar.star.offers import as_offers, dated_offers
 from flatstar.star.statuses import stored_capitals
 
-TOWN = list(DIM_LOCATION.identity)
 TOWN_FACTS = ("longitude", "latitude", "population")
 
 

@@ -11,17 +11,16 @@ from flatstar.ingest.validation import accepted_records, check_records, rejected
 from flatstar.schemas import OFFER_FIELDS, RAW_FIELDS, VERDICT_COLUMNS, Table
 from flatstar.session import run_together
 from flatstar.sources.exports import read_contents
-from flatstar.sources.scratch import materialize
+from flatstar.sources.scratch import materialized
 from flatstar.sources.warehouse import Warehouse, partitions_of
 
 # All three tables are divided by the micro-batch in which a file arrived. New files thus rewrite nothing,
 # and a replacement rewrites only the batch of the file that it replaces.
-_RECORD = {"batch": "bigint", "file_id": "bigint", "record_no": "bigint"}
-DELIVERIES = Table(
-    "deliveries", {"batch": "bigint", "file_id": "bigint", "file_name": "string", "received_at": "timestamp_ntz"}, "batch"
-)
-FILE_STAGING = Table("file_staging", _RECORD | OFFER_FIELDS, "batch")
-FILE_REJECTS = Table("file_rejects", _RECORD | VERDICT_COLUMNS | RAW_FIELDS, "batch")
+_FILE = {"batch": "bigint", "file_id": "bigint"}
+_RECORD = _FILE | {"record_no": "bigint"}
+DELIVERIES = Table("deliveries", _FILE | {"file_name": "string", "received_at": "timestamp_ntz"}, partition_by="batch")
+FILE_STAGING = Table("file_staging", _RECORD | OFFER_FIELDS, partition_by="batch")
+FILE_REJECTS = Table("file_rejects", _RECORD | VERDICT_COLUMNS | RAW_FIELDS, partition_by="batch")
 TABLES = (DELIVERIES, FILE_STAGING, FILE_REJECTS)
 
 
@@ -30,18 +29,17 @@ def import_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     files = files.withColumn("batch", F.lit(batch))
     warehouse.replace_partitions(DELIVERIES, files)
     deliveries = warehouse.read(DELIVERIES)
-    counting = materialize(_latest_files(deliveries).where(F.col("batch") == batch))
-    replaced = _latest_files(deliveries.where(F.col("batch") < batch)).join(counting, "file_name", "left_semi")
-    stale_batches = partitions_of(DELIVERIES, replaced)
-
-    def store(table: Table, records: DataFrame) -> None:
-        warehouse.replace_partitions(table, records)
-        warehouse.delete(table, replaced.select("file_id"), stale_batches)
-
-    contents = files.join(counting, "file_id", "left_semi").select("batch", "file_id", "content")
-    checked = check_records(read_contents(contents))
-    outputs = {FILE_STAGING: accepted_records(checked), FILE_REJECTS: rejected_records(checked)}
-    run_together(warehouse.spark, [partial(store, *output) for output in outputs.items()])
+    with materialized(_latest_files(deliveries).where(F.col("batch") == batch)) as counting:
+        replaced = _latest_files(deliveries.where(F.col("batch") < batch)).join(counting, "file_name", "left_semi")
+        stale_batches = partitions_of(DELIVERIES, replaced)
+
+        def store(table: Table, records: DataFrame) -> None:
+            warehouse.replace_partitions(table, records)
+            warehouse.delete(table, replaced.select("file_id"), stale_batches)
+
+        checked = check_records(read_contents(files.join(counting, "file_id", "left_semi").select(*_FILE, "content")))
+        outputs = {FILE_STAGING: accepted_records(checked), FILE_REJECTS: rejected_records(checked)}
+        run_together(warehouse.spark, [partial(store, *output) for output in outputs.items()])
 
 
 def import_status(warehouse: Warehouse) -> DataFrame:

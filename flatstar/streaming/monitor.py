@@ -15,41 +15,48 @@ from pyspark.sql import functions as F
 from flatstar.functions.months import year_month
 from flatstar.ingest.validation import check_records, is_accepted
 from flatstar.schemas import Table
-from flatstar.sources.scratch import materialize, materialize_measuring
+from flatstar.sources.scratch import materialized
 from flatstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _WORD = {"year_month": "int", "day": "date", "batch_id": "bigint", "word": "bigint"}
-SEEN_RECORDS = Table("seen_records", _WORD | {"records": "bigint", "rejected": "bigint"}, "year_month")
+_BITS = {"records": "bigint", "rejected": "bigint"}
+SEEN_RECORDS = Table("seen_records", _WORD | _BITS, partition_by="year_month")
 DAILY_REJECTS = Table("daily_rejects", {"day": "date", "records": "bigint", "rejected": "bigint", "alarm": "boolean"})
 TABLES = (SEEN_RECORDS, DAILY_REJECTS)
 
 
 def monitor_batch(warehouse: Warehouse, raw_offers: DataFrame, batch: int, alarm_percent: float) -> None:
     """Mark the records as seen and recount their days; more than `alarm_percent` rejected is an alarm."""
+    with materialized(_merged(_marks(raw_offers))) as words:
+        warehouse.append(SEEN_RECORDS, words)
+        days = words.select("day").distinct()
+        counts = (
+            _merged(warehouse.read_partitions_of(SEEN_RECORDS, words).join(days, "day"))
+            .groupBy("day")
+            .agg(*(F.sum(F.bit_count(name)).alias(name) for name in _BITS))
+            .withColumn("alarm", 100 * F.col("rejected") > alarm_percent * F.col("records"))
+        )
+        with materialized(counts) as recounted:
+            warehouse.upsert(DAILY_REJECTS, recounted, ["day"])
+            if alarms := recounted.where("alarm").count():
+                log.warning("batch %d: on %d days, over %s%% of the records are rejected", batch, alarms, alarm_percent)
+
+
+def _marks(raw_offers: DataFrame) -> DataFrame:
+    """Each record as a word in which only its own bit is set."""
     day = F.col("received_at").cast("date")
     bit = F.expr("shiftleft(1L, int(record_no & 63))")
-    marks = check_records(raw_offers).withColumns(
-        {
-            "year_month": year_month(F.year(day), F.month(day)),
-            "day": day,
-            "word": F.shiftright("record_no", 6),
-            "records": bit,
-            "rejected": F.when(is_accepted(), 0).otherwise(bit),
-        }
+    return check_records(raw_offers).select(
+        year_month(F.year(day), F.month(day)).alias("year_month"),
+        day.alias("day"),
+        "batch_id",
+        F.shiftright("record_no", 6).alias("word"),
+        bit.alias("records"),
+        F.when(is_accepted(), 0).otherwise(bit).alias("rejected"),
     )
-    words = materialize(_merged(marks))
-    warehouse.append(SEEN_RECORDS, words)
-
-    seen = warehouse.read_partitions_of(SEEN_RECORDS, words).join(words.select("day").distinct(), "day", "left_semi")
-    counts = _merged(seen).groupBy("day").agg(*(F.sum(F.bit_count(name)).alias(name) for name in ("records", "rejected")))
-    alarm = 100 * F.col("rejected") > alarm_percent * F.col("records")
-    days, alarms = materialize_measuring(counts.withColumn("alarm", alarm), F.count_if("alarm"))
-    warehouse.upsert(DAILY_REJECTS, days, ["day"])
-    if alarms:
-        log.warning("batch %d: over %s%% of the records of %d days are rejected", batch, alarm_percent, alarms)
 
 
 def _merged(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_WORD).agg(F.bit_or("records").alias("records"), F.bit_or("rejected").alias("rejected"))
+    return words.groupBy(*_WORD).agg(*(F.bit_or(name).alias(name) for name in _BITS))

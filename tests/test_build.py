@@ -48,7 +48,8 @@ def built(spark, source):
 
 
 def row_counts(warehouse):
-    return {row.table_name: row.row_count for row in control_totals(warehouse, (STAGING, REJECTS, *STAR_TABLES)).collect()}
+    totals = control_totals(warehouse, (STAGING, REJECTS, *STAR_TABLES))
+    return dict(totals.select("table_name", "row_count").collect())
 
 
 def rounded(rows):

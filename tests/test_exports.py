@@ -21,7 +21,7 @@ def contents():
     awkward = [record(city_name=pick(AWKWARD), price=pick(AWKWARD), latitude=pick(AWKWARD)) for _ in range(40)]
     return {
         "awkward": csv_text(awkward),
-        "reordered": "﻿\n" + csv_text([record(title="x")], ["title", *reversed(OFFER_FIELDS)]).rstrip(),
+        "reordered": "\ufeff\n" + csv_text([record(title="x")], ["title", *reversed(OFFER_FIELDS)]).rstrip(),
         "ragged": 'price,area,price\n1\n\n1,2,3,4\r\n\r\n5" nail,6,7\n,\n',
         "header_only": "price,area\n",
         "empty": "",
@@ -37,7 +37,7 @@ def folder(tmp_path, contents):
 
 def by_standard_library(contents):
     for name, content in contents.items():
-        header, *rows = [row for row in csv.reader(io.StringIO(content.lstrip("﻿"), newline="")) if row] or [[]]
+        header, *rows = [row for row in csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")) if row] or [[]]
         for number, row in enumerate(rows, 2):
             fields = dict(zip(header, row + [""] * len(header)))
             yield name, number, *(fields.get(field) or None for field in OFFER_FIELDS)
@@ -72,7 +72,7 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
 
 def test_layout_check_names_missing_and_extra_fields(spark, tmp_path):
     header = ",".join(OFFER_FIELDS)
-    texts = [f"﻿\r\n{header}\r\n", header.replace("floor,", '"title",') + ",title", "P" + header[1:], None]
+    texts = [f"\ufeff\r\n{header}\r\n", header.replace("floor,", '"title",') + ",title", "P" + header[1:], None]
     add_file(tmp_path, EXPORT_FILES, [(index, "offers.csv", NOON, text) for index, text in enumerate(texts)])
     assert sorted(queries.export_layout_check(spark, tmp_path).collect()) == [
         (0, "", "", True, True),

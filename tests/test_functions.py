@@ -32,8 +32,8 @@ def test_integers_truncate_toward_zero_before_the_range_check(check):
 
 
 def test_stripping_removes_unicode_white_space_only(check):
-    padded = {"\t a b\xa0": "a b", "a　": "a", " ź": "ź", " \n": "", None: ""}
-    bare = {value: value for value in ["", "Łódź", "\x1ca", "​a", "~", "\x7fa"]}
+    padded = {"\t a b\xa0": "a b", "a\u3000": "a", "\u2003ź": "ź", " \n": "", None: ""}
+    bare = {value: value for value in ["", "Łódź", "\x1ca", "\u200ba", "~", "\x7fa"]}
     check("string", text.stripped(F.col("x")), padded | bare)
 
 
@@ -64,8 +64,8 @@ def test_room_bands(check):
 
 
 def test_caseless_keeps_accents_and_folding_drops_them(check):
-    check("string", text.caseless(F.col("x")), {"ŁÓDŹ": "łódź", "Kraków": "kraków"})
-    check("string", text.folded(F.col("x")), {"ŁÓDŹ": "lodz", "Kraków": "krakow"})
+    check("string", text.caseless(F.col("x")), {"ŁÓDŹ": "łódź", "Krako\u0301w": "kraków"})
+    check("string", text.folded(F.col("x")), {"ŁÓDŹ": "lodz", "Krako\u0301w": "krakow"})
 
 
 def test_distance_crosses_the_date_line(spark):

@@ -14,7 +14,6 @@ from flatstar.models.evaluation import MODEL_SCORES
 from flatstar.models.prices import PriceModel
 from flatstar.models.segments import TRAITS, segment_towns
 from flatstar.schemas import AREA_REVIEWS, STAGED_OFFERS
-from flatstar.star.offers import as_offers
 from tests.builders import add_file, fact, location, offers, staged, write_star
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -48,8 +47,11 @@ def test_hedonic_fits_equal_least_squares_or_are_null_if_not_unique(spark, tmp_p
     dependent = random_facts(20, [5], [1, 2], [1]) + random_facts(21, [6], [1, 2], [2])
     folder = write_star(tmp_path, used + unused + others + dependent, dim_location=towns)
 
-    design = [[1, math.log(f["area"]), math.log(1000 * f["location_key"]), 2 - f["market_key"], f["date_key"] - 1] for f in used]
-    coefficients, squares, *_ = np.linalg.lstsq(design, np.log([f["price"] for f in used]))
+    design = [
+        [1, math.log(row["area"]), math.log(1000 * row["location_key"]), 2 - row["market_key"], row["date_key"] - 1]
+        for row in used
+    ]
+    coefficients, squares, *_ = np.linalg.lstsq(design, np.log([row["price"] for row in used]))
     assert_same_rows(
         queries.hedonic_price_regression(spark, folder).collect(),
         [
@@ -65,8 +67,8 @@ def test_the_town_adjusted_index_equals_least_squares_on_dummies(spark, tmp_path
     unlinked = [fact(location_key=6, date_key=5), fact(location_key=6, date_key=6)]
     folder = write_star(tmp_path, linked + unlinked + [fact(area=0.0, date_key=5), fact(location_key=99)])
 
-    design = np.array([[*np.eye(5)[f["location_key"] - 1], *np.eye(4)[f["date_key"] - 1]] for f in linked])
-    effects = np.linalg.lstsq(design, [math.log(f["price"] / f["area"]) for f in linked])[0][5:]
+    design = np.array([[*np.eye(5)[row["location_key"] - 1], *np.eye(4)[row["date_key"] - 1]] for row in linked])
+    effects = np.linalg.lstsq(design, [math.log(row["price"] / row["area"]) for row in linked])[0][5:]
     expected = zip(range(202001, 202005), map(int, design[:, 5:].sum(axis=0)), 100 * np.exp(effects - effects[0]))
     result = queries.town_adjusted_price_index(spark, folder)
     assert_same_rows(result.collect(), [*expected, (202005, 1, None), (202006, 1, None)])
@@ -111,7 +113,7 @@ def test_the_price_model_beats_the_baseline_and_scores_odd_offers_after_reloadin
 
     odd = dict(market="barter", floor=None, offer_type_of_building=None, month="n/a", population=0, year=2023)
     later = staged(spark, held_out[0] | dict(row_id=1), odd, odd | dict(area=1e9), odd | dict(area=1e-3, year=32767))
-    prices = dict(PriceModel.load(warehouse).predict(as_offers(later)).select("row_id", "predicted_price").collect())
+    prices = dict(PriceModel.load(warehouse).predict(later).select("row_id", "predicted_price").collect())
     assert prices[1] == predicted[held_out[0]["row_id"]]
     assert len(prices) == 4 and all(0 < price < math.inf for price in prices.values())
 

@@ -112,7 +112,8 @@ def test_probes_see_their_neighbours_across_ranges_without_items(spark, task_row
     items = {"hot": sorted([*(draw(0, 10) for _ in range(60)), 50.0, 99.0]), "small": [1.0, 2.0], "bare": []}
     probes = [("hot", draw(-5, 105)) for _ in range(120)] + [("small", 1.5), ("bare", 0.0)]
     points = [(name, position, position) for name, positions in items.items() for position in positions]
-    points = spark.createDataFrame([*points, *((*probe, None) for probe in probes)], "g string, position double, item double")
+    points += [(*probe, None) for probe in probes]
+    points = spark.createDataFrame(points, "g string, position double, item double")
 
     def around(name, position):
         return [item for item in items[name] if item < position][-3:] + [i for i in items[name] if i > position][:3]
@@ -140,7 +141,8 @@ def test_neighbourhood_chains_equal_those_of_all_pairs(spark, places):
 
 
 def test_row_numbers_have_no_gaps_and_ignore_partitioning(spark):
-    first, second = (dict(number_rows(spark.range(0, 3000, 1, parts), "n", ["id"], after=10).collect()) for parts in (1, 7))
+    numbered = [number_rows(spark.range(3000, numPartitions=parts), "n", ["id"], after=10) for parts in (1, 7)]
+    first, second = (dict(rows.collect()) for rows in numbered)
     assert first == second and sorted(first) == list(range(11, 3011))
 
 

@@ -23,7 +23,8 @@ def broken(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["audit_foreign_keys", "audit_dimension_keys", "audit_hierarchies", "audit_column_widths", "validation_suite"]
+    "name",
+    ["audit_foreign_keys", "audit_dimension_keys", "audit_hierarchies", "audit_column_widths", "validation_suite"],
 )
 def test_audits_of_a_broken_star_match_their_statements(spark, broken, name):
     assert_matches_sql(getattr(queries, name)(spark, broken), broken, getattr(sql, name.upper()))
@@ -36,4 +37,5 @@ def test_only_forbidden_nulls_and_overlong_texts_break_constraints(spark, broken
         ("dim_market", "market_label", True, 0, 16, 1),
         ("fact_offer_snapshot", "price", True, 1, None, 0),
     ]
-    assert {row.column_name for row in findings if row.passed and row.nulls} == {"country", "area"}
+    allowed_nulls = {"country", "property_type", "floor", "area_category", "area_code", "area"}
+    assert {row.column_name for row in findings if row.passed and row.nulls} == allowed_nulls

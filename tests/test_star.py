@@ -81,8 +81,8 @@ def test_ignoring_case_keeps_the_commonest_spelling(spark, warehouse):
 
 
 def test_capitals_match_despite_case_and_foreign_accents_but_not_without_polish_letters(spark):
-    listed = [("Łurzów", 2, "Regional"), ("Brzelmin", 2, "Regional"), ("Brzélmin", 1, "National"), ("A B", 2, "Regional")]
-    expected = {"ŁURZÓW": 2, "Łurzów": 2, "Lurzow": 3, "Łurzów ": 3, "brzèlmin": 1, "A\xa0B": 3}
+    listed = [("Brzélmin", 1, "National"), *((city, 2, "Regional") for city in ("Łurzów", "Brzelmin", "A B"))]
+    expected = {"ŁURZÓW": 2, "Łurzo\u0301w": 2, "Lurzow": 3, "Łurzów ": 3, "brzèlmin": 1, "A\xa0B": 3}
     towns = spark.createDataFrame([(city,) for city in expected], "city string")
     marked = with_status(towns, frame(spark, CITY_STATUSES, listed))
     assert_same_rows(marked.select("city", "status_code").collect(), expected.items())
@@ -119,7 +119,8 @@ def test_replacing_months_rewrites_no_other_month(spark, warehouse, tmp_path):
 
 
 def test_a_quarter_is_read_by_pruning_partitions(spark, tmp_path, capsys):
-    quarter = queries.fact_quarter_scan(spark, write_star(tmp_path, [fact(date_key=key) for key in (24, 25, 25, 28, 99)]))
+    folder = write_star(tmp_path, [fact(date_key=key) for key in (24, 25, 25, 28, 99)])
+    quarter = queries.fact_quarter_scan(spark, folder)
     assert [row.year_month for row in quarter.collect()] == [202201, 202201]
     quarter.explain("formatted")
     assert "PartitionFilters: [date_key" in capsys.readouterr().out

@@ -53,8 +53,8 @@ def test_the_latest_file_of_a_name_replaces_the_others_even_if_empty(spark, tmp_
     content, hour = csv_text([record(), record(price="")]), timedelta(hours=1)
     deliveries = [
         [(1, "alone.csv", NOON, content)],
-        [(2, "kept.csv", NOON, content), (3, "corrected.csv", NOON, content)],
-        [(4, "alone.csv", NOON + hour, None), (5, "kept.csv", NOON - hour, content), (6, "corrected.csv", NOON, content)],
+        [(2, "kept.csv", NOON, content), (3, "fixed.csv", NOON, content)],
+        [(4, "alone.csv", NOON + hour, None), (5, "kept.csv", NOON - hour, content), (6, "fixed.csv", NOON, content)],
     ]
     for files in deliveries:
         add_file(tmp_path, EXPORT_FILES, files)
@@ -62,7 +62,7 @@ def test_the_latest_file_of_a_name_replaces_the_others_even_if_empty(spark, tmp_
     forget_last_commit(warehouse)
     assert sorted(queries.stream_import_files(spark, tmp_path, warehouse.root).collect()) == [
         ("alone.csv", 4, 2, 0, 0, None),
-        ("corrected.csv", 6, 2, 1, 1, 300000.0),
+        ("fixed.csv", 6, 2, 1, 1, 300000.0),
         ("kept.csv", 2, 2, 1, 1, 300000.0),
     ]
     for table in (imports.FILE_STAGING, imports.FILE_REJECTS):
