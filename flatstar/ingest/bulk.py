@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.logic import all_of, computed_once
 from flatstar.functions.numbers import digits_number, finite, point_number, whole
-from flatstar.schemas import INTEGER_RANGES, OFFER_FIELDS, OPTIONAL_FIELDS, TEXT_FIELDS, TEXT_WIDTH, Table
+from flatstar.ingest.importer import with_load_stamps
+from flatstar.schemas import INTEGER_RANGES, OFFER_FIELDS, OPTIONAL_FIELDS, STAGING, TEXT_FIELDS, TEXT_WIDTH, Table
 from flatstar.sources.warehouse import Warehouse
 
-# The staging table without record numbers: a strict load knows lines, not records.
-BULK_STAGING = Table("staging", {"delivery": "string", **OFFER_FIELDS})
 REFUSED_LINES = Table("refused_lines", {"delivery": "string", "line": "string"})
 
 
@@ -34,9 +33,11 @@ def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns `loaded`, `refused` and the control total `price_sum` per delivery that had a line.
     """
     checked = check_lines(lines)
-    warehouse.replace_all({BULK_STAGING: checked.where("loads"), REFUSED_LINES: checked.where(~F.col("loads"))})
+    # A strict load knows lines, not records, so it has no record numbers.
+    staged = with_load_stamps(checked.where("loads")).withColumn("record_no", F.lit(None))
+    warehouse.replace_all({STAGING: staged, REFUSED_LINES: checked.where(~F.col("loads"))})
     return (
-        warehouse.read(BULK_STAGING)
+        warehouse.read(STAGING)
         .unionByName(warehouse.read(REFUSED_LINES), allowMissingColumns=True)
         .groupBy("delivery")
         .agg(

@@ -31,7 +31,7 @@ def import_offer_files(spark: SparkSession, data_dir: str, target: str | None =
     warehouse = Warehouse(spark, target)
     folder = land_exports(read_table(spark, data_dir, EXPORT_FILES))
     import_records(read_exports(spark, folder), warehouse)
-    return _by_file_id(warehouse.read(STAGING))
+    return _by_file_id(warehouse.read(STAGING)).select("file_id", "record_no", *OFFER_FIELDS)
 
 
 def bulk_load_offer_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

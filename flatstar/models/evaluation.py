@@ -32,7 +32,7 @@ def relative_error(held_out: DataFrame, truth: Column, model: Column, baseline:
 
 def report_scores(warehouse: Warehouse, name: str, scores: DataFrame) -> None:
     """Keep a model's scores in `model_scores`, in place of its earlier ones, and log them."""
-    warehouse.replace_partitions(MODEL_SCORES, scores.withColumn("name", F.lit(name)))
+    warehouse.replace_partition(MODEL_SCORES, name, scores)
     stored = warehouse.read(MODEL_SCORES).where(F.col("name") == name).first()
     log.info("%s: %s over %d held-out rows is %s, against %s for the baseline", *stored)
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatstar.ingest.importer import batches_as_deliveries
 from flatstar.plans.build import STEPS, build_warehouse, control_totals
-from flatstar.schemas import CITY_STATUSES, EXPORT_FILES, RAW_OFFERS, REJECTS, STAGING, STAR_TABLES, Table
+from flatstar.schemas import EXPORT_FILES, RAW_OFFERS, REJECTS, STAGING, STAR_TABLES, Table
 from flatstar.sources.landing import land_exports
 from flatstar.sources.warehouse import Warehouse, read_table
 from flatstar.star.dimensions import Geography
 from flatstar.star.load import LoadOptions
+from flatstar.star.statuses import read_statuses
 
-RUN_LOG = Table("run_log", {"step": "string", "table_name": "string", "row_count": "bigint"}, "step")
+RUN_LOG = Table("run_log", {"step": "string", "table_name": "string", "row_count": "bigint"}, partition_by="step")
 
 
 def warehouse_build_all(
@@ -41,10 +41,9 @@ def warehouse_package_run(
     for entry, steps in [*((step, [step]) for step in STEPS), ("rerun", STEPS)]:
         for step in steps:
             build_warehouse(spark, records, warehouse.root, step, database=database, options=options)
-        counts = control_totals(warehouse, (STAGING, *STAR_TABLES))
-        warehouse.replace_partitions(RUN_LOG, counts.withColumn("step", F.lit(entry)))
+        warehouse.replace_partition(RUN_LOG, entry, control_totals(warehouse, (STAGING, *STAR_TABLES)))
     return warehouse.read(RUN_LOG)
 
 
 def _options(spark: SparkSession, data_dir: str) -> LoadOptions:
-    return LoadOptions(Geography(read_table(spark, data_dir, CITY_STATUSES)))
+    return LoadOptions(Geography(read_statuses(spark, data_dir)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatstar.quality import areas, columns, keys, loads, rules
-from flatstar.schemas import CITY_STATUSES
-from flatstar.sources.warehouse import Warehouse, read_staged, read_table
+from flatstar.sources.warehouse import Warehouse, read_staged
 from flatstar.star.model import Star
+from flatstar.star.statuses import read_statuses
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def audit_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_city_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries in the list of capitals that the lookup can't tell apart or that no offer matches."""
-    return loads.status_list_findings(read_table(spark, data_dir, CITY_STATUSES), read_staged(spark, data_dir))
+    return loads.status_list_findings(read_statuses(spark, data_dir), read_staged(spark, data_dir))
 
 
 def audit_unmatched_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ CITY_STATUSES = Table(
     "city_statuses", {"city_name": "string", "status_code": "int", "status_label": "string"}
 )
 
-STAGING = Table("staging", {"delivery": "string", "record_no": "bigint", **OFFER_FIELDS})
+# What an import writes: staged offers and refused records, each traceable to its place in a delivery.
+STAGING = Table("staging", {"delivery": "string", "record_no": "bigint", **STAGED_OFFERS.columns})
 VERDICT_COLUMNS = {"stage": "string", "failed_fields": "string", "reasons": "string"}
 REJECTS = Table("rejects", {"delivery": "string", "record_no": "bigint", **VERDICT_COLUMNS, **RAW_FIELDS})
 

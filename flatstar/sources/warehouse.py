@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from flatstar.errors import IncompleteTableError
 from flatstar.functions.logic import is_among
 from flatstar.operators.relational import join_null_safe
-from flatstar.schemas import STAGED_OFFERS, Table
+from flatstar.schemas import STAGED_OFFERS, STAGING, Table
 from flatstar.session import run_together
 from flatstar.sources import catalog
 from flatstar.sources.paths import StoragePath
@@ -108,6 +109,14 @@ class Warehouse:
         self._finish_rewrite(table)
         return self._write(table, rows, "overwrite", by_partition=True)
 
+    def replace_partition(self, table: Table, value: int | str, rows: DataFrame) -> None:
+        """Make `rows`, even none, the content of one partition. Unlike `replace_partitions`, needs no shuffle."""
+        if not re.fullmatch(r"[\w-]+", str(value)):
+            raise ValueError(f"{value!r} can't name a partition folder")
+        content = table.conform(rows.withColumn(table.partition_by, F.lit(value))).drop(table.partition_by)
+        content.write.parquet(f"{self.path(table)}/{table.partition_by}={value}", mode="overwrite")
+        self._register(table)
+
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Swap in `rows` that were computed from the table itself: the partitions they fill, or all of it.
 
@@ -134,10 +143,8 @@ class Warehouse:
         kept = self.read(table).where(is_among(table.partition_by, partitions)).join(keys, keys.columns, "left_anti")
         emptied = set(partitions) - set(partitions_of(table, kept))
         self.rewrite(table, kept)
-        no_rows = self._no_rows(table).drop(table.partition_by)
         for value in emptied:
-            no_rows.write.parquet(f"{self.path(table)}/{table.partition_by}={value:d}", mode="overwrite")
-        self._register(table)
+            self.replace_partition(table, value, self._no_rows(table))
 
     def _write(self, table: Table, rows: DataFrame, mode: str, by_partition: bool = False) -> int:
         rows = table.conform(rows)
@@ -191,5 +198,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged offers in a folder of tables."""
-    return read_table(spark, folder, STAGED_OFFERS)
+    """The staged offers in a folder of tables: `staged_offers`, or else the `staging` that an import left."""
+    stored = Warehouse(spark, folder)
+    if stored.exists(STAGED_OFFERS) or not stored.exists(STAGING):
+        return read_table(spark, folder, STAGED_OFFERS)
+    return STAGED_OFFERS.conform(stored.read(STAGING))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flatstar.functions.housing import area_category, price_per_m2
 from flatstar.operators.relational import union_all
 from flatstar.schemas import (
-    CITY_STATUSES,
     DIM_DATE,
     DIM_LOCATION,
     DIM_MARKET,
@@ -23,13 +22,14 @@ from flatstar.schemas import (
 )
 from flatstar.session import run_together
 from flatstar.sources.findings import report_findings
-from flatstar.sources.warehouse import Warehouse, read_staged, read_table
+from flatstar.sources.warehouse import Warehouse, read_staged
 from flatstar.star import merge, upkeep
 from flatstar.star.dimensions import GRAIN, Geography, build_dimension
 from flatstar.star.facts import EXACT
 from flatstar.star.load import LoadOptions, copy_star, load_star
 from flatstar.star.model import Star
 from flatstar.star.offers import as_offers, undated_rows
+from flatstar.star.statuses import read_statuses
 
 FACT_BY_DATE = Table("fact_by_date", FACT.columns, partition_by="date_key")
 
@@ -167,7 +167,7 @@ def location_history(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def _geography(spark: SparkSession, data_dir: str) -> Geography:
-    return Geography(read_table(spark, data_dir, CITY_STATUSES))
+    return Geography(read_statuses(spark, data_dir))
 
 
 def _read_back(star: Star) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.text import POLISH_COLLATION, town_name_keys
 from flatstar.schemas import CITY_STATUSES
+from flatstar.sources.warehouse import Warehouse
 
 # Status codes with their labels.
 NATIONAL_CAPITAL = (1, "National Capital")
@@ -43,6 +44,12 @@ def polish_capitals(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(POLISH_CAPITAL, *NATIONAL_CAPITAL), *regional], CITY_STATUSES.ddl)
 
 
+def read_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """The `city_statuses` in a folder of tables, or the built-in list if it has none."""
+    stored = Warehouse(spark, folder)
+    return stored.read(CITY_STATUSES) if stored.exists(CITY_STATUSES) else polish_capitals(spark)
+
+
 def stored_capitals(locations: DataFrame) -> DataFrame:
     """The list of statuses implied by a loaded location dimension, for later loads to go by."""
     capitals = locations.where(F.col("status_code").isin(*CAPITAL_CODES))

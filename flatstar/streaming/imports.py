@@ -26,18 +26,18 @@ TABLES = (DELIVERIES, FILE_STAGING, FILE_REJECTS)
 
 def import_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     """Log arriving files, import those that are the latest of their name, and delete what they replace."""
-    files = files.withColumn("batch", F.lit(batch))
-    warehouse.replace_partitions(DELIVERIES, files)
+    warehouse.replace_partition(DELIVERIES, batch, files)
     deliveries = warehouse.read(DELIVERIES)
     with materialized(_latest_files(deliveries).where(F.col("batch") == batch)) as counting:
         replaced = _latest_files(deliveries.where(F.col("batch") < batch)).join(counting, "file_name", "left_semi")
         stale_batches = partitions_of(DELIVERIES, replaced)
 
         def store(table: Table, records: DataFrame) -> None:
-            warehouse.replace_partitions(table, records)
+            warehouse.replace_partition(table, batch, records)
             warehouse.delete(table, replaced.select("file_id"), stale_batches)
 
-        checked = check_records(read_contents(files.join(counting, "file_id", "left_semi").select(*_FILE, "content")))
+        contents = files.select("file_id", "content").join(counting, "file_id", "left_semi")
+        checked = check_records(read_contents(contents))
         outputs = {FILE_STAGING: accepted_records(checked), FILE_REJECTS: rejected_records(checked)}
         run_together(warehouse.spark, [partial(store, *output) for output in outputs.items()])
 

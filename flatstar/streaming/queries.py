@@ -9,12 +9,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatstar.schemas import CITY_STATUSES, EXPORT_FILES, FACT, RAW_OFFERS, STAGED_OFFERS
+from flatstar.schemas import EXPORT_FILES, FACT, RAW_OFFERS, STAGED_OFFERS
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.dimensions import Geography
 from flatstar.star.model import Star
+from flatstar.star.statuses import read_statuses
 from flatstar.streaming import imports, monitor, prices, star
 from flatstar.streaming.feeds import Pace, read_feed, run_stream
 
@@ -42,26 +42,12 @@ def stream_reject_monitor(
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Load arriving offers into a star, and return its control totals by month and region.
-
-    Capitals are taken from `city_statuses` if `data_dir` has that table, else from the built-in list.
-    """
-    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    """Load arriving offers into a star, each once, and return its control totals by month and region."""
+    warehouse = Warehouse(spark, target)
     warehouse.create(*star.LOAD_TABLES)
-    geography = Geography(source.read(CITY_STATUSES) if source.exists(CITY_STATUSES) else None)
-    sink = partial(star.load_batch, warehouse, geography=geography)
+    sink = partial(star.load_batch, warehouse, geography=Geography(read_statuses(spark, data_dir)))
     run_stream(read_feed(spark, data_dir, STAGED_OFFERS, pace).writeStream.foreachBatch(sink), warehouse, "star", pace)
-    group = ("year", "month", "region")
-    return (
-        Star(warehouse.read)
-        .cells_with(*group)
-        .groupBy(*group)
-        .agg(
-            F.sum("offers").alias("facts"),
-            F.count_distinct("location_key").alias("locations"),
-            F.sum("price_sum").alias("price_sum"),
-        )
-    )
+    return star.regional_totals(Star(warehouse.read))
 
 
 def stream_cube_measures(

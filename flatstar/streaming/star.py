@@ -46,12 +46,11 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch: int, geography: G
     def extend(dimension: Dimension) -> None:
         append_members(warehouse, dimension, distinct_members(offers, dimension), GRAIN[dimension], geography)
 
-    undated = undated_rows(staged).withColumn("batch", F.lit(batch))
     months, *_ = run_together(
         warehouse.spark,
         [
             partial(delivered_months, offers),
-            partial(warehouse.replace_partitions, UNDATED_ARRIVALS, undated),
+            partial(warehouse.replace_partition, UNDATED_ARRIVALS, batch, undated_rows(staged)),
             *(partial(extend, dimension) for dimension in DIMENSIONS),
         ],
     )
@@ -61,6 +60,20 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch: int, geography: G
     warehouse.append(MONTHLY_FACT, join_null_safe(facts, stored, list(MONTHLY_FACT.columns), "left_anti"))
 
 
+def regional_totals(star: Star) -> DataFrame:
+    """Control totals per month and region: the facts, their distinct locations and the sum of their prices."""
+    group = ("year", "month", "region")
+    return (
+        star.cells_with(*group)
+        .groupBy(*group)
+        .agg(
+            F.sum("offers").alias("facts"),
+            F.count_distinct("location_key").alias("locations"),
+            F.sum("price_sum").alias("price_sum"),
+        )
+    )
+
+
 def running_measures(facts: DataFrame, star: Star) -> DataFrame:
     """The measures per month and region of a stream of facts. The state has one row for each of those."""
     return (

@@ -24,6 +24,18 @@ def test_build_then_report_then_ask_the_cube(spark, tmp_path, capsys):
     assert "|Gdynia|1     |300000.0 |40.0    |" in capsys.readouterr().out
 
 
+def test_the_next_snapshot_is_merged_in_place_and_validated(spark, tmp_path):
+    source, target = tmp_path / "offers.csv", str(tmp_path / "warehouse")
+    source.write_text(csv_text([record()]))
+    assert main(["build", "--source", str(source), "--target", target]) == 0
+    source.write_text(csv_text([record(), record(month="February", city_name="Sopot")]))
+    assert main(["build", "--source", str(source), "--target", target, "--step", "import"]) == 0
+    for job in ("fact_merge_new_offers", "validation_suite"):
+        assert main(["run", job, "--data", target, "--target", target]) == 0
+    summary = spark.read.parquet(f"{target}/validation_summary.parquet")
+    assert summary.select("checked", "passed").distinct().collect() == [(2, True)]
+
+
 def test_a_failure_ends_with_status_one_and_says_why(tmp_path, caplog):
     assert main(["build", "--source", str(tmp_path / "absent"), "--target", str(tmp_path)]) == 1
     assert "step 'import' failed" in caplog.text
