@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.cube import store
-from flatstar.cube.requests import CubeRequest, answer
+from flatstar.cube.requests import CubeRequest, answer, drill_through
 from flatstar.cube.totals import HIERARCHIES, all_subtotals, drill_down, status_totals, time_by_place
-from flatstar.schemas import FACT_KEYS
+from flatstar.schemas import DIM_DATE, FACT_KEYS
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import MEASURES, Star
+from flatstar.star.statuses import CAPITAL_CODES
 
 # Supply and price level of each market and flat size, from all time down to quarters and regions.
 MARKET_OVERVIEW = CubeRequest(
@@ -18,6 +21,7 @@ MARKET_OVERVIEW = CubeRequest(
     drill={"time": "quarter", "geography": "region"},
     measures=(*MEASURES, "avg_price_m2"),
 )
+NEW_BUILDS_IN_CAPITALS = {"market_label": ("primary",), "status_code": CAPITAL_CODES}
 
 
 def cube_process(spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False) -> DataFrame:
@@ -36,13 +40,23 @@ def cube_adhoc_query(
     return answer(request, warehouse.read(store.CUBE_CELLS), star)
 
 
+def cube_drill_through(
+    spark: SparkSession,
+    data_dir: str,
+    where: Mapping[str, Collection] = NEW_BUILDS_IN_CAPITALS,
+    attributes: Sequence[str] = ("label", "city", "offer_type", "property_type", "floor", "rooms_category"),
+) -> DataFrame:
+    """The single offers behind some cells of the cube, to see what makes a total look odd."""
+    return drill_through(Star.open(spark, data_dir), where, attributes)
+
+
 def cube_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, built_before: int = 202201, since: int = 202112
 ) -> DataFrame:
     """Refresh the monthly cube from `since` on; a missing one is first built up to `built_before`."""
     star, warehouse = Star.open(spark, data_dir), Warehouse(spark, target)
     if not warehouse.exists(store.MONTHLY_CUBE):
-        store.build_monthly_cube(star.during(F.col("year_month") < built_before), warehouse)
+        store.build_monthly_cube(star.restricted(DIM_DATE, F.col("year_month") < built_before), warehouse)
     store.refresh_monthly_cube(star, warehouse, since)
     return warehouse.read(store.MONTHLY_CUBE)
 

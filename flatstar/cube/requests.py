@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatstar.cube.store import ATTRIBUTES
 from flatstar.cube.totals import HIERARCHIES, drill_down
 from flatstar.functions.logic import is_among
-from flatstar.star.members import require_members
 from flatstar.star.model import MEASURES, Star, dimensions_of, mean_price, mean_rate
 
 DERIVED_MEASURES = {"avg_price": mean_price, "avg_price_m2": mean_rate}
@@ -64,12 +64,20 @@ def answer(request: CubeRequest, cells: DataFrame, star: Star) -> DataFrame:
     Of `star`, only dimensions are read: a filter on a member that they don't hold is an error.
     """
     for attribute, members in request.where.items():
-        (dimension,) = dimensions_of([attribute])
-        require_members(star.table(dimension), attribute, members)
+        star.require_members(attribute, members)
         cells = cells.where(is_among(attribute, members))
     totals = drill_down(cells, request.axes, *map(_measure, request.measures), by=request.by)
     return totals.orderBy(*request.shown, *request.axes) if request.shown else totals
 
 
+def drill_through(star: Star, where: Mapping[str, Collection], attributes: Sequence[str]) -> DataFrame:
+    """The facts behind the cells that `where` selects, as in a `CubeRequest`, each with `attributes`."""
+    for attribute, members in where.items():
+        star.require_members(attribute, members)
+        (dimension,) = dimensions_of([attribute])
+        star = star.restricted(dimension, is_among(attribute, members))
+    return star.facts_with(*ATTRIBUTES).select(*attributes, "area", "price")
+
+
 def _measure(name: str) -> Column:
     return DERIVED_MEASURES[name]() if name in DERIVED_MEASURES else F.sum(name).alias(name)

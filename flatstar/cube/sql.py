@@ -19,6 +19,12 @@ FROM {WHOLE_STAR}
 GROUP BY market_label, rooms_category, ROLLUP (year, quarter), ROLLUP (country, region)
 """
 
+CUBE_DRILL_THROUGH = f"""
+SELECT label, city, offer_type, property_type, floor, rooms_category, area, price
+FROM {WHOLE_STAR}
+WHERE market_label = 'primary' AND status_code IN (1, 2)
+"""
+
 CUBE_REFRESH = f"""
 SELECT year_month, region, market_label, {_MEASURES}
 FROM fact_offer_snapshot JOIN dim_date USING (date_key) JOIN dim_location USING (location_key)

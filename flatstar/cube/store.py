@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.quality.keys import dimension_faults
-from flatstar.schemas import DIMENSIONS, FACT, FACT_KEYS, Table
+from flatstar.schemas import DIM_DATE, DIMENSIONS, FACT, FACT_KEYS, Table
 from flatstar.session import run_together
 from flatstar.sources.findings import report_findings
 from flatstar.sources.warehouse import Warehouse
@@ -61,7 +61,8 @@ def build_monthly_cube(star: Star, warehouse: Warehouse) -> None:
 
 def refresh_monthly_cube(star: Star, warehouse: Warehouse, since: int) -> None:
     """Recompute the months from `since` (such as 202112) on. Earlier cells are neither computed nor written."""
-    warehouse.replace_partitions(MONTHLY_CUBE, _monthly_cells(star.during(F.col("year_month") >= since)))
+    delivered = star.restricted(DIM_DATE, F.col("year_month") >= since)
+    warehouse.replace_partitions(MONTHLY_CUBE, _monthly_cells(delivered))
 
 
 def _monthly_cells(star: Star) -> DataFrame:

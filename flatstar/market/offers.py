@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatstar.functions.housing import is_priced, price_per_m2
-from flatstar.functions.months import month_index
-from flatstar.operators.neighbours import surrounding_items
 from flatstar.operators.quantiles import exact_median
-from flatstar.operators.relational import SORT_KEY, TASK_ROWS, join_null_safe, top_per_group, with_sort_key
+from flatstar.operators.relational import SORT_KEY, with_sort_key
+from flatstar.operators.salting import join_salted
 from flatstar.sources.scratch import materialize
-from flatstar.star.offers import as_offers, dated_offers
+from flatstar.star.offers import as_offers
 
 # The fields in which two postings of one flat agree.
 SAME_FLAT = ("city", "region", "year", "month_label", "floor", "rooms", "area")
@@ -30,24 +29,24 @@ def near_duplicates(staged: DataFrame, percent: float) -> DataFrame:
         raise ValueError("percent must be above zero")
     band = F.floor(F.log("price") / (0.9 * math.log1p(percent / 100)))
     offers = as_offers(staged).where(is_priced()).select("row_id", "price", *SAME_FLAT, band.alias("band"))
-    offers, flat = with_sort_key(offers, SAME_FLAT), [SORT_KEY, *SAME_FLAT]
-    by_price = Window.partitionBy(*flat).orderBy("band")
+    by_price = Window.partitionBy(SORT_KEY, *SAME_FLAT).orderBy("band")
     is_linked = 100 * F.col("low") <= (100 + percent) * F.lag("high").over(by_price)
-    group = Window.partitionBy(*flat, "lowest_price")
+    group = Window.partitionBy(SORT_KEY, *SAME_FLAT, "lowest_price")
     bands = (
-        offers.groupBy(*flat, "band")
+        offers.groupBy(*SAME_FLAT, "band")
         .agg(
             F.min("price").alias("low"),
             F.max("price").alias("high"),
             F.min("row_id").alias("group_id"),
             F.count("*").alias("group_size"),
         )
+        .transform(with_sort_key, SAME_FLAT)
         .withColumn("starts_group", ~is_linked.eqNullSafe(True))
         .withColumn("lowest_price", F.max(F.when(F.col("starts_group"), F.col("low"))).over(by_price))
         .withColumns({"group_id": F.min("group_id").over(group), "group_size": F.sum("group_size").over(group)})
         .where(F.col("group_size") > 1)
     )
-    grouped = join_null_safe(offers, bands, [*flat, "band"])
+    grouped = join_salted(offers, bands, [*SAME_FLAT, "band"], "row_id")
     return grouped.select("row_id", "group_id", "group_size", "lowest_price")
 
 
@@ -63,52 +62,3 @@ def rate_outliers(staged: DataFrame, max_score: float, min_offers: int) -> DataF
         .select("row_id", "price_m2", "median_m2", F.try_divide(deviation, "spread").alias("score"))
         .where(F.abs("score") > max_score)
     )
-
-
-def valuations(staged: DataFrame, count: int, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Each dated offer's area times the median rate of its `count` comparables.
-
-    These are the previous month's offers in the same local market with the same rooms and the closest areas;
-    among equally close ones, the highest `row_id` wins. Offers that agree in all this share their
-    comparables, which are therefore looked for only once.
-    """
-    peers = [SORT_KEY, *LOCAL_MARKET, "rooms", "period"]
-    offers = (
-        dated_offers(staged)
-        .where(F.col("area") > 0)
-        .withColumns({"period": month_index(F.col("year"), F.col("month")), "position": F.col("area")})
-    )
-    alike, has_price = [*peers[1:], "position"], F.col("price") > 0
-    newest = top_per_group(with_sort_key(offers, alike), [SORT_KEY, *alike], [~has_price, F.desc("row_id")], count)
-    # The first of them asks for comparables in its own month; those with a price serve in the next.
-    serves = F.col("months_later") == 1
-    points = (
-        newest.withColumn("months_later", F.explode(F.lit([0, 1])))
-        .where(F.when(serves, has_price).otherwise(F.col("place") == 1))
-        .withColumn("period", F.col("period") + F.col("months_later"))
-        .withColumn("item", F.when(serves, F.struct("row_id", price_per_m2().alias("rate"))))
-        .transform(with_sort_key, peers[1:])
-    )
-
-    def closeness(item: Column) -> Column:
-        gap = F.abs(item["position"] - F.col("position"))
-        return F.struct(gap, F.bitwise_not(item["item"]["row_id"]), item["item"].alias("item"))
-
-    # The last comparable on a side may be one of `count` with the same area, and all of those must be seen.
-    compared = (
-        surrounding_items(points, peers, 2 * count - 1, task_rows)
-        .withColumn("closest", F.slice(F.sort_array(F.transform("around", closeness)), 1, count)["item"])
-        .select(
-            *alike,
-            F.size("closest").alias("comparables"),
-            F.get("closest", 0)["row_id"].alias("nearest_row_id"),
-            _median_of(F.sort_array("closest.rate")).alias("rate"),
-        )
-    )
-    valued = with_sort_key(offers, alike).join(with_sort_key(compared, alike), [SORT_KEY, *alike])
-    return valued.select("row_id", "comparables", "nearest_row_id", (F.col("area") * F.col("rate")).alias("estimate"))
-
-
-def _median_of(ascending: Column) -> Column:
-    middle = (F.size(ascending) - 1) / 2
-    return (F.get(ascending, F.floor(middle).cast("int")) + F.get(ascending, F.ceil(middle).cast("int"))) / 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatstar.market import levels, listings, offers, places, trends
+from flatstar.market import levels, listings, offers, places, trends, valuation
 from flatstar.sources.warehouse import Warehouse, read_staged
 from flatstar.star.model import Star
 
@@ -101,4 +101,4 @@ def price_outliers(spark: SparkSession, data_dir: str, max_score: float = 6, min
 
 def comparable_offer_valuation(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """What each offer should cost, going by the most similar offers of the month before in its town."""
-    return offers.valuations(read_staged(spark, data_dir), count)
+    return valuation.valuations(read_staged(spark, data_dir), count)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatstar.operators.relational import TASK_ROWS, join_null_safe, top_per_group, union_all
+from flatstar.operators.relational import SORT_KEY, TASK_ROWS, join_null_safe, top_per_group, union_all, with_sort_key
 from flatstar.sources.scratch import materialize, materialize_measuring
 
 
@@ -36,11 +36,13 @@ def surrounding_items(points: DataFrame, group: Sequence[str], reach: int, task_
 
 def _surroundings(points: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
     """The probes, each with the positions and items `around` it."""
-    along = Window.partitionBy(*group).orderBy("position", "item").rowsBetween(Window.unboundedPreceding, 0)
-    close = Window.partitionBy(*group).orderBy("items_so_far").rangeBetween(1 - reach, reach)
+    in_group = Window.partitionBy(SORT_KEY, *group)
+    along = in_group.orderBy("position", "item").rowsBetween(Window.unboundedPreceding, 0)
+    close = in_group.orderBy("items_so_far").rangeBetween(1 - reach, reach)
     placed_item = F.when(F.col("item").isNotNull(), F.struct("position", "item"))
     return (
-        points.withColumn("items_so_far", F.count("item").over(along))
+        with_sort_key(points, group)
+        .withColumn("items_so_far", F.count("item").over(along))
         .withColumn("around", F.collect_list(placed_item).over(close))
         .where(F.col("item").isNull())
     )

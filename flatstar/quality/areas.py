@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatstar.cleansing.reviews import with_reviewed_areas
 from flatstar.functions.housing import AREA_DIVISORS, AREA_REPAIR_LIMIT, area_doubt, is_priced, repaired_area
 
-# An area agrees with the stated price per metre if it is off by at most this share.
+# An area agrees with an implied or a checked one if it is off by at most this share.
 AREA_TOLERANCE = 0.02
 
 
@@ -39,3 +40,20 @@ def contradicted_areas(staged: DataFrame) -> DataFrame:
     return staged.where(is_priced() & (F.col("price_per_meter") > 0) & ~agrees(repaired)).select(
         "row_id", repaired.alias("clean_area"), implied.alias("implied_area"), better.alias("better_divisor")
     )
+
+
+def repair_hit_rates(staged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per band of doubt, how many offers have an area settled by hand, and how often the rule agrees with it."""
+    typed, settled = F.col("typed_area"), F.col("area")
+    is_settled = F.col("review_id").isNotNull() & settled.isNotNull()
+    agrees = F.abs(repaired_area(typed) - settled) <= AREA_TOLERANCE * F.abs(settled)
+    return (
+        with_reviewed_areas(staged.withColumn("typed_area", F.col("area")), reviews)
+        .groupBy(area_doubt(typed).alias("band"))
+        .agg(
+            F.count("*").alias("offers"),
+            F.count_if(is_settled).alias("settled"),
+            F.count_if(is_settled & agrees).alias("rule_agrees"),
+        )
+        .withColumn("hit_rate", F.try_divide("rule_agrees", "settled"))
+    )

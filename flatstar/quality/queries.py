@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatstar.quality import areas, columns, keys, loads, rules
-from flatstar.sources.warehouse import Warehouse, read_staged
+from flatstar.schemas import AREA_REVIEWS
+from flatstar.sources.warehouse import Warehouse, read_staged, read_table
 from flatstar.star.model import Star
 from flatstar.star.statuses import read_statuses
 
@@ -67,6 +68,11 @@ def audit_area_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.contradicted_areas(read_staged(spark, data_dir))
 
 
+def audit_repair_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the area repair can be trusted: how often it agrees with the checks made by hand."""
+    return areas.repair_hit_rates(read_staged(spark, data_dir), read_table(spark, data_dir, AREA_REVIEWS))
+
+
 def validation_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check staging and the fact against all rules, and store the outcome as `validation_summary`."""
     outcomes = rules.check_staging(read_staged(spark, data_dir)).union(rules.check_fact(Star.open(spark, data_dir)))

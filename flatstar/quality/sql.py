@@ -1,5 +1,6 @@
 """The audits stated independently in DuckDB SQL. The tests compare each query with its statement."""
 
+from flatstar.cleansing.sql import APPLY_AREA_REVIEWS
 from flatstar.star.sql import CLEANED, LOOSE_FACTS, LOOSE_PROPERTY_MATCH, WHOLE_STAR, town_name_key
 
 _NATURAL_KEYS = {
@@ -18,6 +19,8 @@ _RELATIONS = [
     ("area_label", "property", "area_code", "area_category"),
 ]
 _WIDTHS = dict(offer_type=64, offer_type_of_building=64, city_name=64, voivodeship=64, market=16, month=16)
+_BAND = """CASE WHEN area > 4500 THEN 'outlier' WHEN area > 1500 THEN 'ambiguous'
+                WHEN area IS NULL THEN 'missing' ELSE 'ok' END"""
 
 AUDIT_FOREIGN_KEYS = " UNION ALL ".join(
     f"""
@@ -103,10 +106,8 @@ SELECT year, month, staged, lost_month, lost_rooms, staged - lost_month - lost_r
 FROM losses LEFT JOIN loaded USING (year, month)
 """
 
-AUDIT_AREA_OUTLIERS = """
-SELECT voivodeship,
-       CASE WHEN area > 4500 THEN 'outlier' WHEN area > 1500 THEN 'ambiguous'
-            WHEN area IS NULL THEN 'missing' ELSE 'ok' END AS band,
+AUDIT_AREA_OUTLIERS = f"""
+SELECT voivodeship, {_BAND} AS band,
        count(*) AS offers, count(*) / sum(count(*)) OVER (PARTITION BY voivodeship) AS share,
        min(area) AS min_area, max(area) AS max_area
 FROM staged_offers
@@ -124,6 +125,16 @@ FROM implied
 WHERE abs(clean_area - implied_area) > 0.02 * implied_area
 """
 
+AUDIT_REPAIR_HIT_RATE = f"""
+WITH {CLEANED},
+decided AS (SELECT row_id, if(review_id IS NULL, NULL, area) AS truth FROM ({APPLY_AREA_REVIEWS}))
+SELECT {_BAND} AS band, count(*) AS offers, count(truth) AS settled,
+       count(*) FILTER (abs(clean_area - truth) <= 0.02 * abs(truth)) AS rule_agrees,
+       rule_agrees / nullif(settled, 0) AS hit_rate
+FROM cleaned JOIN decided USING (row_id)
+GROUP BY band
+"""
+
 VALIDATION_SUITE = f"""
 WITH {CLEANED},
 staging AS (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and the column that divides it on disk.
+    """A table's name, its columns with their SQL types, and how it is divided and sorted on disk.
 
     Star tables also declare what the audits hold them to: the `optional` columns, which alone may be null,
     and `widths`, the longest texts in code points that downstream tools expect.
@@ -19,6 +19,7 @@ class Table:
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
 
@@ -178,6 +179,9 @@ FACT = Table(
     {**dict.fromkeys(FACT_KEYS, "bigint"), "area": "double", "price": "double"},
     optional=("area",),
 )
-# The fact as the loads write it: divided by month, so that a month can be read or replaced alone.
-MONTHLY_FACT = Table(FACT.name, {**FACT.columns, "year_month": "int"}, partition_by="year_month")
+# The fact as the loads write it: divided by month, so that a month can be read or replaced alone, and
+# sorted by location, which lets a scan for some towns skip the rest as an index would.
+MONTHLY_FACT = Table(
+    FACT.name, {**FACT.columns, "year_month": "int"}, partition_by="year_month", sort_by=("location_key",)
+)
 STAR_TABLES = (*DIMENSIONS, MONTHLY_FACT)

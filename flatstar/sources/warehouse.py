@@ -150,7 +150,7 @@ class Warehouse:
         rows = table.conform(rows)
         if table.partition_by:
             # Gathers small partitions into few files and spreads large ones over many tasks.
-            rows = rows.hint("rebalance", table.partition_by)
+            rows = rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.sort_by)
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write
         writer.option("partitionOverwriteMode", "dynamic" if by_partition else "static")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.functions.housing import is_priced, price_per_m2
-from flatstar.schemas import DIM_DATE, DIMENSIONS, FACT, Dimension, Table
+from flatstar.functions.logic import is_among
+from flatstar.schemas import DIMENSIONS, FACT, Dimension, Table
 from flatstar.sources.warehouse import read_table
 
 MEASURES = ("offers", "price_sum", "area_sum")
+MOST_LISTED_KEYS = 1000
 
 _OWNERS = {column: dimension for dimension in DIMENSIONS for column in dimension.columns}
 
@@ -32,23 +34,29 @@ class Star:
         """The star stored in a folder of tables."""
         return cls(lambda table: read_table(spark, folder, table))
 
-    @classmethod
-    def of(cls, tables: Mapping[str, DataFrame]) -> Star:
-        """A star made of DataFrames, given by table name."""
-        return cls(lambda table: tables[table.name])
-
     @property
     def fact(self) -> DataFrame:
         return self.table(FACT)
 
-    def during(self, dates: Column) -> Star:
-        """This star with only the facts whose date member meets the condition `dates`.
+    def require_members(self, attribute: str, members: Collection) -> None:
+        """Raise unless the dimension holds each of `members`, so that a typo can't pass for an empty result."""
+        (dimension,) = dimensions_of([attribute])
+        found = self.table(dimension).where(is_among(attribute, members)).select(attribute).distinct()
+        if unknown := set(members) - {member for (member,) in found.collect()}:
+            raise ValueError(f"unknown {attribute}: {', '.join(sorted(map(repr, unknown)))}")
+
+    def restricted(self, dimension: Dimension, members: Column) -> Star:
+        """This star with only the facts whose member of `dimension` meets the condition `members`.
 
-        The keys, one per spelling of a calendar month, go into the scan as a list. Parquet then skips the
-        files of other months.
+        A short list of keys goes into the scan, where Parquet skips the files and pages without them. A
+        longer one is joined instead.
         """
-        keys = [key for (key,) in self.table(DIM_DATE).where(dates).select("date_key").collect()]
-        fact = self.fact.where(F.col("date_key").isin(keys))
+        keys = self.table(dimension).where(members).select(dimension.key)
+        listed = [key for (key,) in keys.take(MOST_LISTED_KEYS + 1)]
+        if len(listed) <= MOST_LISTED_KEYS:
+            fact = self.fact.where(is_among(dimension.key, listed))
+        else:
+            fact = self.fact.join(keys, dimension.key, "left_semi").select(*FACT.columns)
         return Star(lambda table: fact if table is FACT else self.table(table))
 
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:

@@ -10,7 +10,7 @@ from flatstar.functions.months import index_year_month
 from flatstar.market.listings import LISTING, sightings
 from flatstar.operators.quantiles import exact_median
 from flatstar.operators.relational import SORT_KEY, with_sort_key
-from flatstar.schemas import OFFER_FIELDS, TOWN, Table
+from flatstar.schemas import DIM_DATE, OFFER_FIELDS, TOWN, Table
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import Star
 from flatstar.star.offers import as_offers
@@ -35,7 +35,7 @@ LATEST_PRICES = Table(
 
 def town_benchmarks(star: Star, year: int, min_offers: int) -> DataFrame:
     """The median price per square metre in `year` of each town with at least `min_offers`."""
-    rates = star.during(F.col("year") == year).rates_with(*TOWN)
+    rates = star.restricted(DIM_DATE, F.col("year") == year).rates_with(*TOWN)
     return exact_median(rates, TOWN, "rate", "benchmark_m2").where(F.col("offers") >= min_offers)
 
 

@@ -5,8 +5,8 @@ import random
 
 import pytest
 
-from flatstar.market import offers as single_offers
 from flatstar.market import queries, sql
+from flatstar.market.valuation import valuations
 from flatstar.schemas import STAGED_OFFERS
 from flatstar.sources.warehouse import read_staged
 from tests.builders import add_file, fact, offers, write_star
@@ -22,7 +22,7 @@ def test_valuations_of_a_town_cut_into_ranges_equal_those_from_all_pairs(spark,
         for index in range(120)
     ]
     add_file(tmp_path, STAGED_OFFERS, offers(*rows, dict(rooms=1), dict(rooms=1, month="Feb"), first_id=-60))
-    result = single_offers.valuations(read_staged(spark, tmp_path), 5, task_rows=10)
+    result = valuations(read_staged(spark, tmp_path), 5, task_rows=10)
     assert_matches_sql(result, tmp_path, sql.COMPARABLE_OFFER_VALUATION)
 
 

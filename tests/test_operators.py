@@ -13,6 +13,7 @@ from flatstar.operators.neighbours import surrounding_items
 from flatstar.operators.numbering import number_rows
 from flatstar.operators.quantiles import exact_median, exact_quantiles
 from flatstar.operators.relational import TASK_ROWS, top_per_group
+from flatstar.operators.salting import join_salted
 from flatstar.operators.spatial import neighbourhood_chains, with_nearest_site, with_nearest_site_anywhere
 from tests.compare import assert_same_rows
 
@@ -140,6 +141,16 @@ def test_neighbourhood_chains_equal_those_of_all_pairs(spark, places):
     assert_same_rows(result.collect(), lowest_reachable(range(len(places)), edges).items())
 
 
+def test_a_salted_join_is_whole_and_spreads_the_hot_key(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 10_000, F.col("id")))
+    lookup = spark.createDataFrame([(None, "hot"), (10_000, "cold"), (-1, "unused")], "key bigint, kind string")
+    joined = join_salted(rows, lookup, ["key"], "id").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined.id) == list(range(10_001)) and list(joined[joined.kind == "cold"].id) == [10_000]
+    assert joined.task.value_counts().max() < 3_500
+
+
 def test_row_numbers_have_no_gaps_and_ignore_partitioning(spark):
     numbered = [number_rows(spark.range(3000, numPartitions=parts), "n", ["id"], after=10) for parts in (1, 7)]
     first, second = (dict(rows.collect()) for rows in numbered)

@@ -1,6 +1,7 @@
 """Lookups, restarts and later loads of the star."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatstar.errors import DataQualityError
 from flatstar.quality.keys import foreign_key_findings
@@ -124,3 +125,13 @@ def test_a_quarter_is_read_by_pruning_partitions(spark, tmp_path, capsys):
     assert [row.year_month for row in quarter.collect()] == [202201, 202201]
     quarter.explain("formatted")
     assert "PartitionFilters: [date_key" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("most_keys", "step"), [(3, "In(location_key, [4,5,6])"), (2, "LeftSemi")])
+def test_a_restriction_reaches_the_scan_or_is_joined(spark, tmp_path, monkeypatch, capsys, most_keys, step):
+    monkeypatch.setattr("flatstar.star.model.MOST_LISTED_KEYS", most_keys)
+    star = Star.open(spark, write_star(tmp_path, [fact(location_key=key) for key in (1, 4, 6, 6, 99)]))
+    southern = star.restricted(DIM_LOCATION, F.col("region") == "South").fact
+    assert sorted(row.location_key for row in southern.collect()) == [4, 6, 6]
+    southern.explain("formatted")
+    assert step in capsys.readouterr().out
