@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
@@ -154,6 +155,8 @@ class Warehouse:
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write
         writer.option("partitionOverwriteMode", "dynamic" if by_partition else "static")
+        # Hadoop commits all task files under a write's attempt number, also those that a killed write left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path(table), mode=mode, partitionBy=table.partition_by)
         self._register(table)
         written = observation.get["rows"]

@@ -32,6 +32,24 @@ def test_a_failed_replace_leaves_a_table_that_counts_as_empty(spark, warehouse):
     assert stored(warehouse, WHOLE) == ROWS
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, warehouse):
+    warehouse.replace(WHOLE, frame(spark, WHOLE, ROWS[:1]).coalesce(1))
+    (written,) = data_files(warehouse.path(WHOLE))
+    finished_task = Path(warehouse.path(WHOLE), "_temporary", "0", "task_1_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    shutil.copy(written, finished_task / "part-left-behind.parquet")
+    warehouse.append(WHOLE, frame(spark, WHOLE, ROWS[1:]))
+    assert stored(warehouse, WHOLE) == ROWS
+
+
+def test_a_large_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, warehouse, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(50_000, numPartitions=8).selectExpr("int(id % 1000 = 0) AS part", "'a' AS name", "id AS value")
+    assert warehouse.replace(DIVIDED, rows) == 50_000
+    large, small = (len(data_files(f"{warehouse.path(DIVIDED)}/part={part}")) for part in (0, 1))
+    assert large >= 4 and small == 1
+
+
 def test_upsert_matches_null_keys_and_leaves_other_partitions_unwritten(spark, warehouse):
     warehouse.upsert(DIVIDED, frame(spark, DIVIDED, ROWS), ["part", "name"])
     untouched = data_files(f"{warehouse.path(DIVIDED)}/part=2")
