@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. The jobs never force a broadcast and leave skewed joins to adaptive execution.
+# No result depends on these. They let Spark split the hot keys of a dimension that is too large to broadcast.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

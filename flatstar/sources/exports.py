@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one column order to all files, has no record numbers, and reads a file with
 quoted line breaks in a single task. Exports differ in their headers and one of them may be most of the
-data, so they are read here as text: ordinary files whole and without any shuffle, large ones in blocks.
+data, so they are read here as text: ordinary files whole, large ones in blocks.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatstar.functions.csv_text import split_fields, split_records, without_carriage_return
-from flatstar.operators.relational import sum_or_zero
 from flatstar.schemas import RAW_FIELDS
 from flatstar.sources.blocks import read_block_lines, records_from_lines
 from flatstar.sources.paths import StoragePath
 
+# A larger file is not left to a single task.
 WHOLE_FILE_BYTES = 16 * 2**20
+# If files are smaller than this on average, their records are dealt out anew, in runs, to tasks of a set size.
+SMALL_FILE_BYTES = 2**20
+RUN_RECORDS = 256
 TASK_BYTES = 32 * 2**20
 
 
@@ -26,15 +29,15 @@ def read_exports(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE
     Returns `delivery` (the file's path), `record_no` (the header is 1) and the export fields as text,
     found through each file's own header. A field that is empty or absent is null.
     """
-    contents, has_large_files = _ordinary_files(spark, source, whole_file_bytes)
-    records = _records_from_contents(contents)
-    if has_large_files:
+    files = _OrdinaryFiles(spark, source, whole_file_bytes)
+    records = files.evened_out(_records_from_contents(files.contents), "record_no")
+    if files.has_larger_ones:
         lines = read_block_lines(spark, source, whole_file_bytes)
         records = records.unionByName(records_from_lines(lines, _field_positions))
     return _named_fields(records)
 
 
-def read_contents(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_contents(files: DataFrame, whole_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Like `read_exports`, for files that come as rows with their `content`. Other columns are kept.
 
     The records of a large file are dealt out to many tasks before their fields are read.
@@ -44,14 +47,12 @@ def read_contents(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
     return _named_fields(_records_from_contents(files.where(~is_large)).unionByName(dealt_out))
 
 
-def read_export_lines(
-    spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_export_lines(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """`delivery` and `line` for every non-empty line after a file's first. Quotes mean nothing here."""
-    contents, has_large_files = _ordinary_files(spark, source, whole_file_bytes)
-    lines = contents.select("delivery", F.posexplode(F.split("content", "\n")).alias("index", "line"))
-    lines = lines.where(F.col("index") > 0).drop("index")
-    if has_large_files:
+    files = _OrdinaryFiles(spark, source, whole_file_bytes)
+    lines = files.contents.select("delivery", F.posexplode(F.split("content", "\n")).alias("index", "line"))
+    lines = files.evened_out(lines.where(F.col("index") > 0), "index").drop("index")
+    if files.has_larger_ones:
         place_in_block = F.row_number().over(Window.partitionBy("delivery", "block").orderBy("position"))
         lines = lines.unionByName(
             read_block_lines(spark, source, whole_file_bytes)
@@ -63,6 +64,33 @@ def read_export_lines(
     return filled.withColumn("line", without_carriage_return(F.col("line")))
 
 
+class _OrdinaryFiles:
+    """The files of a source that have at most `most_bytes`, as `contents`: their `delivery` and `content`."""
+
+    def __init__(self, spark: SparkSession, source: str, most_bytes: int):
+        if not StoragePath(spark, source).exists():
+            raise FileNotFoundError(f"no exports at {source}")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
+        is_ordinary = F.col("length") <= most_bytes
+        self.contents = files.where(is_ordinary).select(
+            F.col("_metadata.file_path").alias("delivery"), F.col("content").cast("string")
+        )
+        cores, size = spark.sparkContext.defaultParallelism, F.when(is_ordinary, F.col("length"))
+        sizes = files.coalesce(cores).agg(F.sum(size), F.avg(size) < SMALL_FILE_BYTES, F.count_if(~is_ordinary) > 0)
+        total_bytes, are_small, self.has_larger_ones = sizes.first()
+        self._tasks = max(cores, total_bytes // TASK_BYTES) if are_small else None
+
+    def evened_out(self, rows: DataFrame, number: str) -> DataFrame:
+        """The files' rows, numbered by `number` within each file, in tasks of even size.
+
+        Spark gives each task a few dozen small files in order of size, which makes the tasks very uneven
+        and their output files tiny.
+        """
+        if self._tasks is None:
+            return rows
+        return rows.repartition(self._tasks, "delivery", F.floor(F.col(number) / RUN_RECORDS))
+
+
 def _records_from_contents(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its records: `record_no`, `record` and the header's `layout`."""
     kept = [name for name in files.columns if name != "content"]
@@ -94,18 +122,3 @@ def _field_positions(header: Column) -> Column:
         return F.array_max(F.transform(names, lambda name, index: F.when(name == field, index)))
 
     return F.transform(F.lit(list(RAW_FIELDS)), position)
-
-
-def _ordinary_files(spark: SparkSession, source: str, most_bytes: int) -> tuple[DataFrame, bool]:
-    """`delivery` and `content` of the files up to `most_bytes`, and whether there are larger ones."""
-    if not StoragePath(spark, source).exists():
-        raise FileNotFoundError(f"no exports at {source}")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
-    cores, is_ordinary = spark.sparkContext.defaultParallelism, F.col("length") <= most_bytes
-    sizes = files.coalesce(cores).agg(sum_or_zero(F.when(is_ordinary, F.col("length"))), F.count_if(~is_ordinary))
-    total_bytes, large_files = sizes.first()
-    contents = files.where(is_ordinary).select(
-        F.col("_metadata.file_path").alias("delivery"), F.col("content").cast("string")
-    )
-    # Spark gives a task a few dozen files at most, however small. That would mean as many tiny output files.
-    return contents.coalesce(max(cores, total_bytes // TASK_BYTES)), large_files > 0

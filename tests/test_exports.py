@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatstar.ingest import queries
 from flatstar.schemas import EXPORT_FILES, OFFER_FIELDS
@@ -65,6 +66,15 @@ def test_lines_skip_the_first_and_the_empty_ones(spark, folder, contents, config
     assert_same_rows(by_file_name(read_export_lines(spark, folder, whole_file_bytes)), filter(all, lines))
 
 
+def test_many_small_files_of_uneven_sizes_make_even_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for index in range(40 * cores):
+        count = 5000 * cores if index == 0 else 100 if index < 3 * cores else 1
+        (tmp_path / f"{index}.csv").write_text(csv_text([record()] * count))
+    sizes = [row["count"] for row in read_exports(spark, tmp_path).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == cores and max(sizes) < 2 * sum(sizes) / cores
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_exports(spark, tmp_path / "absent")
