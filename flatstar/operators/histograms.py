@@ -20,7 +20,7 @@ PARTS_PER_BIN = 4096
 
 
 class Histogram:
-    """The distribution of `value` within each `group` of `rows`. Null values are skipped.
+    """The distribution of the double `value` within each `group` of `rows`. Null values are skipped.
 
     `summaries` are further aggregates for every bin, over the column `value`. Each method scans `rows`
     anew, so they must be the same every time.
@@ -28,11 +28,12 @@ class Histogram:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], value: Column | str, *summaries: Column):
         self.group = list(group)
-        self._summaries = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count")]
-        self._summaries += summaries
+        ends = [F.min("value").alias("low"), F.max("value").alias("high")]
+        self._summaries = [*ends, F.count("*").alias("count"), *summaries]
         signed_log = F.signum("value") * F.log1p(F.abs("value"))
         self._values = (
-            rows.select(*group, (F.col(value) if isinstance(value, str) else value).cast("double").alias("value"))
+            rows.select(*group, value)
+            .toDF(*group, "value")
             .where(F.col("value").isNotNull())
             .withColumn("coarse_bin", F.floor(signed_log * BINS_PER_E_FOLD))
         )

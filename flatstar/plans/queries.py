@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from flatstar.ingest.importer import batches_as_deliveries
-from flatstar.plans.build import STEPS, build_warehouse, control_totals
+from flatstar.plans.build import STEPS, build_warehouse, chosen_steps, control_totals
 from flatstar.schemas import EXPORT_FILES, RAW_OFFERS, REJECTS, STAGING, STAR_TABLES, Table
 from flatstar.sources.landing import land_exports
 from flatstar.sources.warehouse import Warehouse, read_table
@@ -22,7 +22,7 @@ def warehouse_build_all(
     spark: SparkSession, data_dir: str, target: str | None = None, step: str = "all"
 ) -> DataFrame:
     """Go from the export files to a loaded star, and return control totals of every table written."""
-    exports = land_exports(read_table(spark, data_dir, EXPORT_FILES))
+    exports = land_exports(read_table(spark, data_dir, EXPORT_FILES)) if "import" in chosen_steps(step) else None
     warehouse = build_warehouse(spark, exports, target, step, options=_options(spark, data_dir))
     return control_totals(warehouse, (STAGING, REJECTS, *STAR_TABLES))
 

@@ -43,7 +43,10 @@ def contradicted_areas(staged: DataFrame) -> DataFrame:
 
 
 def repair_hit_rates(staged: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per band of doubt, how many offers have an area settled by hand, and how often the rule agrees with it."""
+    """Per band of doubt, how many offers have an area settled by hand, and how often the rule agrees with it.
+
+    The rate speaks for a whole band only if its reviews were drawn at random, as `draw_for_review` does.
+    """
     typed, settled = F.col("typed_area"), F.col("area")
     is_settled = F.col("review_id").isNotNull() & settled.isNotNull()
     agrees = F.abs(repaired_area(typed) - settled) <= AREA_TOLERANCE * F.abs(settled)

@@ -46,9 +46,11 @@ class Warehouse:
         return StoragePath(self.spark, self.path(table)).exists() and not self._replacing(table).exists()
 
     def holds_rows(self, table: Table) -> bool:
+        """Whether the table exists and isn't empty."""
         return self.exists(table) and not self.read(table).isEmpty()
 
     def read(self, table: Table) -> DataFrame:
+        """The table's declared columns. Reading an unfinished table is an error."""
         if self._replacing(table).exists() or self._rewriting(table).exists():
             raise IncompleteTableError(f"the last write of {self.path(table)} did not finish; run it again")
         return self.spark.read.schema(table.ddl).parquet(self.path(table)).selectExpr(*table.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatstar.schemas import Table
@@ -41,6 +42,21 @@ def read_feed(spark: SparkSession, folder: str, table: Table, pace: Pace = Pace(
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
+def read_inbox(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFrame:
+    """The CSV files below a folder as a stream of `export_files` rows.
+
+    Spark takes each path once, so a file that is sent again must arrive in another sub-folder.
+    """
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": pace.files_per_batch}
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(str(folder), "binaryFile", layout, **options).select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string"),
+    )
+
+
 def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace = Pace()) -> None:
     """Run a stream from where the one of that `name` left off in `warehouse`, and wait for it to end."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -16,16 +16,19 @@ from flatstar.star.dimensions import Geography
 from flatstar.star.model import Star
 from flatstar.star.statuses import read_statuses
 from flatstar.streaming import imports, monitor, prices, star
-from flatstar.streaming.feeds import Pace, read_feed, run_stream
+from flatstar.streaming.feeds import Pace, read_feed, read_inbox, run_stream
 
 
 def stream_import_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace(), inbox: str | None = None
 ) -> DataFrame:
-    """Import export files as they arrive; a file sent again under its name replaces the earlier one."""
+    """Import export files as they arrive; a file sent again under its name replaces the earlier one.
+
+    The files are the rows of `export_files` or, with `inbox`, the CSV files below that folder.
+    """
     warehouse = Warehouse(spark, target)
     warehouse.create(*imports.TABLES)
-    files = read_feed(spark, data_dir, EXPORT_FILES, pace)
+    files = read_inbox(spark, inbox, pace) if inbox else read_feed(spark, data_dir, EXPORT_FILES, pace)
     run_stream(files.writeStream.foreachBatch(partial(imports.import_batch, warehouse)), warehouse, "import", pace)
     return imports.import_status(warehouse)
 

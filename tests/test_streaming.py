@@ -69,6 +69,14 @@ def test_the_latest_file_of_a_name_replaces_the_others_even_if_empty(spark, tmp_
         assert sorted(row.file_id for row in warehouse.read(table).collect()) == [2, 6]
 
 
+def test_csv_files_are_imported_straight_from_an_inbox(spark, tmp_path, warehouse):
+    for day, price in (("monday", "1"), ("tuesday", "2")):
+        (tmp_path / "inbox" / day).mkdir(parents=True)
+        (tmp_path / "inbox" / day / "offers.csv").write_text(csv_text([record(price=price)]))
+        status = queries.stream_import_files(spark, tmp_path, warehouse.root, inbox=tmp_path / "inbox")
+    assert status.drop("file_id").collect() == [("offers.csv", 2, 1, 0, 2.0)]
+
+
 def test_the_monitor_tells_any_record_numbers_apart_and_a_fifth_is_no_alarm(spark, tmp_path):
     rows = [dict(batch_id=1, record_no=number, received_at=NOON, **record()) for number in (-1, 0, 64, 2**40 + 63)]
     rejected = rows[0] | dict(record_no=63, month=None)
