@@ -1,4 +1,4 @@
-"""Answering any question that the stored cube can answer, without going back to the facts."""
+"""Browsing the cube: totals from its stored cells, and the facts behind them."""
 
 from __future__ import annotations
 

@@ -54,7 +54,7 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table goes when the block ends, so that endless streams don't pile them up."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")

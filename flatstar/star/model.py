@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,10 +51,10 @@ class Star:
         A short list of keys goes into the scan, where Parquet skips the files and pages without them. A
         longer one is joined instead.
         """
-        keys = self.table(dimension).where(members).select(dimension.key)
-        listed = [key for (key,) in keys.take(MOST_LISTED_KEYS + 1)]
-        if len(listed) <= MOST_LISTED_KEYS:
-            fact = self.fact.where(is_among(dimension.key, listed))
+        keys = self.table(dimension).where(members).select(dimension.key).dropna()
+        listed = [str(key) for (key,) in keys.take(MOST_LISTED_KEYS + 1)]
+        if 0 < len(listed) <= MOST_LISTED_KEYS:
+            fact = self.fact.where(f"{dimension.key} IN ({', '.join(listed)})")
         else:
             fact = self.fact.join(keys, dimension.key, "left_semi").select(*FACT.columns)
         return Star(lambda table: fact if table is FACT else self.table(table))

@@ -11,7 +11,7 @@ from flatstar.ingest.validation import accepted_records, check_records, rejected
 from flatstar.schemas import OFFER_FIELDS, RAW_FIELDS, VERDICT_COLUMNS, Table
 from flatstar.session import run_together
 from flatstar.sources.exports import read_contents
-from flatstar.sources.scratch import materialized
+from flatstar.sources.scratch import scratch_table
 from flatstar.sources.warehouse import Warehouse, partitions_of
 
 # All three tables are divided by the micro-batch in which a file arrived. New files thus rewrite nothing,
@@ -28,7 +28,7 @@ def import_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     """Log arriving files, import those that are the latest of their name, and delete what they replace."""
     warehouse.replace_partition(DELIVERIES, batch, files)
     deliveries = warehouse.read(DELIVERIES)
-    with materialized(_latest_files(deliveries).where(F.col("batch") == batch)) as counting:
+    with scratch_table(_latest_files(deliveries).where(F.col("batch") == batch)) as counting:
         replaced = _latest_files(deliveries.where(F.col("batch") < batch)).join(counting, "file_name", "left_semi")
         stale_batches = partitions_of(DELIVERIES, replaced)
 

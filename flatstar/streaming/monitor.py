@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flatstar.functions.months import year_month
 from flatstar.ingest.validation import check_records, is_accepted
 from flatstar.schemas import Table
-from flatstar.sources.scratch import materialized
+from flatstar.sources.scratch import scratch_table
 from flatstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ TABLES = (SEEN_RECORDS, DAILY_REJECTS)
 
 def monitor_batch(warehouse: Warehouse, raw_offers: DataFrame, batch: int, alarm_percent: float) -> None:
     """Mark the records as seen and recount their days; more than `alarm_percent` rejected is an alarm."""
-    with materialized(_merged(_marks(raw_offers))) as words:
+    with scratch_table(_merged(_marks(raw_offers))) as words:
         warehouse.append(SEEN_RECORDS, words)
         days = words.select("day").distinct()
         counts = (
@@ -38,7 +38,7 @@ def monitor_batch(warehouse: Warehouse, raw_offers: DataFrame, batch: int, alarm
             .agg(*(F.sum(F.bit_count(name)).alias(name) for name in _BITS))
             .withColumn("alarm", 100 * F.col("rejected") > alarm_percent * F.col("records"))
         )
-        with materialized(counts) as recounted:
+        with scratch_table(counts) as recounted:
             warehouse.upsert(DAILY_REJECTS, recounted, ["day"])
             if alarms := recounted.where("alarm").count():
                 log.warning("batch %d: on %d days, over %s%% of the records are rejected", batch, alarms, alarm_percent)
