@@ -59,10 +59,9 @@ def stream_cube_measures(
     """Keep each region's monthly measures current while facts arrive, however late."""
     warehouse = Warehouse(spark, target)
     warehouse.create(star.REGIONAL_MEASURES)
-    measures = star.running_measures(read_feed(spark, data_dir, FACT, pace), Star.open(spark, data_dir))
-    writer = measures.writeStream.outputMode("update").foreachBatch(partial(star.store_measures, warehouse))
-    run_stream(writer, warehouse, "measures", pace)
-    return warehouse.read(star.REGIONAL_MEASURES)
+    sink = partial(star.absorb_facts, warehouse, Star.open(spark, data_dir))
+    run_stream(read_feed(spark, data_dir, FACT, pace).writeStream.foreachBatch(sink), warehouse, "measures", pace)
+    return warehouse.read(star.REGIONAL_MEASURES).drop("rate_sum", "rated", "batch")
 
 
 def stream_price_alerts(

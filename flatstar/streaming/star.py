@@ -7,16 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.functions.housing import price_per_m2
 from flatstar.operators.relational import join_null_safe
 from flatstar.schemas import DIMENSIONS, MONTHLY_FACT, STAGED_OFFERS, STAR_TABLES, Dimension, Table
 from flatstar.session import run_together
-from flatstar.sources.scratch import cached
+from flatstar.sources.scratch import scratch_table
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.dimensions import GRAIN, Geography, distinct_members
 from flatstar.star.facts import EXACT, build_facts, with_year_month
 from flatstar.star.merge import delivered_months
-from flatstar.star.model import Star
+from flatstar.star.model import MEASURES, Star, added_up, fact_sums, mean_rate
 from flatstar.star.offers import dated_offers, undated_rows
 from flatstar.star.upkeep import append_members
 
@@ -31,6 +30,9 @@ REGIONAL_MEASURES = Table(
         "price_sum": "double",
         "area_sum": "double",
         "avg_price_m2": "double",
+        "rate_sum": "double",
+        "rated": "bigint",
+        "batch": "bigint",
     },
 )
 
@@ -74,21 +76,19 @@ def regional_totals(star: Star) -> DataFrame:
     )
 
 
-def running_measures(facts: DataFrame, star: Star) -> DataFrame:
-    """The measures per month and region of a stream of facts. The state has one row for each of those."""
-    return (
-        star.describe(facts, "year_month", "region")
-        .groupBy("year_month", "region")
-        .agg(
-            F.count("*").alias("offers"),
-            F.sum("price").alias("price_sum"),
-            F.sum("area").alias("area_sum"),
-            F.avg(price_per_m2()).alias("avg_price_m2"),
-        )
-    )
+def absorb_facts(warehouse: Warehouse, star: Star, facts: DataFrame, batch: int) -> None:
+    """Add facts, described by the dimensions of `star`, to their cells in `regional_measures`.
 
-
-def store_measures(warehouse: Warehouse, changed: DataFrame, batch: int) -> None:
-    """Upsert changed cells. They hold totals, not increments, so the number of the `batch` doesn't matter."""
-    with cached(changed):
-        warehouse.upsert(REGIONAL_MEASURES, changed, ["year_month", "region"])
+    Each cell names the last batch that it includes, which keeps a repeated batch from being counted again.
+    """
+    cell = ["year_month", "region"]
+    arrived = star.describe(facts, *cell).groupBy(*cell).agg(*fact_sums())
+    is_changed = F.bool_or(F.col("batch").isNull()) & ~F.max("batch").eqNullSafe(batch)
+    cells = (
+        warehouse.read(REGIONAL_MEASURES)
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(*added_up([*MEASURES, "rate_sum", "rated"]), mean_rate(), is_changed.alias("is_changed"))
+    )
+    with scratch_table(cells.where("is_changed").withColumn("batch", F.lit(batch))) as changed:
+        warehouse.upsert(REGIONAL_MEASURES, changed, cell)
