@@ -1,42 +1,42 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass, every node is renamed to whichever of itself and its neighbours has the lowest hash. That keeps
-components apart and shrinks each by a constant share, even a long chain, so the passes are logarithmic
-in number. Once the edges that are left fit into one task, that task finishes the work.
+In each pass, every node is renamed to whichever of itself and its neighbours comes first in some order, until
+no edge is left. That keeps components apart. The passes take turns between two orders: by id, which collapses
+stars and cliques at once, and by a new hash, which shrinks even a long chain by a constant share. So the passes
+are logarithmic in number.
 """
 
 from __future__ import annotations
 
-import itertools
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.operators.relational import TASK_ROWS
 from flatstar.sources.scratch import materialize, materialize_measuring
 
+FEWEST_FILES = 4
+
 
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges (`node`, `other`) with its `component`'s lowest node.
 
     Nodes are integers. One whose only edges lead to itself is left out.
     """
+    edges, edge_count = materialize_measuring(_both_ways(edges), F.count("*"))
+    files = FEWEST_FILES + edge_count // TASK_ROWS
     renamings = []
-    for seed in itertools.count():
-        edges, edge_count = materialize_measuring(_both_ways(edges), F.count("*"))
-        if edge_count <= task_rows:
-            break
-        renamings.append(materialize(_new_names(edges, seed)))
+    while edge_count:
+        renamings.append(materialize(_new_names(edges, len(renamings)).coalesce(files)))
         for end in ("node", "other"):
             edges = edges.join(renamings[-1].toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
+        edges, edge_count = materialize_measuring(_both_ways(edges).coalesce(files), F.count("*"))
 
-    names = edges.groupBy().applyInPandas(_lowest_linked, "node bigint, name bigint")
+    names = renamings.pop() if renamings else edges.toDF("node", "name")
     if not renamings:
         return names.withColumnRenamed("name", "component")
     for earlier in reversed(renamings):
         renamed = earlier.join(names.toDF("name", "later_name"), "name", "left")
-        names = materialize(renamed.select("node", F.coalesce("later_name", "name").alias("name")))
+        names = materialize(renamed.select("node", F.coalesce("later_name", "name").alias("name")).coalesce(files))
     lowest = names.groupBy("name").agg(F.min("node").alias("component"))
     return names.join(lowest, "name").select("node", "component")
 
@@ -47,22 +47,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(F.inline(directions)).distinct()
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
+def _new_names(edges: DataFrame, turn: int) -> DataFrame:
+    ends = [
+        F.struct((F.xxhash64(F.lit(turn), end) if turn % 2 else F.col(end)).alias("place"), F.col(end).alias("name"))
+        for end in edges.columns
+    ]
     return edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("name"))
-
-
-def _lowest_linked(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find in which a set's root is its lowest node."""
-    parent = {node: node for node in edges["node"]}
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for ends in zip(edges["node"], edges["other"]):
-        lower, higher = sorted(map(root, ends))
-        parent[higher] = lower
-    return pd.DataFrame({"node": list(parent), "name": [root(node) for node in parent]})

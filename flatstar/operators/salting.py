@@ -14,8 +14,8 @@ SAMPLED_SHARE = 0.01
 PIECES_PER_PARTITION = 8
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """An inner join, null equal to null, that deals the rows of a hot key out to many tasks by `row_id`.
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """An inner or left join, null equal to null, that deals the rows of a hot key out to many tasks by `row_id`.
 
     `lookup` has few rows per key, and the same key types. A sample of `rows` only finds the hot keys; the
     result is whole and the same for any sample.
@@ -25,7 +25,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: s
     salts = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot, SORT_KEY, "left").withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
     copied = lookup.join(hot, SORT_KEY, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(dealt, copied, [SORT_KEY, "salt", *on]).drop(SORT_KEY, "salt", "salts")
+    return join_null_safe(dealt, copied, [SORT_KEY, "salt", *on], how).drop(SORT_KEY, "salt", "salts")
 
 
 def _hot_keys(rows: DataFrame) -> DataFrame:
