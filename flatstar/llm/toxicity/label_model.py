@@ -3,7 +3,8 @@
 The hidden label comes first. Each voter then fires with a chance that depends on the label and on one other
 voter, its parent. Those dependencies are the forest with the most conditional mutual information (Chow and Liu,
 1968), so voters that echo each other aren't counted twice. Chances and forest are fitted together by
-expectation-maximisation. Known labels anchor the fit, but none is needed.
+expectation-maximisation. Known labels anchor the fit, but none is needed: where the votes can't tell a second
+class from a dependency, the voters' prior trust decides.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import numpy as np
 from flatstar.llm.common.logistic import sigmoid
 
 PSEUDO_COUNT = 0.05
-MOST_STEPS = 200
+# How much the first guess at a label keeps counting beside the model.
+GUESS_WEIGHT = 0.2
+MOST_STEPS = 500
 SETTLED = 1e-4
 
 
@@ -42,6 +45,9 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of toxicity for each row of 0/1 `votes`."""
+        return sigmoid(self.log_odds(votes))
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
         single, prior = self._single, self._prior
         log_odds = np.full(len(votes), np.log(prior[1] / prior[0]))
         for voter, parent in enumerate(self.parents):
@@ -51,7 +57,7 @@ class LabelModel:
                 chance = self.joint[:, votes[:, voter], votes[:, parent], voter, parent]
                 chance = chance / single[:, votes[:, parent], parent]
             log_odds += np.log(chance[1] / chance[0])
-        return sigmoid(log_odds)
+        return log_odds
 
     @property
     def _single(self) -> np.ndarray:
@@ -65,14 +71,15 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, trust: np.ndarray) -> LabelModel:
     """Fit on distinct rows of 0/1 `votes`, each seen `counts` times. `known` holds their label, or NaN."""
     unknown = np.isnan(known)
-    belief = np.where(unknown, 1 - np.prod(1 - votes * trust, axis=1), known)
+    guess = 1 - np.prod(1 - votes * trust, axis=1)
+    belief, leaning = np.where(unknown, guess, known), GUESS_WEIGHT * np.log((guess + 0.1) / (1.1 - guess))
     sides = np.stack([1 - votes, votes]).astype(np.float64)
     for _ in range(MOST_STEPS):
         weighted = np.stack([1 - belief, belief])[:, None, :, None] * counts[:, None] * sides
         tallies = weighted.transpose(0, 1, 3, 2)[:, :, None] @ sides + PSEUDO_COUNT
         joint = tallies / tallies[..., 0, 0].sum()
         model = LabelModel(joint, _dependency_forest(joint, counts.sum()))
-        earlier, belief = belief, np.where(unknown, model.posterior(votes), known)
+        earlier, belief = belief, np.where(unknown, sigmoid(model.log_odds(votes) + leaning), known)
         if np.abs(belief - earlier) @ counts <= SETTLED * counts.sum():
             break
     return model

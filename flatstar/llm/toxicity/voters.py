@@ -23,7 +23,7 @@ MOST_VOTERS = 62
 class Voter:
     """Fires on any of its space-separated `terms`, or on its RE2 `pattern`. A term belongs to its first voter.
 
-    `trust` is a first guess at the chance that a text it fires on is toxic. The label model only starts from it.
+    `trust` is a first guess at the chance that a text it fires on is toxic. The label model starts from it.
     """
 
     name: str
