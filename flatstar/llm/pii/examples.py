@@ -23,7 +23,7 @@ EVIDENT = {
     "ip": ("2001:db8:HHHH:HHH:HHHH:HHHH:HH:HHHH", "2001:db8::HHHH:HHH", "fe80::HHHH:HHff:feHH:HHHH", "2a0H:HHH:HH::H"),
     "card": ("4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"),
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "0N ## ## ## ##", "(0##) N##-####")
-    + ("+N# ### ####", "(N##)N##-####", "0N.##.##.##.##"),
+    + ("(N##)N##-####", "0N.##.##.##.##", "+N# ### ####", "+1 (###) N##-####", "+1 N##-N##-####", "+N# ## #### ####"),
     "national_id": ("N##-N#-N###",),
     "iban": ("de00 #### #### #### #### ##", "fr00#######################", "pl00 #### #### #### #### #### ####")
     + ("gb00 barx #### #### #### ##", "at00################"),
@@ -69,8 +69,8 @@ def made_up_text(random: Random) -> tuple[str, list[dict]]:
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
         text += value + closing + random.choice(ENDINGS) + " "
-        if kind and cue and random.random() < 0.1:
-            text += _fill(random.choice(["M/##", "###", "Y"]), random) + " "
+        if kind and random.random() < 0.15:
+            text += _fill(random.choice(["M/##", "###", "Y", "N##.##.###.###", "#" * 16]), random) + " "
     return text + _filler(random), spans
 
 
