@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.housing import price_per_m2
 from flatstar.models.trees import log_level
+from flatstar.operators.salting import join_salted
 from flatstar.sources.scratch import materialize
 from flatstar.star.offers import as_offers
 
@@ -23,25 +24,32 @@ ASPECTS = {
     "floor": (["property_type"], "floor"),
     "place": (["city"], "whereabouts"),
 }
+# The contexts of these are free text, so their histograms have no bound. Those of the others are levels and bands,
+# with at most 121 * 121 cells.
+UNBOUNDED_ASPECTS = ("floor", "place")
 
 
 def rank_by_implausibility(staged: DataFrame) -> DataFrame:
     """Every offer's `score` (the sum of its surprises), its `rank` from the top and its main `reason`."""
-    offers = _described(staged)
+    offers = materialize(_described(staged))
     surprises = materialize(_surprises(offers))
     columns = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
     offers = offers.select("row_id", *(_cell(aspect).alias(aspect) for aspect in ASPECTS))
     for aspect, column in columns.items():
-        offers = offers.join(surprises.toDF(aspect, column), aspect, "left")
+        histogram = surprises.where(F.col("aspect") == aspect).select("cell", "surprise").toDF(aspect, column)
+        if aspect in UNBOUNDED_ASPECTS:
+            offers = materialize(join_salted(offers, histogram, [aspect], "row_id", "left"))
+        else:
+            offers = offers.join(F.broadcast(histogram), aspect, "left")
     score = F.rint(100 * sum(map(F.col, columns.values()))) / 100
-    scored = materialize(offers.select("row_id", *columns.values()).fillna(0.0).withColumn("score", score))
+    scored = offers.select("row_id", *columns.values()).fillna(0.0).withColumn("score", score)
 
-    # Scores are short logarithms with two decimals, so ranking the distinct ones in one task is cheap.
+    # Scores are short logarithms with two decimals, so there are fewer than 30,000 distinct ones.
     at_least_as_high = F.sum("count").over(Window.orderBy(F.desc("score")))
     ranks = scored.groupBy("score").count().select("score", (at_least_as_high - F.col("count") + 1).alias("rank"))
     worst = F.when(F.col("score") > 0, F.greatest(*columns.values()))
     reason = F.coalesce(*(F.when(F.col(column) == F.col("worst"), aspect) for aspect, column in columns.items()))
-    ranked = scored.withColumn("worst", worst).join(materialize(ranks), "score")
+    ranked = scored.withColumn("worst", worst).join(F.broadcast(ranks), "score")
     return ranked.select("row_id", "rank", "score", reason.alias("reason"), *columns.values())
 
 
@@ -59,6 +67,7 @@ def _described(staged: DataFrame) -> DataFrame:
                 "whereabouts": F.xxhash64("region", *position),
             }
         )
+        .select("row_id", *(name for context, value in ASPECTS.values() for name in (*context, value)))
     )
 
 
@@ -67,13 +76,16 @@ def _context(aspect: str) -> Column:
 
 
 def _cell(aspect: str) -> Column:
-    """An aspect's context and value as one hash, so that one narrow table serves all aspects."""
+    """An aspect's context and value as one hash, so that all histograms are counted in one pass."""
     value = F.col(ASPECTS[aspect][1])
     return F.when(value.isNotNull(), F.xxhash64(_context(aspect), value))
 
 
 def _surprises(offers: DataFrame) -> DataFrame:
-    cells = [F.struct(_context(aspect).alias("context"), _cell(aspect).alias("cell")) for aspect in ASPECTS]
-    counts = offers.select(F.inline(F.array(*cells))).dropna().groupBy("context", "cell").count()
+    cells = [
+        F.struct(F.lit(aspect).alias("aspect"), _context(aspect).alias("context"), _cell(aspect).alias("cell"))
+        for aspect in ASPECTS
+    ]
+    counts = offers.select(F.inline(F.array(*cells))).dropna().groupBy("aspect", "context", "cell").count()
     commonest = F.max("count").over(Window.partitionBy("context"))
-    return counts.select("cell", F.log((commonest + 1) / (F.col("count") + 1)).alias("surprise"))
+    return counts.select("aspect", "cell", F.log((commonest + 1) / (F.col("count") + 1)).alias("surprise"))

@@ -16,7 +16,7 @@ from flatstar.errors import DataQualityError
 from flatstar.functions.housing import is_priced, price_per_m2
 from flatstar.functions.numbers import clamped
 from flatstar.models.evaluation import relative_error
-from flatstar.operators.quantiles import exact_quantiles
+from flatstar.operators.quantiles import exact_median
 from flatstar.schemas import TOWN, Table
 from flatstar.session import run_together
 from flatstar.sources.scratch import materialize
@@ -27,13 +27,11 @@ CATEGORIES = ["offer_type", "market_label", "building", "storey"]
 QUANTITIES = ["flat_size", "town_size", "town_size_squared", "time"]
 
 TOWN_EFFECTS = Table("price_model_towns", {"city": "string", "region": "string", "town_effect": "double"})
-TRAINING = Table(
-    "price_model_training",
-    {"year": "int", "offers": "bigint", "lowest_rate": "double", "median_rate": "double", "highest_rate": "double"},
-)
+TRAINING = Table("price_model_training", {"year": "int", "offers": "bigint", "median_rate": "double"})
 
-# The share of rates at either end that is taken for placeholder prices and slipped digits.
-IMPLAUSIBLE_SHARE = 0.025
+# Per fit, how far an offer's log rate may lie from what was expected before its weight falls to a quarter.
+# The first fit expects the median rate, and each later one what the fit before it predicts.
+TOLERATED_ERRORS = (1.5, 0.6)
 # A town's effect is shrunk as if it had this many more offers that the regression predicts exactly.
 TOWN_PRIOR_OFFERS = 1.5
 # One year's trend is not carried further than this many years.
@@ -44,6 +42,7 @@ TREND_YEARS = 3
 class PriceModel:
     """The log price per square metre as a linear function of the flat, plus an effect of its town.
 
+    Every offer takes part, but placeholder prices and slipped digits get very little weight (Geman-McClure).
     Features take few values, so the regression is fitted to one weighted row per mix of them. The town
     effects are a table, so there may be any number of towns; an unseen one is priced by its population.
     """
@@ -56,15 +55,12 @@ class PriceModel:
     def train(cls, staged: DataFrame, year: int, warehouse: Warehouse) -> PriceModel:
         """Learn from the offers of `year` that have a price and an area, and store the model in `warehouse`."""
         rated = as_offers(staged).where(is_priced() & (F.col("year") == year)).withColumn("rate", price_per_m2())
-        shares = {"lowest_rate": IMPLAUSIBLE_SHARE, "median_rate": 0.5, "highest_rate": 1 - IMPLAUSIBLE_SHARE}
-        summary = materialize(exact_quantiles(rated, ["year"], "rate", shares))
+        summary = materialize(exact_median(rated, ["year"], "rate", "median_rate"))
         training = summary.first()
         if training is None:
             raise DataQualityError(f"no offer of {year} has a price and an area to learn from")
-        if training.offers * IMPLAUSIBLE_SHARE >= 1:
-            rated = rated.where(F.col("rate").between(training.lowest_rate, training.highest_rate))
 
-        pipeline, town_effects = _fit(_with_features(rated, year))
+        pipeline, town_effects = _fit(_with_features(rated, year), training.median_rate)
         store_tables = partial(warehouse.replace_all, {TOWN_EFFECTS: town_effects, TRAINING: summary})
         store_pipeline = partial(pipeline.write().overwrite().save, _pipeline_path(warehouse))
         run_together(warehouse.spark, [store_tables, store_pipeline])
@@ -94,18 +90,24 @@ class PriceModel:
         return relative_error(predicted.where(is_priced()), F.col("price"), F.col("predicted_price"), baseline)
 
 
-def _fit(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
+def _fit(examples: DataFrame, median_rate: float) -> tuple[PipelineModel, DataFrame]:
     """The regression, and each town's effect: the shrunk mean of what the regression leaves unexplained."""
     features = [*CATEGORIES, *QUANTITIES]
-    cells = materialize(examples.groupBy(*features).agg(F.avg(F.log("rate")).alias("label"), F.count("*").alias("n")))
     stages = [
         FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=512),
         VectorAssembler(inputCols=["categories", *QUANTITIES], outputCol="features"),
-        LinearRegression(weightCol="n", solver="normal", regParam=1e-3),
+        LinearRegression(weightCol="weight", solver="normal", regParam=1e-3),
     ]
-    pipeline = Pipeline(stages=stages).fit(cells)
-    fitted = examples.join(pipeline.transform(cells).select(*features, "prediction"), features)
-    effect = F.sum(F.log("rate") - F.col("prediction")) / (F.count("*") + TOWN_PRIOR_OFFERS)
+    log_rate = F.log("price") - F.log("area")
+    error = log_rate - F.col("prediction")
+    fitted = examples.withColumn("prediction", F.log(F.lit(median_rate)))
+    for tolerated in TOLERATED_ERRORS:
+        weight = (1 + (error / tolerated) ** 2) ** -2
+        label = F.sum(weight * log_rate) / F.sum(weight)
+        cells = materialize(fitted.groupBy(*features).agg(label.alias("label"), F.sum(weight).alias("weight")))
+        pipeline = Pipeline(stages=stages).fit(cells)
+        fitted = examples.join(pipeline.transform(cells).select(*features, "prediction"), features)
+    effect = F.sum(weight * error) / (F.sum(weight) + TOWN_PRIOR_OFFERS)
     return pipeline, fitted.groupBy(*TOWN).agg(effect.alias("town_effect"))
 
 

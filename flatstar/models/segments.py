@@ -16,7 +16,7 @@ TOWN = ["region", "city"]
 TRAITS = ["offers", "median_m2", "median_area"]
 
 _SEEDS = range(20)
-_MOST_ITERATIONS = 100
+_MOST_ITERATIONS = 1000
 _SETTLED_WITHIN = 0.005
 
 
@@ -52,6 +52,8 @@ def _cluster(points: DataFrame, count: int) -> DataFrame:
     for seed in _SEEDS:
         kmeans = KMeans(k=count, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_WITHIN, predictionCol="cluster")
         model = kmeans.fit(points)
+        if model.summary.numIter >= _MOST_ITERATIONS:
+            raise FlatstarError(f"k-means did not settle in {_MOST_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model.transform(points)
     raise FlatstarError(f"k-means found no {count} occupied segments in {len(_SEEDS)} attempts")

@@ -15,11 +15,14 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatstar.errors import DataQualityError
 from flatstar.functions.numbers import clamped
 from flatstar.sources.scratch import cached
 
 # Levels run from minus this to this; a missing value has the lowest.
 HIGHEST_LEVEL = 60
+# A tree keeps a count per label in every node, in the memory of one machine.
+MOST_LABELS = 500
 _PARTITIONS = 8
 
 
@@ -51,7 +54,10 @@ class Tree:
 def train_tree(
     examples: DataFrame, features: Mapping[str, Column], label: str, *, depth: int, min_leaf_share: float
 ) -> Tree | None:
-    """A tree that predicts `label`, or None without examples. The same examples always give the same tree."""
+    """A tree that predicts `label`, or None without examples. More than `MOST_LABELS` labels are an error.
+
+    The same examples always give the same tree.
+    """
     counts = examples.withColumns(dict(features)).groupBy(*features, label).count()
     learner = DecisionTreeClassifier(
         labelCol="label_index",
@@ -68,4 +74,7 @@ def train_tree(
         learner,
     ]
     with cached(counts.repartition(_PARTITIONS, *features).sortWithinPartitions(*features, label)) as cells:
-        return None if cells.isEmpty() else Tree(features, Pipeline(stages=stages).fit(cells))
+        labels = cells.select(label).distinct().count()
+        if labels > MOST_LABELS:
+            raise DataQualityError(f"{label} has {labels} values, but a tree can tell only {MOST_LABELS} apart")
+        return Tree(features, Pipeline(stages=stages).fit(cells)) if labels else None

@@ -15,6 +15,11 @@ def run_sql(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

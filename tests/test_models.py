@@ -7,11 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from flatstar.errors import DataQualityError
+from flatstar.errors import DataQualityError, FlatstarError
 from flatstar.models import queries
+from flatstar.models.anomalies import rank_by_implausibility
 from flatstar.models.evaluation import MODEL_SCORES
-from flatstar.models.prices import PriceModel
+from flatstar.models.prices import TOWN_EFFECTS, PriceModel
 from flatstar.models.segments import TRAITS, segment_towns
 from flatstar.schemas import AREA_REVIEWS, STAGED_OFFERS
 from tests.builders import add_file, fact, location, offers, staged, write_star
@@ -103,6 +105,29 @@ def test_few_different_towns_get_a_segment_each(spark, different):
     assert len(segments) == len(towns) and all(row.segment == row.median_m2 / 1000 for row in segments)
 
 
+def test_segments_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("flatstar.models.segments._MOST_ITERATIONS", 1)
+    towns = [("North", f"Town {index}", 5 + index, 1000.0 + index**2, 90.0 - index) for index in range(40)]
+    with pytest.raises(FlatstarError, match="did not settle"):
+        segment_towns(spark.createDataFrame(towns, PROFILES), 6)
+
+
+@pytest.mark.parametrize("ordinary", [20, 200])
+def test_the_price_model_learns_from_its_dearest_offers_but_resists_freaks(spark, warehouse, ordinary):
+    dear = dict(city_name="Sopot", price=420000.0)
+    freaks = [dict(price=1.0), dict(price=3e9, city_name="Hel")]
+    model = PriceModel.train(staged(spark, *[{}] * ordinary, *[dear] * 3, *freaks), 2022, warehouse)
+    usual, higher = (row.predicted_price for row in sorted(model.predict(staged(spark, {}, dear)).collect()))
+    assert usual == pytest.approx(300000, rel=0.01) and higher > 1.15 * usual
+    assert warehouse.read(TOWN_EFFECTS).count() == 3
+
+
+def test_too_many_building_types_are_an_error(spark, tmp_path):
+    add_file(tmp_path, STAGED_OFFERS, offers(*(dict(offer_type_of_building=f"Type {number}") for number in range(501))))
+    with pytest.raises(DataQualityError, match="has 501 values"):
+        queries.building_type_model(spark, tmp_path)
+
+
 def test_the_price_model_beats_the_baseline_and_scores_odd_offers_after_reloading(spark, small_dir, warehouse):
     predicted = dict(queries.asking_price_model(spark, small_dir, warehouse.root).collect())
     held_out = [row for row in rows_of(small_dir, STAGED_OFFERS) if row["year"] == 2023 and (row["area"] or 0) > 0]
@@ -188,3 +213,13 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark, tmp_path):
     assert scored[0].rank == 1
     assert [row.reason for row in scored[1:7]] == list(oddities) and all(1 < row.rank <= 7 for row in scored[1:7])
     assert [(row.rank, row.score, row.reason) for row in scored[7:]] == [(8, 0.0, None)] * len(ordinary)
+
+
+def test_no_task_of_the_scoring_holds_most_offers_although_all_are_alike(spark, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    alike = {name: F.lit(value) for name, value in offers({})[0].items()} | {"row_id": F.col("id")}
+    scored = rank_by_implausibility(STAGED_OFFERS.conform(spark.range(40_000, numPartitions=8).withColumns(alike)))
+    assert max(count for _, count in scored.groupBy(F.spark_partition_id()).agg(F.count("rank")).collect()) < 20_000
+    for path, _ in written_plans:
+        assert all(pq.read_metadata(file).num_rows < 20_000 for file in Path(path).glob("*.parquet"))
