@@ -15,6 +15,7 @@ from flatstar.functions.months import month_index
 from flatstar.operators.neighbours import surrounding_items
 from flatstar.operators.relational import SORT_KEY, TASK_ROWS, top_per_group, with_sort_key
 from flatstar.operators.salting import join_salted
+from flatstar.sources.scratch import materialize_measuring
 from flatstar.star.offers import dated_offers
 
 PEERS = ["city", "region", "market_label", "rooms", "period"]
@@ -25,18 +26,54 @@ def valuations(staged: DataFrame, count: int, task_rows: int = TASK_ROWS) -> Dat
     """For each dated offer with an area, that area times the median rate of up to `count` comparables."""
     period = month_index(F.col("year"), F.col("month"))
     offers = dated_offers(staged).where(F.col("area") > 0).withColumn("period", period)
-    # The last comparable on a side may be one of `count` with the same area, and all of those must be seen.
-    surrounded = surrounding_items(_points(offers, count), PEERS, 2 * count - 1, task_rows)
-    closest = F.slice(F.sort_array(F.transform("around", _by_closeness)), 1, count)
-    compared = surrounded.withColumn("closest", closest).select(
-        *PEERS,
-        F.col("position").alias("area"),
-        F.size("closest").alias("comparables"),
-        F.get("closest", 0)["row_id"].alias("nearest_row_id"),
-        _median_of(F.sort_array("closest.rate")).alias("rate"),
+    points = _points(offers, count)
+    # The last comparable on a side may be one of `count` with the same area. All of those must be seen, and one more.
+    reach = 2 * count
+    probes = (
+        surrounding_items(points, PEERS, reach, task_rows)
+        .withColumn("by_gap", F.sort_array(F.transform("around", _by_closeness)))
+        .withColumn("tied_gap", _gap_shared_beyond_reach(count, reach))
+        .select(*PEERS, "position", "tied_gap", *_findings(F.slice("by_gap", 1, count)))
     )
-    estimate = (F.col("area") * F.col("rate")).alias("estimate")
-    return join_salted(offers, compared, ALIKE, "row_id").select("row_id", "comparables", "nearest_row_id", estimate)
+    compared, unsettled = materialize_measuring(probes, F.count("tied_gap"))
+    if unsettled:
+        is_settled = F.col("tied_gap").isNull()
+        widened = _compare_within_gap(compared.where(~is_settled), points, count)
+        compared = compared.where(is_settled).drop("tied_gap").unionByName(widened)
+    valued = join_salted(offers, compared.withColumnRenamed("position", "area"), ALIKE, "row_id")
+    return valued.select("row_id", "comparables", "nearest_row_id", (F.col("area") * F.col("rate")).alias("estimate"))
+
+
+def _gap_shared_beyond_reach(count: int, reach: int) -> Column:
+    """The last comparable's gap if `reach` neighbours are that close, so that unseen ones may be too; else null.
+
+    That takes different areas on one side whose gaps round to the same double, as beside an absurdly large area.
+    """
+    gap, area = F.get("by_gap", count - 1)["gap"], F.col("position")
+    as_close = F.filter("around.position", lambda other: F.abs(other - area) <= gap)
+    below = F.size(F.filter(as_close, lambda other: other < area))
+    return F.when(F.greatest(below, F.size(as_close) - below) >= reach, gap)
+
+
+def _compare_within_gap(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """The findings for `probes`, from all items within their `tied_gap`. Only the best of a task are shuffled."""
+    items = points.where(F.col("item").isNotNull()).select(*PEERS, F.struct("position", "item").alias("neighbour"))
+    probe = [*PEERS, "position"]
+    candidates = (
+        items.join(probes.select(*probe, "tied_gap"), PEERS)
+        .withColumn("candidate", _by_closeness(F.col("neighbour")))
+        .where(F.col("candidate.gap") <= F.col("tied_gap"))
+    )
+    closest = F.sort_array(F.collect_list("candidate"))
+    return top_per_group(candidates, probe, ["candidate"], count).groupBy(*probe).agg(*_findings(closest))
+
+
+def _findings(closest: Column) -> list[Column]:
+    return [
+        F.size(closest).alias("comparables"),
+        F.get(closest, 0)["row_id"].alias("nearest_row_id"),
+        _median_of(F.sort_array(closest["rate"])).alias("rate"),
+    ]
 
 
 def _points(offers: DataFrame, count: int) -> DataFrame:
@@ -59,7 +96,8 @@ def _points(offers: DataFrame, count: int) -> DataFrame:
 def _by_closeness(neighbour: Column) -> Column:
     """A struct that sorts by the gap to the probe, then by falling `row_id`."""
     gap, item = F.abs(neighbour["position"] - F.col("position")), neighbour["item"]
-    return F.struct(gap, F.bitwise_not(item["row_id"]), item["row_id"].alias("row_id"), item["rate"].alias("rate"))
+    row_id, rate = item["row_id"], item["rate"]
+    return F.struct(gap.alias("gap"), F.bitwise_not(row_id), row_id.alias("row_id"), rate.alias("rate"))
 
 
 def _median_of(ascending: Column) -> Column:

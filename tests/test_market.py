@@ -10,7 +10,7 @@ from flatstar.market.valuation import valuations
 from flatstar.schemas import STAGED_OFFERS
 from flatstar.sources.warehouse import read_staged
 from tests.builders import add_file, fact, offers, write_star
-from tests.compare import assert_matches_sql, run_sql, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 
 def test_valuations_of_a_town_cut_into_ranges_equal_those_from_all_pairs(spark, tmp_path):
@@ -26,6 +26,35 @@ def test_valuations_of_a_town_cut_into_ranges_equal_those_from_all_pairs(spark,
     assert_matches_sql(result, tmp_path, sql.COMPARABLE_OFFER_VALUATION)
 
 
+def test_any_number_of_equal_gaps_goes_to_the_highest_row_ids(spark, tmp_path):
+    candidates = [dict(area=float(area), price=1000.0 * area * area) for area in range(50, 30, -1)]
+    valued = [dict(area=area, month="February") for area in (1e21, 1e19, 40.5)]
+    add_file(tmp_path, STAGED_OFFERS, offers(*candidates, *valued))
+    result = queries.comparable_offer_valuation(spark, tmp_path)
+    assert result.where("row_id = 21").collect() == [(21, 5, 20, 1e19 * 33000)]
+    assert_matches_sql(result, tmp_path, sql.COMPARABLE_OFFER_VALUATION)
+
+
+def test_premiums_compare_medians_within_cells_that_have_both_sides(spark, tmp_path):
+    first_town = [fact(price=price) for price in (100.0, 400.0, 9000.0)]
+    first_town += [fact(price=price, market_key=2) for price in (50.0, 150.0)]
+    second_town = [fact(location_key=2, property_key=2, market_key=key, price=100.0 * key) for key in (1, 2)]
+    one_sided = [fact(location_key=3), fact(market_key=2, location_key=3, price=0.0)]
+    premiums = queries.like_for_like_premiums(spark, write_star(tmp_path, first_town + second_town + one_sided))
+    assert_same_rows(premiums.collect(), [("market", "North", 2020, 2, 3, (4 * 4 * 0.5) ** (1 / 3))])
+
+
+def test_a_trend_looks_back_by_the_calendar_and_not_by_rows(spark, tmp_path):
+    rates = [(1, 100), (1, 300), (2, 400), (4, 100), (13, 500)]
+    folder = write_star(tmp_path, [fact(date_key=key, price=50.0 * rate) for key, rate in rates])
+    assert sorted(row[1:] for row in queries.price_trend_by_region(spark, folder).collect()) == [
+        (2020, 1, 2, 200.0, None, None, 200.0, 2),
+        (2020, 2, 1, 400.0, 2.0, None, 300.0, 3),
+        (2020, 4, 1, 100.0, None, None, 250.0, 4),
+        (2021, 1, 1, 500.0, None, 2.5, 500.0, 1),
+    ]
+
+
 def test_near_duplicates_chain_up_to_exactly_three_percent(spark, tmp_path):
     chain = [dict(price=price, floor=None) for price in (106090.0, 100000.0, 103000.0, 109273.0)]
     repeats = [dict(area=4000.0, offer_type="agency"), {}, dict(month="JANUARY"), dict(price=0.0), dict(price=0.0)]
