@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.logic import all_of, computed_once
 from flatstar.functions.numbers import digits_number, finite, point_number, whole
-from flatstar.ingest.importer import with_load_stamps
 from flatstar.schemas import INTEGER_RANGES, OFFER_FIELDS, OPTIONAL_FIELDS, STAGING, TEXT_FIELDS, TEXT_WIDTH, Table
 from flatstar.sources.warehouse import Warehouse
 
-REFUSED_LINES = Table("refused_lines", {"delivery": "string", "line": "string"})
+REFUSED_LINES = Table("refused_lines", {"delivery": "string", "line_no": "bigint", "line": "string"})
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -28,13 +27,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace `staging` with the valid lines and `refused_lines` with the others.
+    """Replace `staging` with the valid ones of `Deliveries.lines` and `refused_lines` with the others.
 
     Returns `loaded`, `refused` and the control total `price_sum` per delivery that had a line.
     """
     checked = check_lines(lines)
-    # A strict load knows lines, not records, so it has no record numbers.
-    staged = with_load_stamps(checked.where("loads")).withColumn("record_no", F.lit(None))
+    # To a strict load, every line is a record.
+    staged = checked.where("loads").withColumnRenamed("line_no", "record_no")
     warehouse.replace_all({STAGING: staged, REFUSED_LINES: checked.where(~F.col("loads"))})
     return (
         warehouse.read(STAGING)

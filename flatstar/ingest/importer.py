@@ -38,31 +38,22 @@ class ImportReport:
 
 
 def import_records(records: DataFrame, warehouse: Warehouse) -> ImportReport:
-    """Split raw records (`delivery`, `record_no` and the export fields) into `staging` and `rejects`.
+    """Split raw records, as `Deliveries.records` gives them, into `staging` and `rejects`.
 
-    Both tables are replaced, so a rerun leaves the same offers. Each takes its own pass over the
+    Both tables are replaced, so a rerun leaves the same rows. Each takes its own pass over the
     records, which is faster than caching them and needs no memory or local disk.
     """
     checked = check_records(records)
-    staged = with_load_stamps(accepted_records(checked))
-    counts = warehouse.replace_all({STAGING: staged, REJECTS: rejected_records(checked)})
+    counts = warehouse.replace_all({STAGING: accepted_records(checked), REJECTS: rejected_records(checked)})
+    # Numbered deliveries come by their number, and `q2.csv` before `q10.csv`.
+    delivery_order = F.col("delivery").try_cast("bigint"), F.length("delivery"), "delivery"
     first_rejects = (
         warehouse.read(REJECTS)
         .where(F.col("stage") == PARSE)
-        .orderBy("delivery", "record_no")
+        .orderBy(*delivery_order, "record_no")
         .limit(SAMPLE_SIZE)
         .select("delivery", "record_no", "reasons", required_values().alias("raw_values"))
     )
     report = ImportReport(counts[STAGING], counts[REJECTS], tuple(first_rejects.collect()))
     log.info("import finished: %s", report)
     return report
-
-
-def with_load_stamps(offers: DataFrame) -> DataFrame:
-    """Add a `row_id`, unique but with gaps, and the time of the load as `loaded_at`."""
-    return offers.withColumns({"row_id": F.monotonically_increasing_id(), "loaded_at": F.localtimestamp()})
-
-
-def batches_as_deliveries(raw_offers: DataFrame) -> DataFrame:
-    """Records of the raw feed in the form that `import_records` takes: each batch is a delivery."""
-    return raw_offers.withColumn("delivery", F.col("batch_id").cast("string")).drop("batch_id", "received_at")

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flatstar.ingest import diagnostics
 from flatstar.ingest.bulk import bulk_load
-from flatstar.ingest.importer import batches_as_deliveries, import_records
+from flatstar.ingest.importer import import_records
 from flatstar.ingest.validation import check_records, is_accepted
 from flatstar.schemas import EXPORT_FILES, OFFER_FIELDS, RAW_OFFERS, REJECTS, STAGING, VERDICT_COLUMNS
-from flatstar.sources.exports import read_export_lines, read_exports
-from flatstar.sources.landing import land_exports, landed_file_id
+from flatstar.sources.deliveries import Deliveries, read_raw_feed
 from flatstar.sources.warehouse import Warehouse, read_table
 
 
@@ -22,22 +21,21 @@ def export_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every export file as untrimmed text, numbered so that it can be traced back."""
-    folder = land_exports(read_table(spark, data_dir, EXPORT_FILES))
-    return _by_file_id(read_exports(spark, folder))
+    records = Deliveries.land(read_table(spark, data_dir, EXPORT_FILES)).records()
+    return _by_file_id(records).select("file_id", "record_no", *OFFER_FIELDS)
 
 
 def import_offer_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the export files, quarantining what is refused, and return the new staging table."""
     warehouse = Warehouse(spark, target)
-    folder = land_exports(read_table(spark, data_dir, EXPORT_FILES))
-    import_records(read_exports(spark, folder), warehouse)
+    import_records(Deliveries.land(read_table(spark, data_dir, EXPORT_FILES)).records(), warehouse)
     return _by_file_id(warehouse.read(STAGING)).select("file_id", "record_no", *OFFER_FIELDS)
 
 
 def bulk_load_offer_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill staging strictly by column position, and show per file how many lines that loses."""
     files = read_table(spark, data_dir, EXPORT_FILES)
-    counts = bulk_load(read_export_lines(spark, land_exports(files)), Warehouse(spark, target))
+    counts = bulk_load(Deliveries.land(files, line_end="\n").lines(), Warehouse(spark, target))
     every_file = files.select("file_id").join(_by_file_id(counts), "file_id", "left")
     return every_file.fillna(0, ["loaded", "refused"])
 
@@ -51,7 +49,7 @@ def parse_offer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the raw feed and return its quarantine: where and why each refused record failed."""
     warehouse = Warehouse(spark, target)
-    import_records(batches_as_deliveries(read_table(spark, data_dir, RAW_OFFERS)), warehouse)
+    import_records(read_raw_feed(spark, data_dir), warehouse)
     batch_id = F.col("delivery").cast("bigint").alias("batch_id")
     return warehouse.read(REJECTS).select(batch_id, "record_no", *VERDICT_COLUMNS)
 
@@ -72,4 +70,4 @@ def field_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_file_id(rows: DataFrame) -> DataFrame:
-    return rows.select(landed_file_id(F.col("delivery")).alias("file_id"), "*").drop("delivery")
+    return rows.select(F.col("delivery").cast("bigint").alias("file_id"), "*").drop("delivery")

@@ -13,7 +13,7 @@ from flatstar.ingest.importer import import_records
 from flatstar.operators.relational import union_all
 from flatstar.schemas import STAGING, STAR_TABLES, Table
 from flatstar.sources.catalog import create_database
-from flatstar.sources.exports import read_exports
+from flatstar.sources.deliveries import Deliveries
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.load import LoadOptions, load_star
 
@@ -34,7 +34,7 @@ def build_warehouse(
 ) -> Warehouse:
     """Run one step, or all in order, on the warehouse in the folder `target`.
 
-    `import` replaces staging from `source`: a CSV file, a folder of them or a DataFrame of raw records.
+    `import` replaces staging from `source`: a CSV file, a folder of them or the records of `Deliveries`.
     `schema` creates the star tables that are missing. `data` fills those that are empty from staging.
     The steps share nothing but stored tables, so each can be started alone and any can be repeated.
     The first step that fails ends the run with a `StepFailedError`.
@@ -81,7 +81,7 @@ def control_totals(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
 def _import_step(warehouse: Warehouse, source: str | DataFrame | None) -> None:
     if source is None:
         raise ValueError("there is no source to import")
-    records = source if isinstance(source, DataFrame) else read_exports(warehouse.spark, source)
+    records = source if isinstance(source, DataFrame) else Deliveries.at(warehouse.spark, source).records()
     import_records(records, warehouse)
 
 

@@ -12,16 +12,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flatstar.errors import DataQualityError
 from flatstar.functions.csv_text import ends_inside_quotes, without_carriage_return
 from flatstar.sources.scratch import materialize
 
+# A longer record is taken for a quote that never closes, which would make one record of all the rest of its file.
+LONGEST_RECORD_BYTES = 16 * 2**20
 _BLOCK = ["delivery", "block"]
 
 
-def read_block_lines(spark: SparkSession, source: str, larger_than: int) -> DataFrame:
-    """The lines of the files above a size, with their block's byte offset and a rising `position`."""
-    lines = spark.read.text(str(source), lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") > larger_than).select(
+def read_block_lines(spark: SparkSession, paths: list[str], chosen: Column) -> DataFrame:
+    """The lines of the `chosen` files, with their block's byte offset and a rising `position`."""
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.where(chosen).select(
         F.col("_metadata.file_path").alias("delivery"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
@@ -29,10 +32,20 @@ def read_block_lines(spark: SparkSession, source: str, larger_than: int) -> Data
     )
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """`delivery`, `line_no` from 1 and `line`."""
+    earlier_lines = F.sum("count").over(Window.partitionBy("delivery").orderBy("block")) - F.col("count")
+    blocks = materialize(lines.groupBy(*_BLOCK).count().withColumn("lines_before", earlier_lines))
+    placed = lines.withColumn("place", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("position")))
+    line_no = F.col("lines_before") + F.col("place")
+    return placed.join(blocks, _BLOCK).select("delivery", line_no.alias("line_no"), "line")
+
+
 def records_from_lines(lines: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
     """`delivery`, `record_no` and `record` after each file's header, with `layout_of(header)` as `layout`."""
     traced = materialize(_trace(lines))
     blocks = materialize(_settle_blocks(traced))
+    _refuse_endless_records(_placed(traced, blocks))
     block_beginnings = traced.where((F.col("records_if_outside") <= 1) | (F.col("records_if_inside") <= 1))
     layouts = (
         _assemble(block_beginnings, blocks)
@@ -101,13 +114,26 @@ def _settle_blocks(traced: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(traced: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
-    """Number the records. Only lines of records that span several lines are shuffled together."""
-    lines = (
+def _placed(traced: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines with their `record_no`, and whether each `is_part` of a record of several lines."""
+    return (
         traced.join(blocks, _BLOCK)
         .withColumn("record_no", F.col("records_before") + _as_settled("records"))
         .withColumn("is_part", _as_settled("quoted") | F.col("opens"))
     )
+
+
+def _refuse_endless_records(lines: DataFrame) -> None:
+    sizes = lines.where("is_part").groupBy("delivery", "record_no").agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    if endless := sizes.where(F.col("size") > LONGEST_RECORD_BYTES + 1).first():
+        raise DataQualityError(
+            f"record {endless.record_no} of {endless.delivery} runs on for {endless.size} bytes; is a quote unclosed?"
+        )
+
+
+def _assemble(traced: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
+    """Number the records. Only lines of records that span several lines are shuffled together."""
+    lines = _placed(traced, blocks)
     kept = ["delivery", "record_no", *carried]
     whole = lines.where(~F.col("is_part") & ~F.col("is_blank")).select(*kept, "line")
     parts_in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]

@@ -7,33 +7,47 @@ data, so they are read here as text: ordinary files whole, large ones in blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.functions.csv_text import split_fields, split_records, without_carriage_return
 from flatstar.schemas import RAW_FIELDS
-from flatstar.sources.blocks import read_block_lines, records_from_lines
-from flatstar.sources.paths import StoragePath
+from flatstar.sources.blocks import LONGEST_RECORD_BYTES, numbered_lines, read_block_lines, records_from_lines
+from flatstar.sources.paths import StoragePath, literal_pattern
+
+log = logging.getLogger(__name__)
 
 # A larger file is not left to a single task.
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = LONGEST_RECORD_BYTES
 # If files are smaller than this on average, their records are dealt out anew, in runs, to tasks of a set size.
 SMALL_FILE_BYTES = 2**20
 RUN_RECORDS = 256
 TASK_BYTES = 32 * 2**20
+# The endings by which Spark's text source knows a compressed file.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
+# Replaces the column `delivery`, a file's path, by what else is known about the file.
+Describe = Callable[[DataFrame], DataFrame]
 
-def read_exports(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of the CSV file `source`, or of all files below that folder.
+
+def read_exports(
+    spark: SparkSession,
+    source: str | list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    describe: Describe = lambda files: files,
+) -> DataFrame:
+    """The records of the CSV file `source`, of all files below that folder, or of a list of files.
 
     Returns `delivery` (the file's path), `record_no` (the header is 1) and the export fields as text,
-    found through each file's own header. A field that is empty or absent is null.
+    found through each file's own header. A field that is empty or absent is null. Files may be compressed.
     """
-    files = _OrdinaryFiles(spark, source, whole_file_bytes)
-    records = files.evened_out(_records_from_contents(files.contents), "record_no")
-    if files.has_larger_ones:
-        lines = read_block_lines(spark, source, whole_file_bytes)
-        records = records.unionByName(records_from_lines(lines, _field_positions))
+    files = _Files(spark, source, whole_file_bytes)
+    records = files.evened_out(_records_from_contents(describe(files.contents)), "record_no")
+    if files.block_lines is not None:
+        records = records.unionByName(describe(records_from_lines(files.block_lines, _field_positions)))
     return _named_fields(records)
 
 
@@ -47,37 +61,63 @@ def read_contents(files: DataFrame, whole_file_bytes: int = SMALL_FILE_BYTES) ->
     return _named_fields(_records_from_contents(files.where(~is_large)).unionByName(dealt_out))
 
 
-def read_export_lines(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """`delivery` and `line` for every non-empty line after a file's first. Quotes mean nothing here."""
-    files = _OrdinaryFiles(spark, source, whole_file_bytes)
-    lines = files.contents.select("delivery", F.posexplode(F.split("content", "\n")).alias("index", "line"))
-    lines = files.evened_out(lines.where(F.col("index") > 0), "index").drop("index")
-    if files.has_larger_ones:
-        place_in_block = F.row_number().over(Window.partitionBy("delivery", "block").orderBy("position"))
-        lines = lines.unionByName(
-            read_block_lines(spark, source, whole_file_bytes)
-            .withColumn("is_first", (F.col("block") == 0) & (place_in_block == 1))
-            .where(~F.col("is_first"))
-            .select("delivery", "line")
-        )
-    filled = lines.where(~F.col("line").isin("", "\r"))
+def read_export_lines(
+    spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES, describe: Describe = lambda files: files
+) -> DataFrame:
+    """`delivery`, `line_no` from 1 and `line` for every non-empty line after a file's first. Quotes mean nothing."""
+    files = _Files(spark, source, whole_file_bytes)
+    lines = describe(files.contents).select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
+    lines = files.evened_out(lines.drop("content").withColumn("line_no", F.col("line_no") + 1), "line_no")
+    if files.block_lines is not None:
+        lines = lines.unionByName(describe(numbered_lines(files.block_lines)))
+    filled = lines.where((F.col("line_no") > 1) & ~F.col("line").isin("", "\r"))
     return filled.withColumn("line", without_carriage_return(F.col("line")))
 
 
-class _OrdinaryFiles:
-    """The files of a source that have at most `most_bytes`, as `contents`: their `delivery` and `content`."""
+def checked_source(spark: SparkSession, source: str) -> str:
+    """`source`, unless it is missing or is a file that Spark's readers would pass over."""
+    place = StoragePath(spark, source)
+    if not place.exists():
+        raise FileNotFoundError(f"no exports at {source}")
+    if place.is_file() and str(place).rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"{source} can't be read while its name starts with '_' or '.'")
+    return str(source)
 
-    def __init__(self, spark: SparkSession, source: str, most_bytes: int):
-        if not StoragePath(spark, source).exists():
-            raise FileNotFoundError(f"no exports at {source}")
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
-        is_ordinary = F.col("length") <= most_bytes
+
+def report_hidden_files(spark: SparkSession, source: str) -> list[str]:
+    """Warn of what Spark won't read below `source` because its name starts with `_` or `.`, and return those paths.
+
+    The checksums and success markers that Spark writes itself don't count.
+    """
+    place, hidden, depth = StoragePath(spark, source), [], ""
+    while place.count(f"{depth}*"):
+        # Checksums may be as many as the exports, so the names are fetched only if there is something else.
+        if place.count(f"{depth}[_.]*") > place.count(f"{depth}{{_SUCCESS,.*.crc}}"):
+            hidden += [path for path in place.matching(f"{depth}[_.]*") if not path.endswith(("/_SUCCESS", ".crc"))]
+        depth += "[^_.]*/"
+    if hidden:
+        log.warning("%d skipped, as their names start with '_' or '.': %s", len(hidden), ", ".join(hidden))
+    return hidden
+
+
+class _Files:
+    """The files of a source: plain ones of at most `most_bytes` as whole `contents`, others as `block_lines`."""
+
+    def __init__(self, spark: SparkSession, source: str | list[str], most_bytes: int):
+        paths = list(map(literal_pattern, source if isinstance(source, list) else [checked_source(spark, source)]))
+        if not isinstance(source, list):
+            report_hidden_files(spark, source)
+        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        is_ordinary = (F.col("_metadata.file_size") <= most_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
         self.contents = files.where(is_ordinary).select(
             F.col("_metadata.file_path").alias("delivery"), F.col("content").cast("string")
         )
-        cores, size = spark.sparkContext.defaultParallelism, F.when(is_ordinary, F.col("length"))
-        sizes = files.coalesce(cores).agg(F.sum(size), F.avg(size) < SMALL_FILE_BYTES, F.count_if(~is_ordinary) > 0)
-        total_bytes, are_small, self.has_larger_ones = sizes.first()
+        cores = spark.sparkContext.defaultParallelism
+        sizes = files.select(F.when(is_ordinary, F.col("length")).alias("size")).coalesce(cores)
+        total_bytes, are_small, others = sizes.agg(
+            F.sum("size"), F.avg("size") < SMALL_FILE_BYTES, F.count_if(F.col("size").isNull())
+        ).first()
+        self.block_lines = read_block_lines(spark, paths, ~is_ordinary) if others else None
         self._tasks = max(cores, total_bytes // TASK_BYTES) if are_small else None
 
     def evened_out(self, rows: DataFrame, number: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,22 +13,32 @@ class StoragePath:
     """A path on whichever file system the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(str(path))
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()
 
-    @property
-    def mounted_at(self) -> str | None:
-        """The operating-system path if this lies on a mounted file system, else None."""
-        uri = self._path.toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def count(self, pattern: str) -> int:
+        """How many paths below this one match a glob pattern."""
+        return len(self._glob(pattern))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this one that match a glob pattern, also those that Spark's readers don't see."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
     @contextmanager
     def marking(self) -> Iterator[None]:
         """Create an empty file here, and remove it again only if the block succeeds."""
@@ -42,3 +53,11 @@ class StoragePath:
     def remove_at_exit(self) -> None:
         """Delete this folder when the application ends. Only for what the caller itself has just made."""
         self._file_system.deleteOnExit(self._path)
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus(self._new_path(f"{literal_pattern(str(self))}/{pattern}")) or ()
+
+
+def literal_pattern(path: str) -> str:
+    """`path` as a glob pattern that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 import re
 import secrets
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.errors import IncompleteTableError
+from flatstar.errors import FlatstarError, IncompleteTableError
 from flatstar.functions.logic import is_among
 from flatstar.operators.relational import join_null_safe
 from flatstar.schemas import STAGED_OFFERS, STAGING, Table
@@ -49,6 +49,10 @@ class Warehouse:
         """Whether the table exists and isn't empty."""
         return self.exists(table) and not self.read(table).isEmpty()
 
+    def size(self, table: Table) -> int:
+        """The bytes that the table takes."""
+        return StoragePath(self.spark, self.path(table)).size()
+
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns. Reading an unfinished table is an error."""
         if self._replacing(table).exists() or self._rewriting(table).exists():
@@ -59,6 +63,19 @@ class Warehouse:
         """The stored rows of just those partitions that `rows` belong to."""
         return self.read(table).where(is_among(table.partition_by, partitions_of(table, rows)))
 
+    def require_declared_layout(self, table: Table) -> None:
+        """Raise unless the table can be added to. Spark would ignore old files that lie beside new partitions."""
+        place, column = StoragePath(self.spark, self.path(table)), table.partition_by
+        if place.is_file() or column and place.count("[^_.]*") > place.count(f"{column}=*"):
+            layout = f"a folder divided by {column}" if column else "a folder"
+            raise FlatstarError(f"{self.path(table)} is not {layout}; name another target, which gets a copy that is")
+
+    def version(self, tables: Iterable[Table]) -> int:
+        """A hash of the names, sizes and times of the tables' files: it changes whenever one of them is written."""
+        files = self.spark.read.load([self.path(table) for table in tables], "binaryFile", recursiveFileLookup=True)
+        stamp = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+        return files.agg(F.bit_xor(stamp)).first()[0] or 0
+
     def create(self, *tables: Table) -> None:
         """Make the tables ready for use: create the missing ones empty, and finish interrupted rewrites."""
 
@@ -102,20 +119,26 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add `rows` to the table and return their number."""
+        self.require_declared_layout(table)
         self._finish_rewrite(table)
         return self._write(table, rows, "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Swap in the partitions that `rows` fill, each as a whole, and leave the others untouched."""
+        """Swap in the partitions that `rows` fill and leave the others untouched.
+
+        The rows are written aside first. After a stop, the table is either as it was or refuses to be read until
+        the next write has completed the swap.
+        """
         if table.partition_by is None:
             raise ValueError(f"{table.name} is not partitioned")
         self._finish_rewrite(table)
-        return self._write(table, rows, "overwrite", by_partition=True)
+        return self._swap_in(table, rows)
 
     def replace_partition(self, table: Table, value: int | str, rows: DataFrame) -> None:
         """Make `rows`, even none, the content of one partition. Unlike `replace_partitions`, needs no shuffle."""
         if not re.fullmatch(r"[\w-]+", str(value)):
             raise ValueError(f"{value!r} can't name a partition folder")
+        self.require_declared_layout(table)
         content = table.conform(rows.withColumn(table.partition_by, F.lit(value))).drop(table.partition_by)
         content.write.parquet(f"{self.path(table)}/{table.partition_by}={value}", mode="overwrite")
         self._register(table)
@@ -126,11 +149,8 @@ class Warehouse:
         Nothing else could bring such rows back after a stop, so they are written aside first. The next
         write to the table completes an interrupted swap from there.
         """
-        if not self.holds_rows(table):
-            self.append(table, rows)
-            return
-        self._pending().replace(table, rows)
-        self._swap_in_pending(table)
+        self._finish_rewrite(table)
+        self._swap_in(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, in place of stored rows with the same `key`. The key must determine the partition."""
@@ -165,6 +185,12 @@ class Warehouse:
         log.info("wrote %d rows to %s", written, self.path(table))
         return written
 
+    def _swap_in(self, table: Table, rows: DataFrame) -> int:
+        self.require_declared_layout(table)
+        written = self._pending().replace(table, rows)
+        self._swap_in_pending(table)
+        return written
+
     def _finish_rewrite(self, table: Table) -> None:
         if self._rewriting(table).exists():
             self._swap_in_pending(table)
@@ -190,6 +216,13 @@ class Warehouse:
         return StoragePath(self.spark, f"{self.root}/_{table.name}.rewriting")
 
 
+def separate_warehouse(spark: SparkSession, target: str | None, source: str) -> Warehouse:
+    """The warehouse at `target`, for a job that must leave the tables in the folder `source` untouched."""
+    if target and str(StoragePath(spark, target)) == str(StoragePath(spark, source)):
+        raise ValueError(f"this job reads {source} and needs another folder as its target")
+    return Warehouse(spark, target)
+
+
 def partitions_of(table: Table, rows: DataFrame) -> list:
     """The partitions of `table` that `rows` belong to. Spark's file index holds a list as long anyway."""
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]

@@ -7,7 +7,7 @@ from flatstar.ingest.importer import import_records
 from flatstar.plans.build import build_warehouse, control_totals
 from flatstar.reports import queries as reports
 from flatstar.schemas import DIM_DATE, DIM_LOCATION, REJECTS, STAGING, STAR_TABLES
-from flatstar.sources.exports import read_exports
+from flatstar.sources.deliveries import Deliveries
 from tests.builders import csv_text, record
 from tests.compare import assert_same_rows
 
@@ -58,7 +58,10 @@ def rounded(rows):
 
 def test_every_table_is_filled_and_a_second_run_changes_nothing(spark, source, built):
     assert row_counts(built) == ROW_COUNTS
-    assert row_counts(build_warehouse(spark, source, built.root, " ALL ")) == ROW_COUNTS
+    before = {table: built.read(table).collect() for table in (STAGING, REJECTS, *STAR_TABLES)}
+    again = build_warehouse(spark, source, built.root, " ALL ")
+    for table, rows in before.items():
+        assert_same_rows(again.read(table).collect(), rows)
 
 
 def test_rejects_say_where_and_why(built):
@@ -78,7 +81,7 @@ def test_rejects_say_where_and_why(built):
 
 
 def test_the_import_report_samples_only_parse_rejects(spark, source, warehouse):
-    report = import_records(read_exports(spark, source), warehouse)
+    report = import_records(Deliveries.at(spark, source).records(), warehouse)
     assert [reject.record_no for reject in report.sample] == [5, 7, 11]
     assert str(report).startswith("8 inserted, 5 rejected, 13 in total")
     assert "price_per_meter: [EMPTY]" in str(report)

@@ -1,13 +1,16 @@
 """Reading CSV exports, whole and in blocks. The awkward files are made up for these tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from flatstar.errors import DataQualityError
 from flatstar.ingest import queries
+from flatstar.ingest.bulk import REFUSED_LINES
 from flatstar.schemas import EXPORT_FILES, OFFER_FIELDS
 from flatstar.sources.exports import WHOLE_FILE_BYTES, read_contents, read_export_lines, read_exports
 from tests.builders import NOON, add_file, csv_text, record
@@ -62,10 +65,41 @@ def test_files_given_as_rows_are_read_alike(spark, contents):
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "in blocks"])
 def test_lines_skip_the_first_and_the_empty_ones(spark, folder, contents, configure, whole_file_bytes):
     configure("spark.sql.files.maxPartitionBytes", "700")
-    lines = [(name, line.removesuffix("\r")) for name, text in contents.items() for line in text.split("\n")[1:]]
+    lines = [
+        (name, number, line.removesuffix("\r"))
+        for name, text in contents.items()
+        for number, line in enumerate(text.split("\n")[1:], 2)
+    ]
     assert_same_rows(by_file_name(read_export_lines(spark, folder, whole_file_bytes)), filter(all, lines))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["small", "large"])
+def test_a_compressed_file_is_read_alike_at_any_size(spark, tmp_path, contents, whole_file_bytes):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(contents["awkward"].encode()))
+    expected = by_standard_library({"a.csv.gz": contents["awkward"]})
+    assert_same_rows(by_file_name(read_exports(spark, tmp_path, whole_file_bytes)), expected)
+
+
+def test_no_hidden_file_is_skipped_in_silence(spark, tmp_path, caplog):
+    folder = tmp_path / "odd [name]"
+    hidden = [folder / "_q1.csv", folder / "deep" / "er" / ".q3.csv", folder / "_old" / "q4.csv"]
+    for path in (*hidden, folder / "q2.csv", folder / "_SUCCESS"):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(csv_text([record()]))
+    assert read_exports(spark, folder).count() == 1
+    assert "3 skipped" in caplog.text and all(name in caplog.text for name in ("_q1.csv", ".q3.csv", "_old"))
+    with pytest.raises(ValueError, match="can't be read"):
+        read_exports(spark, hidden[0])
+
+
+def test_a_quote_that_never_closes_is_an_error_instead_of_one_huge_record(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    monkeypatch.setattr("flatstar.sources.blocks.LONGEST_RECORD_BYTES", 1000)
+    (tmp_path / "a.csv").write_text('price,area\n1,2\n"3,4\n' + "5,6\n" * 500)
+    with pytest.raises(DataQualityError, match="record 3 of .*a.csv runs on"):
+        read_exports(spark, tmp_path, whole_file_bytes=1000)
+
+
 def test_many_small_files_of_uneven_sizes_make_even_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for index in range(40 * cores):
@@ -92,8 +126,11 @@ def test_layout_check_names_missing_and_extra_fields(spark, tmp_path):
     ]
 
 
-def test_bulk_load_repairs_nothing(spark, tmp_path):
+def test_bulk_load_repairs_nothing(spark, tmp_path, warehouse):
     good = [record(), record(floor="", area="")]
     bad = [record(price=" 1"), record(rooms="2.0"), record(floor="256"), record(city_name="a,b"), record(month="")]
     add_file(tmp_path, EXPORT_FILES, [(-1, "a.csv", NOON, csv_text(good + bad)), (2, "b.csv", NOON, None)])
-    assert sorted(queries.bulk_load_offer_files(spark, tmp_path).collect()) == [(-1, 2, 5, 600000.0), (2, 0, 0, None)]
+    counts = queries.bulk_load_offer_files(spark, tmp_path, warehouse.root)
+    assert sorted(counts.collect()) == [(-1, 2, 5, 600000.0), (2, 0, 0, None)]
+    refused = [("-1", number, line) for number, line in enumerate(csv_text(bad).splitlines()[1:], 4)]
+    assert sorted(warehouse.read(REFUSED_LINES).collect()) == refused
