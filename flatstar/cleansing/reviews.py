@@ -17,28 +17,30 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return latest.select("row_id", "review_id", "verdict", "checked_area")
 
 
-def with_reviewed_areas(staged: DataFrame, reviews: DataFrame) -> DataFrame:
-    """`staged` with its final areas, their `source` and the deciding `review_id`, less the dropped offers.
+def with_decisions(staged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """`staged` with each offer's `reviewed_area`, the `source` of that area and the deciding `review_id`.
 
-    The last review that decides something counts. Without one, the repair rule applies.
+    The last review that decides something counts: the source is then `kept`, `corrected` or `dropped`. Without
+    one, the repair rule applies, and the source is `repaired` or `typed`.
     """
     verdict, area = F.col("verdict"), F.col("area")
     is_decisive = verdict.isin(KEEP, DROP) | ((verdict == CORRECT) & (F.col("checked_area") > 0))
-    final_area = F.when(verdict == KEEP, area).when(verdict == CORRECT, F.col("checked_area"))
-    source = F.when(verdict == KEEP, "kept").when(verdict == CORRECT, "corrected")
-    return (
-        staged.join(latest_reviews(reviews.where(is_decisive)), "row_id", "left")
-        .where(~verdict.eqNullSafe(DROP))
-        .withColumns(
-            {
-                "area": final_area.otherwise(repaired_area(area)),
-                "source": source.when(area > AREA_REPAIR_LIMIT, "repaired").otherwise("typed"),
-            }
-        )
-        .select(*staged.columns, "source", "review_id")
+    decided_area = F.when(verdict == KEEP, area).when(verdict == CORRECT, F.col("checked_area"))
+    source = F.when(verdict == KEEP, "kept").when(verdict == CORRECT, "corrected").when(verdict == DROP, "dropped")
+    return staged.join(latest_reviews(reviews.where(is_decisive)), "row_id", "left").select(
+        *staged.columns,
+        decided_area.otherwise(repaired_area(area)).alias("reviewed_area"),
+        source.when(area > AREA_REPAIR_LIMIT, "repaired").otherwise("typed").alias("source"),
+        "review_id",
     )
 
 
+def with_reviewed_areas(staged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """`with_decisions`, with the reviewed area as `area` and without the dropped offers."""
+    decided = with_decisions(staged, reviews).where(F.col("source") != "dropped")
+    return decided.withColumn("area", F.col("reviewed_area")).drop("reviewed_area")
+
+
 def reviews_of_unknown_offers(staged: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviews whose offer staging doesn't hold."""
     return reviews.join(staged, "row_id", "left_anti").select(*reviews.columns)

@@ -12,6 +12,8 @@ from flatstar.operators.spatial import with_nearest_site
 NAMESAKE_KM = 25
 ANY_NAME_KM = 2
 
+PLACE = ["city_name", "voivodeship", "longitude", "latitude"]
+
 
 def match_towns(staged: DataFrame, locations: DataFrame) -> DataFrame:
     """Each distinct staged name and position with its `offers`, its `location_key` and the `method` used.
@@ -19,8 +21,7 @@ def match_towns(staged: DataFrame, locations: DataFrame) -> DataFrame:
     The nearest town of that name, whatever its case and accents, is taken if it is close (`name`). Failing
     that, the nearest town that is very close (`position`); failing that too, none (`none`).
     """
-    place = ["city_name", "voivodeship", "longitude", "latitude"]
-    places = staged.groupBy(*place).agg(F.count("*").alias("offers")).withColumn("name", folded(F.col("city_name")))
+    places = staged.groupBy(*PLACE).agg(F.count("*").alias("offers")).withColumn("name", folded(F.col("city_name")))
     towns = locations.withColumns(
         {"name": folded(F.col("city")), "by_name": F.col("location_key"), "by_position": F.col("location_key")}
     )
@@ -28,7 +29,7 @@ def match_towns(staged: DataFrame, locations: DataFrame) -> DataFrame:
     places = with_nearest_site(places, towns, "by_position", ANY_NAME_KM)
     method = F.when(F.col("by_name").isNotNull(), "name").when(F.col("by_position").isNotNull(), "position")
     return places.select(
-        *place,
+        *PLACE,
         "offers",
         F.coalesce("by_name", "by_position").alias("location_key"),
         method.otherwise("none").alias("method"),

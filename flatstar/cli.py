@@ -50,6 +50,7 @@ def _build(options: argparse.Namespace) -> None:
         rules=LOOKUPS[options.lookups],
         overwrite=options.overwrite,
         strict_months=options.strict_months,
+        strict_widths=options.strict_widths,
         ignore_case=options.ignore_case,
     )
     warehouse = build_warehouse(
@@ -126,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--country", default=Geography.country)
     build.add_argument("--overwrite", action="store_true", help="replace a star that is already loaded")
     build.add_argument("--strict-months", action="store_true", help="fail if a month name can't be read")
+    build.add_argument("--strict-widths", action="store_true", help="fail if a label is too long for its column")
     build.add_argument("--ignore-case", action="store_true", help="merge labels that differ only in case")
 
     commands.add_parser("jobs", help="list the jobs and their parameters").set_defaults(command=_list_jobs)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.cube import store
+from flatstar.cube.members import list_members
 from flatstar.cube.requests import CubeRequest, answer, drill_through
 from flatstar.cube.totals import HIERARCHIES, all_subtotals, drill_down, status_totals, time_by_place
-from flatstar.schemas import DIM_DATE, FACT_KEYS
+from flatstar.schemas import DIM_DATE, DIM_MARKET, FACT_KEYS, STAR_TABLES
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import MEASURES, Star
 from flatstar.star.statuses import CAPITAL_CODES
@@ -26,18 +27,22 @@ NEW_BUILDS_IN_CAPITALS = {"market_label": ("primary",), "status_code": CAPITAL_C
 
 def cube_process(spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Check the star's keys and store the cube; if `strict`, a key error stops it. Returns the keyed cells."""
-    cells = store.process_cube(Star.open(spark, data_dir), Warehouse(spark, target), strict=strict)
+    version = Warehouse(spark, data_dir).version(STAR_TABLES)
+    cells = store.process_cube(Star.open(spark, data_dir), Warehouse(spark, target), strict=strict, version=version)
     return cells.select(*FACT_KEYS, *MEASURES)
 
 
+def cube_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store what a cube browser lists: each attribute's members with caption, parent, position and offer count."""
+    return Warehouse(spark, target).store("cube_members", list_members(Star.open(spark, data_dir)))
+
+
 def cube_adhoc_query(
     spark: SparkSession, data_dir: str, target: str | None = None, request: CubeRequest = MARKET_OVERVIEW
 ) -> DataFrame:
-    """Answer a request from the stored cube, which is processed first if `target` doesn't hold it yet."""
-    star, warehouse = Star.open(spark, data_dir), Warehouse(spark, target)
-    if not warehouse.exists(store.CUBE_CELLS):
-        store.process_cube(star, warehouse)
-    return answer(request, warehouse.read(store.CUBE_CELLS), star)
+    """Answer a request from the cube in `target`, which is processed first if it is missing or out of date."""
+    cells = store.current_cells(Warehouse(spark, data_dir), Warehouse(spark, target))
+    return answer(request, cells, Star.open(spark, data_dir))
 
 
 def cube_drill_through(
@@ -86,8 +91,8 @@ def cube_offer_market_year(spark: SparkSession, data_dir: str, target: str | Non
 
 def cube_time_by_geography(spark: SparkSession, data_dir: str, market: str = "aftermarket") -> DataFrame:
     """One market by year and quarter and by region and city, with each city's share of its region."""
-    cells = Star.open(spark, data_dir).cells_with("market_label", "year", "quarter", "region", "city")
-    return time_by_place(cells.where(F.col("market_label") == market))
+    in_market = Star.open(spark, data_dir).restricted(DIM_MARKET, F.col("market_label") == market)
+    return time_by_place(in_market.cells_with("year", "quarter", "region", "city"))
 
 
 def offers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.cube.store import ATTRIBUTES
+from flatstar.cube.members import CAPTIONS, captions, member_key, member_text
+from flatstar.cube.store import ATTRIBUTES, CUBE_CELLS
 from flatstar.cube.totals import HIERARCHIES, drill_down
 from flatstar.functions.logic import is_among
-from flatstar.star.model import MEASURES, Star, dimensions_of, mean_price, mean_rate
+from flatstar.operators.relational import join_null_safe
+from flatstar.schemas import DIM_DATE
+from flatstar.sources.warehouse import partitions_of
+from flatstar.star.model import MEASURES, PARTIAL_SUMS, Star, added_up, dimensions_of, mean_price, mean_rate
 
 DERIVED_MEASURES = {"avg_price": mean_price, "avg_price_m2": mean_rate}
 
@@ -21,10 +25,11 @@ class CubeRequest:
     """A question to the cube.
 
     Attributes:
-        by: attributes to break the measures down by, without subtotals.
+        by: attributes to break the measures down by, without subtotals. A quarter or month brings its year.
         drill: hierarchies to show with subtotals, each down to the named level, as in `{"time": "quarter"}`.
             Each adds a column `<hierarchy>_level`.
         where: for some attributes, the members to keep. `None` is the member of rows without a value.
+            Quarters and months are numbers, for those of every year, or texts such as `2022-3`.
         measures: any of `MEASURES` and `DERIVED_MEASURES`.
     """
 
@@ -41,7 +46,7 @@ class CubeRequest:
         known = (*MEASURES, *DERIVED_MEASURES)
         if not self.measures or set(self.measures) - set(known):
             raise ValueError(f"measures must be some of {', '.join(known)}")
-        if len(set(self.shown)) < len(self.shown):
+        if len(set(self.shown)) < len(self.shown) or len(set(self.by)) < len(self.by):
             raise ValueError(f"an attribute can be shown only once: {', '.join(self.shown)}")
 
     @property
@@ -52,32 +57,59 @@ class CubeRequest:
             for hierarchy, level in self.drill.items()
         }
 
+    @property
+    def breakdown(self) -> list[str]:
+        """The columns that identify the members of `by`."""
+        return list(dict.fromkeys(name for attribute in self.by for name in member_key(attribute)))
+
     @property
     def shown(self) -> list[str]:
         """The attributes in the answer."""
-        return [*self.by, *(name for levels in self.axes.values() for name in levels)]
+        return [*self.breakdown, *(name for levels in self.axes.values() for name in levels)]
 
 
 def answer(request: CubeRequest, cells: DataFrame, star: Star) -> DataFrame:
     """The occupied cells that `request` asks for, in member order with every total before its parts.
 
-    Of `star`, only dimensions are read: a filter on a member that they don't hold is an error.
+    Members that have a label are followed by it. Of `star`, only dimensions are read: a filter on a member that
+    they don't hold is an error.
     """
     for attribute, members in request.where.items():
-        star.require_members(attribute, members)
-        cells = cells.where(is_among(attribute, members))
-    totals = drill_down(cells, request.axes, *map(_measure, request.measures), by=request.by)
-    return totals.orderBy(*request.shown, *request.axes) if request.shown else totals
+        is_chosen = _chosen(star, attribute, members)
+        cells = cells.where(is_chosen)
+        if attribute in DIM_DATE.columns:
+            months = partitions_of(CUBE_CELLS, star.table(DIM_DATE).where(is_chosen))
+            cells = cells.where(is_among(CUBE_CELLS.partition_by, months))
+    if request.axes:
+        # Subtotals repeat every row once per level, so the cells are first added up to what is shown.
+        cells = cells.groupBy(*request.shown).agg(*added_up(PARTIAL_SUMS))
+    totals = drill_down(cells, request.axes, *map(_measure, request.measures), by=request.breakdown)
+    return _captioned(totals, star).orderBy(*request.shown, *request.axes) if request.shown else totals
 
 
 def drill_through(star: Star, where: Mapping[str, Collection], attributes: Sequence[str]) -> DataFrame:
     """The facts behind the cells that `where` selects, as in a `CubeRequest`, each with `attributes`."""
     for attribute, members in where.items():
-        star.require_members(attribute, members)
         (dimension,) = dimensions_of([attribute])
-        star = star.restricted(dimension, is_among(attribute, members))
+        star = star.restricted(dimension, _chosen(star, attribute, members))
     return star.facts_with(*ATTRIBUTES).select(*attributes, "area", "price")
 
 
+def _chosen(star: Star, attribute: str, members: Collection) -> Column:
+    is_dated = len(member_key(attribute)) > 1 and any(isinstance(member, str) for member in members)
+    value = member_text(attribute) if is_dated else F.col(attribute)
+    star.require_members(attribute, members, value)
+    return is_among(value, members)
+
+
+def _captioned(totals: DataFrame, star: Star) -> DataFrame:
+    columns = totals.columns
+    for attribute, label in CAPTIONS.items():
+        if attribute in columns and label not in columns:
+            totals = join_null_safe(totals, captions(star, attribute), member_key(attribute), "left")
+            columns = [name for column in columns for name in ([column, label] if column == attribute else [column])]
+    return totals.select(*columns)
+
+
 def _measure(name: str) -> Column:
     return DERIVED_MEASURES[name]() if name in DERIVED_MEASURES else F.sum(name).alias(name)

@@ -13,12 +13,48 @@ GROUP BY ALL
 CUBE_ADHOC_QUERY = f"""
 SELECT (2 - bit_count(grouping(year, quarter)))::INT AS time_level,
        (2 - bit_count(grouping(country, region)))::INT AS geography_level,
-       market_label, rooms_category, year, quarter, country, region, {_MEASURES},
-       avg(price / nullif(area, 0)) AS avg_price_m2
+       market_label, rooms_category, year, quarter,
+       if(grouping(quarter) = 0, max(quarter_label), NULL) AS quarter_label,
+       country, region, {_MEASURES}, avg(price / nullif(area, 0)) AS avg_price_m2
 FROM {WHOLE_STAR}
 GROUP BY market_label, rooms_category, ROLLUP (year, quarter), ROLLUP (country, region)
 """
 
+# Per attribute: its member, its parent, its caption and what it is ordered by.
+_MEMBERS = {
+    "quarter": ("year || '-' || quarter", "year", "quarter_label", "year, quarter"),
+    "month": ("year || '-' || month", "year || '-' || quarter", "month_label", "year, month"),
+    "region": ("region", "country", "region", "region"),
+    "city": ("city", "region", "city", "city"),
+    "status_code": ("status_code", "NULL", "status_label", "status_code"),
+    "area_code": ("area_code", "NULL", "area_category", "area_code"),
+}
+_ATTRIBUTES = {
+    "offer": "offer_type",
+    "market": "market_label",
+    "date": "year quarter month",
+    "location": "country region city status_code population",
+    "property": "property_type floor area_code rooms_category",
+}
+
+
+def _members(dimension: str, attribute: str) -> str:
+    member, parent, caption, order = _MEMBERS.get(attribute, (attribute, "NULL", attribute, attribute))
+    return f"""
+    SELECT '{attribute}' AS attribute, ({member})::VARCHAR AS member, ({parent})::VARCHAR AS parent,
+           max({caption}::VARCHAR) OVER (PARTITION BY {member}) AS caption,
+           dense_rank() OVER (ORDER BY {order} NULLS FIRST) AS position, facts
+    FROM dim_{dimension}
+         LEFT JOIN (SELECT {dimension}_key, count(*) AS facts FROM resolved GROUP BY ALL) USING ({dimension}_key)"""
+
+
+CUBE_MEMBERS = f"""
+WITH resolved AS (SELECT * FROM {WHOLE_STAR})
+SELECT attribute, member, parent, caption, position, coalesce(sum(facts), 0)::BIGINT AS offers
+FROM ({" UNION ALL ".join(_members(table, name) for table, names in _ATTRIBUTES.items() for name in names.split())})
+GROUP BY ALL
+"""
+
 CUBE_DRILL_THROUGH = f"""
 SELECT label, city, offer_type, property_type, floor, rooms_category, area, price
 FROM {WHOLE_STAR}

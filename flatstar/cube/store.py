@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.quality.keys import dimension_faults
-from flatstar.schemas import DIM_DATE, DIMENSIONS, FACT, FACT_KEYS, Table
+from flatstar.schemas import DIM_DATE, DIMENSIONS, FACT, FACT_KEYS, STAR_TABLES, Table
 from flatstar.session import run_together
 from flatstar.sources.findings import report_findings
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import Star, added_up
 
+log = logging.getLogger(__name__)
+
 ATTRIBUTES = {name: dimension.columns[name] for dimension in DIMENSIONS for name in dimension.attributes}
 _MEASURE_COLUMNS = {"offers": "bigint", "price_sum": "double", "area_sum": "double"}
 _RATE_COLUMNS = {"rate_sum": "double", "rated": "bigint"}
 
+# Divided by month and sorted by place, so that a request for some months or regions skips the rest.
 CUBE_CELLS = Table(
-    "cube_cells", dict.fromkeys(FACT_KEYS, "bigint") | ATTRIBUTES | _MEASURE_COLUMNS | _RATE_COLUMNS
+    "cube_cells",
+    dict.fromkeys(FACT_KEYS, "bigint") | ATTRIBUTES | _MEASURE_COLUMNS | _RATE_COLUMNS,
+    partition_by="year_month",
+    sort_by=("region", "city"),
 )
+# One row: the version of the star's files from which the cells were made.
+CUBE_SOURCE = Table("cube_source", {"version": "bigint"})
 KEY_ERRORS = Table("cube_key_errors", {**FACT.columns, "unknown_keys": "string"})
 DIMENSION_FAULTS = Table(
     "cube_dimension_faults", {"dimension": "string", "fault": "string", "member": "string", "relation": "string"}
@@ -32,12 +41,12 @@ MONTHLY_CUBE = Table(
 )
 
 
-def process_cube(star: Star, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
+def process_cube(star: Star, warehouse: Warehouse, *, strict: bool = False, version: int | None = None) -> DataFrame:
     """Check the star's keys, replace `cube_cells` and return them: one cell per occupied mix of members.
 
     Null keys, repeated keys and members with several parents go to `cube_dimension_faults`. Facts with an
     unknown key go to `cube_key_errors` and count in no cell. If `strict`, any finding is an error and the
-    stored cube stays as it was.
+    stored cube stays as it was. `version` is that of the star's files, taken before they were read.
     """
     orphans = star.with_key_checks(star.fact).where(F.col("unknown_keys") != "")
     report = partial(report_findings, warehouse, strict=strict)
@@ -45,7 +54,11 @@ def process_cube(star: Star, warehouse: Warehouse, *, strict: bool = False) -> D
         partial(report, DIMENSION_FAULTS, dimension_faults(star), "key errors in the dimensions"),
         partial(report, KEY_ERRORS, orphans, "facts have unknown keys"),
     ]
-    store_cells = partial(warehouse.replace, CUBE_CELLS, star.cells_with(*ATTRIBUTES))
+
+    def store_cells() -> None:
+        warehouse.replace(CUBE_CELLS, star.cells_with(*ATTRIBUTES))
+        warehouse.replace(CUBE_SOURCE, warehouse.spark.range(1, numPartitions=1).withColumn("version", F.lit(version)))
+
     if strict:
         run_together(warehouse.spark, checks)
         store_cells()
@@ -54,6 +67,16 @@ def process_cube(star: Star, warehouse: Warehouse, *, strict: bool = False) -> D
     return warehouse.read(CUBE_CELLS)
 
 
+def current_cells(source: Warehouse, warehouse: Warehouse) -> DataFrame:
+    """The stored cells of the star in `source`, processed first if they are missing or the star has changed."""
+    version = source.version(STAR_TABLES)
+    is_stored = warehouse.exists(CUBE_CELLS) and warehouse.exists(CUBE_SOURCE)
+    if is_stored and warehouse.read(CUBE_SOURCE).first().version == version:
+        return warehouse.read(CUBE_CELLS)
+    log.info("the cube in %s is missing or older than its star, and is processed", warehouse.root)
+    return process_cube(Star(source.read), warehouse, version=version)
+
+
 def build_monthly_cube(star: Star, warehouse: Warehouse) -> None:
     """Replace `monthly_cube`: the measures by month, region and market."""
     warehouse.replace(MONTHLY_CUBE, _monthly_cells(star))

@@ -20,10 +20,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def is_among(column: str, values: Collection) -> Column:
+def is_among(column: Column | str, values: Collection) -> Column:
     """Whether `column` is one of `values`, where `None` stands for null."""
-    is_listed = F.col(column).isin([value for value in values if value is not None])
-    return (is_listed | F.col(column).isNull()) if None in values else is_listed
+    column = F.col(column) if isinstance(column, str) else column
+    is_listed = column.isin([value for value in values if value is not None])
+    return (is_listed | column.isNull()) if None in values else is_listed
 
 
 def computed_once(value: Column) -> Column:

@@ -6,11 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatstar.ingest.importer import batches_as_deliveries
 from flatstar.plans.build import STEPS, build_warehouse, chosen_steps, control_totals
-from flatstar.schemas import EXPORT_FILES, RAW_OFFERS, REJECTS, STAGING, STAR_TABLES, Table
-from flatstar.sources.landing import land_exports
-from flatstar.sources.warehouse import Warehouse, read_table
+from flatstar.plans.curated import load_curated
+from flatstar.schemas import AREA_REVIEWS, DIM_LOCATION, EXPORT_FILES, REJECTS, STAGING, STAR_TABLES, Table
+from flatstar.sources.deliveries import Deliveries, read_raw_feed
+from flatstar.sources.warehouse import Warehouse, read_staged, read_table, separate_warehouse
 from flatstar.star.dimensions import Geography
 from flatstar.star.load import LoadOptions
 from flatstar.star.statuses import read_statuses
@@ -22,8 +22,10 @@ def warehouse_build_all(
     spark: SparkSession, data_dir: str, target: str | None = None, step: str = "all"
 ) -> DataFrame:
     """Go from the export files to a loaded star, and return control totals of every table written."""
-    exports = land_exports(read_table(spark, data_dir, EXPORT_FILES)) if "import" in chosen_steps(step) else None
-    warehouse = build_warehouse(spark, exports, target, step, options=_options(spark, data_dir))
+    records = None
+    if "import" in chosen_steps(step):
+        records = Deliveries.land(read_table(spark, data_dir, EXPORT_FILES)).records()
+    warehouse = build_warehouse(spark, records, target, step, options=_options(spark, data_dir))
     return control_totals(warehouse, (STAGING, REJECTS, *STAR_TABLES))
 
 
@@ -35,7 +37,7 @@ def warehouse_package_run(
     Returns the run log: each table's row count after every step and after the `rerun`. Equal counts
     after `data` and `rerun` show that a scheduler may safely retry the run.
     """
-    records = batches_as_deliveries(read_table(spark, data_dir, RAW_OFFERS))
+    records = read_raw_feed(spark, data_dir)
     warehouse, options = Warehouse(spark, target), _options(spark, data_dir)
     database = database or f"flatstar_{uuid.uuid4().hex}"
     for entry, steps in [*((step, [step]) for step in STEPS), ("rerun", STEPS)]:
@@ -45,5 +47,14 @@ def warehouse_package_run(
     return warehouse.read(RUN_LOG)
 
 
+def curated_warehouse_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load a new star from reviewed areas and resolved towns, and say what became of every staged offer."""
+    reviews, locations = (read_table(spark, data_dir, table) for table in (AREA_REVIEWS, DIM_LOCATION))
+    warehouse, geography = separate_warehouse(spark, target, data_dir), _options(spark, data_dir).geography
+    return load_curated(warehouse, read_staged(spark, data_dir), reviews, locations, geography, strict)
+
+
 def _options(spark: SparkSession, data_dir: str) -> LoadOptions:
     return LoadOptions(Geography(read_statuses(spark, data_dir)))

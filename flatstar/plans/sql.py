@@ -1,7 +1,8 @@
 """The warehouse runs stated independently in DuckDB SQL. The tests compare each with its statement."""
 
+from flatstar.cleansing.sql import APPLY_AREA_REVIEWS, RESOLVE_LOCATIONS
 from flatstar.ingest.sql import IMPORT_OFFER_FILES, PARSE_OFFER_RECORDS, SCANNED_RECORDS
-from flatstar.star.sql import LOOSE_FACTS, cleaned_offers
+from flatstar.star.sql import CLEANED, LOOSE_FACTS, cleaned_offers
 
 _STAR_TOTALS = f"""{cleaned_offers("staging")}, {LOOSE_FACTS},
     totals (table_name, row_count, price_sum, area_sum) AS (
@@ -27,3 +28,26 @@ SELECT step, table_name, if(step = 'schema' AND table_name <> 'staging', 0, row_
 FROM logged
 WHERE step <> 'import' OR table_name = 'staging'
 """
+
+CURATED_WAREHOUSE_LOAD = f"""
+WITH {CLEANED},
+screened AS (
+    SELECT row_id, offer_type, market, year, month_no, offer_type_of_building, floor, rooms_category, price,
+           reviewed.area, coalesce(city, city_name) AS city, coalesce(region, voivodeship) AS region,
+           CASE WHEN source IS NULL THEN 'dropped'
+                WHEN length(market) > 16 OR length(month) > 16 THEN 'too_wide'
+                WHEN month_no IS NULL THEN 'bad_month'
+                WHEN cleaned.area > 1500 AND review_id IS NULL THEN 'held' END AS refusal
+    FROM cleaned LEFT JOIN ({APPLY_AREA_REVIEWS}) reviewed USING (row_id)
+         JOIN ({RESOLVE_LOCATIONS}) USING (city_name, voivodeship, longitude, latitude)
+         LEFT JOIN dim_location USING (location_key)
+)
+SELECT row_id, if(row_id = min(row_id) OVER alike, 'loaded', 'repeat') AS outcome, city, region, area, price
+FROM screened
+WHERE refusal IS NULL
+WINDOW alike AS (
+    PARTITION BY offer_type, market, year, month_no, city, region, offer_type_of_building, floor, rooms_category,
+                 area, price
+)
+UNION ALL BY NAME SELECT row_id, refusal AS outcome FROM screened WHERE refusal IS NOT NULL
+"""

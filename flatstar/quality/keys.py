@@ -35,7 +35,7 @@ def foreign_key_findings(star: Star) -> DataFrame:
     is_orphan = F.col("identity").isNull()
     findings = (
         _members(star)
-        .join(_key_usage(star), ["dimension", "key"], "full")
+        .join(key_usage(star.fact), ["dimension", "key"], "full")
         .groupBy("dimension")
         .agg(
             F.sum(F.when(is_orphan, F.col("facts"))).alias("orphan_facts"),
@@ -54,7 +54,7 @@ def dimension_key_findings(star: Star) -> DataFrame:
         .withColumn("is_twin", is_twin)
         .groupBy("dimension", "key")
         .agg(F.count("*").alias("members"), F.count_if("is_twin").alias("twins"))
-        .join(_key_usage(star), ["dimension", "key"], "left")
+        .join(key_usage(star.fact), ["dimension", "key"], "left")
         .groupBy("dimension")
         .agg(
             F.sum("members").alias("members"),
@@ -71,7 +71,7 @@ def hierarchy_findings(star: Star) -> DataFrame:
     """The children that have several `parents` under one of `RELATIONS`, with the `facts` below them."""
     return (
         _links(star)
-        .join(_key_usage(star), ["dimension", "key"], "left")
+        .join(key_usage(star.fact), ["dimension", "key"], "left")
         .groupBy("relation", "child", "parent")
         .agg(F.sum("facts").alias("facts"))
         .groupBy("relation", "child")
@@ -93,6 +93,12 @@ def dimension_faults(star: Star) -> DataFrame:
     )
 
 
+def key_usage(facts: DataFrame) -> DataFrame:
+    """The number of `facts` per `dimension` and `key`, from one scan for all five."""
+    keys = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
+    return facts.unpivot([], keys, "dimension", "key").groupBy("dimension", "key").agg(F.count("*").alias("facts"))
+
+
 def _members(star: Star) -> DataFrame:
     """The rows of all dimensions in one layout: `dimension`, `key`, and their `identity` as text."""
     return union_all(
@@ -120,12 +126,6 @@ def _links(star: Star) -> DataFrame:
     return links.where(F.col("child").isNotNull())
 
 
-def _key_usage(star: Star) -> DataFrame:
-    """The number of `facts` per `dimension` and `key`, from one scan for all five."""
-    keys = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
-    return star.fact.unpivot([], keys, "dimension", "key").groupBy("dimension", "key").agg(F.count("*").alias("facts"))
-
-
 def _for_every_dimension(findings: DataFrame) -> DataFrame:
     names = F.explode(F.lit([dimension.name for dimension in DIMENSIONS])).alias("dimension")
     return findings.sparkSession.range(1, numPartitions=1).select(names).join(findings, "dimension", "left").fillna(0)

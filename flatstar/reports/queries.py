@@ -6,7 +6,8 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatstar.reports import datasets
+from flatstar.reports import datasets, publishing
+from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import Star
 
 
@@ -21,9 +22,9 @@ def top_priced_offers(spark: SparkSession, data_dir: str, count: int = 10) -> Da
 
 
 def report_offers_overview(
-    spark: SparkSession, data_dir: str, markets: Sequence[str] = ("aftermarket", "primary")
+    spark: SparkSession, data_dir: str, markets: Sequence[str] | None = ("aftermarket", "primary")
 ) -> DataFrame:
-    """Who sells where: a matrix of seller types by markets, with empty cells left null."""
+    """Who sells where: a matrix of seller types by markets, with empty cells left null. None shows every market."""
     return datasets.overview_matrix(Star.open(spark, data_dir), markets)
 
 
@@ -72,3 +73,10 @@ def report_prices_in_regions(spark: SparkSession, data_dir: str, region: str = "
 def report_property_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What kind of flat costs what: price per square metre by floor, by area band and by room band."""
     return datasets.property_prices(Star.open(spark, data_dir))
+
+
+def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a new edition of all five reports, for every region and market, and list its figures."""
+    warehouse = Warehouse(spark, target)
+    publishing.publish(Star.open(spark, data_dir), warehouse)
+    return publishing.published_figures(warehouse)

@@ -94,3 +94,20 @@ FROM listed
 GROUP BY breakdown, category
 HAVING bool_or(area <> 0)
 """
+
+PUBLISH_REPORTS = f"""
+WITH towns AS (
+    SELECT region AS heading, city AS item, count(*) AS offers, avg(price / nullif(area, 0)) AS avg_price_m2
+    FROM fact_offer_snapshot JOIN dim_location USING (location_key)
+    GROUP BY ALL
+)
+SELECT 'overview' AS report, market_label AS heading, offer_type AS item, count(*) AS offers, sum(price) AS price_sum
+FROM fact_offer_snapshot JOIN dim_offer USING (offer_key) JOIN dim_market USING (market_key)
+GROUP BY ALL
+UNION ALL BY NAME SELECT 'months' AS report, label AS item, offers, avg_price, avg_price_m2
+                  FROM ({REPORT_OFFERS_BY_MONTH})
+UNION ALL BY NAME SELECT 'property' AS report, breakdown AS heading, category AS item, offers, avg_price_m2
+                  FROM ({REPORT_PROPERTY_CATEGORIES})
+UNION ALL BY NAME SELECT 'cities' AS report, heading, item, offers FROM towns
+UNION ALL BY NAME SELECT 'prices' AS report, * FROM towns WHERE avg_price_m2 IS NOT NULL
+"""

@@ -185,3 +185,5 @@ MONTHLY_FACT = Table(
     FACT.name, {**FACT.columns, "year_month": "int"}, partition_by="year_month", sort_by=("location_key",)
 )
 STAR_TABLES = (*DIMENSIONS, MONTHLY_FACT)
+# One row: a bound on each key of the facts that the star took over. Facts that a load adds always resolve.
+FACT_KEY_LIMITS = Table("fact_key_limits", dict.fromkeys(FACT_KEYS, "bigint"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flatstar.cleansing.spellings import with_canonical_spellings
 from flatstar.errors import DataQualityError
 from flatstar.operators.relational import union_all
-from flatstar.schemas import DIMENSIONS, MONTHLY_FACT, STAR_TABLES, Dimension, Table
+from flatstar.schemas import DIMENSIONS, FACT_KEY_LIMITS, FACT_KEYS, MONTHLY_FACT, STAR_TABLES, Dimension, Table
 from flatstar.session import run_together
 from flatstar.sources.findings import report_findings
 from flatstar.sources.warehouse import Warehouse
@@ -36,6 +36,7 @@ class LoadOptions:
         rules: how offers are matched to members.
         overwrite: empty the star first. Otherwise tables that hold rows are left alone.
         strict_months: fail if a month name can't be read. Otherwise such offers are only set aside.
+        strict_widths: fail if a label is wider than its dimension declares. Otherwise it is loaded and reported.
         ignore_case: load labels that differ only in case as one member, in their most used spelling.
     """
 
@@ -43,6 +44,7 @@ class LoadOptions:
     rules: LookupRules = LOOSE
     overwrite: bool = False
     strict_months: bool = False
+    strict_widths: bool = False
     ignore_case: bool = False
 
 
@@ -56,6 +58,9 @@ def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = Lo
     set_aside = partial(_set_aside_undated, warehouse, staged, options.strict_months)
     if options.strict_months:
         set_aside()
+    if options.strict_widths:
+        planned = Star(lambda dimension: build_dimension(offers, dimension, options.geography))
+        report_findings(warehouse, OVERLONG_LABELS, overlong_labels(planned), "labels are too long", strict=True)
     if options.overwrite:
         # The fact goes first, so that no stop can leave old facts pointing at new members.
         warehouse.truncate(MONTHLY_FACT)
@@ -84,11 +89,19 @@ def load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = Lo
 def copy_star(star: Star, warehouse: Warehouse, tables: Iterable[Table] = STAR_TABLES) -> None:
     """Seed a warehouse with tables of `star`. Tables that it already holds are left alone."""
 
-    def rows_of(table: Table) -> DataFrame:
-        return with_year_month(star.fact, star) if table is MONTHLY_FACT else star.table(table)
+    def facts() -> DataFrame:
+        store_key_limits(warehouse, star.fact)
+        return with_year_month(star.fact, star)
 
-    copies = [partial(warehouse.fill_if_empty, table, partial(rows_of, table)) for table in tables]
-    run_together(warehouse.spark, copies)
+    def copy(table: Table) -> None:
+        warehouse.fill_if_empty(table, facts if table is MONTHLY_FACT else partial(star.table, table))
+
+    run_together(warehouse.spark, [partial(copy, table) for table in tables])
+
+
+def store_key_limits(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Note the highest keys of `facts`, so that later loads needn't search the whole fact for them."""
+    warehouse.replace(FACT_KEY_LIMITS, facts.agg(*(F.max(key).alias(key) for key in FACT_KEYS)))
 
 
 def overlong_labels(star: Star) -> DataFrame:

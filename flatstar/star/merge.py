@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatstar.functions.months import month_name, year_month
@@ -15,14 +16,17 @@ from flatstar.schemas import (
     DIM_PROPERTY,
     DIMENSIONS,
     FACT,
+    FACT_KEY_LIMITS,
     FACT_KEYS,
     MONTHLY_FACT,
+    STAR_TABLES,
     Dimension,
 )
 from flatstar.session import run_together
 from flatstar.sources.scratch import materialize
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.dimensions import GRAIN, Geography
+from flatstar.star.load import store_key_limits
 from flatstar.star.model import Star
 from flatstar.star.offers import dated_offers
 from flatstar.star.statuses import stored_capitals
@@ -42,14 +46,12 @@ def merge_new_offers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Returns per month how many distinct offers were `offered`, `already_loaded` and `inserted`.
     """
     offers = dated_offers(staged)
-    months = _extend_dimensions(warehouse, offers)
+    months = _make_room(warehouse, offers)
     star = Star(warehouse.read)
-    incoming = _keyed(offers, star).withColumn("is_stored", F.lit(False))
-    stored = warehouse.read(MONTHLY_FACT).where(F.col("year_month").isin(months))
-    both = incoming.unionByName(stored.withColumn("is_stored", F.lit(True)))
-    for dimension, identity in OFFER_IDENTITY.items():
-        meaning = F.min(dimension.key).over(Window.partitionBy(*identity)).alias(f"same_{dimension.key}")
-        both = both.join(star.table(dimension).select(dimension.key, meaning), dimension.key)
+    stored = warehouse.read(MONTHLY_FACT).where(F.col("year_month").isin(months)).withColumn("is_stored", F.lit(True))
+    for dimension in DIMENSIONS:
+        stored = stored.join(star.table(dimension).select(dimension.key, _meaning(dimension)), dimension.key)
+    both = stored.union(with_keys(offers, star).withColumn("is_stored", F.lit(False)).select(stored.columns))
 
     # One aggregation both collapses repeats and finds what is stored; copies shrink before its shuffle.
     compared = materialize(
@@ -79,14 +81,15 @@ def merge_new_offers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def replace_months(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Replace every month that `staged` delivers by its distinct offers. Other months aren't rewritten.
 
+    After a stop, either no month has changed or the next call completes all of them first.
     Returns per month of the resulting fact its `action`, `facts`, `price_sum` and the facts `removed`.
     """
     offers = dated_offers(staged)
-    months = _extend_dimensions(warehouse, offers)
+    months = _make_room(warehouse, offers)
     is_delivered = F.col("year_month").isin(months)
     outgoing = warehouse.read(MONTHLY_FACT).where(is_delivered)
     removed = materialize(outgoing.groupBy("year_month").agg(F.count("*").alias("removed")))
-    warehouse.replace_partitions(MONTHLY_FACT, _keyed(offers, Star(warehouse.read)).distinct())
+    warehouse.replace_partitions(MONTHLY_FACT, MONTHLY_FACT.conform(with_keys(offers, Star(warehouse.read))).distinct())
 
     action = F.when(F.col("removed") > 0, "replaced").when(is_delivered, "added").otherwise("kept")
     return (
@@ -105,21 +108,28 @@ def replace_months(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     )
 
 
-def _extend_dimensions(warehouse: Warehouse, offers: DataFrame) -> list[int]:
-    """Append one member for every identity that `offers` bring, and return the months they cover.
-
-    New keys also lie above every key in the fact, lest a fact with an unknown key gain a wrong member.
-    """
-    highest = warehouse.read(FACT).agg(*(F.max(key).alias(key) for key in FACT_KEYS)).first()
-    geography = Geography(stored_capitals(warehouse.read(DIM_LOCATION)))
+def extend_dimensions(
+    warehouse: Warehouse, offers: DataFrame, geography: Geography, above: Mapping[str, int] | None = None
+) -> None:
+    """Append one member for every new identity that `offers` bring, with keys beyond those in `above`."""
 
     def extend(dimension: Dimension) -> None:
         members = _one_member_per_identity(offers, dimension)
-        above = highest[dimension.key] or 0
-        append_members(warehouse, dimension, members, dimension.identity, geography, above)
+        floor = (above or {}).get(dimension.key) or 0
+        append_members(warehouse, dimension, members, dimension.identity, geography, floor)
+
+    run_together(warehouse.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
 
-    actions = [partial(delivered_months, offers), *(partial(extend, dimension) for dimension in DIMENSIONS)]
-    return run_together(warehouse.spark, actions)[0]
+
+def with_keys(offers: DataFrame, star: Star) -> DataFrame:
+    """Add `year_month` and the keys of each offer's members, the lowest if one is stored twice.
+
+    Each key comes with `same_<key>`, which is equal for all members that mean the same under `OFFER_IDENTITY`.
+    """
+    for dimension in DIMENSIONS:
+        keys = star.table(dimension).groupBy(*dimension.identity).agg(F.min(dimension.key).alias(dimension.key))
+        offers = join_null_safe(offers, keys.select("*", _meaning(dimension)), dimension.identity)
+    return offers.withColumn("year_month", year_month(F.col("year"), F.col("month")))
 
 
 def delivered_months(offers: DataFrame) -> list[int]:
@@ -128,6 +138,23 @@ def delivered_months(offers: DataFrame) -> list[int]:
     return [row[0] for row in months.collect()]
 
 
+def _make_room(warehouse: Warehouse, offers: DataFrame) -> list[int]:
+    """Check that the star can be added to, append the members that `offers` need, and return their months.
+
+    New keys also lie above every key in the fact, lest a fact with an unknown key gain a wrong member. The fact is
+    searched for those once in its life; after that, a load reads only the months that it delivers.
+    """
+    for table in STAR_TABLES:
+        warehouse.require_declared_layout(table)
+    warehouse.create(*STAR_TABLES)
+    if not warehouse.exists(FACT_KEY_LIMITS):
+        store_key_limits(warehouse, warehouse.read(FACT))
+    limits = warehouse.read(FACT_KEY_LIMITS).first().asDict()
+    geography = Geography(stored_capitals(warehouse.read(DIM_LOCATION)))
+    extend = partial(extend_dimensions, warehouse, offers, geography, limits)
+    return run_together(warehouse.spark, [partial(delivered_months, offers), extend])[0]
+
+
 def _one_member_per_identity(offers: DataFrame, dimension: Dimension) -> DataFrame:
     """A month gets its full name, and a town the position and population that most of its offers state."""
     if dimension is DIM_LOCATION:
@@ -139,9 +166,5 @@ def _one_member_per_identity(offers: DataFrame, dimension: Dimension) -> DataFra
     return members.withColumn("month_label", month_name(F.col("month"))) if dimension is DIM_DATE else members
 
 
-def _keyed(offers: DataFrame, star: Star) -> DataFrame:
-    """One fact per offer. Of members that are stored twice, the one with the lowest key is taken."""
-    for dimension in DIMENSIONS:
-        keys = star.table(dimension).groupBy(*dimension.identity).agg(F.min(dimension.key).alias(dimension.key))
-        offers = join_null_safe(offers, keys, dimension.identity)
-    return offers.select(*FACT.columns, year_month(F.col("year"), F.col("month")).alias("year_month"))
+def _meaning(dimension: Dimension) -> Column:
+    return F.min(dimension.key).over(Window.partitionBy(*OFFER_IDENTITY[dimension])).alias(f"same_{dimension.key}")

@@ -14,6 +14,7 @@ from flatstar.schemas import DIMENSIONS, FACT, Dimension, Table
 from flatstar.sources.warehouse import read_table
 
 MEASURES = ("offers", "price_sum", "area_sum")
+PARTIAL_SUMS = (*MEASURES, "rate_sum", "rated")
 MOST_LISTED_KEYS = 1000
 
 _OWNERS = {column: dimension for dimension in DIMENSIONS for column in dimension.columns}
@@ -38,10 +39,11 @@ class Star:
     def fact(self) -> DataFrame:
         return self.table(FACT)
 
-    def require_members(self, attribute: str, members: Collection) -> None:
+    def require_members(self, attribute: str, members: Collection, written_as: Column | None = None) -> None:
         """Raise unless the dimension holds each of `members`, so that a typo can't pass for an empty result."""
         (dimension,) = dimensions_of([attribute])
-        found = self.table(dimension).where(is_among(attribute, members)).select(attribute).distinct()
+        value = F.col(attribute) if written_as is None else written_as
+        found = self.table(dimension).where(is_among(value, members)).select(value).distinct()
         if unknown := set(members) - {member for (member,) in found.collect()}:
             raise ValueError(f"unknown {attribute}: {', '.join(sorted(map(repr, unknown)))}")
 

@@ -20,10 +20,11 @@ STAR_NAMES = {
 }
 
 
-def as_offers(staged: DataFrame) -> DataFrame:
+def as_offers(staged: DataFrame, area: str | None = None) -> DataFrame:
     """Rename the staged fields by `STAR_NAMES` and derive the rest of the star's attributes.
 
-    `area` is the repaired area, and `month` the month's number or null if its name can't be read.
+    The area is the repaired one, unless `area` names a column that holds a better one. `month` is the month's
+    number, or null if its name can't be read.
     """
     return (
         staged.withColumnsRenamed(STAR_NAMES)
@@ -31,7 +32,7 @@ def as_offers(staged: DataFrame) -> DataFrame:
             {
                 "year": F.col("year").cast("int"),
                 "month": month_number("month_label"),
-                "area": repaired_area(F.col("typed_area")),
+                "area": F.col(area) if area else repaired_area(F.col("typed_area")),
                 "rooms_category": rooms_category(F.col("rooms")),
             }
         )

@@ -22,13 +22,14 @@ from flatstar.schemas import (
 )
 from flatstar.session import run_together
 from flatstar.sources.findings import report_findings
-from flatstar.sources.warehouse import Warehouse, read_staged
+from flatstar.sources.warehouse import Warehouse, read_staged, separate_warehouse
 from flatstar.star import merge, upkeep
 from flatstar.star.dimensions import GRAIN, Geography, build_dimension
 from flatstar.star.facts import EXACT
 from flatstar.star.load import LoadOptions, copy_star, load_star
 from flatstar.star.model import Star
 from flatstar.star.offers import as_offers, undated_rows
+from flatstar.star.repair import repair_star
 from flatstar.star.statuses import read_statuses
 
 FACT_BY_DATE = Table("fact_by_date", FACT.columns, partition_by="date_key")
@@ -160,6 +161,11 @@ def fact_replace_months(spark: SparkSession, data_dir: str, target: str | None =
     return merge.replace_months(warehouse, read_staged(spark, data_dir))
 
 
+def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a copy of the star without twin members, orphans and repeats, and show what each fact was made of."""
+    return repair_star(Star.open(spark, data_dir), separate_warehouse(spark, target, data_dir))
+
+
 def location_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each town's population as dated versions, so that old offers keep the figure of their time."""
     versions = upkeep.population_versions(read_staged(spark, data_dir))

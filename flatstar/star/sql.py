@@ -228,3 +228,21 @@ SELECT v.*, sum(n)::BIGINT AS offers
 FROM stated s ASOF JOIN versions v ON s.city = v.city AND s.region = v.region AND s.period >= v.valid_from
 GROUP BY ALL
 """
+
+STAR_REPAIR = """
+WITH sellers AS (SELECT offer_key AS old, min(offer_key) OVER (PARTITION BY offer_type) AS new FROM dim_offer),
+markets AS (SELECT market_key AS old, min(market_key) OVER (PARTITION BY market_label) AS new FROM dim_market),
+dates AS (SELECT date_key AS old, min(date_key) OVER (PARTITION BY year, month) AS new FROM dim_date),
+towns AS (SELECT location_key AS old, min(location_key) OVER (PARTITION BY city, region) AS new FROM dim_location),
+kinds AS (
+    SELECT property_key AS old,
+           min(property_key) OVER (PARTITION BY property_type, floor, area_code, rooms_category) AS new
+    FROM dim_property
+)
+SELECT s.new AS offer_key, m.new AS market_key, d.new AS date_key, t.new AS location_key, k.new AS property_key,
+       area, price, count(*) AS stored_facts,
+       count(*) FILTER ([s.old, m.old, d.old, t.old, k.old] <> [s.new, m.new, d.new, t.new, k.new]) AS rekeyed
+FROM fact_offer_snapshot f JOIN sellers s ON s.old = f.offer_key JOIN markets m ON m.old = f.market_key
+     JOIN dates d ON d.old = f.date_key JOIN towns t ON t.old = f.location_key JOIN kinds k ON k.old = f.property_key
+GROUP BY ALL
+"""

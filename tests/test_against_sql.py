@@ -8,7 +8,7 @@ import pytest
 from flatstar.jobs import PACKAGES, jobs_of
 from flatstar.star import queries as star
 from flatstar.star import sql as star_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 
 def stated_jobs():
@@ -21,12 +21,11 @@ def stated_jobs():
 
 
 @pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-def test_job_matches_its_statement_without_pairing_all_rows(spark, small_dir, job, statement, capsys):
+def test_job_matches_its_statement_without_pairing_all_rows(spark, small_dir, job, statement, written_plans):
     result = job(spark, small_dir)
     assert_matches_sql(result, small_dir, statement)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+    for _, plan in [*written_plans, (None, plan_of(result))]:
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
 
 
 @pytest.mark.parametrize(

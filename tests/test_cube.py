@@ -1,14 +1,18 @@
 """Processing, refreshing and asking the cube."""
 
+import re
+
 import pytest
 
 from flatstar.cube import queries, store
 from flatstar.cube.requests import CubeRequest, answer
 from flatstar.errors import DataQualityError
+from flatstar.schemas import STAGED_OFFERS
 from flatstar.sources.warehouse import Warehouse
 from flatstar.star.model import Star
-from tests.builders import data_files, fact, location, write_star
-from tests.compare import assert_same_rows
+from flatstar.star.queries import fact_merge_new_offers
+from tests.builders import add_file, data_files, fact, location, month, offers, write_star
+from tests.compare import assert_same_rows, plan_of
 
 FACTS = [
     fact(price=100.0, area=10.0),
@@ -32,15 +36,21 @@ def test_an_empty_request_gives_the_grand_totals(ask):
 
 def test_drilling_puts_each_total_before_its_parts(ask):
     assert ask(drill={"time": "quarter"}, measures=["offers", "avg_price", "avg_price_m2"]) == [
-        (0, None, None, 4, 200.0, 20.0),
-        (1, 2020, None, 3, 200.0, 20.0),
-        (2, 2020, 1, 2, 100.0, 10.0),
-        (2, 2020, 2, 1, 400.0, 40.0),
-        (1, 2021, None, 1, 200.0, None),
-        (2, 2021, 1, 1, 200.0, None),
+        (0, None, None, None, 4, 200.0, 20.0),
+        (1, 2020, None, None, 3, 200.0, 20.0),
+        (2, 2020, 1, "Q1 2020", 2, 100.0, 10.0),
+        (2, 2020, 2, "Q2 2020", 1, 400.0, 40.0),
+        (1, 2021, None, None, 1, 200.0, None),
+        (2, 2021, 1, "Q1 2021", 1, 200.0, None),
     ]
 
 
+def test_a_month_belongs_to_its_year_and_is_shown_by_name(ask):
+    both_januaries = [(2020, 1, "January", 2), (2021, 1, "January", 1)]
+    assert ask(by=["month"], where={"month": [1]}, measures=["offers"]) == both_januaries
+    assert ask(by=["year", "month"], where={"quarter": ["2021-1"]}, measures=["offers"]) == both_januaries[1:]
+
+
 def test_filters_select_members_and_empty_cells_are_left_out(ask):
     assert ask(by=["region"], where={"floor": [None]}, measures=["offers"]) == [("South", 1)]
     assert ask(where={"region": ["South"], "year": [2020, 2022]}) == []
@@ -54,6 +64,7 @@ def test_filters_select_members_and_empty_cells_are_left_out(ask):
         dict(measures=["median"]),
         dict(by=["year"], drill={"time": "year"}),
         dict(where={"region": ["Atlantis"]}),
+        dict(where={"month": ["2020-13"]}),
     ],
 )
 def test_a_mistaken_request_is_an_error(ask, mistake):
@@ -87,3 +98,66 @@ def test_a_refresh_replaces_delivered_months_and_writes_no_others(spark, warehou
     cells = queries.cube_refresh(spark, after, warehouse.root).select("year_month", "region", "offers")
     assert sorted(cells.collect()) == [(202111, "North", 1), (202112, "North", 1), (202201, "North", 2)]
     assert november and november <= data_files(warehouse.root)
+
+
+def test_a_request_prunes_the_stored_cells_and_groups_them_before_taking_subtotals(spark, tmp_path):
+    request = CubeRequest(drill={"time": "month"}, where={"quarter": ["2020-2"], "region": ["North"]})
+    plan = plan_of(queries.cube_adhoc_query(spark, write_star(tmp_path, FACTS), request=request))
+    (scan,) = (line for line in plan.splitlines() if "cube_cells" in line)
+    assert re.search(r"PartitionFilters: \[year_month#\d+ IN \((20200[456],?){3}\)", scan)
+    assert "EqualTo(region,North)" in scan
+    assert "HashAggregate" in plan[plan.index("Expand") : plan.index(scan)]
+
+
+def test_a_market_slice_reaches_the_fact_scan(spark, tmp_path):
+    sliced = queries.cube_time_by_geography(spark, write_star(tmp_path, FACTS))
+    assert "EqualTo(market_key,2)" in plan_of(sliced)
+    assert [row.price_sum for row in sliced.collect()] == [400.0] * 9
+
+
+def test_the_cube_is_reused_until_a_merge_changes_the_star(spark, tmp_path, warehouse):
+    def count_offers():
+        return queries.cube_adhoc_query(spark, warehouse.root, tmp_path / "cube", CubeRequest()).first().offers
+
+    folder = write_star(tmp_path / "source", FACTS)
+    add_file(folder, STAGED_OFFERS, [])
+    fact_merge_new_offers(spark, folder, warehouse.root)
+    assert count_offers() == 4
+    cells = data_files(tmp_path / "cube")
+    assert count_offers() == 4 and data_files(tmp_path / "cube") == cells
+    add_file(folder, STAGED_OFFERS, offers({}))
+    fact_merge_new_offers(spark, folder, warehouse.root)
+    assert count_offers() == 5
+
+
+def test_the_time_rollup_puts_every_total_before_its_parts(spark, tmp_path):
+    rows = queries.rollup_time(spark, write_star(tmp_path, [fact(date_key=key) for key in (13, 10, 2, 1)])).collect()
+    assert [row[1 : 1 + row.level] for row in rows] == [
+        *[(), (2020,), (2020, 1), (2020, 1, 1), (2020, 1, 2), (2020, 4), (2020, 4, 10)],
+        *[(2021,), (2021, 1), (2021, 1, 1)],
+    ]
+
+
+def test_drilling_through_lists_the_facts_that_the_cell_counts(spark, tmp_path):
+    where = {"market_label": ["primary"], "month": ["2020-1", "2020-4"]}
+    behind = queries.cube_drill_through(spark, write_star(tmp_path, [*FACTS, fact(offer_key=9)]), where, ["label"])
+    assert behind.collect() == [("January 2020", 10.0, 100.0)] * 2
+
+
+def test_members_with_two_spellings_two_parents_no_value_or_no_fact(spark, tmp_path):
+    dates = [month(2), month(10), month(10) | dict(date_key=11, month_label="Oct")]
+    towns = [location(1, city="Brzeg"), location(2, city="Brzeg", region="South"), location(3, city="Ełk")]
+    facts = [fact(date_key=10), fact(date_key=11, location_key=2, property_key=2), fact(date_key=2, offer_key=9)]
+    members = queries.cube_members(spark, write_star(tmp_path, facts, dim_date=dates, dim_location=towns))
+    assert_same_rows(
+        members.where("attribute IN ('month', 'city', 'area_code')").collect(),
+        [
+            ("month", "2020-2", "2020-1", "February", 1, 0),
+            ("month", "2020-10", "2020-4", "October", 2, 2),
+            ("city", "Brzeg", "North", "Brzeg", 1, 1),
+            ("city", "Brzeg", "South", "Brzeg", 1, 1),
+            ("city", "Ełk", "North", "Ełk", 2, 0),
+            ("area_code", None, None, None, 1, 1),
+            ("area_code", "5", None, "50-59", 2, 1),
+        ],
+    )

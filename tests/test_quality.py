@@ -3,8 +3,8 @@
 import pytest
 
 from flatstar.quality import queries, sql
-from flatstar.schemas import STAGED_OFFERS
-from tests.builders import add_file, fact, location, write_star
+from flatstar.schemas import AREA_REVIEWS, STAGED_OFFERS
+from tests.builders import NOON, add_file, fact, location, offers, write_star
 from tests.compare import assert_matches_sql
 
 
@@ -39,3 +39,16 @@ def test_only_forbidden_nulls_and_overlong_texts_break_constraints(spark, broken
     ]
     allowed_nulls = {"country", "property_type", "floor", "area_category", "area_code", "area"}
     assert {row.column_name for row in findings if row.passed and row.nulls} == allowed_nulls
+
+
+def test_guessed_areas_are_listed_for_review_and_scored_against_the_reviews(spark, tmp_path, warehouse):
+    add_file(tmp_path, STAGED_OFFERS, offers(*(dict(area=area) for area in (1500.0, 4223.0, 4500.0, 2000.0, 9000.0))))
+    queries.audit_area_outliers(spark, tmp_path, warehouse.root)
+    listed = spark.read.parquet(f"{warehouse.root}/areas_to_review.parquet").select("row_id", "band", "guessed_area")
+    guesses = [(2, "ambiguous", 42.23), (3, "ambiguous", 45), (4, "ambiguous", 20), (5, "outlier", 90)]
+    assert sorted(listed.collect()) == guesses
+
+    reviews = [(1, 2, NOON, "correct", 42.0), (2, 3, NOON, "keep", None), (3, 4, NOON, "unsure", None)]
+    add_file(tmp_path, AREA_REVIEWS, reviews)
+    rates = queries.audit_repair_hit_rate(spark, tmp_path).collect()
+    assert sorted(rates) == [("ambiguous", 3, 2, 1, 0.5), ("ok", 1, 0, 0, None), ("outlier", 1, 0, 0, None)]

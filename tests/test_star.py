@@ -1,19 +1,32 @@
 """Lookups, restarts and later loads of the star."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from flatstar.errors import DataQualityError
+from flatstar.errors import DataQualityError, FlatstarError, IncompleteTableError
 from flatstar.quality.keys import foreign_key_findings
 from flatstar.quality.loads import reconcile_load
-from flatstar.schemas import CITY_STATUSES, DIM_LOCATION, DIM_MARKET, DIMENSIONS, MONTHLY_FACT
-from flatstar.star import queries
+from flatstar.schemas import (
+    CITY_STATUSES,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_MARKET,
+    DIMENSIONS,
+    MONTHLY_FACT,
+    STAGED_OFFERS,
+    STAR_TABLES,
+)
+from flatstar.sources.warehouse import Warehouse
+from flatstar.star import queries, repair
 from flatstar.star.facts import EXACT
-from flatstar.star.load import LoadOptions, copy_star, load_star
+from flatstar.star.load import OVERLONG_LABELS, LoadOptions, copy_star, load_star
 from flatstar.star.merge import merge_new_offers, replace_months
 from flatstar.star.model import Star
 from flatstar.star.statuses import with_status
-from tests.builders import data_files, fact, frame, staged, write_star
+from tests.builders import add_file, data_files, fact, frame, location, month, offers, staged, write_star
 from tests.compare import assert_same_rows
 
 # Told apart by price: namesake towns, a null beside its stand-in, a large flat, and an unreadable month.
@@ -135,3 +148,88 @@ def test_a_restriction_reaches_the_scan_or_is_joined(spark, tmp_path, monkeypatc
     assert sorted(row.location_key for row in southern.collect()) == [4, 6, 6]
     southern.explain("formatted")
     assert step in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [queries.fact_merge_new_offers, queries.fact_replace_months])
+def test_a_fact_that_is_not_divided_by_month_is_refused_before_any_write(spark, tmp_path, job):
+    add_file(write_star(tmp_path, [fact(), fact(date_key=2)]), STAGED_OFFERS, offers({}))
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(FlatstarError, match="not a folder divided by year_month"):
+        job(spark, tmp_path, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_stop_between_deleting_a_month_and_renaming_its_successor_is_mended(spark, warehouse, tmp_path, monkeypatch):
+    copy_star(Star.open(spark, write_star(tmp_path, [fact(), fact(date_key=2)])), warehouse)
+    rows, write = staged(spark, STORED | dict(price=1.0)), warehouse._write
+
+    def stop_in_the_swap(table, *arguments, **options):
+        if table is not MONTHLY_FACT:
+            return write(table, *arguments, **options)
+        shutil.rmtree(Path(warehouse.path(table), "year_month=202001"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "_write", stop_in_the_swap)
+        replace_months(warehouse, rows)
+    with pytest.raises(IncompleteTableError):
+        warehouse.read(MONTHLY_FACT)
+    replace_months(warehouse, rows)
+    assert facts_by_price(Star(warehouse.read)) == {1.0: 1, 500000.0: 1}
+
+
+def test_a_merge_opens_no_month_that_it_does_not_deliver(spark, warehouse, tmp_path):
+    copy_star(Star.open(spark, write_star(tmp_path, [fact(), fact(date_key=2, location_key=7)])), warehouse)
+    for file in data_files(f"{warehouse.path(MONTHLY_FACT)}/year_month=202002"):
+        file.write_text("corrupted for this test, so that any read of it fails")
+    rows = staged(spark, STORED, STORED | dict(city_name="Newtown", price=9.0))
+    assert merge_new_offers(warehouse, rows).collect() == [(2020, 1, 2, 1, 1, 9.0)]
+    assert warehouse.read(DIM_LOCATION).where("city = 'Newtown'").first().location_key == 8
+
+
+def test_overlong_labels_are_reported_and_stop_a_strict_load(spark, warehouse):
+    rows = staged(spark, dict(market="m" * 16), dict(market="m" * 17))
+    with pytest.raises(DataQualityError, match="1 labels are too long"):
+        load_star(warehouse, rows, LoadOptions(strict_widths=True))
+    assert not any(map(warehouse.exists, DIMENSIONS))
+    assert load_star(warehouse, rows).fact.count() == 2
+    assert warehouse.read(OVERLONG_LABELS).collect() == [("dim_market", "market_label", 16, "m" * 17)]
+
+
+def test_unreadable_months_are_listed_and_stop_a_strict_date_dimension(spark, warehouse, tmp_path):
+    add_file(tmp_path, STAGED_OFFERS, offers({}, dict(month="13"), dict(month="13"), dict(month="n/a")))
+    with pytest.raises(DataQualityError, match="2 month texts"):
+        queries.build_dim_date(spark, tmp_path, warehouse.root, strict=True)
+    assert not warehouse.exists(DIM_DATE)
+    assert [row.label for row in queries.build_dim_date(spark, tmp_path, warehouse.root).collect()] == ["January 2022"]
+    unreadable = spark.read.parquet(f"{warehouse.root}/unreadable_months.parquet")
+    assert sorted(unreadable.collect()) == [("13", 2), ("n/a", 1)]
+
+
+def test_a_population_version_starts_only_where_the_commonest_figure_changes(spark, tmp_path):
+    stated = [("Jan", 10), ("January", 10), ("Jan", 99), ("March", 10), ("April", 10), ("April", 20), ("May", 10)]
+    add_file(tmp_path, STAGED_OFFERS, offers(*(dict(month=m, population=p) for m, p in [*stated, ("13", 5)])))
+    assert sorted(row[2:] for row in queries.location_history(spark, tmp_path).collect()) == [
+        (1, 10, 202201, 202204, 4),
+        (2, 20, 202204, 202205, 2),
+        (3, 10, 202205, None, 1),
+    ]
+
+
+def test_a_repair_merges_twins_sets_orphans_aside_and_is_final(spark, warehouse, tmp_path):
+    dates, towns = [month(1), month(1) | dict(date_key=5)], [location(1), location(2, city="Town 1")]
+    facts = [fact(), fact(), fact(date_key=5, location_key=2), *[fact(area=None)] * 2, fact(market_key=9)]
+    folder = write_star(tmp_path / "source", facts, dim_date=dates, dim_location=towns)
+    with pytest.raises(DataQualityError, match="1 facts have unknown keys and 2 members"):
+        repair.require_sound(Star.open(spark, folder))
+    with pytest.raises(ValueError, match="another folder"):
+        queries.star_repair(spark, folder, folder)
+
+    origins = queries.star_repair(spark, folder, warehouse.root).collect()
+    assert_same_rows(origins, [(1, 1, 1, 1, 1, 50.0, 500000.0, 3, 1), (1, 1, 1, 1, 1, None, 500000.0, 2, 0)])
+    assert sorted(warehouse.read(repair.MERGED_KEYS).collect()) == [("dim_date", 5, 1), ("dim_location", 2, 1)]
+    assert [row.unknown_keys for row in warehouse.read(repair.ORPHAN_FACTS).collect()] == ["market_key"]
+    again = Warehouse(spark)
+    repair.repair_star(Star(warehouse.read), again)
+    for table in STAR_TABLES:
+        assert_same_rows(again.read(table).collect(), warehouse.read(table).collect())
