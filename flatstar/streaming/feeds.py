@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatstar.schemas import Table
+from flatstar.sources.exports import report_hidden_files
 from flatstar.sources.paths import StoragePath
 from flatstar.sources.warehouse import Warehouse
 
@@ -43,17 +44,18 @@ def read_feed(spark: SparkSession, folder: str, table: Table, pace: Pace = Pace(
 
 
 def read_inbox(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """The CSV files below a folder as a stream of `export_files` rows.
+    """The CSV files below a folder as a stream of `export_files` rows, with their `path` in place of the content.
 
     Spark takes each path once, so a file that is sent again must arrive in another sub-folder.
     """
+    report_hidden_files(spark, folder)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": pace.files_per_batch}
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     return spark.readStream.load(str(folder), "binaryFile", layout, **options).select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string"),
+        "path",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatstar.ingest.validation import accepted_records, check_records, rejected_records
 from flatstar.schemas import OFFER_FIELDS, RAW_FIELDS, VERDICT_COLUMNS, Table
 from flatstar.session import run_together
-from flatstar.sources.exports import read_contents
+from flatstar.sources.exports import read_contents, read_exports
 from flatstar.sources.scratch import scratch_table
 from flatstar.sources.warehouse import Warehouse, partitions_of
 
@@ -36,8 +36,7 @@ def import_batch(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
             warehouse.replace_partition(table, batch, records)
             warehouse.delete(table, replaced.select("file_id"), stale_batches)
 
-        contents = files.select("file_id", "content").join(counting, "file_id", "left_semi")
-        checked = check_records(read_contents(contents))
+        checked = check_records(_records_of(files.join(counting, "file_id", "left_semi")))
         outputs = {FILE_STAGING: accepted_records(checked), FILE_REJECTS: rejected_records(checked)}
         run_together(warehouse.spark, [partial(store, *output) for output in outputs.items()])
 
@@ -55,6 +54,15 @@ def import_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _records_of(files: DataFrame) -> DataFrame:
+    """Files come with their `content`, or from an inbox with a `path`, of which a batch has a set number at most."""
+    if "content" in files.columns:
+        return read_contents(files.select("file_id", "content"))
+    if paths := [path for (path,) in files.select("path").collect()]:
+        return read_exports(files.sparkSession, paths).withColumn("file_id", F.xxhash64("delivery"))
+    return read_contents(files.select("file_id", F.lit("").alias("content")))
+
+
 def _latest_files(deliveries: DataFrame) -> DataFrame:
     latest = F.max(F.struct("received_at", "file_id", "batch")).alias("latest")
     per_name = deliveries.groupBy("file_name").agg(latest, F.count("*").alias("deliveries"))

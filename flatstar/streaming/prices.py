@@ -22,15 +22,17 @@ PRICE_ALERTS = Table(
 
 # The columns of a listing's current row, in the order that decides which row that is.
 _CURRENT = {"year_month": "int", "loaded_at": "timestamp_ntz", "row_id": "bigint", "price": "double"}
-# Listings are stored in buckets of towns, so that a delivery from few towns rewrites few buckets.
-TOWN_BUCKETS = 16
-LATEST_PRICES = Table(
-    "latest_prices",
+_PRICES = (
     {name: OFFER_FIELDS[name] for name in LISTING}
     | _CURRENT
-    | {"sightings": "bigint", "highest_price": "double", "batch": "bigint", "bucket": "int"},
-    partition_by="bucket",
+    | {"sightings": "bigint", "highest_price": "double", "batch": "bigint"}
 )
+# One row per listing, as of the batch that all its rows name, and what each later batch has brought.
+LATEST_PRICES = Table("latest_prices", _PRICES)
+PRICE_UPDATES = Table("price_updates", _PRICES, partition_by="batch")
+# Updates are folded in once they reach this share of the table's size, so that folding costs a fixed multiple
+# of what has arrived.
+FOLDING_SHARE = 0.25
 
 
 def town_benchmarks(star: Star, year: int, min_offers: int) -> DataFrame:
@@ -53,30 +55,41 @@ def price_alerts(staged: DataFrame, benchmarks: DataFrame, factor: float) -> Dat
 
 
 def absorb_prices(warehouse: Warehouse, staged: DataFrame, batch: int) -> None:
-    """Merge staged rows into `latest_prices`.
+    """Store what a batch says about each of its listings in `price_updates`; a repeated batch replaces itself.
 
-    Listings never expire, so their state lives in the table instead of executor memory. Each stored row
-    names the last batch that it includes, which keeps a repeated batch from being counted again.
+    Listings never expire, so their state lives in tables instead of executor memory.
     """
     arrived = sightings(staged).withColumns(
-        {
-            "year_month": index_year_month(F.col("period")),
-            "sightings": F.lit(1),
-            "highest_price": F.col("price"),
-            "batch": F.lit(None),
-            "bucket": F.pmod(F.xxhash64("city_name"), F.lit(TOWN_BUCKETS)),
-        }
+        {"year_month": index_year_month(F.col("period")), "sightings": F.lit(1), "highest_price": F.col("price")}
     )
-    counted_before = F.max(F.when(F.col("batch") == batch, F.col("sightings")))
-    merged = (
-        warehouse.read_partitions_of(LATEST_PRICES, arrived)
-        .union(LATEST_PRICES.conform(arrived))
-        .transform(with_sort_key, LISTING)
-        .groupBy(SORT_KEY, "bucket", *LISTING)
-        .agg(
-            F.max(F.struct(*_CURRENT)).alias("current"),
-            F.coalesce(counted_before, F.sum("sightings")).alias("sightings"),
-            F.max("highest_price").alias("highest_price"),
-        )
-    )
-    warehouse.rewrite(LATEST_PRICES, merged.select("*", "current.*", F.lit(batch).alias("batch")))
+    warehouse.replace_partition(PRICE_UPDATES, batch, _one_row_per_listing(arrived))
+    if warehouse.size(PRICE_UPDATES) >= FOLDING_SHARE * warehouse.size(LATEST_PRICES):
+        fold_in_updates(warehouse)
+
+
+def fold_in_updates(warehouse: Warehouse) -> None:
+    """Bring `latest_prices` up to date. Updates that a stop leaves behind are known by their batch and ignored."""
+    last_batch = _open_updates(warehouse).agg(F.max("batch")).first()[0]
+    if last_batch is not None:
+        warehouse.rewrite(LATEST_PRICES, current_prices(warehouse).withColumn("batch", F.lit(last_batch)))
+        warehouse.truncate(PRICE_UPDATES)
+
+
+def current_prices(warehouse: Warehouse) -> DataFrame:
+    """Every listing's current row, whether or not its updates have been folded in yet."""
+    stored, updates = warehouse.read(LATEST_PRICES), _open_updates(warehouse)
+    return stored.drop("batch") if updates.isEmpty() else _one_row_per_listing(stored.union(updates))
+
+
+def _open_updates(warehouse: Warehouse) -> DataFrame:
+    updates, folded = warehouse.read(PRICE_UPDATES), warehouse.read(LATEST_PRICES).select("batch").first()
+    return updates.where(F.col("batch") > folded.batch) if folded else updates
+
+
+def _one_row_per_listing(rows: DataFrame) -> DataFrame:
+    listings = with_sort_key(rows, LISTING).groupBy(SORT_KEY, *LISTING)
+    return listings.agg(
+        F.max(F.struct(*_CURRENT)).alias("current"),
+        F.sum("sightings").alias("sightings"),
+        F.max("highest_price").alias("highest_price"),
+    ).select(*LISTING, "current.*", "sightings", "highest_price")

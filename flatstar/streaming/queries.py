@@ -84,11 +84,17 @@ def stream_price_alerts(
 
 
 def stream_latest_prices(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace(), fold: bool = True
 ) -> DataFrame:
-    """Keep every listing's current asking price, which a late snapshot of an earlier month can't roll back."""
+    """Keep every listing's current asking price, which a late snapshot of an earlier month can't roll back.
+
+    A batch only appends its own listings. They are folded into `latest_prices` once they are many, and when the
+    stream ends. Frequent small runs can put that off with `fold=False`; the result is current either way.
+    """
     warehouse = Warehouse(spark, target)
-    warehouse.create(prices.LATEST_PRICES)
+    warehouse.create(prices.LATEST_PRICES, prices.PRICE_UPDATES)
     staged = read_feed(spark, data_dir, STAGED_OFFERS, pace)
     run_stream(staged.writeStream.foreachBatch(partial(prices.absorb_prices, warehouse)), warehouse, "prices", pace)
-    return warehouse.read(prices.LATEST_PRICES).select("row_id", "year_month", "price", "sightings", "highest_price")
+    if fold:
+        prices.fold_in_updates(warehouse)
+    return prices.current_prices(warehouse).select("row_id", "year_month", "price", "sightings", "highest_price")

@@ -15,7 +15,7 @@ from flatstar.sources.warehouse import Warehouse
 from flatstar.star.dimensions import GRAIN, Geography, distinct_members
 from flatstar.star.facts import EXACT, build_facts, with_year_month
 from flatstar.star.merge import delivered_months
-from flatstar.star.model import MEASURES, Star, added_up, fact_sums, mean_rate
+from flatstar.star.model import PARTIAL_SUMS, Star, added_up, fact_sums, mean_rate
 from flatstar.star.offers import dated_offers, undated_rows
 from flatstar.star.upkeep import append_members
 
@@ -41,7 +41,7 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch: int, geography: G
     """Append the members that `staged` brings, and then its facts that the star doesn't hold yet.
 
     The stored star is the only state, so repeats collapse however far apart they come. Only the months
-    in the batch are read to find them.
+    in the batch are read to find them, and for a batch that is small enough to broadcast, they aren't shuffled.
     """
     offers = dated_offers(staged)
 
@@ -57,9 +57,10 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch: int, geography: G
         ],
     )
     star = Star(warehouse.read)
-    facts = with_year_month(build_facts(offers, star, EXACT), star)
-    stored = warehouse.read(MONTHLY_FACT).where(F.col("year_month").isin(months))
-    warehouse.append(MONTHLY_FACT, join_null_safe(facts, stored, list(MONTHLY_FACT.columns), "left_anti"))
+    stored, columns = warehouse.read(MONTHLY_FACT).where(F.col("year_month").isin(months)), list(MONTHLY_FACT.columns)
+    with scratch_table(with_year_month(build_facts(offers, star, EXACT), star)) as facts:
+        repeated = join_null_safe(stored, facts, columns, "left_semi")
+        warehouse.append(MONTHLY_FACT, join_null_safe(facts, repeated, columns, "left_anti"))
 
 
 def regional_totals(star: Star) -> DataFrame:
@@ -88,7 +89,7 @@ def absorb_facts(warehouse: Warehouse, star: Star, facts: DataFrame, batch: int)
         warehouse.read(REGIONAL_MEASURES)
         .unionByName(arrived, allowMissingColumns=True)
         .groupBy(*cell)
-        .agg(*added_up([*MEASURES, "rate_sum", "rated"]), mean_rate(), is_changed.alias("is_changed"))
+        .agg(*added_up(PARTIAL_SUMS), mean_rate(), is_changed.alias("is_changed"))
     )
     with scratch_table(cells.where("is_changed").withColumn("batch", F.lit(batch))) as changed:
         warehouse.upsert(REGIONAL_MEASURES, changed, cell)

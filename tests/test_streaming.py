@@ -1,5 +1,6 @@
 """The streams end with the same result whatever the order and batching, and wherever they are stopped."""
 
+import gzip
 import random
 import shutil
 from datetime import timedelta
@@ -9,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatstar.schemas import DIM_DATE, DIM_LOCATION, EXPORT_FILES, FACT, RAW_OFFERS, STAGED_OFFERS
-from flatstar.streaming import imports, queries, sql, star
+from flatstar.streaming import imports, prices, queries, sql, star
 from flatstar.streaming.feeds import Pace
-from tests.builders import NOON, add_file, csv_text, offers, record
+from tests.builders import NOON, add_file, csv_text, data_files, offers, record
 from tests.compare import assert_matches_sql
 
 FEEDS = {
@@ -96,3 +97,41 @@ def test_keys_stay_as_members_arrive_and_undated_offers_are_set_aside(spark, tmp
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.stream_latest_prices(spark, tmp_path)
+
+
+def test_large_and_compressed_inbox_files_go_through_the_block_reader(spark, tmp_path, warehouse, written_plans):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "large [1].csv").write_text(csv_text([record(title="x" * 100_000)] * 170, [*record(), "title"]))
+    (inbox / "small.csv.gz").write_bytes(gzip.compress(csv_text([record(price="2")]).encode()))
+    status = queries.stream_import_files(spark, tmp_path, warehouse.root, inbox=inbox)
+    assert sorted(status.select("file_name", "accepted").collect()) == [("large [1].csv", 170), ("small.csv.gz", 1)]
+    assert any("FileScan text" in plan for _, plan in written_plans)
+
+
+def test_a_small_batch_of_prices_neither_reads_nor_rewrites_the_stored_table(spark, tmp_path, warehouse, written_plans):
+    add_file(tmp_path, STAGED_OFFERS, offers(*(dict(area=20 + number / 100) for number in range(5000))))
+    queries.stream_latest_prices(spark, tmp_path, warehouse.root)
+    stored = data_files(warehouse.path(prices.LATEST_PRICES))
+    written_plans.clear()
+
+    add_file(tmp_path, STAGED_OFFERS, offers(*[dict(area=20.0, month="May", price=1.0)] * 100, first_id=9001))
+    current = queries.stream_latest_prices(spark, tmp_path, warehouse.root, fold=False).collect()
+    assert len(current) == 5000 and max(current) == (9100, 202205, 1.0, 101, 300000.0)
+    assert data_files(warehouse.path(prices.LATEST_PRICES)) == stored
+    assert written_plans and not any("latest_prices" in plan for _, plan in written_plans)
+
+    forget_last_commit(warehouse)
+    assert sorted(queries.stream_latest_prices(spark, tmp_path, warehouse.root).collect()) == sorted(current)
+    assert warehouse.read(prices.LATEST_PRICES).count() == 5000 and not warehouse.holds_rows(prices.PRICE_UPDATES)
+
+
+def test_a_small_batch_of_offers_shuffles_no_stored_facts(spark, tmp_path, warehouse, configure, written_plans):
+    add_file(tmp_path, STAGED_OFFERS, offers(*(dict(price=number * 1.37) for number in range(20_000))))
+    queries.stream_star_load(spark, tmp_path, warehouse.root)
+    configure("spark.sql.autoBroadcastJoinThreshold", "30k")
+    add_file(tmp_path, STAGED_OFFERS, offers(*(dict(price=number * 1.37) for number in range(-50, 50))))
+    assert queries.stream_star_load(spark, tmp_path, warehouse.root).first().facts == 20_050
+    *_, plan = (plan for path, plan in written_plans if path == warehouse.path(FACT))
+    above_the_scan = plan[: plan.index(FACT.name)]
+    assert above_the_scan.rindex("LeftSemi, BuildRight") > above_the_scan.rindex("Exchange")
