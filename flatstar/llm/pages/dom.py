@@ -23,11 +23,11 @@ TAG_GROUPS = {
     "cell": "td th caption",
     "table": "table thead tbody tfoot tr",
     "figure": "figure figcaption",
-    "box": "div section center details summary hgroup",
+    "box": "div section center details summary hgroup form",
     "article": "article",
     "main": "main",
     "header": "header",
-    "frame": "nav menu aside footer address dialog form fieldset legend search",
+    "frame": "nav menu aside footer address dialog fieldset legend search",
 }
 GROUP = {name: number for number, name in enumerate(TAG_GROUPS)}
 GROUP_OF_TAG = {tag: GROUP[name] for name, tags in TAG_GROUPS.items() for tag in tags.split()}
@@ -48,6 +48,8 @@ HINTS = {
 HINT_OF_TOKEN = {token: 1 << number for number, tokens in enumerate(HINTS.values()) for token in tokens.split()}
 HINTING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 ATTRIBUTE_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Tokens that count even when they are run together with another, as in `commentlist`.
+JOINED_TOKEN = re.compile("advert|breadcrumb|comment(?!ary)|content(?!info)|cookie|footer|menu|related|sidebar|social")
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist noscript object select svg template video".split())
@@ -188,8 +190,10 @@ class _Builder(HTMLParser):
 
 
 def _hints_and_shape(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int]:
-    names = " ".join(value for name, value in attrs if value and name in HINTING_ATTRIBUTES)
-    tokens = [token.lower() for token in ATTRIBUTE_TOKEN.findall(f"{tag} {names}")] if names or "-" in tag else [tag]
+    names = " ".join([tag, *(value for name, value in attrs if value and name in HINTING_ATTRIBUTES)])
+    tokens = [tag]
+    if not names.isalnum():
+        tokens = [*map(str.lower, ATTRIBUTE_TOKEN.findall(names)), *JOINED_TOKEN.findall(names.lower())]
     return sum({HINT_OF_TOKEN.get(token, 0) for token in tokens}), zlib.crc32(" ".join(tokens[:2]).encode())
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from random import Random
 
 import pandas as pd
@@ -14,6 +15,7 @@ from flatstar.llm.pages.dom import HINTS
 SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 # Names of layout wrappers, some of which suggest a part that they are not.
 WRAPPER_NAMES = ("wrap", "page", "container", "row", "inner", "site-content", "main", "has-sidebar", "ads-on nav-open")
+BLOCK_TAG = re.compile(r"<(?!/?a\b)")
 
 
 def made_up_pages(spark: SparkSession, count: int = 1200) -> DataFrame:
@@ -35,6 +37,7 @@ class PageMaker:
         self._semantic = random.choice([0, 0, 0.5, 1, 1])
         self._telling = random.choice([0, 0.7, 1, 1, 1])
         self._clutter = random.choice([0.1, 0.3, 0.6])
+        self._paragraph = random.choice(["p"] * 5 + ["div"])
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -45,9 +48,11 @@ class PageMaker:
         self._random.shuffle(columns)
         if self._chance(0.1) and not self._semantic:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        top = self._some(self._notice) + self._random.choice([self._header, self._header, self._menu, self._menu, str])()
+        top = self._some(self._notice) + self._random.choice([self._header, self._menu])() * self._chance(0.8)
         bottom = self._footer() * self._chance(0.85) + self._some(self._notice)
         body = top + self._advert() * self._chance(0.3) + self._wrapped("".join(columns)) + bottom
+        if self._chance(0.03):
+            body = f"<form>{body}</form>"
         return f"<html><body>{self._wrapped(body)}</body></html>", "\n\n".join(self._main_blocks)
 
     def _article(self) -> str:
@@ -55,7 +60,7 @@ class PageMaker:
         title += self._some(self._extras)
         if self._chance(0.2):
             title = self._part("header", title)
-        blocks = [self._main("p", self._prose())]
+        blocks = [self._main(self._paragraph, self._prose())]
         blocks += [self._article_block() for _ in range(self._random.choice([0, 1, 2, 3, 5, 8, 14, 30]))]
         body = "".join(blocks)
         if self._chance(0.3):
@@ -78,15 +83,18 @@ class PageMaker:
             return f"<{tag}>{''.join(self._main('p', self._prose()) for _ in several)}</{tag}>"
         if roll < 0.21:
             return self._main(self._random.choice(["pre", "blockquote", "div"]), self._prose())
-        if roll < 0.21 + self._clutter * self._telling / 5:
+        if roll < 0.225:
+            return f"<figure><img>{self._main('figcaption', self._line())}</figure>"
+        if roll < 0.225 + self._clutter * self._telling / 5:
             return self._random.choice([self._advert, self._advert, self._sidebar, self._form, self._notice])()
-        return self._main("p", self._prose())
+        return self._main(self._paragraph, self._prose())
 
     def _main(self, tag: str, text: str) -> str:
         self._main_blocks.append(text)
         words = text.split(" ")
-        if self._chance(0.2):
-            words[len(words) // 2] = self._link(words[len(words) // 2])
+        if self._chance(0.25):
+            linked = slice(len(words) // 2, len(words) // 2 + self._random.choice([1, 1, 3, 8]))
+            words[linked] = [self._link(" ".join(words[linked]))]
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _menu(self) -> str:
@@ -124,11 +132,14 @@ class PageMaker:
             f"<{tag}{name}>{author.format(self._words(2))}<p>{self._prose()}</p></{tag}>"
             for _ in range(self._random.choice([1, 2, 3, 6]))
         )
-        return self._part("comments", self._heading() + "".join(comments), "section")
+        thread = f"<ol>{''.join(comments)}</ol>" if tag == "li" else "".join(comments)
+        return self._part("comments", self._heading() + thread, "section")
 
     def _part(self, purpose: str, inner: str, tag: str = "div") -> str:
         tag = SEMANTIC_TAGS.get(purpose, tag) if self._chance(self._semantic) else "div"
         name = self._name(purpose) if tag in ("div", "section") or self._chance(0.3) else ""
+        if tag == "div" and not BLOCK_TAG.search(inner) and self._chance(0.4 * self._telling):
+            tag = "p"
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def _name(self, purpose: str) -> str:
@@ -142,7 +153,7 @@ class PageMaker:
             inner = f'<div class="{self._random.choice(WRAPPER_NAMES) * self._chance(self._telling)}">{inner}</div>'
         return f"<{tag}>{inner}</{tag}>" if self._chance(self._semantic * 0.4) else inner
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in dict.fromkeys(part for part in parts if self._chance(self._clutter)))
 
     def _links(self) -> str:

@@ -39,7 +39,7 @@ def fit_page_model(labelled: DataFrame, sample_rows: int = 50_000) -> BoostedTre
         raise ValueError("there are no labelled pages to learn from")
     table = table.sort_by([("page_id", "ascending"), ("node", "ascending")])
     rows = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    return fit_trees(rows, table["main"].to_numpy().astype(float), trees=60, depth=6, column_share=0.5)
+    return fit_trees(rows, table["main"].to_numpy().astype(float), trees=80, depth=6, rate=0.25, column_share=0.4)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

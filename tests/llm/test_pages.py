@@ -34,6 +34,9 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>&copy; Daily</div>",
     "table": f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr></table>",
     "bare": STORY,
+    "all in a form": f'<form><div class="nav">{LINKS}</div><div id="content">{STORY}</div></form>',
+    "long thread": f'<div class="entry">{STORY}</div><ol class="commentlist">{f"<li><p>{OTHER} {OTHER}" * 12}</ol>',
+    "unnamed comments": f"<article>{STORY}</article><section><h2>Views</h2>{f'<div><p>{OTHER}</div>' * 5}</section>",
 }
 
 
