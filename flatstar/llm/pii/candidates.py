@@ -38,7 +38,7 @@ CUES = {
     "email": "email mail write contact reach courriel écrivez kontakt correo escribe",
     "ip": "ip ipv address host client server login adresse dirección",
     "card": "card visa mastercard amex credit debit carte karte kreditkarte tarjeta",
-    "phone": "phone tel telephone call mobile cell fax whatsapp téléphone appelez telefon handy teléfono móvil llame",
+    "phone": "phone tel telephone call mobile cell fax téléphone appelez telefon handy teléfono móvil llame",
     "national_id": "ssn social security passport taxpayer passeport ausweis steuernummer pasaporte dni",
     "iban": "iban account bank transfer compte konto cuenta",
     "birth_date": "born birth birthday dob né née naissance geboren geburtsdatum nacido nacida nacimiento",

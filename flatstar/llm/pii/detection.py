@@ -75,13 +75,18 @@ def find_spans(texts: pa.Array, model: SpanModel) -> list[list[dict]]:
     return [_select(searched[row], accepted[row]) if row in searched else [] for row in range(len(texts))]
 
 
-def redact(text: str, spans: list[dict]) -> str:
-    parts, passed = [], 0
-    for span in spans:
-        if span["start"] >= passed:
-            parts += [text[passed : span["start"]], f"[{span['kind'].upper()}]"]
-        passed = max(passed, span["end"])
-    return "".join([*parts, text[passed:]])
+def redact(text: str, found: list[dict]) -> str:
+    """Replace the spans, and then any base span that comes to light once its neighbour is gone."""
+    spans = [Span(span["kind"], span["start"], span["end"]) for span in found]
+    while spans:
+        parts, passed = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span.reading_order):
+            if start >= passed:
+                parts += [text[passed:start], f"[{kind.upper()}]"]
+            passed = max(passed, end)
+        text = "".join([*parts, text[passed:]])
+        spans = base_spans(text)
+    return text
 
 
 def _select(text: str, accepted: dict[Span, float]) -> list[dict]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from random import Random
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from flatstar.llm.pii.candidates import CUES, STREET_WORDS
-from flatstar.llm.pii.formats import KINDS, Span, digits_of, iban_remainder, passes_luhn
+from flatstar.llm.pii.formats import KINDS, Span, base_spans, digits_of, iban_remainder, passes_luhn
 
 ANNOTATED = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -21,7 +22,7 @@ EVIDENT = {
     "email": ("W [at] W [dot] com", "W(at)W.org", "W at W dot com", "W dot W at W dot net", "W.W[at]W.de", "W @ W.com")
     + ("Wé.##@W#.W.com", "Wü@W.de", "W {at} W {dot} fr", "W.## (at) W (dot) W (dot) es"),
     "ip": ("2001:db8:HHHH:HHH:HHHH:HHHH:HH:HHHH", "2001:db8::HHHH:HHH", "fe80::HHHH:HHff:feHH:HHHH", "2a0H:HHH:HH::H"),
-    "card": ("4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"),
+    "card": ("4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####", "#" * 16),
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "0N ## ## ## ##", "(0##) N##-####")
     + ("(N##)N##-####", "0N.##.##.##.##", "+N# ### ####", "+1 (###) N##-####", "+1 N##-N##-####", "+N# ## #### ####"),
     "national_id": ("N##-N#-N###",),
@@ -32,7 +33,7 @@ EVIDENT = {
 }
 # Formats that are personal data only after a word that says so:
 AMBIGUOUS = {
-    "card": ("4############", "4###############"),
+    "card": ("4############",),
     "phone": ("N#########", "N##-####", "0## #######", "0#### ######", "N## ### ###", "0##/#######", "N## N## ####"),
     "national_id": ("N########", "N## ## ####", "N##########"),
     "birth_date": ("D.M.Y", "M/D/Y", "Y-M-D", "D/M/Y"),
@@ -67,16 +68,20 @@ def made_up_text(random: Random) -> tuple[str, list[dict]]:
         opening, closing = random.choice([("", "")] * 8 + [('"', '"'), ("(", ")")])
         text += _filler(random) + cue + opening
         if kind:
-            spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
+            spans.append(Span(kind, len(text), len(text) + len(value)))
         text += value + closing + random.choice(ENDINGS) + " "
         if kind and random.random() < 0.15:
             text += _fill(random.choice(["M/##", "###", "Y", "N##.##.###.###", "#" * 16]), random) + " "
-    return text + _filler(random), spans
+    # A look-alike that happens to pass its check is personal data after all.
+    for word in re.finditer(r"\S+", text):
+        found = (Span(kind, word.start() + start, word.start() + end) for kind, start, end in base_spans(word[0]))
+        spans += [span for span in found if not any(span.start < end and start < span.end for _, start, end in spans)]
+    return text + _filler(random), [span._asdict() for span in spans]
 
 
 def _mention(random: Random) -> tuple[str | None, str, str]:
     """A kind, or None for something harmless; the words that announce the value; and the value."""
-    kind, roll = random.choice([*KINDS, "phone", "phone"]), random.random()
+    kind, roll = random.choice([*KINDS, "card", "phone", "phone"]), random.random()
     if roll < 0.4:
         return None, _cue("harmless", random) * (roll < 0.12), _fill(random.choice(HARMLESS), random)
     mask = random.choice(EVIDENT[kind] + 2 * AMBIGUOUS.get(kind, ()))

@@ -63,12 +63,13 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     [
         ("Write to jane [at] example [dot] org today.", "Write to [EMAIL] today."),
         ("You can call (415) 555-0134, or 415-555-0199.", "You can call [PHONE], or [PHONE]."),
-        ("Her SSN is 219-09-9999 and she was born 03/07/1984.", "Her SSN is [NATIONAL_ID] and she was born [BIRTH_DATE]."),
+        ("My SSN is 219-09-9999 and I was born 03/07/1984.", "My SSN is [NATIONAL_ID] and I was born [BIRTH_DATE]."),
         ("Pay into DE89 3704 0044 0532 0130 00 now", "Pay into [IBAN] now"),
         ("He lives at 221 Maple Street with a cat.", "He lives at [ADDRESS] with a cat."),
         ("seen from 2001:db8::8a2e:370 twice", "seen from [IP] twice"),
         ("card 4111 1111 1111 1111 12/29 thanks", "card [CARD] 12/29 thanks"),
         ("ring +1 (826) 555-4081 190.137.223.204 soon", "ring [PHONE] [IP] soon"),
+        ("from 97.51.17.173 4111111111111111 and", "from [IP] [CARD] and"),
         ("root@10.0.0.1 logged in", "[EMAIL] logged in"),
     ],
 )
