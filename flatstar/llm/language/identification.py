@@ -80,7 +80,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     if the model knows no language. Other columns are ignored. An empty table gives no rows.
     """
     shared = share(documents.sparkSession, model)
-    verdict = map_texts("text", lambda texts: _identify(texts, shared.value, switch_penalty), VERDICT, SLICE_BYTES)
+    # Decoding keeps two bytes per word and language.
+    limit = SLICE_BYTES * 16 // max(len(model.languages), 16)
+    verdict = map_texts("text", lambda texts: _identify(texts, shared.value, switch_penalty), VERDICT, limit)
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 

@@ -107,7 +107,7 @@ def _divide_among_siblings(nodes: DataFrame) -> DataFrame:
     """Water-filling: siblings get the same tokens per unit of weight, except those that run dry below that rate.
 
     In the order in which they run dry, each sibling tries the rate that would spend the budget if all before
-    it gave their capacity. The highest of these rates is the true one.
+    it gave their capacity. The highest of these rates is the true one. A window holds nodes, never documents.
     """
     siblings = Window.partitionBy("parent")
     in_order = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")

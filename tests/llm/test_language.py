@@ -54,7 +54,8 @@ def test_passages_become_spans_but_a_stray_word_does_not(spark, model):
     parts = [f"{speak('soft', 30)} ek {speak('soft', 30)}", speak("hard", 12).upper(), speak("soft", 9)]
     text = "😀 " + ". ".join(parts) + "!"
     (row,) = identify(documents(spark, [text]), model)
-    assert [(span.lang, text[span.start : span.end]) for span in row.spans] == list(zip(["soft", "hard", "soft"], parts))
+    assert [text[span.start : span.end] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == ["soft", "hard", "soft"]
     assert row.lang_pred == "soft" and 0.6 < row.score < 0.95
 
 

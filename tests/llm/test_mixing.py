@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatstar.llm import queries
-from flatstar.llm.mixing import ANY, Recipe, leaf_quotas, mix_sources
+from flatstar.llm.mixing import ADDED_COLUMNS, ANY, Recipe, leaf_quotas, mix_sources
 from tests.llm.corpus import table, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -70,7 +70,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "c"), (4, "w " * 300_000)]
     odd = with_clashing_columns(table(spark, rows), "path", "document", "EPOCH", "stop")
     mixed = mix_sources(odd, [F.lit(None)], Recipe())
-    assert mixed.columns == ["doc_id", "text", "path", "document", "stop", "odd.name", "epoch", "n_tokens", "leaf_quota"]
+    assert mixed.columns == ["doc_id", "text", "path", "document", "stop", "odd.name", *ADDED_COLUMNS]
     chosen = mixed.select("n_tokens", "doc_id", "path", "epoch").collect()
     assert sorted(chosen) == [(1, None, "extra", 0), (2, 3, "extra", 0), (2, 3, "extra", 0), (300_000, 4, "extra", 0)]
 
