@@ -5,7 +5,8 @@ Two documents are linked if the weighted Jaccard similarity of their shingles re
 1. Exact copies are set aside behind their lowest id.
 2. Each band of a DartMinHash signature names a bucket. Similar documents almost surely share one.
 3. A bucket's members are compared with its pivot, the lowest id. That joins a crowd of near copies in linear time.
-4. Where a bucket still holds several classes, those outside its largest are compared with all its members.
+4. Where a bucket still holds several classes, documents with too much text of their own are ruled out. Those left
+   outside its largest class are compared with all its members.
 
 So no pair that shares a bucket is passed over, however large the bucket, and every link is checked on the texts.
 Comparisons run in tiles of one or two blocks of bounded size; pairs never become rows.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from flatstar.llm.common.frames import Lookup, broadcast_if_small
 from flatstar.llm.common.words import map_texts
 from flatstar.llm.dedup.darts import band_keys, signatures
+from flatstar.llm.dedup.loners import find_loners
 from flatstar.llm.dedup.shingles import weighted_shingles
 from flatstar.llm.dedup.tiles import link_in_tiles
 from flatstar.operators.components import connected_components
@@ -91,8 +93,10 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return Lookup(connected_components(edges).withColumnRenamed("node", "class_id"), "class_id")
 
     around_pivots = merged_by(_seats_around_pivots(followers, similarity))
-    followers = _merge(followers.withColumn("class_id", F.col("doc_id")), around_pivots)
-    across_classes = merged_by(_seats_across_classes(followers, similarity))
+    unsettled = materialize(_unsettled(_merge(followers.withColumn("class_id", F.col("doc_id")), around_pivots)))
+    doubtful = texts.join(broadcast_if_small(unsettled.select("doc_id").distinct()), "doc_id", "left_semi")
+    loners = broadcast_if_small(find_loners(doubtful, similarity.shingle_words, similarity.threshold))
+    across_classes = merged_by(_seats_across_classes(unsettled.join(loners, "doc_id", "left_anti"), similarity))
 
     classes = sketches.select("doc_id", F.col("original").alias("class_id"))
     classes = _merge(_merge(classes, around_pivots), across_classes)
@@ -140,18 +144,21 @@ def _seats_around_pivots(followers: DataFrame, similarity: Similarity) -> DataFr
     return seats.select("tile", "doc_id", F.col("doc_id").alias("class_id"), probe.alias("probe")).distinct()
 
 
-def _seats_across_classes(followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every follower outside its bucket's main class probes the bucket's other followers.
-
-    Documents are blocked with those that stand in the same relation to the same main class. A tile is a pair of
-    blocks, so two documents meet once, however many buckets they share.
-    """
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The followers in buckets that hold several classes. Those outside the `main_class` are to `probe` the others."""
     shares = followers.groupBy("bucket", "class_id").agg(F.count("*").alias("members"))
     main_class = F.max_by("class_id", F.struct("members", F.bitwise_not("class_id"))).alias("main_class")
     buckets = shares.groupBy("bucket").agg(main_class, F.sum("members").alias("members"), F.count("*").alias("classes"))
     unsettled = Lookup(buckets.where(F.col("classes") > 1), "bucket").onto(followers, "doc_id")
-    unsettled = unsettled.withColumn("probe", F.col("class_id") != F.col("main_class"))
+    return unsettled.withColumn("probe", F.col("class_id") != F.col("main_class"))
+
 
+def _seats_across_classes(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which every probe meets the other followers of its buckets.
+
+    Documents are blocked with those that stand in the same relation to the same main class. A tile is a pair of
+    blocks, so two documents meet once, however many buckets they share.
+    """
     crowd = F.max_by(F.xxhash64("main_class", "probe"), F.struct("probe", "members", "bucket")).alias("crowd")
     blocks = _in_blocks(unsettled.groupBy("doc_id").agg(crowd, F.max("size").alias("size")), "crowd", similarity)
     placed = materialize(unsettled.join(broadcast_if_small(blocks.select("doc_id", "block")), "doc_id"))
