@@ -71,5 +71,6 @@ class _WithCode:
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """A row's length as JSON stands for its size: unlike the size of a file, it isn't hidden by compression."""
-    stored, size = materialize_measuring(table, F.sum(F.octet_length(F.to_json(F.struct(*table.columns))) + 16))
-    return stored, (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    spark, row_bytes = table.sparkSession, F.octet_length(F.to_json(F.struct(*table.columns))) + 16
+    stored, size = materialize_measuring(table.coalesce(spark.sparkContext.defaultParallelism), F.sum(row_bytes))
+    return stored, (size or 0) <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
