@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flatstar.functions.logic import all_of
 from flatstar.llm.common.frames import Lookup
+from flatstar.operators.relational import sum_or_zero
 from flatstar.sources.scratch import materialize
 
 ANY = "*"
@@ -84,13 +85,15 @@ def leaf_quotas(leaves: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
     """Add `leaf_quota` to leaves given by `path` and `supply` in tokens. Leaves that are shut out are left out."""
     admitted = all_of(_weight(recipe, level) > 0 for level in range(1, depth + 1))
     usable = leaves.where(admitted).withColumn("capacity", F.floor(F.col("supply") * float(recipe.max_epochs)))
-    budget = F.sum("supply") * recipe.share if recipe.tokens is None else F.max(F.lit(recipe.tokens))
-    quotas = leaves.agg(budget.cast("double").alias("quota")).withColumn("path", F.array().cast("array<string>"))
-    for level in range(1, depth + 1):
+    budget = recipe.share * leaves.agg(sum_or_zero("supply")).first()[0] if recipe.tokens is None else recipe.tokens
+
+    def nodes_at(level: int) -> DataFrame:
         nodes = usable.groupBy(F.slice("path", 1, level).alias("path")).agg(F.sum("capacity").alias("capacity"))
-        nodes = nodes.withColumns({"weight": _weight(recipe, level), "parent": F.slice("path", 1, level - 1)})
-        parents = quotas.select(F.col("path").alias("parent"), F.col("quota").alias("budget"))
-        quotas = _divide_among_siblings(nodes.join(parents, "parent"))
+        return nodes.withColumns({"weight": _weight(recipe, level), "parent": F.slice("path", 1, level - 1)})
+
+    quotas = _divide_among_siblings(nodes_at(1).withColumn("budget", F.lit(float(budget))))
+    for level in range(2, depth + 1):
+        quotas = _divide_among_siblings(nodes_at(level).join(quotas.toDF("parent", "budget"), "parent"))
     return leaves.join(quotas.select("path", F.round("quota").cast("bigint").alias("leaf_quota")), "path")
 
 
