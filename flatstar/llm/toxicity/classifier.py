@@ -62,18 +62,19 @@ def fit_toxicity(
     A label that is null, that contradicts another for its id, or that names no document is ignored, as are all
     other columns. Without documents, the model finds everything clean.
     """
-    texts = documents.select("doc_id", "text").join(_known_labels(documents, labels), "doc_id", "left")
-    panel = Panel(voters, mine_lexicon(texts.where(F.col("toxic").isNotNull()), max_terms))
-    label_model = _fit_on_vote_counts(texts, panel)
+    texts, known = documents.select("doc_id", "text"), _known_labels(documents, labels)
+    panel = Panel(voters, mine_lexicon(texts.join(known, "doc_id"), max_terms))
+    label_model = _fit_on_vote_counts(texts, known, panel)
 
     description = map_texts("text", lambda part: _describe(part, panel), DESCRIPTION)
-    sample = bounded_sample(texts, "doc_id", sample_rows).select(description.alias("text"), "toxic").toArrow()
+    sampled = bounded_sample(texts, "doc_id", sample_rows).withColumn("text", description)
+    sample = sampled.join(known, "doc_id", "left").toArrow().sort_by("doc_id")
     # The empty text is always among the examples, as a clean one.
     empty = _describe(pa.array([""]), panel)
     described = pa.concat_arrays([empty, sample["text"].combine_chunks().cast(empty.type)])
-    known = np.append(0.0, sample["toxic"].cast(pa.float64()).to_numpy())
+    given = np.append(0.0, sample["toxic"].cast(pa.float64()).to_numpy())
     posterior = label_model.posterior(np.sign(_hits(described)))
-    weights = fit_logistic(_features(described), np.where(np.isnan(known), posterior, known), RIDGE)
+    weights = fit_logistic(_features(described), np.where(np.isnan(given), posterior, given), RIDGE)
     return ToxicityModel(panel, label_model, weights)
 
 
@@ -95,15 +96,16 @@ def _known_labels(documents: DataFrame, labels: DataFrame | None) -> DataFrame:
     return broadcast_if_small(verdicts.dropna())
 
 
-def _fit_on_vote_counts(texts: DataFrame, panel: Panel) -> LabelModel:
+def _fit_on_vote_counts(texts: DataFrame, known: DataFrame, panel: Panel) -> LabelModel:
     bits = np.arange(len(panel.voters))
 
     def ballot(part: pa.Array) -> pa.Array:
         hits, _ = panel.hits(part, split_words(part, NON_LETTER))
         return pa.array(np.sign(hits) @ (1 << bits))
 
-    patterns = texts.select(map_texts("text", ballot, "long").alias("ballot"), "toxic").groupBy("ballot", "toxic")
-    counts = patterns.count().orderBy("ballot", "toxic").limit(MOST_VOTE_PATTERNS + 1).toArrow()
+    ballots = texts.select("doc_id", map_texts("text", ballot, "long").alias("ballot")).join(known, "doc_id", "left")
+    patterns = ballots.groupBy("ballot", "toxic").count()
+    counts = patterns.orderBy("ballot", "toxic").limit(MOST_VOTE_PATTERNS + 1).toArrow()
     if len(counts) > MOST_VOTE_PATTERNS:
         raise ValueError(f"the voters give more than {MOST_VOTE_PATTERNS} patterns of votes; merge some of them")
     return fit_label_model(
@@ -149,11 +151,10 @@ def _features(described: pa.StructArray) -> SparseMatrix:
     per_hundred_words = 100 * hits.sum(axis=1) / (words + 10)
     summaries = np.log1p(np.column_stack([hits, np.count_nonzero(hits, axis=1), peak, per_hundred_words]))
     dense = SparseMatrix.of(np.column_stack([np.full(len(hits), 3.0), summaries]))
-    rows = pc.list_parent_indices(buckets).to_numpy()
-    presence = pc.list_value_length(buckets).to_numpy()[rows] ** -0.5
+    sizes = pc.list_value_length(buckets).to_numpy()
     return SparseMatrix(
-        np.concatenate([dense.rows, rows]),
-        np.concatenate([dense.columns, dense.shape[1] + buckets.flatten().to_numpy()]),
-        np.concatenate([dense.values, presence]),
+        np.concatenate([dense.rows, np.arange(len(hits), dtype=np.int32).repeat(sizes)], dtype=np.int32),
+        np.concatenate([dense.columns, dense.shape[1] + buckets.flatten().to_numpy()], dtype=np.int32),
+        np.concatenate([dense.values, np.float32(sizes.clip(min=1) ** -0.5).repeat(sizes)], dtype=np.float32),
         (len(hits), dense.shape[1] + WORD_BUCKETS),
     )
