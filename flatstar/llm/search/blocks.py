@@ -61,7 +61,7 @@ def deal_to_blocks(vectors: DataFrame, block_rows: int) -> Blocks:
     unique = named.groupBy("vec_id").agg(F.max(filled).alias("embedding"))
     dealt = unique.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
     members = F.sort_array(F.collect_list(F.struct("vec_id", "embedding")))
-    packed = dealt.repartitionById(count, "block").groupBy("block").agg(members.alias("members"))
+    packed = dealt.repartitionById(min(count, MAX_TASKS), "block").groupBy("block").agg(members.alias("members"))
     columns = F.col("members.vec_id").alias("ids"), F.flatten("members.embedding").alias("vectors")
     return Blocks(packed.select("block", *columns), count)
 
