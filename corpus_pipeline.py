@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns of `documents`.
+Each stage takes what the one before it kept. All but the last return the columns that they are given, extra
+ones included. Every stage reads texts whole, however long, and makes an empty table of an empty table.
 """
 
 from __future__ import annotations
@@ -22,28 +23,44 @@ from flatstar.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learnt from these documents and the `labels` table, finds toxic."""
+    """Drop the documents that a model, learnt from these documents and the `labels` table, finds toxic.
+
+    Null and empty texts stay. Repeated rows share their fate, and nulls in other columns make no difference.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Null and empty texts form one class, one of several repeated rows stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring `n_chars` up to date. A null text keeps its `n_chars`."""
+    """Replace personal data by placeholders, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too. A null text stays null and keeps its `n_chars`.
+    """
     redacted = redact_personal_data(docs, fit_span_model(made_up_texts(spark)))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains, languages and sources that exceed their target weight. No document is repeated."""
+    """Thin out the domains, languages and sources that exceed their target weight. No document is read twice.
+
+    Null and empty texts go. A null language or source is one of its own, and repeated rows stay or go together.
+    Extra columns named like `ADDED_COLUMNS` are dropped.
+    """
     return mix_sources(docs, list(mix_levels().values()), SINGLE_EPOCH_MIX).drop(*ADDED_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into the pieces of training sequences, each with a checksum."""
+    """Tokenize the documents and cut them into the pieces of training sequences, each with a checksum.
+
+    A null or empty text is the end token alone. Repeated rows are all packed, and rows without an id come first.
+    """
     pieces = pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER), PACKING)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
