@@ -54,7 +54,8 @@ def test_shards_keep_the_order_and_ignore_partitioning(spark, configure):
     packing = Packing(end_id=2, length=512, shard_bytes=60_000)
     pieces = pack(rows, packing)
     assert_is_the_stream_of(pieces, texts, 512)
-    assert (pieces.sequence_id // 2**40).nunique() > 3 and pieces.length.sum() > 0.93 * 512 * pieces.sequence_id.nunique()
+    assert (pieces.sequence_id // 2**40).nunique() > 3
+    assert pieces.length.sum() > 0.93 * 512 * pieces.sequence_id.nunique()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     assert pieces.equals(pack(rows.repartition(5), packing))
 

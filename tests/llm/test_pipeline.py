@@ -4,10 +4,11 @@ import shutil
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from flatstar.sources.scratch import materialize
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, table, with_clashing_columns
 
 PLANTED = {
     9001: f"{prose(200, 1)} you stupid worthless idiot, pathetic scum",
@@ -17,6 +18,14 @@ PLANTED = {
     9005: f"{prose(100, 3)} jane@example.org {prose(100, 4)}",
     9006: None,
 }
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+ODD_ROWS = [
+    (None, "no id", "en", "a", 5),
+    (1, None, None, None, None),
+    (2, "", "en", "b", 0),
+    *[(3, "lo mi", None, "c", 5)] * 2,
+    (4, prose(200_000, 5), "en", None, None),
+]
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path, monkeypatch):
@@ -42,3 +51,25 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path
     assert redacted.text[9002] == PLANTED[9002] and redacted.n_chars[9005] == len(redacted.text[9005])
     assert mixed.index.is_unique and set(mixed.index) < set(redacted.index)
     assert set(pieces.doc_id) == set(mixed.index) and pieces.groupby("sequence_id").length.sum().max() <= 4096
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [None, 1, 2, 3, 3, 4]),
+        ("near_dedup", [None, 1, 3, 4]),
+        ("pii", [None, 1, 2, 3, 3, 4]),
+        ("mixing", [None, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_a_stage_on_odd_rows_clashing_columns_and_no_rows(spark, small_dir, name, kept):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    odd = with_clashing_columns(table(spark, ODD_ROWS, SCHEMA), "toxic", "class_id", "spans", "path", "shard")
+    result = stage(spark, odd, small_dir)
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == odd.dtypes
+    assert [doc_id for (doc_id,) in result.select("doc_id").orderBy("doc_id").collect()] == kept
+    assert stage(spark, table(spark, [], SCHEMA), small_dir).isEmpty()
