@@ -46,7 +46,8 @@ def read_feed(spark: SparkSession, folder: str, table: Table, pace: Pace = Pace(
 def read_inbox(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFrame:
     """The CSV files below a folder as a stream of `export_files` rows, with their `path` in place of the content.
 
-    Spark takes each path once, so a file that is sent again must arrive in another sub-folder.
+    Spark takes each path once, so a file that is sent again must arrive in another sub-folder. It passes over
+    names that start with `_` or `.`; those that are there at the start are reported.
     """
     report_hidden_files(spark, folder)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": pace.files_per_batch}

@@ -71,14 +71,17 @@ def fold_in_updates(warehouse: Warehouse) -> None:
     """Bring `latest_prices` up to date. Updates that a stop leaves behind are known by their batch and ignored."""
     last_batch = _open_updates(warehouse).agg(F.max("batch")).first()[0]
     if last_batch is not None:
-        warehouse.rewrite(LATEST_PRICES, current_prices(warehouse).withColumn("batch", F.lit(last_batch)))
+        store = warehouse.rewrite if warehouse.holds_rows(LATEST_PRICES) else warehouse.replace
+        store(LATEST_PRICES, current_prices(warehouse).withColumn("batch", F.lit(last_batch)))
         warehouse.truncate(PRICE_UPDATES)
 
 
 def current_prices(warehouse: Warehouse) -> DataFrame:
     """Every listing's current row, whether or not its updates have been folded in yet."""
     stored, updates = warehouse.read(LATEST_PRICES), _open_updates(warehouse)
-    return stored.drop("batch") if updates.isEmpty() else _one_row_per_listing(stored.union(updates))
+    if updates.isEmpty():
+        return stored.drop("batch")
+    return _one_row_per_listing(updates if stored.isEmpty() else stored.union(updates))
 
 
 def _open_updates(warehouse: Warehouse) -> DataFrame:
