@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from flatstar.llm.pages.dom import HINTS
+from flatstar.sources.scratch import materialize
 
 # The tag that a carefully written page gives each part.
 SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
@@ -26,7 +27,8 @@ def made_up_pages(spark: SparkSession, count: int = 1200) -> DataFrame:
             rows = [(number, *PageMaker(Random(number)).page()) for number in batch["id"].tolist()]
             yield pd.DataFrame(rows, columns=["page_id", "html", "text"])
 
-    return spark.range(count).mapInPandas(write, "page_id long, html string, text string")
+    # Stored, so that the task which reads them needs no second Python worker.
+    return materialize(spark.range(count).mapInPandas(write, "page_id long, html string, text string"))
 
 
 class PageMaker:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatstar.llm.pii.candidates import CUES, STREET_WORDS
 from flatstar.llm.pii.formats import KINDS, Span, base_spans, digits_of, iban_remainder, passes_luhn
+from flatstar.sources.scratch import materialize
 
 ANNOTATED = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -58,7 +59,8 @@ def made_up_texts(spark: SparkSession, count: int = 3000) -> DataFrame:
             rows = [(number, *made_up_text(Random(number))) for number in batch["id"].tolist()]
             yield pd.DataFrame(rows, columns=["doc_id", "text", "spans"])
 
-    return spark.range(count).mapInPandas(write, ANNOTATED)
+    # Stored, so that the task which reads them needs no second Python worker.
+    return materialize(spark.range(count).mapInPandas(write, ANNOTATED))
 
 
 def made_up_text(random: Random) -> tuple[str, list[dict]]:
