@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+ENTRIES_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -24,10 +26,17 @@ class SparseMatrix:
         return cls(rows, columns, dense[rows, columns], dense.shape)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        return self._sums(self.rows, self.columns, vector, self.shape[0])
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+        return self._sums(self.columns, self.rows, vector, self.shape[1])
+
+    def _sums(self, targets: np.ndarray, sources: np.ndarray, vector: np.ndarray, length: int) -> np.ndarray:
+        sums = np.zeros(length)
+        for start in range(0, len(self.values), ENTRIES_AT_ONCE):
+            part = slice(start, start + ENTRIES_AT_ONCE)
+            np.add.at(sums, targets[part], self.values[part] * vector.take(sources[part]))
+        return sums
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -65,16 +65,8 @@ def fit_toxicity(
     texts, known = documents.select("doc_id", "text"), _known_labels(documents, labels)
     panel = Panel(voters, mine_lexicon(texts.join(known, "doc_id"), max_terms))
     label_model = _fit_on_vote_counts(texts, known, panel)
-
-    description = map_texts("text", lambda part: _describe(part, panel), DESCRIPTION)
-    sampled = bounded_sample(texts, "doc_id", sample_rows).withColumn("text", description)
-    sample = sampled.join(known, "doc_id", "left").toArrow().sort_by("doc_id")
-    # The empty text is always among the examples, as a clean one.
-    empty = _describe(pa.array([""]), panel)
-    described = pa.concat_arrays([empty, sample["text"].combine_chunks().cast(empty.type)])
-    given = np.append(0.0, sample["toxic"].cast(pa.float64()).to_numpy())
-    posterior = label_model.posterior(np.sign(_hits(described)))
-    weights = fit_logistic(_features(described), np.where(np.isnan(given), posterior, given), RIDGE)
+    weights = _fit_classifier(bounded_sample(texts, "doc_id", sample_rows), known, panel, label_model)
+    pa.default_memory_pool().release_unused()
     return ToxicityModel(panel, label_model, weights)
 
 
@@ -116,6 +108,17 @@ def _fit_on_vote_counts(texts: DataFrame, known: DataFrame, panel: Panel) -> Lab
     )
 
 
+def _fit_classifier(sample: DataFrame, known: DataFrame, panel: Panel, label_model: LabelModel) -> np.ndarray:
+    described = sample.withColumn("text", map_texts("text", lambda part: _describe(part, panel), DESCRIPTION))
+    rows = described.join(known, "doc_id", "left").toArrow().sort_by("doc_id")
+    # The empty text is always among the examples, as a clean one.
+    empty = _describe(pa.array([""]), panel)
+    examples = pa.concat_arrays([empty, *rows["text"].cast(empty.type).chunks])
+    given = np.append(0.0, rows["toxic"].cast(pa.float64()).to_numpy())
+    posterior = label_model.posterior(np.sign(_hits(examples)))
+    return fit_logistic(_features(examples), np.where(np.isnan(given), posterior, given), RIDGE)
+
+
 def _describe(texts: pa.Array, panel: Panel) -> pa.StructArray:
     """All that the classifier knows of each text, in the fields of `DESCRIPTION`."""
     words = split_words(texts, NON_LETTER)
