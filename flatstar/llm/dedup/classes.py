@@ -15,6 +15,7 @@ Comparisons run in tiles of one or two blocks of bounded size; pairs never becom
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from flatstar.llm.dedup.loners import find_loners
 from flatstar.llm.dedup.shingles import weighted_shingles
 from flatstar.llm.dedup.tiles import link_in_tiles
 from flatstar.operators.components import connected_components
-from flatstar.sources.scratch import materialize
+from flatstar.sources.scratch import materialize, materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -88,19 +89,26 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     involved = followers.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     texts = materialize(texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct())
 
+    classes = sketches.select("doc_id", F.col("original").alias("class_id"))
+    classes = reduce(_merge, _find_merges(followers, texts, similarity), classes)
+    return classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows"))
+
+
+def _find_merges(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> list[Lookup]:
+    """The `component` that each merged `class_id` joins: first around the pivots, then among the rest."""
+
     def merged_by(seats: DataFrame) -> Lookup:
         edges = link_in_tiles(seats, texts, similarity.shingle_words, similarity.threshold)
         return Lookup(connected_components(edges).withColumnRenamed("node", "class_id"), "class_id")
 
     around_pivots = merged_by(_seats_around_pivots(followers, similarity))
-    unsettled = materialize(_unsettled(_merge(followers.withColumn("class_id", F.col("doc_id")), around_pivots)))
+    followers = _merge(followers.withColumn("class_id", F.col("doc_id")), around_pivots)
+    unsettled, count = materialize_measuring(_unsettled(followers), F.count("*"))
+    if not count:
+        return [around_pivots]
     doubtful = texts.join(broadcast_if_small(unsettled.select("doc_id").distinct()), "doc_id", "left_semi")
     loners = broadcast_if_small(find_loners(doubtful, similarity.shingle_words, similarity.threshold))
-    across_classes = merged_by(_seats_across_classes(unsettled.join(loners, "doc_id", "left_anti"), similarity))
-
-    classes = sketches.select("doc_id", F.col("original").alias("class_id"))
-    classes = _merge(_merge(classes, around_pivots), across_classes)
-    return classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows"))
+    return [around_pivots, merged_by(_seats_across_classes(unsettled.join(loners, "doc_id", "left_anti"), similarity))]
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
