@@ -84,8 +84,8 @@ def checked_source(spark: SparkSession, source: str) -> str:
     return str(source)
 
 
-def report_hidden_files(spark: SparkSession, source: str) -> list[str]:
-    """Warn of what Spark won't read below `source` because its name starts with `_` or `.`, and return those paths.
+def report_hidden_files(spark: SparkSession, source: str) -> None:
+    """Warn of what Spark won't read below `source` because its name starts with `_` or `.`.
 
     The checksums and success markers that Spark writes itself don't count.
     """
@@ -97,19 +97,19 @@ def report_hidden_files(spark: SparkSession, source: str) -> list[str]:
         depth += "[^_.]*/"
     if hidden:
         log.warning("%d skipped, as their names start with '_' or '.': %s", len(hidden), ", ".join(hidden))
-    return hidden
 
 
 class _Files:
     """The files of a source: plain ones of at most `most_bytes` as whole `contents`, others as `block_lines`."""
 
     def __init__(self, spark: SparkSession, source: str | list[str], most_bytes: int):
-        paths = list(map(literal_pattern, source if isinstance(source, list) else [checked_source(spark, source)]))
         if not isinstance(source, list):
-            report_hidden_files(spark, source)
+            source = [checked_source(spark, source)]
+            report_hidden_files(spark, *source)
+        paths = [literal_pattern(path) for path in source]
         files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         is_ordinary = (F.col("_metadata.file_size") <= most_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
-        self.contents = files.where(is_ordinary).select(
+        self.contents = files.where(is_ordinary & (F.col("length") <= most_bytes)).select(
             F.col("_metadata.file_path").alias("delivery"), F.col("content").cast("string")
         )
         cores = spark.sparkContext.defaultParallelism

@@ -99,11 +99,12 @@ def test_clipping_keeps_a_value_exactly_on_the_limit(spark):
     assert {row.kept for row in clipped_summary(rows, ["name"], "rate", 3).collect()} == {10}
 
 
-def test_components_of_chains_stars_and_repeats(spark):
+def test_components_of_chains_stars_and_repeats(spark, written_plans):
     chain = random.Random(4).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 460)), (-3, 2**60), (2**60, -3), (7, 7)]
     result = connected_components(spark.createDataFrame(edges, "node bigint, other bigint"))
     assert_same_rows(result.collect(), lowest_reachable({node for edge in edges for node in edge}, edges).items())
+    assert not any("SinglePartition" in plan or "InPandas" in plan for _, plan in written_plans)
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 12])
