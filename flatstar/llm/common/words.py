@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.llm.common.arrays import offsets_of, slices_of
 
 # Working arrays take tens of bytes per byte of text, so tasks take their batches in slices of this size.
 SLICE_BYTES = 2 << 20
+# A batch is held by both the JVM and Python. Spark's default allows it to be eight times as large.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 # Two ways to end a word besides the plain space, as RE2 patterns of one character.
 WHITE_SPACE = r"[\t-\r\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -57,6 +59,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
     """Runs of whole texts of about `limit` bytes, with their place in the batch. Null becomes the empty text."""
     for rows in slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
         yield rows, texts[rows].fill_null("")
+    # A worker lives on from job to job, and its allocators would keep the most that any of them ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -67,4 +72,18 @@ def map_texts(
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in text_slices(texts, limit)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(text)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` for rows that hold texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

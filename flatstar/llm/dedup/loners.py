@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.llm.common.words import text_slices
+from flatstar.llm.common.words import map_batches, text_slices
 from flatstar.llm.dedup.shingles import weighted_shingles
 from flatstar.llm.dedup.tiles import TOLERANCE
 
@@ -32,7 +32,7 @@ def find_loners(texts: DataFrame, shingle_words: int, threshold: float) -> DataF
                 ids = batch["doc_id"][rows].take(owners)
                 yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": ids, "share": shares})
 
-    shingles = texts.mapInArrow(shingle_shares, "shingle long, doc_id long, share double").groupBy("shingle")
+    shingles = map_batches(texts, shingle_shares, "shingle long, doc_id long, share double").groupBy("shingle")
     own = shingles.agg(F.min("doc_id").alias("doc_id"), F.when(F.count("*") == 1, -F.min("share")).alias("share"))
     # Each text counts 1, less the shares that are its own.
     shares = own.drop("shingle").dropna().union(texts.select("doc_id", F.lit(1.0)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flatstar.llm.common.arrays import offsets_of, run_starts
 from flatstar.llm.common.frames import share
-from flatstar.llm.common.words import NON_LETTER, Words, map_texts, split_words, text_slices
+from flatstar.llm.common.words import NON_LETTER, Words, map_batches, map_texts, split_words, text_slices
 from flatstar.llm.language.spelling import BUCKETS, ORDERS, SCRIPT_COUNT, Spellings
 from flatstar.llm.language.viterbi import best_paths
 
@@ -64,7 +64,7 @@ def fit_languages(documents: DataFrame, max_languages: int = 200) -> LanguageMod
                     counts[languages.index(language.as_py())] += _count(split_words(texts, NON_LETTER))
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0].astype(np.int64)})
 
-    cells = labelled.mapInArrow(count_partition, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    cells = map_batches(labelled, count_partition, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(languages), BUCKETS + SCRIPT_COUNT), np.float32)
     counts.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
     seen = counts.any(axis=1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatstar.llm.common.arrays import places_in_runs
 from flatstar.llm.common.boosting import BoostedTrees, fit_trees
 from flatstar.llm.common.frames import bounded_sample
-from flatstar.llm.common.words import map_texts, text_slices
+from flatstar.llm.common.words import map_batches, map_texts, text_slices
 from flatstar.llm.pages.dom import parse_pages
 from flatstar.llm.pages.features import node_features, subtree_sums
 from flatstar.sources.scratch import cached
@@ -33,7 +33,7 @@ def fit_page_model(labelled: DataFrame, sample_rows: int = 50_000) -> BoostedTre
     At most `sample_rows` of their nodes are used. Rows with a null are ignored; if none is left, an error is raised.
     """
     pages = labelled.select(F.col("page_id").cast("bigint"), "html", "text").dropna()
-    with cached(pages.mapInArrow(_examples, EXAMPLES)) as examples:
+    with cached(map_batches(pages, _examples, EXAMPLES)) as examples:
         table = bounded_sample(examples, F.struct("page_id", "node"), sample_rows).toArrow()
     if not len(table):
         raise ValueError("there are no labelled pages to learn from")

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.llm.common.frames import broadcast_if_small, share
-from flatstar.llm.common.words import text_slices
+from flatstar.llm.common.words import map_batches, text_slices
 from flatstar.llm.tokens.encoding import PieceEncoder
 from flatstar.llm.tokens.segment_tree import LEAF_PIECES, Edit, SegmentTree
 
 FIGURES = ("tokens_before", "n_tokens", "edits_applied", "edits_refused", "chars_reencoded")
 COUNTS = ", ".join(["doc_id long", *(f"{name} long" for name in FIGURES), "text string", "tree binary"])
-ENCODE_SLICE_BYTES = 4 << 20
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, edits: DataFrame | None = None) -> DataFrame:
@@ -54,10 +53,10 @@ def _count(rows: DataFrame, tokenizer: str, edits: DataFrame | None) -> DataFram
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch["text"], ENCODE_SLICE_BYTES):
+            for part, texts in text_slices(batch["text"]):
                 yield _count_slice(batch[part], texts, encoder.value)
 
-    return rows.mapInArrow(count_partition, COUNTS)
+    return map_batches(rows, count_partition, COUNTS)
 
 
 def _count_slice(rows: pa.RecordBatch, texts: pa.Array, encoder: PieceEncoder) -> pa.RecordBatch:

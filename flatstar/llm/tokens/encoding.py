@@ -20,7 +20,7 @@ from flatstar.llm.common.arrays import offsets_of, slices_of
 
 # Whether a place is a cut depends on no more than this many characters on either side.
 CUT_CONTEXT = 2
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 40 << 20
 ENCODE_BYTES = 64 << 10
 PROBE = "It's 12 o'clock,  isn't it?\nYes: naïve Ωμέγα café... \n\n done.\nx"
 
@@ -129,6 +129,8 @@ class PieceEncoder:
         slots[slots < 0] = len(self._pieces) + np.arange(len(unseen))
         self._ids = pa.concat_arrays([self._ids, self.encode_each(unseen)])
         self._pieces = pa.concat_arrays([self._pieces, unseen])
+        # Arrow's allocator would keep the outgrown copies, which are too small to be used again.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(slots)
 
     def _forget(self) -> None:

@@ -17,17 +17,17 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.llm.common.arrays import offsets_of, positions_within, run_starts
 from flatstar.llm.common.frames import share
-from flatstar.llm.common.words import text_slices
+from flatstar.llm.common.words import map_batches, text_slices
 from flatstar.llm.tokens.encoding import PieceEncoder
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*\s*$|\n\s*$"
-ENCODE_SLICE_BYTES = 4 << 20
+TASK_BYTES = 32 << 20
 SAMPLES_PER_SHARD = 8
 MAX_SHARDS = 100_000
 SEQUENCES_PER_SHARD = 1 << 40
@@ -66,13 +66,13 @@ def pack_sequences(documents: DataFrame, tokenizer: str, packing: Packing) -> Da
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in groupby(_split_by_shard(batches), key=lambda part: part["shard"][0].as_py()):
             first_sequence = shard * SEQUENCES_PER_SHARD
-            for stretch in _stretches(parts, 3 * packing.shard_bytes):
+            for stretch in _stretches(parts, 2 * packing.shard_bytes):
                 pieces = _pack_stretch(stretch, encoder.value, packing, first_sequence)
                 first_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    sharded = texts.withColumn("shard", _shard(texts, packing.shard_bytes)).repartition("shard")
-    return sharded.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, PIECES)
+    sharded = _sharded(texts, packing.shard_bytes)
+    return map_batches(sharded.sortWithinPartitions("doc_id", "text"), pack_partition, PIECES)
 
 
 def best_cuts(positions: list[int], penalties: list[int], length: int) -> list[int]:
@@ -98,13 +98,16 @@ def best_cuts(positions: list[int], penalties: list[int], length: int) -> list[i
     return [positions[index] for index in reversed(chosen)]
 
 
-def _shard(texts: DataFrame, shard_bytes: int) -> Column:
-    """Ranges of `doc_id` of about equal bytes. Unlike Spark's range partitioning, they are the same in every run."""
+def _sharded(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add `shard`, a range of `doc_id` of about the given bytes, and deal the shards out to tasks in turn.
+
+    Unlike those of Spark's range partitioning, the ranges are the same in every run.
+    """
     size = F.octet_length("text") + 1
     total = texts.agg(F.sum(size)).first()[0] or 0
     shards = min(math.ceil(total / shard_bytes), MAX_SHARDS)
     if shards <= 1:
-        return F.lit(0).cast("bigint")
+        return texts.withColumn("shard", F.lit(0)).repartition(1)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     drawn = texts.where(draw < size * (shards * SAMPLES_PER_SHARD / total)).select("doc_id").dropna().distinct()
     first_ids = np.sort(drawn.toArrow()["doc_id"].to_numpy())[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]
@@ -112,7 +115,9 @@ def _shard(texts: DataFrame, shard_bytes: int) -> Column:
     def shard_of(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(first_ids, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), side="right"))
 
-    return F.arrow_udf(shard_of, "bigint")("doc_id")
+    tasks = min(shards, max(texts.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES))
+    numbered = texts.withColumn("shard", F.arrow_udf(shard_of, "bigint")("doc_id").cast("int"))
+    return numbered.repartitionById(tasks, "shard")
 
 
 def _split_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +170,7 @@ def _pack_stretch(rows: pa.RecordBatch, encoder: PieceEncoder, packing: Packing,
 def _token_stream(texts: pa.Array, encoder: PieceEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids end to end, the number that each document has, and the places where a sentence ends inside one."""
     ids, doc_tokens, sentence_ends = [], [], []
-    for _, part in text_slices(texts, ENCODE_SLICE_BYTES):
+    for _, part in text_slices(texts):
         encoded = encoder.encode(part)
         before = encoded.tokens_before()
         text_bounds = before[encoded.text_starts]

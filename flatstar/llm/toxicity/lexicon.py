@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.llm.common.arrays import distinct_pairs, offsets_of, places_in_runs
-from flatstar.llm.common.words import NON_LETTER, map_texts, split_words, text_slices
+from flatstar.llm.common.words import NON_LETTER, map_batches, map_texts, split_words, text_slices
 
 STEM = "*"
 STEM_LENGTHS = range(3, 9)
 LONGEST_TERM = 40
-COUNT_SLICE_BYTES = 8 << 20
+COUNT_SLICE_BYTES = 4 << 20
 LEAST_TOXIC_USES = 3
 LEAST_PRECISION = 0.6
 CREDITS_PER_DOCUMENT = 4
@@ -71,7 +71,7 @@ def mine_lexicon(labelled: DataFrame, max_terms: int) -> Lexicon:
 def _candidates(labelled: DataFrame, max_terms: int) -> dict[str, int]:
     """The most surely toxic terms, best first, with their clean uses. A use is a distinct word of a document."""
     sums = F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")
-    counts = labelled.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, uses long")
+    counts = map_batches(labelled.select("text", "toxic"), _count_words, "word string, toxic long, uses long")
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM))) for n in STEM_LENGTHS)
     forms = F.array(F.when(F.length("word") <= LONGEST_TERM, F.col("word")), *stems)
     terms = counts.groupBy("word").agg(*sums).withColumn("term", F.explode(forms)).where(F.col("term").isNotNull())

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from flatstar.llm.common.boosting import fit_trees
 from flatstar.llm.common.frames import Lookup, bounded_sample
 from flatstar.llm.common.logistic import SparseMatrix, fit_logistic, sigmoid
-from flatstar.llm.common.words import WHITE_SPACE, split_words, text_slices
+from flatstar.llm.common.words import BATCH_BYTES, WHITE_SPACE, map_batches, split_words, text_slices
 
 
 @settings(deadline=None, database=None)
@@ -27,6 +27,12 @@ def test_slices_hold_every_text_whole():
     assert slices == [["ab", "", "c" * 9], ["d"], ["e"]]
 
 
+def test_batches_of_long_texts_are_bounded_by_bytes(spark):
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = map_batches(texts, lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n long")
+    assert max(sizes.collect()).n < 1.1 * BATCH_BYTES
+
+
 def test_logistic_regression_recovers_the_weights_behind_soft_labels():
     features = np.random.default_rng(0).normal(size=(500, 4))
     weights = np.array([2.0, -1.0, 0.0, 0.5])

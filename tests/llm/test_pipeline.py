@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from flatstar.sources.scratch import materialize
-from tests.llm.corpus import prose, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
 PLANTED = {
     9001: f"{prose(200, 1)} you stupid worthless idiot, pathetic scum",
@@ -24,7 +24,7 @@ ODD_ROWS = [
     (1, None, None, None, None),
     (2, "", "en", "b", 0),
     *[(3, "lo mi", None, "c", 5)] * 2,
-    (4, prose(200_000, 5), "en", None, None),
+    (4, ODD_TEXTS[-1], "en", None, None),
 ]
 
 
@@ -63,13 +63,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path
         ("packing", [None, 1, 2, 3, 3, 4]),
     ],
 )
-def test_a_stage_on_odd_rows_clashing_columns_and_no_rows(spark, small_dir, name, kept):
+def test_a_stage_on_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, name, kept):
+    pd.DataFrame({"doc_id": [3, 99], "toxic": [0, 1]}).to_parquet(tmp_path / "labels.parquet")
     stage = dict(corpus_pipeline.STAGES)[name]
     odd = with_clashing_columns(table(spark, ODD_ROWS, SCHEMA), "toxic", "class_id", "spans", "path", "shard")
-    result = stage(spark, odd, small_dir)
+    result = stage(spark, odd, tmp_path)
     if name == "packing":
         result = result.where("start = 0")
     else:
         assert result.dtypes == odd.dtypes
     assert [doc_id for (doc_id,) in result.select("doc_id").orderBy("doc_id").collect()] == kept
-    assert stage(spark, table(spark, [], SCHEMA), small_dir).isEmpty()
+    assert stage(spark, table(spark, [], SCHEMA), tmp_path).isEmpty()
