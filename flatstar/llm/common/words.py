@@ -57,10 +57,10 @@ def split_words(texts: pa.Array, separator: str) -> Words:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about `limit` bytes, with their place in the batch. Null becomes the empty text."""
+    # A worker lives on from job to job. Unlike Arrow's own allocator, the system's can hand all it has freed back.
+    pa.set_memory_pool(pa.system_memory_pool())
     for rows in slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
         yield rows, texts[rows].fill_null("")
-    # A worker lives on from job to job, and its allocators would keep the most that any of them ever needed.
-    pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 

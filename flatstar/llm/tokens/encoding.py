@@ -84,6 +84,8 @@ class PieceEncoder:
     """A tokenizer with a bounded memory of the pieces it has seen. Special tokens' strings are ordinary text."""
 
     def __init__(self, definition: str):
+        # A task has one core. More threads would each keep a cache and a heap for the rest of the worker's life.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
@@ -129,7 +131,7 @@ class PieceEncoder:
         slots[slots < 0] = len(self._pieces) + np.arange(len(unseen))
         self._ids = pa.concat_arrays([self._ids, self.encode_each(unseen)])
         self._pieces = pa.concat_arrays([self._pieces, unseen])
-        # Arrow's allocator would keep the outgrown copies, which are too small to be used again.
+        # The allocator would keep the outgrown copies, which are too small to be used again.
         pa.default_memory_pool().release_unused()
         return self._ids.take(slots)
 
