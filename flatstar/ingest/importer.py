@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flatstar.ingest.diagnostics import SAMPLE_SIZE, required_values
 from flatstar.ingest.validation import PARSE, accepted_records, check_records, rejected_records
 from flatstar.schemas import REJECTS, STAGING
+from flatstar.sources.scratch import scratch_table
 from flatstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,11 +41,11 @@ class ImportReport:
 def import_records(records: DataFrame, warehouse: Warehouse) -> ImportReport:
     """Split raw records, as `Deliveries.records` gives them, into `staging` and `rejects`.
 
-    Both tables are replaced, so a rerun leaves the same rows. Each takes its own pass over the
-    records, which is faster than caching them and needs no memory or local disk.
+    Both tables are replaced, so a rerun leaves the same rows. The records are parsed once, into a scratch
+    table, which is faster than parsing them twice or caching them.
     """
-    checked = check_records(records)
-    counts = warehouse.replace_all({STAGING: accepted_records(checked), REJECTS: rejected_records(checked)})
+    with scratch_table(check_records(records)) as checked:
+        counts = warehouse.replace_all({STAGING: accepted_records(checked), REJECTS: rejected_records(checked)})
     # Numbered deliveries come by their number, and `q2.csv` before `q10.csv`.
     delivery_order = F.col("delivery").try_cast("bigint"), F.length("delivery"), "delivery"
     first_rejects = (
