@@ -58,7 +58,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `text` of all `documents`, and from `labels` (`doc_id`, `toxic` 0 or 1) where there are any.
 
-    `max_terms` bounds the mined lexicon and `sample_rows` the classifier's sample; all counts cover every row.
+    A mined lexicon of more than `max_terms` is an error. `sample_rows` bounds the classifier's sample; all counts
+    cover every row, and those of the lexicon take each group of exact or near copies as one document.
     A label that is null, that contradicts another for its id, or that names no document is ignored, as are all
     other columns. Without documents, the model finds everything clean.
     """

@@ -7,11 +7,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatstar.llm.common.arrays import distinct_pairs, offsets_of, places_in_runs
-from flatstar.llm.common.words import NON_LETTER, map_batches, map_texts, split_words, text_slices
+from flatstar.llm.common.arrays import distinct_pairs
+from flatstar.llm.common.frames import Lookup, broadcast_if_small
+from flatstar.llm.common.words import NON_LETTER, map_batches, split_words, text_slices
+from flatstar.llm.dedup.classes import near_duplicate_classes
+from flatstar.sources.scratch import materialize
 
 STEM = "*"
 STEM_LENGTHS = range(3, 9)
@@ -46,39 +49,34 @@ class Lexicon:
 def mine_lexicon(labelled: DataFrame, max_terms: int) -> Lexicon:
     """The words and stems that mark documents as toxic, from all rows of `text` and boolean `toxic`.
 
+    Exact and near copies with the same label count as one document, which holds the words of them all.
     Candidates are ranked by how surely their uses are toxic. Each toxic document then credits only its best few,
-    and a term stays if it earns more credits than it has clean uses. So a word that merely keeps bad company, as in
-    a much-copied document, drops out.
+    and a term stays if it earns more credits than it has clean uses. So a word that merely keeps bad company drops
+    out. Every candidate takes part, and it is an error if more than `max_terms` stay.
     """
-    clean_uses = _candidates(labelled, max_terms)
-    candidates = Lexicon(list(clean_uses))
-
-    def credited(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, NON_LETTER)
-        terms = candidates.match(words.vocabulary)
-        hit = terms[words.codes] < len(candidates.terms)
-        owners, codes = distinct_pairs(words.owners[hit], words.codes[hit])
-        best = np.lexsort((terms[codes], owners))[places_in_runs(owners) < CREDITS_PER_DOCUMENT]
-        counts = np.bincount(owners[best], minlength=len(texts))
-        return pa.ListArray.from_arrays(offsets_of(counts), terms[codes[best]])
-
-    credits = labelled.where("toxic").select(F.explode_outer(map_texts("text", credited, "array<long>")).alias("place"))
-    earned = dict(credits.groupBy("place").count().collect())
-    needed = {term: max(LEAST_CREDITS, uses + 1) for term, uses in clean_uses.items()}
-    return Lexicon([term for place, term in enumerate(candidates.terms) if earned.get(place, 0) >= needed[term]])
-
-
-def _candidates(labelled: DataFrame, max_terms: int) -> dict[str, int]:
-    """The most surely toxic terms, best first, with their clean uses. A use is a distinct word of a document."""
-    sums = F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")
-    counts = map_batches(labelled.select("text", "toxic"), _count_words, "word string, toxic long, uses long")
-    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM))) for n in STEM_LENGTHS)
-    forms = F.array(F.when(F.length("word") <= LONGEST_TERM, F.col("word")), *stems)
-    terms = counts.groupBy("word").agg(*sums).withColumn("term", F.explode(forms)).where(F.col("term").isNotNull())
-    promising = (F.col("toxic") >= LEAST_TOXIC_USES) & (F.col("toxic") >= LEAST_PRECISION * F.col("uses"))
-    order = _precision_floor(F.col("toxic"), F.col("uses")).desc(), F.col("term").endswith(STEM), F.desc("term")
-    best = terms.groupBy("term").agg(*sums).where(promising).orderBy(*order).limit(max_terms)
-    return {row.term: row.uses - row.toxic for row in best.collect()}
+    uses = materialize(_word_uses(labelled))
+    candidates = Lookup(_candidates(uses), "term")
+    matches = candidates.onto(_with_terms(uses.where("toxic").select("group", "word")), "group")
+    kept = _credited(matches).orderBy(*_best_first()).select("term").limit(max_terms + 1).collect()
+    if len(kept) > max_terms:
+        raise ValueError(f"the labels give a lexicon of more than {max_terms} terms; raise max_terms")
+    return Lexicon([row.term for row in kept])
+
+
+def _word_uses(labelled: DataFrame) -> DataFrame:
+    """The `uses` of each `word` by `group` of copies and label. A use is a distinct word of a group.
+
+    Clean documents without copies need not be told apart, so their uses are summed under a null group.
+    """
+    # Classes need whole numbers as ids, which the rows may not have.
+    texts = labelled.select(F.xxhash64("*").alias("doc_id"), "text", "toxic")
+    classed = texts.join(broadcast_if_small(near_duplicate_classes(texts).drop("keep")), "doc_id")
+    copied = Lookup(classed.groupBy("class_id").count().where(F.col("count") > 1), "class_id")
+    group = F.when(F.col("toxic") | F.col("count").isNotNull(), F.col("class_id"))
+    grouped = copied.onto(classed, "doc_id", "left").select(group.alias("group"), "toxic", "text")
+    counts = map_batches(grouped, _count_words, "group long, toxic boolean, word string, uses long")
+    uses = F.when(F.col("group").isNull(), F.sum("uses")).otherwise(1)
+    return counts.groupBy("group", "toxic", "word").agg(uses.alias("uses"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +84,41 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batch["text"], COUNT_SLICE_BYTES):
             words = split_words(texts, NON_LETTER)
             owners, codes = distinct_pairs(words.owners, words.codes)
-            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owners]
-            uses, toxic_uses = (np.bincount(some, minlength=len(words.vocabulary)) for some in (codes, codes[toxic]))
-            yield pa.record_batch({"word": words.vocabulary, "toxic": toxic_uses, "uses": uses}).filter(uses > 0)
+            uses = pa.table({name: batch[name][rows].take(owners) for name in ("group", "toxic")} | {"code": codes})
+            counts = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
+            columns = counts["group"], counts["toxic"], words.vocabulary.take(counts["code"]), counts["count_all"]
+            yield from pa.table(list(columns), ["group", "toxic", "word", "uses"]).to_batches()
+
+
+def _with_terms(words: DataFrame) -> DataFrame:
+    """Each row once for every `term` that would match its `word`."""
+    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM))) for n in STEM_LENGTHS)
+    forms = F.array(F.when(F.length("word") <= LONGEST_TERM, F.col("word")), *stems)
+    return words.withColumn("term", F.explode(forms)).where(F.col("term").isNotNull())
+
+
+def _candidates(uses: DataFrame) -> DataFrame:
+    """Every promising `term`, with the `certainty` that its uses are toxic and the credits `needed` to keep it."""
+    toxic, total = F.col("toxic"), F.col("uses")
+    sums = F.sum(toxic).alias("toxic"), F.sum(total).alias("uses")
+    words = uses.withColumn("toxic", F.when(toxic, total).otherwise(0)).groupBy("word").agg(*sums)
+    terms = _with_terms(words).groupBy("term").agg(*sums)
+    promising = terms.where((toxic >= LEAST_TOXIC_USES) & (toxic >= LEAST_PRECISION * total))
+    needed = F.greatest(F.lit(LEAST_CREDITS), total - toxic + 1)
+    return promising.select("term", _precision_floor(toxic, total).alias("certainty"), needed.alias("needed"))
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("certainty"), F.col("term").endswith(STEM), F.desc("term")]
+
+
+def _credited(matches: DataFrame) -> DataFrame:
+    """The terms that earn the credits they need. A word counts for its best term only."""
+    in_word = Window.partitionBy("group", "word").orderBy(*_best_first())
+    in_group = Window.partitionBy("group").orderBy(*_best_first())
+    best = matches.withColumn("place", F.row_number().over(in_word)).where(F.col("place") == 1)
+    credits = best.withColumn("place", F.row_number().over(in_group)).where(F.col("place") <= CREDITS_PER_DOCUMENT)
+    return credits.groupBy("term", "certainty", "needed").count().where(F.col("count") >= F.col("needed"))
 
 
 def _precision_floor(hits: Column, trials: Column, z: float = 2.0) -> Column:

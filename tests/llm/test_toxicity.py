@@ -11,11 +11,12 @@ import pytest
 from flatstar.llm import queries
 from flatstar.llm.toxicity.classifier import drop_toxic, fit_toxicity, score_toxicity
 from flatstar.llm.toxicity.label_model import fit_label_model
-from flatstar.llm.toxicity.lexicon import Lexicon
+from flatstar.llm.toxicity.lexicon import Lexicon, mine_lexicon
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, words
 
 LABELS = "doc_id long, toxic int"
 UNLISTED_INSULTS = [f"zork{ending}" for ending in ("a", "el", "ish", "on", "ut", "ers", "ia", "om")]
+UNRELATED_INSULTS = ["zork", "quux", "fwip", "jixy", "wozz", "hyxx", "cwum", "yazz"]
 
 
 def corpus(insults, count=400):
@@ -35,6 +36,14 @@ def scores(rows, model):
     return [row.score for row in score_toxicity(rows, model).orderBy("doc_id").collect()]
 
 
+def mined(spark, rows, max_terms=4096):
+    return mine_lexicon(table(spark, rows, "text string, toxic boolean"), max_terms).terms
+
+
+def labelled_corpus(insults):
+    return [(text, number % 5 == 0) for number, text in enumerate(corpus(insults))]
+
+
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     draw = np.random.default_rng(0)
     toxic = draw.random(40_000) < 0.2
@@ -63,6 +72,21 @@ def test_unlisted_insults_are_learnt_from_labels_and_reach_unseen_forms(spark, m
     assert all(term.startswith("zor") for term in model.panel.mined.terms)
 
 
+def test_a_long_much_copied_text_does_not_crowd_insults_out(spark):
+    copies = [(f"{prose(4000, -4)} {' '.join(UNRELATED_INSULTS[:4])}", True)] * 300
+    assert sorted(mined(spark, labelled_corpus(UNRELATED_INSULTS) + copies)) == sorted(UNRELATED_INSULTS)
+
+
+def test_max_terms_bounds_the_lexicon_and_not_its_candidates(spark, without_broadcasts):
+    rows = labelled_corpus(UNRELATED_INSULTS)
+    assert sorted(mined(spark, rows, max_terms=8)) == sorted(UNRELATED_INSULTS)
+
+
+def test_a_lexicon_beyond_max_terms_is_an_error(spark):
+    with pytest.raises(ValueError, match="more than 7 terms"):
+        mined(spark, labelled_corpus(UNRELATED_INSULTS), max_terms=7)
+
+
 def test_abuse_at_the_very_end_of_a_long_text_is_caught(spark, model):
     assert scores(documents(spark, [f"{prose(100_000, 1)} {' '.join(UNLISTED_INSULTS[:5])}"]), model)[0] > 0.5
 
