@@ -50,14 +50,17 @@ def mine_lexicon(labelled: DataFrame, max_terms: int) -> Lexicon:
     """The words and stems that mark documents as toxic, from all rows of `text` and boolean `toxic`.
 
     Exact and near copies with the same label count as one document, which holds the words of them all.
-    Candidates are ranked by how surely their uses are toxic. Each toxic document then credits only its best few,
-    and a term stays if it earns more credits than it has clean uses. So a word that merely keeps bad company drops
-    out. Every candidate takes part, and it is an error if more than `max_terms` stay.
+    Candidates are ranked by how surely their uses are toxic, and take their turns in that order. Each toxic document
+    has a few credits, and gives one for each word that a term is the first to match. A term stays if it earns more
+    credits than it has clean uses; otherwise its words and credits pass to the terms after it. So a word that merely
+    keeps bad company drops out, and takes no other with it. It is an error if more than `max_terms` stay.
     """
     uses = materialize(_word_uses(labelled))
-    candidates = Lookup(_candidates(uses), "term")
-    matches = candidates.onto(_with_terms(uses.where("toxic").select("group", "word")), "group")
-    kept = _credited(matches).orderBy(*_best_first()).select("term").limit(max_terms + 1).collect()
+    terms = Lookup(_candidates(uses).withColumn("kept", F.lit(False)), "term")
+    matches = materialize(terms.onto(_with_terms(uses.where("toxic")), "group").select("group", "word", "term"))
+    while not terms.table.where(~F.col("kept")).isEmpty():
+        terms = Lookup(_credit_pass(terms.onto(matches, "group")), "term")
+    kept = terms.table.orderBy(*_best_first()).select("term").limit(max_terms + 1).collect()
     if len(kept) > max_terms:
         raise ValueError(f"the labels give a lexicon of more than {max_terms} terms; raise max_terms")
     return Lexicon([row.term for row in kept])
@@ -112,13 +115,29 @@ def _best_first() -> list[Column]:
     return [F.desc("certainty"), F.col("term").endswith(STEM), F.desc("term")]
 
 
-def _credited(matches: DataFrame) -> DataFrame:
-    """The terms that earn the credits they need. A word counts for its best term only."""
-    in_word = Window.partitionBy("group", "word").orderBy(*_best_first())
-    in_group = Window.partitionBy("group").orderBy(*_best_first())
-    best = matches.withColumn("place", F.row_number().over(in_word)).where(F.col("place") == 1)
-    credits = best.withColumn("place", F.row_number().over(in_group)).where(F.col("place") <= CREDITS_PER_DOCUMENT)
-    return credits.groupBy("term", "certainty", "needed").count().where(F.col("count") >= F.col("needed"))
+def _credit_pass(matches: DataFrame) -> DataFrame:
+    """The terms that can still earn the credits they need, `kept` if they are sure to.
+
+    A term earns least if all better ones stay, and most if only the kept ones do. For the best undecided term
+    these are the same, so every pass decides at least that one, and the outcome is that of taking turns.
+    """
+    in_word, in_group = (
+        Window.partitionBy(*keys).orderBy(*_best_first()).rowsBetween(Window.unboundedPreceding, -1)
+        for keys in (["group", "word"], ["group"])
+    )
+
+    def credits(words: Column, taken: Column) -> Column:
+        left = CREDITS_PER_DOCUMENT - F.coalesce(F.sum(taken).over(in_group), F.lit(0))
+        return F.greatest(F.least(words, left), F.lit(0))
+
+    term, first, free = ("term", "certainty", "needed"), F.col("first"), F.col("free")
+    claims = {"first": F.count("*").over(in_word) == 0, "free": F.count_if("kept").over(in_word) == 0}
+    by_term = matches.repartition("group").withColumns(claims).groupBy("group", "kept", *term)
+    words = by_term.agg(F.count_if(first).alias("first"), F.count_if(free).alias("free"))
+    bounds = words.withColumns({"least": credits(first, first), "most": credits(free, F.when(F.col("kept"), free))})
+    earned = bounds.groupBy(*term).agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
+    needed = F.col("needed")
+    return earned.where(F.col("most") >= needed).select(*term, (F.col("least") >= needed).alias("kept"))
 
 
 def _precision_floor(hits: Column, trials: Column, z: float = 2.0) -> Column:

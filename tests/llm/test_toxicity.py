@@ -87,6 +87,22 @@ def test_a_lexicon_beyond_max_terms_is_an_error(spark):
         mined(spark, labelled_corpus(UNRELATED_INSULTS), max_terms=7)
 
 
+def test_the_credits_of_rejected_terms_pass_on(spark):
+    # Two sets of harmless words outrank the rare insult and take its credits in turn; it has only one to itself.
+    insults, company = " ".join(UNRELATED_INSULTS[:4]), "ab ac ad af ob oc od of"
+    toxic = [f"{insults} {company}"] * 40 + [f"yazz {company}"] * 3 + ["yazz"]
+    rows = [(text, True) for text in toxic] + [(company, False)] * 5
+    # The numbers keep the texts from being copies, and add no word.
+    numbered = [(text.replace(" ", f" {number} "), label) for number, (text, label) in enumerate(rows)]
+    assert sorted(mined(spark, numbered)) == sorted([*UNRELATED_INSULTS[:4], "yazz"])
+
+
+def test_thousands_of_exact_and_near_copies_count_once(spark):
+    text = f"{prose(100, -5)} {UNRELATED_INSULTS[0]}"
+    copies = [(text, True)] * 2000 + [(f"{text} {number}", True) for number in range(2000)]
+    assert sorted(mined(spark, labelled_corpus(UNRELATED_INSULTS) + copies)) == sorted(UNRELATED_INSULTS)
+
+
 def test_abuse_at_the_very_end_of_a_long_text_is_caught(spark, model):
     assert scores(documents(spark, [f"{prose(100_000, 1)} {' '.join(UNLISTED_INSULTS[:5])}"]), model)[0] > 0.5
 
