@@ -50,6 +50,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains, languages and sources that exceed their target weight. No document is read twice.
 
+    The budget is the tokens that lie within their targets, and at least 75% of all. So a balanced corpus stays
+    whole, and a lopsided one loses up to a quarter of its tokens.
+
     Null and empty texts go. A null language or source is one of its own, and repeated rows stay or go together.
     Extra columns named like `ADDED_COLUMNS` are dropped.
     """

@@ -34,6 +34,8 @@ class Recipe:
     `weights` maps the path of a node to its weight among its siblings, as in `{("web",): 3, (ANY, "en"): 2}`.
     The path with the fewest `ANY` wins, a node that no path names weighs 1, and weight 0 shuts a subtree out.
     The budget is `tokens`, or else `share` times the corpus. No leaf is read more than `max_epochs` times.
+    `keep_balanced` raises the budget to the tokens that lie within their leaves' target shares of the corpus, if
+    those are more. So a corpus that already meets its weights stays whole.
     """
 
     weights: Mapping[tuple[str | None, ...], float] = field(default_factory=dict)
@@ -41,6 +43,7 @@ class Recipe:
     share: float = 1.0
     max_epochs: float = 1.0
     seed: int = 0
+    keep_balanced: bool = False
 
     def __post_init__(self) -> None:
         if min(self.tokens or 0, self.share, self.max_epochs, *self.weights.values()) < 0:
@@ -86,6 +89,8 @@ def leaf_quotas(leaves: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
     admitted = all_of(_weight(recipe, level) > 0 for level in range(1, depth + 1))
     usable = leaves.where(admitted).withColumn("capacity", F.floor(F.col("supply") * float(recipe.max_epochs)))
     budget = recipe.share * leaves.agg(sum_or_zero("supply")).first()[0] if recipe.tokens is None else recipe.tokens
+    if recipe.keep_balanced:
+        budget = max(budget, _tokens_within_targets(usable, depth, recipe))
 
     def nodes_at(level: int) -> DataFrame:
         nodes = usable.groupBy(F.slice("path", 1, level).alias("path")).agg(F.sum("capacity").alias("capacity"))
@@ -97,6 +102,18 @@ def leaf_quotas(leaves: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
     return leaves.join(quotas.select("path", F.round("quota").cast("bigint").alias("leaf_quota")), "path")
 
 
+def _tokens_within_targets(leaves: DataFrame, depth: int, recipe: Recipe) -> float:
+    """The whole supply, less what each leaf holds beyond the share that the weights along its path give it."""
+    targets = leaves.agg(F.sum("supply").alias("target")).withColumn("path", F.array().cast("array<string>"))
+    for level in range(1, depth + 1):
+        nodes = leaves.select(F.slice("path", 1, level).alias("path"), F.slice("path", 1, level - 1).alias("parent"))
+        children = nodes.distinct().join(targets.withColumnRenamed("path", "parent"), "parent")
+        weight = _weight(recipe, level)
+        target = F.col("target") * weight / F.sum(weight).over(Window.partitionBy("parent"))
+        targets = children.select("path", target.alias("target"))
+    return leaves.join(targets, "path").agg(F.sum(F.least("supply", "target"))).first()[0] or 0
+
+
 def _weight(recipe: Recipe, level: int) -> Column:
     weight = F.lit(1.0)
     named = (path for path in recipe.weights if len(path) == level)

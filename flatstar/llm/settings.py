@@ -15,8 +15,9 @@ PACKING = Packing(end_id=2, length=4096)
 # Target weights by domain, then by language. All sources weigh the same, so none can dominate by its size.
 MIX_WEIGHTS = {("articles",): 5, ("long_form",): 3, ("short_form",): 2, (ANY, "en"): 3}
 TRAINING_MIX = Recipe(MIX_WEIGHTS, share=1.0, max_epochs=2, seed=1)
-# Without repeats, a mix can approach its weights only by leaving some of the corpus out.
-SINGLE_EPOCH_MIX = Recipe(MIX_WEIGHTS, share=0.75, max_epochs=1, seed=1)
+# Without repeats, a mix can approach its weights only by leaving some of the corpus out: as many tokens as exceed
+# their targets, and a quarter at most.
+SINGLE_EPOCH_MIX = Recipe(MIX_WEIGHTS, share=0.75, max_epochs=1, seed=1, keep_balanced=True)
 
 
 def mix_levels() -> dict[str, Column]:

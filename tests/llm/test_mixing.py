@@ -35,6 +35,19 @@ def test_budgets_flow_down_the_tree(spark, recipe, expected):
     assert quotas(spark, recipe) == expected
 
 
+@pytest.mark.parametrize(
+    ("supply", "expected"),
+    [
+        pytest.param([300, 300, 200, 400], [300, 300, 200, 400], id="a balanced corpus stays whole"),
+        pytest.param([270, 270, 180, 480], [270, 270, 180, 400], id="only the excess goes"),
+        pytest.param([30, 30, 20, 1120], [30, 30, 20, 820], id="the share is the least that stays"),
+    ],
+)
+def test_a_budget_rises_to_the_tokens_within_their_targets(spark, supply, expected):
+    recipe = Recipe({("web",): 2, (ANY, "en"): 3}, share=0.75, keep_balanced=True)
+    assert quotas(spark, recipe, dict(zip(SUPPLY, supply))) == expected
+
+
 def read_in_order(rows, quota, seed):
     """The (doc_id, epoch) that a leaf yields until its quota is filled."""
     for epoch in range(10):

@@ -53,6 +53,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path
     assert set(pieces.doc_id) == set(mixed.index) and pieces.groupby("sequence_id").length.sum().max() <= 4096
 
 
+def test_mixing_keeps_a_corpus_at_its_target_weights_whole(spark, tmp_path):
+    rows = [(number, "lo mi ta", "en" if number % 4 else "fr", "a", 8) for number in range(400)]
+    assert corpus_pipeline.mix(spark, table(spark, rows, SCHEMA), tmp_path).count() == 400
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
