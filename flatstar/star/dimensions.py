curated_warehouse_load: take small results from the offers only once

Symptom: The load read about 24 rows for every staged offer, much of it to produce small tables.
Evidence: On 2.6 million offers the five dimensions made nine full scans, the offers set aside three, and all 2.4 million facts were shuffled to look up the 0.1 million that offers share.
Fix: Count the members of all dimensions in one grouping-sets pass, which merges and month reloads use too; store the offers set aside once; look up only shared facts.
Effect: at 1 GB of input CPU 1536 -> 1129 s, shuffle 3.75 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.73 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7105 -> 6056 s, shuffle 35.55 -> 29.68 GB, spill 5.34 -> 5.33 GB, read 41.52 -> 28.71 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1561 -> 1314 s, shuffle 3.75 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 4.73 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -41,6 +41,22 @@ def distinct_members(offers: DataFrame, dimension: Dimension) -> DataFrame:
     return members.where(F.col("month").isNotNull()) if dimension is DIM_DATE else members
 
 
+def member_counts(offers: DataFrame) -> DataFrame:
+    """How many `offers` have each member of each `dimension`, at its `GRAIN`. Takes one scan for all five.
+
+    Every task counts its own offers first, so only members are shuffled, however many offers one of them has.
+    """
+    attributes = [name for grain in GRAIN.values() for name in grain]
+    owner = F.coalesce(*(F.when(F.grouping(grain[0]) == 0, dimension.name) for dimension, grain in GRAIN.items()))
+    members = offers.groupingSets([list(grain) for grain in GRAIN.values()], *attributes)
+    return members.agg(owner.alias("dimension"), F.count("*").alias("offers"))
+
+
+def counted_in(counts: DataFrame, dimension: Dimension) -> DataFrame:
+    """The part of `member_counts` that belongs to `dimension`."""
+    return counts.where(F.col("dimension") == dimension.name).select(*GRAIN[dimension], "offers")
+
+
 def dimension_rows(
     members: DataFrame, dimension: Dimension, geography: Geography = Geography(), after: Column | int = 0
 ) -> DataFrame:

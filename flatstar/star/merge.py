@@ -23,9 +23,9 @@ from flatstar.schemas import (
     Dimension,
 )
 from flatstar.session import run_together
-from flatstar.sources.scratch import materialize
+from flatstar.sources.scratch import materialize, scratch_table
 from flatstar.sources.warehouse import Warehouse
-from flatstar.star.dimensions import GRAIN, Geography
+from flatstar.star.dimensions import GRAIN, Geography, counted_in, member_counts
 from flatstar.star.load import store_key_limits
 from flatstar.star.model import Star
 from flatstar.star.offers import dated_offers
@@ -113,12 +113,13 @@ def extend_dimensions(
 ) -> None:
     """Append one member for every new identity that `offers` bring, with keys beyond those in `above`."""
 
-    def extend(dimension: Dimension) -> None:
-        members = _one_member_per_identity(offers, dimension)
+    def extend(counts: DataFrame, dimension: Dimension) -> None:
+        members = _one_member_per_identity(counted_in(counts, dimension), dimension)
         floor = (above or {}).get(dimension.key) or 0
         append_members(warehouse, dimension, members, dimension.identity, geography, floor)
 
-    run_together(warehouse.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
+    with scratch_table(member_counts(offers)) as counts:
+        run_together(warehouse.spark, [partial(extend, counts, dimension) for dimension in DIMENSIONS])
 
 
 def with_keys(offers: DataFrame, star: Star) -> DataFrame:
@@ -155,15 +156,16 @@ def _make_room(warehouse: Warehouse, offers: DataFrame) -> list[int]:
     return run_together(warehouse.spark, [partial(delivered_months, offers), extend])[0]
 
 
-def _one_member_per_identity(offers: DataFrame, dimension: Dimension) -> DataFrame:
+def _one_member_per_identity(variants: DataFrame, dimension: Dimension) -> DataFrame:
     """A month gets its full name, and a town the position and population that most of its offers state."""
     if dimension is DIM_LOCATION:
-        commonest = F.max(F.struct("count", "population", "longitude", "latitude")).alias("town")
-        variants = offers.groupBy(*GRAIN[dimension]).count()
+        commonest = F.max(F.struct("offers", "population", "longitude", "latitude")).alias("town")
         towns = variants.groupBy(*dimension.identity).agg(commonest)
-        return towns.select(*dimension.identity, "town.*").drop("count")
-    members = offers.select(*dimension.identity).distinct()
-    return members.withColumn("month_label", month_name(F.col("month"))) if dimension is DIM_DATE else members
+        return towns.select(*dimension.identity, "town.*").drop("offers")
+    members = variants.select(*dimension.identity)
+    if dimension is DIM_DATE:
+        return members.distinct().withColumn("month_label", month_name(F.col("month")))
+    return members
 
 
 def _meaning(dimension: Dimension) -> Column:

@@ -5,8 +5,9 @@ import pytest
 from flatstar.errors import DataQualityError
 from flatstar.plans import curated
 from flatstar.plans.queries import curated_warehouse_load
-from flatstar.schemas import AREA_REVIEWS, CITY_STATUSES, DIM_LOCATION, FACT, STAGED_OFFERS, STAR_TABLES
+from flatstar.schemas import AREA_REVIEWS, CITY_STATUSES, DIM_LOCATION, DIMENSIONS, FACT, STAGED_OFFERS, STAR_TABLES
 from tests.builders import NOON, add_file, location, offers
+from tests.compare import assert_same_rows
 
 GDYNIA = ("Gdynia", "Pomerania")
 NO_FACT = (None, None, None, None)
@@ -47,6 +48,26 @@ def test_every_offer_is_accounted_for(spark, tmp_path, warehouse):
     assert totals.where("table_name = 'dim_location'").first().row_count == 2
 
 
+def test_dimensions_and_side_outputs_do_not_each_scan_all_offers(spark, tmp_path, warehouse, written_plans):
+    curated_warehouse_load(spark, deliver(tmp_path, [case[0] for case in CASES]), warehouse.root)
+    screened, _ = written_plans[0]
+    readers = [path for path, plan in written_plans for _ in range(plan.count(screened))]
+    # One scan each for the offers set aside, the towns, the members and the keys.
+    assert len(readers) == 4 and not any(path.startswith(warehouse.root) for path in readers)
+
+
+def test_null_labels_are_members_and_offers_with_one_id_share_their_outcome(spark, tmp_path, warehouse):
+    unlabelled = dict(offer_type=None, market=None, offer_type_of_building=None, floor=None, area=None, rooms=None)
+    changes = [dict(row_id=row_id, **unlabelled) for row_id in (11, 11, 12)]
+    changes += [dict(row_id=None, month="JAN"), dict(row_id=13, city_name=None, offer_type="agency")]
+    changes += [dict(row_id=14, city_name="Ełk", longitude=22.0, population=size) for size in (5, 5, 9)]
+    outcomes = curated_warehouse_load(spark, deliver(tmp_path, changes), warehouse.root).select("row_id", "outcome")
+    expected = [*[(11, "loaded")] * 2, (12, "repeat"), (None, "repeat"), *[(14, "loaded")] * 3]
+    assert_same_rows(outcomes.collect(), expected)
+    assert [warehouse.read(table).count() for table in (*DIMENSIONS, FACT)] == [2, 2, 1, 2, 2, 3]
+    assert warehouse.read(DIM_LOCATION).where("city = 'Ełk'").first().population == 5
+
+
 def test_the_strict_load_writes_no_star_table_if_a_label_is_too_long(spark, tmp_path, warehouse):
     with pytest.raises(DataQualityError, match="1 offers have an overlong label"):
         curated_warehouse_load(spark, deliver(tmp_path, [{}, dict(market="m" * 17)]), warehouse.root, strict=True)
