stream_star_load: scan each batch three times instead of thirteen

Symptom: The stream read about 16 rows for every arriving offer.
Evidence: On 2.6 million offers each dimension scanned the batch twice and the list of months once more; the facts were stored and read back twice to be compared with months that held nothing.
Fix: Take the members and the months from one counting pass over the batch, and write the facts straight away when none of their months is stored yet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 898 -> 796 s, shuffle 1.81 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 2.09 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 4136 -> 2462 s, shuffle 10.80 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 55.29 -> 12.51 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1154 -> 818 s, shuffle 1.88 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 2.08 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.operators.relational import join_null_safe
-from flatstar.schemas import DIMENSIONS, MONTHLY_FACT, STAGED_OFFERS, STAR_TABLES, Dimension, Table
+from flatstar.schemas import DIM_DATE, DIMENSIONS, MONTHLY_FACT, STAGED_OFFERS, STAR_TABLES, Dimension, Table
 from flatstar.session import run_together
 from flatstar.sources.scratch import scratch_table
 from flatstar.sources.warehouse import Warehouse
-from flatstar.star.dimensions import GRAIN, Geography, distinct_members
+from flatstar.star.dimensions import GRAIN, Geography, counted_in, distinct_members, member_counts
 from flatstar.star.facts import EXACT, build_facts, with_year_month
 from flatstar.star.merge import delivered_months
 from flatstar.star.model import PARTIAL_SUMS, Star, added_up, fact_sums, mean_rate
@@ -42,23 +42,30 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch: int, geography: G
 
     The stored star is the only state, so repeats collapse however far apart they come. Only the months
     in the batch are read to find them, and for a batch that is small enough to broadcast, they aren't shuffled.
+    A batch whose months are all new has nothing to be compared with, and its facts are written straight away.
     """
     offers = dated_offers(staged)
 
-    def extend(dimension: Dimension) -> None:
-        append_members(warehouse, dimension, distinct_members(offers, dimension), GRAIN[dimension], geography)
+    def extend(counts: DataFrame, dimension: Dimension) -> None:
+        members = distinct_members(counted_in(counts, dimension), dimension)
+        append_members(warehouse, dimension, members, GRAIN[dimension], geography)
 
-    months, *_ = run_together(
-        warehouse.spark,
-        [
-            partial(delivered_months, offers),
-            partial(warehouse.replace_partition, UNDATED_ARRIVALS, batch, undated_rows(staged)),
-            *(partial(extend, dimension) for dimension in DIMENSIONS),
-        ],
-    )
+    with scratch_table(member_counts(offers)) as counts:
+        months, *_ = run_together(
+            warehouse.spark,
+            [
+                partial(delivered_months, counted_in(counts, DIM_DATE)),
+                partial(warehouse.replace_partition, UNDATED_ARRIVALS, batch, undated_rows(staged)),
+                *(partial(extend, counts, dimension) for dimension in DIMENSIONS),
+            ],
+        )
     star = Star(warehouse.read)
     stored, columns = warehouse.read(MONTHLY_FACT).where(F.col("year_month").isin(months)), list(MONTHLY_FACT.columns)
-    with scratch_table(with_year_month(build_facts(offers, star, EXACT), star)) as facts:
+    arrived = with_year_month(build_facts(offers, star, EXACT), star)
+    if stored.isEmpty():
+        warehouse.append(MONTHLY_FACT, arrived)
+        return
+    with scratch_table(arrived) as facts:
         repeated = join_null_safe(stored, facts, columns, "left_semi")
         warehouse.append(MONTHLY_FACT, join_null_safe(facts, repeated, columns, "left_anti"))
 

@@ -9,11 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flatstar.schemas import DIM_DATE, DIM_LOCATION, EXPORT_FILES, FACT, RAW_OFFERS, STAGED_OFFERS
+from flatstar.schemas import DIM_DATE, DIM_LOCATION, DIMENSIONS, EXPORT_FILES, FACT, RAW_OFFERS, STAGED_OFFERS
+from flatstar.sources.warehouse import read_staged
 from flatstar.streaming import imports, prices, queries, sql, star
 from flatstar.streaming.feeds import Pace
 from tests.builders import NOON, add_file, csv_text, data_files, offers, record
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 FEEDS = {
     "stream_import_files": EXPORT_FILES,
@@ -94,6 +95,28 @@ def test_keys_stay_as_members_arrive_and_undated_offers_are_set_aside(spark, tmp
     assert [row.row_id for row in warehouse.read(star.UNDATED_ARRIVALS).collect()] == [2]
 
 
+def test_a_batch_of_new_months_is_scanned_once_for_members_and_once_for_facts(
+    spark, tmp_path, warehouse, written_plans
+):
+    add_file(tmp_path, STAGED_OFFERS, offers({}, {}, dict(month="May"), dict(month="13")))
+    warehouse.create(*star.LOAD_TABLES)
+    star.load_batch(warehouse, read_staged(spark, tmp_path), 0)
+    readers = [path for path, plan in written_plans for _ in range(plan.count(f"{STAGED_OFFERS.name}.parquet"))]
+    assert readers[1:] == [f"{warehouse.path(star.UNDATED_ARRIVALS)}/batch=0", warehouse.path(FACT)]
+    assert warehouse.read(FACT).count() == 2
+
+
+def test_null_members_are_stored_once_and_an_empty_batch_adds_nothing(spark, tmp_path, warehouse):
+    labels = ("offer_type", "market", "city_name", "voivodeship", "offer_type_of_building")
+    blank = dict.fromkeys((*labels, "longitude", "latitude", "population", "floor", "area", "rooms"))
+    for rows in ([], offers(blank, {}) * 2, offers(blank, blank | dict(month="May"))):
+        add_file(tmp_path, STAGED_OFFERS, rows)
+    totals = queries.stream_star_load(spark, tmp_path, warehouse.root, Pace(files_per_batch=1))
+    cells = [(1, "Pomerania"), (1, None), (5, None)]
+    assert_same_rows(totals.collect(), [(2022, month, region, 1, 1, 300000.0) for month, region in cells])
+    assert [warehouse.read(dimension).count() for dimension in DIMENSIONS] == [2] * 5
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.stream_latest_prices(spark, tmp_path)
