comparable_offer_valuation: value most offers after a single shuffle

Symptom: The valuation shuffled about eight times as many bytes as its input holds.
Fix: Shuffle offers once by town, market and rooms, into partitions that grow in number with the data, and value them there, with one sort for ranks and one for neighbours; segments too large for a task keep the ranges and the salted join.
Effect: at 1 GB of input CPU 1059 -> 1191 s, shuffle 4.66 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.28 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 537 -> 210 MB; at 6 GB of input CPU 4373 -> 4271 s, shuffle 23.22 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 7.22 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 1350 -> 1427 s, shuffle 4.64 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.28 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -1,47 +1,79 @@
 """Valuing offers by their comparables.
 
 An offer's comparables are the previous month's offers in the same town and market with the same rooms and
-the closest areas; among equally close ones, the highest `row_id` wins. Offers that agree in all this share
-their comparables, which are therefore looked for only once.
+the closest areas; among equally close ones, the highest `row_id` wins. A town, market and number of rooms make a
+segment, whose offers are shuffled once and valued in the task where they meet. In a segment too large for that,
+offers of one month and area share their comparables, which are looked for only once and joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatstar.functions.housing import price_per_m2
 from flatstar.functions.months import month_index
+from flatstar.operators.gathering import gather_small_groups
 from flatstar.operators.neighbours import surrounding_items
 from flatstar.operators.relational import SORT_KEY, TASK_ROWS, top_per_group, with_sort_key
 from flatstar.operators.salting import join_salted
 from flatstar.sources.scratch import materialize_measuring
 from flatstar.star.offers import dated_offers
 
-PEERS = ["city", "region", "market_label", "rooms", "period"]
+SEGMENT = ["city", "region", "market_label", "rooms"]
+PEERS = [*SEGMENT, "period"]
 ALIKE = [*PEERS, "area"]
+# A task sorts an offer once to rank it, and twice each as a probe and as an item.
+SORTS_PER_OFFER = 5
 
 
 def valuations(staged: DataFrame, count: int, task_rows: int = TASK_ROWS) -> DataFrame:
     """For each dated offer with an area, that area times the median rate of up to `count` comparables."""
     period = month_index(F.col("year"), F.col("month"))
     offers = dated_offers(staged).where(F.col("area") > 0).withColumn("period", period)
-    points = _points(offers, count)
-    # The last comparable on a side may be one of `count` with the same area. All of those must be seen, and one more.
-    reach = 2 * count
+    task_offers = math.ceil(task_rows / SORTS_PER_OFFER)
+    small, large = gather_small_groups(offers.select("row_id", "price", *ALIKE), SEGMENT, task_offers)
+    shown = ["row_id", "comparables", "nearest_row_id", (F.col("area") * F.col("rate")).alias("estimate")]
+    return _value_in_place(small, count).select(shown).union(_value_by_join(large, count, task_rows).select(shown))
+
+
+def _value_in_place(offers: DataFrame, count: int) -> DataFrame:
+    """The findings for offers that are partitioned by segment. Each is its own probe, so nothing is joined back."""
+    place = F.row_number().over(Window.partitionBy(SORT_KEY, *ALIKE).orderBy(*_best_first()))
+    points = _points(with_sort_key(offers, ALIKE).withColumn("place", place), count, is_probe=F.lit(True))
+    return _compare(surrounding_items(points, PEERS, _reach(count), task_rows=None), points, count, "row_id")
+
+
+def _value_by_join(offers: DataFrame, count: int, task_rows: int) -> DataFrame:
+    """The findings for offers in segments of any size, from one probe for all that are alike."""
+    best = top_per_group(with_sort_key(offers, ALIKE), [SORT_KEY, *ALIKE], _best_first(), count)
+    points = _points(best, count, is_probe=F.col("place") == 1)
+    compared = _compare(surrounding_items(points, PEERS, _reach(count), task_rows), points, count)
+    return join_salted(offers, compared, ALIKE, "row_id")
+
+
+def _compare(surrounded: DataFrame, points: DataFrame, count: int, *carried: str) -> DataFrame:
+    """The findings for the `surrounded` probes among `points`, beside their `ALIKE` and `carried` columns."""
+    probe = [*PEERS, "position"]
     probes = (
-        surrounding_items(points, PEERS, reach, task_rows)
-        .withColumn("by_gap", F.sort_array(F.transform("around", _by_closeness)))
-        .withColumn("tied_gap", _gap_shared_beyond_reach(count, reach))
-        .select(*PEERS, "position", "tied_gap", *_findings(F.slice("by_gap", 1, count)))
+        surrounded.withColumn("by_gap", F.sort_array(F.transform("around", _by_closeness)))
+        .withColumn("tied_gap", _gap_shared_beyond_reach(count, _reach(count)))
+        .select(*carried, *probe, "tied_gap", *_findings(F.slice("by_gap", 1, count)))
     )
     compared, unsettled = materialize_measuring(probes, F.count("tied_gap"))
     if unsettled:
         is_settled = F.col("tied_gap").isNull()
-        widened = _compare_within_gap(compared.where(~is_settled), points, count)
-        compared = compared.where(is_settled).drop("tied_gap").unionByName(widened)
-    valued = join_salted(offers, compared.withColumnRenamed("position", "area"), ALIKE, "row_id")
-    return valued.select("row_id", "comparables", "nearest_row_id", (F.col("area") * F.col("rate")).alias("estimate"))
+        tied = compared.where(~is_settled).select(*carried, *probe, "tied_gap")
+        widened = _compare_within_gap(tied.select(*probe, "tied_gap").distinct(), points, count)
+        compared = compared.where(is_settled).unionByName(tied.join(widened, probe))
+    return compared.drop("tied_gap").withColumnRenamed("position", "area")
+
+
+def _reach(count: int) -> int:
+    """The last comparable on a side may be one of `count` with the same area. All those must be seen, and one more."""
+    return 2 * count
 
 
 def _gap_shared_beyond_reach(count: int, reach: int) -> Column:
@@ -52,7 +84,9 @@ def _gap_shared_beyond_reach(count: int, reach: int) -> Column:
     gap, area = F.get("by_gap", count - 1)["gap"], F.col("position")
     as_close = F.filter("around.position", lambda other: F.abs(other - area) <= gap)
     below = F.size(F.filter(as_close, lambda other: other < area))
-    return F.when(F.greatest(below, F.size(as_close) - below) >= reach, gap)
+    # Few probes have that many on both sides together, and only theirs need to be counted by side.
+    has_enough = F.get("by_gap", reach - 1)["gap"] <= gap
+    return F.when(has_enough, F.when(F.greatest(below, F.size(as_close) - below) >= reach, gap))
 
 
 def _compare_within_gap(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
@@ -76,13 +110,17 @@ def _findings(closest: Column) -> list[Column]:
     ]
 
 
-def _points(offers: DataFrame, count: int) -> DataFrame:
-    """Of offers that are alike, one probe in their month, and the `count` that can win as items in the next."""
-    has_price, is_item = F.col("price") > 0, F.col("months_later") == 1
+def _best_first() -> list[Column]:
+    """The order in which offers that are alike become comparables."""
+    return [~(F.col("price") > 0), F.desc("row_id")]
+
+
+def _points(ranked: DataFrame, count: int, is_probe: Column) -> DataFrame:
+    """Of offers that are alike, the probes in their month, and the `count` that can win as items in the next."""
+    can_win, is_item = (F.col("price") > 0) & (F.col("place") <= count), F.col("months_later") == 1
     return (
-        top_per_group(with_sort_key(offers, ALIKE), [SORT_KEY, *ALIKE], [~has_price, F.desc("row_id")], count)
-        .withColumn("months_later", F.explode(F.lit([0, 1])))
-        .where(F.when(is_item, has_price).otherwise(F.col("place") == 1))
+        ranked.withColumn("months_later", F.explode(F.lit([0, 1])))
+        .where(F.when(is_item, can_win).otherwise(is_probe))
         .withColumns(
             {
                 "period": F.col("period") + F.col("months_later"),

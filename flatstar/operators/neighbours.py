@@ -11,13 +11,19 @@ from flatstar.operators.relational import SORT_KEY, TASK_ROWS, join_null_safe, t
 from flatstar.sources.scratch import materialize, materialize_measuring
 
 
-def surrounding_items(points: DataFrame, group: Sequence[str], reach: int, task_rows: int = TASK_ROWS) -> DataFrame:
+def surrounding_items(
+    points: DataFrame, group: Sequence[str], reach: int, task_rows: int | None = TASK_ROWS
+) -> DataFrame:
     """For each probe, the `reach` items of its group next below and the `reach` next above.
 
-    `points` has the `group` columns, a `position` and an `item`, which is null for a probe. No two rows are
+    `points` has the `group` columns, a `position` and an `item`, which is null for a probe. No two items are
     equal, and few share a position. The probes are returned with the array `around` of positions and items.
-    A group with more than `task_rows` points is cut into ranges, which are handled apart.
+    A group with more than `task_rows` points is cut into ranges, which are handled apart. Pass None if every group
+    is known to fit in a task: the points then keep their partitioning, and the probes their other columns.
     """
+    if task_rows is None:
+        return _surroundings(points, group, reach).select(*points.columns, "around").drop("item")
+
     points = materialize(points.select(*group, "position", "item"))
     sizes = points.groupBy(*group).count().where(F.col("count") > task_rows)
     large, large_points = materialize_measuring(sizes, F.sum("count"))
@@ -36,16 +42,13 @@ def surrounding_items(points: DataFrame, group: Sequence[str], reach: int, task_
 
 def _surroundings(points: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
     """The probes, each with the positions and items `around` it."""
-    in_group = Window.partitionBy(SORT_KEY, *group)
-    along = in_group.orderBy("position", "item").rowsBetween(Window.unboundedPreceding, 0)
-    close = in_group.orderBy("items_so_far").rangeBetween(1 - reach, reach)
-    placed_item = F.when(F.col("item").isNotNull(), F.struct("position", "item"))
-    return (
-        with_sort_key(points, group)
-        .withColumn("items_so_far", F.count("item").over(along))
-        .withColumn("around", F.collect_list(placed_item).over(close))
-        .where(F.col("item").isNull())
-    )
+    along = Window.partitionBy(SORT_KEY, *group).orderBy("position", "item")
+    placed_item = "IF(item IS NOT NULL, struct(position, item), NULL)"
+    steps = range(1, reach + 1)
+    below = [F.expr(f"lag({placed_item}, {step}) IGNORE NULLS").over(along) for step in reversed(steps)]
+    above = [F.expr(f"lead({placed_item}, {step}) IGNORE NULLS").over(along) for step in steps]
+    around = F.array_compact(F.array(*below, *above))
+    return with_sort_key(points, group).withColumn("around", around).where(F.col("item").isNull())
 
 
 def _margins(ranges: DataFrame, group: Sequence[str], reach: int) -> DataFrame:

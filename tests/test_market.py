@@ -35,6 +35,43 @@ def test_any_number_of_equal_gaps_goes_to_the_highest_row_ids(spark, tmp_path):
     assert_matches_sql(result, tmp_path, sql.COMPARABLE_OFFER_VALUATION)
 
 
+def other_towns(count):
+    """Offers that are each alone in a town, beside which any short list of offers is a small segment."""
+    return offers(*(dict(city_name=f"Town {number}") for number in range(count)), first_id=10_000)
+
+
+def test_offers_of_small_segments_are_shuffled_once_and_sorted_twice(spark, tmp_path, written_plans):
+    draw = random.Random(3)
+    rows = [
+        dict(area=draw.choice([40.0, 42.0, 44.0, draw.uniform(30, 60)]), price=draw.choice([0.0, 1e5 + index]), **when)
+        for when in (dict(month="dec", year=2021), dict(month="January"), dict(month="Feb"))
+        for index in range(80)
+    ]
+    add_file(tmp_path, STAGED_OFFERS, offers(*rows) + other_towns(3000))
+    assert_matches_sql(queries.comparable_offer_valuation(spark, tmp_path), tmp_path, sql.COMPARABLE_OFFER_VALUATION)
+    path, plan = next((path, plan) for path, plan in written_plans if "nearest_row_id" in plan)
+    assert STAGED_OFFERS.name in plan and spark.read.parquet(path).count() == 3240
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 2
+
+
+@pytest.mark.parametrize("towns", [0, 1000], ids=["large segments", "small segments"])
+def test_valuations_of_null_keys_repeated_ids_and_wide_ties(spark, tmp_path, towns):
+    nameless = dict(city_name=None, market=None, rooms=None)
+    rows = offers(*(dict(area=float(area), price=1000.0 * area * area) for area in range(50, 30, -1)))
+    rows += offers(dict(area=1e21, month="February"), first_id=21) * 2
+    rows += offers(nameless, nameless | dict(price=None), nameless | dict(month="February"), first_id=31) * 2
+    rows += offers(dict(row_id=None, month="May"), dict(area=None), dict(month=None))
+    add_file(tmp_path, STAGED_OFFERS, rows + other_towns(towns))
+    result = queries.comparable_offer_valuation(spark, tmp_path).where("row_id IS NULL OR row_id < 10000")
+    alone = [(row_id, 0, None, None) for row_id in (*range(1, 21), 31, 31, 32, 32, None)]
+    assert_same_rows(result.collect(), alone + [(21, 5, 20, 1e19 * 33000), (33, 2, 31, 300000.0)] * 2)
+
+
+def test_no_offers_give_no_valuations(spark, tmp_path):
+    add_file(tmp_path, STAGED_OFFERS, [])
+    assert queries.comparable_offer_valuation(spark, tmp_path).isEmpty()
+
+
 def test_premiums_compare_medians_within_cells_that_have_both_sides(spark, tmp_path):
     first_town = [fact(price=price) for price in (100.0, 400.0, 9000.0)]
     first_town += [fact(price=price, market_key=2) for price in (50.0, 150.0)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flatstar.operators.clipping import clipped_summary
 from flatstar.operators.components import connected_components
+from flatstar.operators.gathering import gather_small_groups
 from flatstar.operators.neighbours import surrounding_items
 from flatstar.operators.numbering import number_rows
 from flatstar.operators.quantiles import exact_median, exact_quantiles
@@ -151,6 +152,15 @@ def test_a_salted_join_is_whole_and_spreads_the_hot_key(spark, configure):
     assert joined.task.value_counts().max() < 3_500
 
 
+def test_small_groups_are_gathered_whole_and_the_hot_one_is_kept_apart(spark):
+    rows = spark.range(1000).withColumn("key", F.when(F.col("id") >= 200, F.col("id") % 100))
+    small, large = gather_small_groups(rows, ["key"], task_rows=50)
+    assert sorted(row.id for row in large.collect()) == list(range(200))
+    gathered = small.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(gathered.id) == list(range(200, 1000)) and small.rdd.getNumPartitions() == 21
+    assert gathered.groupby("key").task.nunique().max() == 1
+
+
 def test_row_numbers_have_no_gaps_and_ignore_partitioning(spark):
     numbered = [number_rows(spark.range(3000, numPartitions=parts), "n", ["id"], after=10) for parts in (1, 7)]
     first, second = (dict(rows.collect()) for rows in numbered)
